@@ -1,0 +1,17 @@
+"""Conditions on missing values, in a form that Spark pushes into Parquet scans."""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def not_null(*columns: str) -> Column:
+    """Whether all ``columns`` have a value."""
+    return reduce(and_, (F.col(column).isNotNull() for column in columns), F.lit(True))
+
+
+def is_filled(column: str) -> Column:
+    """Whether a text column is neither null nor empty."""
+    return F.col(column).isNotNull() & (F.col(column) != "")

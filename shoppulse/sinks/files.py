@@ -1,0 +1,43 @@
+"""Small marker files on whatever file system Spark is set up to reach."""
+
+from pyspark.sql import SparkSession
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, file: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file. Fails if it exists, unless ``overwrite`` is set."""
+    file_system, path = _locate(spark, file)
+    stream = file_system.create(path, overwrite)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, file: str, target: str) -> None:
+    """Give a file a new name, which makes its whole content appear there at once."""
+    file_system, path = _locate(spark, file)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {file} to {target}")
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
