@@ -6,7 +6,7 @@ Clicks are numbered in arrival order, so one that has been counted is never take
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null, sum_where
 from shoppulse.functions.time import utc_day
 from shoppulse.operators.ordered import by_arrival
 from shoppulse.operators.ranking import top_n
@@ -76,9 +76,7 @@ def cap_impact(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
         .agg(
             F.sum("click_count").alias("raw_clicks"),
             (F.sum("click_count") - dropped).alias("kept_clicks"),
-            F.sum(F.when(is_over(max_clicks), 0).otherwise(F.col("click_count"))).alias(
-                "clean_clicks"
-            ),
+            sum_where(~is_over(max_clicks), "click_count").alias("clean_clicks"),
             F.count_if(is_over(max_clicks)).alias("blacklisted_users"),
             (dropped / F.sum("click_count")).alias("dropped_share"),
         )

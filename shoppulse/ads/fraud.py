@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.ads.cap import CAP_KEY, MAX_CLICKS, dated_clicks
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import MINUTE, slot
 from shoppulse.operators.graphs import bipartite_core
 from shoppulse.plans.lineage import materialized

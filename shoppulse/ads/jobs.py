@@ -130,7 +130,7 @@ def blacklist_registry_job(
     history = read_table(spark, ad_clicks, "ad_clicks")
     store = merge_delivery(history, {AD_CLICK: delivery}, output, apply, max_clicks=max_clicks)
     is_new = F.col("before").isNull().alias("is_new")
-    return store.last_step_effect(REGISTRY).select(*REGISTRY.columns(), is_new)
+    return store.last_step_effect(REGISTRY).select(*REGISTRY.columns, is_new)
 
 
 def _numbered_clicks(batch: MicroBatch, max_clicks: int) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import DAY, HOUR, SECOND
 from shoppulse.operators.rollups import at_grains
 from shoppulse.operators.sliding import SlidingWindows, event_spans, window_counts

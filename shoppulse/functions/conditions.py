@@ -1,4 +1,4 @@
-"""Conditions on missing values, in a form that Spark pushes into Parquet scans."""
+"""Conditions, in a form that Spark pushes into Parquet scans, and a conditional sum."""
 
 from functools import reduce
 from operator import and_
@@ -15,3 +15,8 @@ def not_null(*columns: str) -> Column:
 def is_filled(column: str) -> Column:
     """Whether a text column is neither null nor empty."""
     return F.col(column).isNotNull() & (F.col(column) != "")
+
+
+def sum_where(condition: Column, column: str) -> Column:
+    """An aggregate: the sum of ``column`` over the rows that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))

@@ -1,11 +1,14 @@
-"""Strict readers for the fields of a log line. A field that cannot be read becomes null."""
+"""Strict readers for the fields of a log line.
+
+All of them ignore padding at either end. A field that cannot be read becomes null.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character up to and including the space, U+0000 to U+0020.
 _PADDING = "".join(map(chr, range(0x21)))
-_INTEGER = r"\A[+-]?[0-9]+\z"
+_INTEGER = r"\A[\x00- ]*+[+-]?[0-9]++[\x00- ]*+\z"
 _LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # Plausible event times have ten digits as epoch seconds, which also exposes milliseconds.
@@ -30,14 +33,16 @@ def epoch_time(field: Column) -> Column:
 
 def log_time(field: Column, zone: str = "UTC") -> Column:
     """A real and plausible time written exactly as ``dd/MM/yyyy:HH:mm:ss`` in ``zone``."""
-    day, month, year, hour, minute, second = (
-        field.substr(start, length).try_cast("int")
-        for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2))
-    )
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(zone))
-    return _plausible_time(F.when(field.rlike(_LOG_TIME), F.unix_seconds(ts)))
+    text = trimmed(field)
+    day, month, year, clock = (text.substr(*part) for part in ((1, 2), (4, 2), (7, 4), (12, 8)))
+    iso_text = F.concat_ws("T", F.concat_ws("-", year, month, day), clock)
+    wall_time = iso_text.try_cast("timestamp_ntz")
+    if zone != "UTC":
+        wall_time = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_time)
+    seconds = (wall_time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+    return _plausible_time(seconds, text.rlike(_LOG_TIME))
 
 
-def _plausible_time(seconds: Column) -> Column:
+def _plausible_time(seconds: Column, well_written: Column | bool = True) -> Column:
     plausible = seconds.between(EARLIEST_EPOCH_SECOND, LATEST_EPOCH_SECOND)
-    return F.when(plausible, F.timestamp_seconds(seconds))
+    return F.when(plausible & well_written, F.timestamp_seconds(seconds))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import epoch_seconds
 from shoppulse.intake.quality import OK, validation_report
 from shoppulse.sinks.tables import append_batch, empty_table, read_back, write_partitions

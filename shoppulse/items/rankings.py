@@ -20,7 +20,7 @@ _RULE = "=" * 39
 
 
 def view_spans(behaviors: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Views per item and pane."""
+    """Each view of an item as a span of windows."""
     return event_spans(views(behaviors, "item_id", "ts"), ["item_id"], windows)
 
 

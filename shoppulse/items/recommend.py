@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators.ordered import numbered
 from shoppulse.operators.ranking import top_n
-from shoppulse.plans.lineage import materialized, materialized_with
+from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import salted_join, shuffle_partitions
 
 # The number of the overall list. Category ids are 32-bit, so none has it.
@@ -29,9 +29,7 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> Data
     ``score`` is the modelled chance that the user's next item is this one. ``smoothing`` is how
     many of a user's own items weigh as much as the general taste.
     """
-    seen, totals = materialized_with(
-        events.select("user_id", "item_id").distinct(), pairs=F.count("*")
-    )
+    seen = materialized(events.select("user_id", "item_id").distinct())
     lists = materialized(_ranked_lists(events))
     tastes = materialized(
         salted_join(seen, lists.select("item_id", "list"), ["item_id"])
@@ -42,7 +40,7 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> Data
     list_sizes = lists.groupBy("list").agg(F.sum("fans").alias("list_fans"))
     own_pull = F.when(F.col("list") != _OVERALL, F.col("touched") / F.col("list_fans")).otherwise(0)
     pulls = salted_join(tastes, list_sizes, ["list"]).withColumn(
-        "pull", own_pull + smoothing / max(totals["pairs"], 1)
+        "pull", own_pull + smoothing / max(seen.count(), 1)
     )
     # An item near the top of the overall list is also near the top of its category's list. If the
     # user knows that category it turns up twice, and the category's pull is the true one.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import is_filled
+from shoppulse.functions.conditions import is_filled
 from shoppulse.functions.time import hour_of_day
 from shoppulse.logins.failures import attempts, is_failure, is_success
 from shoppulse.operators.ordered import Fold, by_event_time, fold_earlier, total

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import is_filled, not_null
+from shoppulse.functions.conditions import is_filled, not_null, sum_where
 from shoppulse.functions.time import DAY, MINUTE, shifted
 from shoppulse.logins.failures import attempts, is_failure, is_success
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.ordered import backwards, by_event_time, fold_earlier, latest
-from shoppulse.operators.sliding import SlidingWindows
+from shoppulse.operators.sliding import SlidingWindows, event_spans
 from shoppulse.operators.temporal import count_following
 from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import salted_join
@@ -20,13 +20,9 @@ SPRAY_WINDOWS = SlidingWindows(size=10 * MINUTE, slide=5 * MINUTE)
 
 
 def address_spans(logins: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Failures and successes per address, user and pane."""
-    return (
-        attempts(logins)
-        .where(is_filled("ip") & (is_failure() | is_success()))
-        .groupBy("ip", "user_id", *windows.span())
-        .agg(F.count_if(is_failure()).alias("failures"), F.count_if(is_success()).alias("successes"))
-    )
+    """Each failure and success as a span of windows, with its address and user."""
+    decided = attempts(logins).where(is_filled("ip") & (is_failure() | is_success()))
+    return event_spans(decided, ["ip", "user_id", "event_type"], windows)
 
 
 def spraying_addresses(spans: DataFrame, windows: SlidingWindows, min_users: int = 10) -> DataFrame:
@@ -35,9 +31,9 @@ def spraying_addresses(spans: DataFrame, windows: SlidingWindows, min_users: int
         spans.withColumn("window", F.explode(F.sequence("first", "last")))
         .groupBy(windows.end(F.col("window")).alias("window_end"), "ip")
         .agg(
-            F.count_distinct(F.when(F.col("failures") > 0, F.col("user_id"))).alias("failed_users"),
-            F.sum("failures").alias("fail_count"),
-            F.sum("successes").alias("success_count"),
+            F.count_distinct(F.when(is_failure(), F.col("user_id"))).alias("failed_users"),
+            sum_where(is_failure(), "weight").alias("fail_count"),
+            sum_where(is_success(), "weight").alias("success_count"),
         )
         .where(F.col("failed_users") >= min_users)
     )

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import SECOND, shifted
 from shoppulse.operators.ordered import backwards, by_arrival, by_event_time, fold_earlier, latest
 from shoppulse.operators.sequences import match_next

@@ -12,7 +12,6 @@ from shoppulse.logins.failures import WITHIN
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.plans.lineage import cached
 from shoppulse.plans.periods import Periods
-from shoppulse.plans.skew import salted_join
 from shoppulse.sinks.store import Store, Table
 from shoppulse.sources.feeds import LOGIN
 from shoppulse.sources.lines import LineSource
@@ -69,7 +68,7 @@ def consecutive_failures_job(
     def apply(batch: MicroBatch) -> None:
         batch.require_arrival_order()
         store = batch.store
-        events = store.read(_LAST_FAILURES).unionByName(batch.rows.select(_ATTEMPTS.columns()))
+        events = store.read(_LAST_FAILURES).unionByName(batch.rows.select(_ATTEMPTS.columns))
         store.upsert(PAIR_ALERTS, failures.consecutive_failures(events, within))
         newest = events.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("attempt"))
         store.replace(_LAST_FAILURES, newest.select("attempt.*").where(failures.is_failure()))
@@ -163,5 +162,5 @@ def _lead_in(store: Store, cut: int, within: timedelta) -> DataFrame:
         .agg(F.min(F.struct("first_fail_ts", "first_seq")).alias("restart"))
     )
     attempts = store.read(_ATTEMPTS, just_before).where(F.col("ts") < instant(cut))
-    restarted = salted_join(attempts, restarts, ["user_id"])
+    restarted = attempts.join(restarts, "user_id")
     return restarted.where(F.struct("ts", "seq") >= F.col("restart")).drop("restart")

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import is_filled, not_null
+from shoppulse.functions.conditions import is_filled, not_null
 from shoppulse.functions.time import DAY, HOUR, SECOND, shifted, window_end
 from shoppulse.operators.rollups import at_grains
 from shoppulse.operators.sliding import SlidingWindows, event_spans, window_counts

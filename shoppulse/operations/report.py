@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.ads.cap import cap_clicks
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import window_end
 from shoppulse.logins.failures import is_failure
 from shoppulse.marketing.channels import promotions

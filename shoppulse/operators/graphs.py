@@ -5,42 +5,44 @@ executors, and gives each join two freshly shuffled sides, which is what adaptiv
 to split the partition of a hub node.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators.ranking import top_n
-from shoppulse.plans.lineage import materialized, materialized_with
-from shoppulse.plans.skew import salted_join
+from shoppulse.plans.lineage import cached, materialized
+from shoppulse.plans.skew import Salting, salted_join, shuffle_partitions
+from shoppulse.sinks.tables import empty_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``a``-``b``: ``node`` and one node of its ``component``.
 
     Randomised contraction (Bögeholz et al., "In-database connected component analysis", 2020):
-    each node merges into the neighbour with the smallest hash. The graph shrinks by a constant
-    factor each time, so even a long chain takes only a logarithmic number of iterations.
+    each node moves twice to the neighbour with the smallest hash and merges with it. The graph
+    shrinks by a constant factor each time, so even a long chain takes few iterations.
     """
-    merges = []
+    merges: list[DataFrame] = []
     edges = materialized(edges.select("a", "b"))
-    for iteration in count():
-        parents = materialized(_parents(edges, iteration))
-        merges.append(parents)
-        edges, left = materialized_with(_contracted(edges, parents), edges=F.count("*"))
-        if not left["edges"]:
-            break
+    while not merges or not edges.isEmpty():
+        parents = materialized(_parents(edges, seed=len(merges)))
+        merges.append(_followed(parents, parents))
+        edges = materialized(_contracted(edges, merges[-1]))
+
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        labels = _followed(earlier, labels)
+    return labels.withColumnRenamed("parent", "component")
 
-    labels = merges.pop().withColumnRenamed("parent", "component")
-    for parents in reversed(merges):
-        labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
-    return labels
+
+def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each node's parent in ``first``, replaced by that node's parent in ``second`` if it has one."""
+    return first.join(second.toDF("parent", "next"), "parent", "left").select(
+        "node", F.coalesce("next", "parent").alias("parent")
+    )
 
 
 def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
@@ -68,13 +70,12 @@ def bipartite_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
     Nodes with fewer are peeled off until none is left. Only a node's first few links are looked
     at, and links are removed by both their ends, so a hub is never gathered in one task.
     """
-    links, left = materialized_with(links, links=F.count("*"))
-    before = None
-    while left["links"] and left["links"] != before:
-        before = left["links"]
+    links = materialized(links)
+    before, left = None, links.count()
+    while left and left != before:
         weak = [_links_of_weak_nodes(links, side, min_links) for side in min_links]
-        strong = links.join(weak[0].unionByName(weak[1]), list(min_links), "left_anti")
-        links, left = materialized_with(strong, links=F.count("*"))
+        links = materialized(links.join(weak[0].unionByName(weak[1]), list(min_links), "left_anti"))
+        before, left = left, links.count()
     return links
 
 
@@ -92,29 +93,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Weighted PageRank from a uniform start: ``node`` and ``score``.
 
     ``nodes`` has each ``node`` once, and ``edges`` each ``source`` and ``target`` once, with a
-    ``weight``. A node without edges hands its score to all nodes evenly. What every node gets
-    alike is carried as one number, so an iteration is a single join and a single aggregation.
+    ``weight``. A node without edges hands its score to all nodes evenly.
+
+    Nodes are numbered, and the edges salted and partitioned once, so an iteration shuffles only
+    numbers and scores. What every node gets alike is carried as a single value.
     """
-    nodes, totals = materialized_with(nodes, nodes=F.count("*"))
-    node_count = max(totals["nodes"], 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialized(
-        salted_join(edges, outgoing, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        )
-    )
+    nodes = materialized(nodes.withColumn("id", F.monotonically_increasing_id()))
+    node_count = max(nodes.count(), 1)
+    shares = materialized(_shares(nodes, edges, damping))
+    salting = Salting.of(shares, ["id"])
+    placed = salting.spread(shares).repartition(shuffle_partitions(shares), *salting.on)
 
-    common = 1 / node_count
-    received = nodes.withColumn("received", F.lit(0.0)).limit(0)
     own = F.coalesce("received", F.lit(0.0))
-    for _ in range(iterations):
-        passed_on = (
-            shares.join(received, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * (own + common)).alias("received"))
-        )
-        received, totals = materialized_with(passed_on, received=F.sum("received"))
-        common = (1 - (totals["received"] or 0.0)) / node_count
-    return nodes.join(received, "node", "left").select("node", (own + common).alias("score"))
+    received = empty_table(nodes.sparkSession, "id bigint, received double")
+
+    def score() -> Column:
+        not_passed_on = 1 - F.coalesce(received.select(F.sum("received")).scalar(), F.lit(0.0))
+        return own + not_passed_on / node_count
+
+    with cached(placed.sortWithinPartitions(*salting.on)) as placed:
+        for _ in range(iterations):
+            received = materialized(
+                placed.join(salting.copy(received), salting.on, "left")
+                .select(F.col("target").alias("id"), (F.col("share") * score()).alias("passed"))
+                .groupBy("id")
+                .agg(F.sum("passed").alias("received"))
+            )
+    return nodes.join(received, "id", "left").select("node", score().alias("score"))
+
+
+def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that the node ``id`` hands to the node numbered ``target``."""
+    sources = (
+        edges.groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"))
+        .join(nodes.toDF("source", "id"), "source")
+    )
+    from_sources = salted_join(edges, sources, ["source"])
+    return salted_join(from_sources, nodes.toDF("target", "target_id"), ["target"]).select(
+        "id",
+        F.col("target_id").alias("target"),
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+    )

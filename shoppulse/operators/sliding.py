@@ -1,10 +1,10 @@
 """Sliding-window counts whose cost does not depend on how far the windows overlap.
 
 A window of one hour that slides by five seconds holds each event 720 times, and Spark's ``window``
-makes that many copies. Here events are first counted per slide (a pane, after Li et al., "No Pane,
-No Gain", 2005). Such a count applies to a *span* of consecutive windows, so it changes the running
-count only twice: where it enters and where it leaves. A running sum over those changes yields
-*levels*, stretches of windows with a constant count. Only what the result needs is expanded to
+makes that many copies. Here an event is a *span* of consecutive windows, so it changes the running
+count only twice: where it enters and where it leaves. The changes are added up per slide (a pane,
+after Li et al., "No Pane, No Gain", 2005) before the shuffle. A running sum over them yields
+*levels*, stretches of windows with a constant count, and only what the result needs is expanded to
 single windows.
 
 Windows are numbered by their end: window ``k`` ends ``k`` slides after the epoch. Spans and levels
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import ZERO, floor_div, shifted, slot, slot_start
 from shoppulse.operators.ranking import top_n
+from shoppulse.plans.lineage import cached, materialized
 
 # Running sums restart after this many window lengths, which bounds the rows of one sort group.
 _WINDOW_LENGTHS_PER_ERA = 12
@@ -61,8 +62,13 @@ class SlidingWindows:
 
 
 def event_spans(events: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
-    """Count events per key and pane; each count carries the span of windows that hold it."""
-    return events.groupBy(*keys, *windows.span()).agg(F.count("*").alias("weight"))
+    """Each event as the span of windows that hold it."""
+    return events.select(*keys, *windows.span(), F.lit(1).cast("bigint").alias("weight"))
+
+
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Add up the weights of equal spans, which leaves one row per key and pane."""
+    return spans.groupBy(spans.drop("weight").columns).agg(F.sum("weight").alias("weight"))
 
 
 def distinct_spans(spans: DataFrame, member: str, windows: SlidingWindows) -> DataFrame:
@@ -107,10 +113,11 @@ def window_leaders(
 ) -> DataFrame:
     """The ``n`` keys with the highest count in every window; the smaller key wins a tie.
 
-    Windows are grouped into short blocks. If ``n`` keys stay at or above some count throughout a
-    block, nothing below that bar can lead in it, so the long tail is discarded without ever being
-    expanded to single windows. The result is exact.
+    If ``n`` keys stay at or above some count throughout a block of windows, nothing below that bar
+    can lead in it. Rough bars remove the long tail before any running sum, and close ones remove
+    the runners-up before levels are expanded to single windows. The result is exact.
     """
+    spans = _without_long_tail(spans, key, windows, n)
     width = max(1, windows.overlap // _BARS_PER_WINDOW_LENGTH)
     levels = _cut_at(_levels(spans, [key], windows, multiple_of=width), width, "block")
     standing = F.struct((-F.col("weight")).alias("deficit"), key)
@@ -136,6 +143,35 @@ def window_leaders(
     )
 
 
+def _without_long_tail(spans: DataFrame, key: str, windows: SlidingWindows, n: int) -> DataFrame:
+    """Drop spans that cannot matter to any window's ``n`` leaders, judged by half-window totals.
+
+    The spans that end in one half cover all windows of the half before, which sets its bar. A
+    window draws on only a few halves, so a leader has a fixed share of the bar in one of them.
+    """
+    width = max(1, windows.size // windows.slide // 2)
+    reach = -(-(windows.overlap - 1) // width)
+    half = F.col("half")
+    spans = spans.withColumn("half", floor_div(F.col("last"), width))
+    sure_weight = F.when(F.col("first") <= (half - 1) * width, F.col("weight")).otherwise(0)
+    sums = F.sum("weight").alias("weight"), F.sum(sure_weight).alias("sure")
+    with cached(spans.groupBy(key, "half").agg(*sums)) as totals:
+        lowest_bars = materialized(
+            top_n(totals, ["half"], [F.desc("sure")], n)
+            .where(F.col("rank") == n)
+            .select(F.explode(F.sequence(half - 1, half - 1 + reach)).alias("half"), "sure")
+            .groupBy("half")
+            .agg(F.when(F.count("*") > reach, F.min("sure")).alias("bar"))
+        )
+        needed = materialized(
+            totals.join(lowest_bars, "half", "left")
+            .where(F.col("weight") * (reach + 1) >= F.coalesce("bar", F.lit(0)))
+            .select(key, F.explode(F.sequence(half - reach, half + reach)).alias("half"))
+            .distinct()
+        )
+    return spans.join(needed, [key, "half"], "left_semi").drop("half")
+
+
 def _era_length(windows: SlidingWindows, multiple_of: int) -> int:
     return _WINDOW_LENGTHS_PER_ERA * windows.overlap // multiple_of * multiple_of
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import ZERO, shifted
 from shoppulse.orders.timeouts import (
     PAID,
@@ -166,4 +166,4 @@ def order_status_job(
     history = read_table(spark, order_events, "order_events")
     store = merge_delivery(history, {ORDER: delivery}, output, apply, timeout=timeout)
     previous = F.col("before.message").alias("previous_message")
-    return store.last_step_effect(ORDER_STATUS).select(*ORDER_STATUS.columns(), previous)
+    return store.last_step_effect(ORDER_STATUS).select(*ORDER_STATUS.columns, previous)

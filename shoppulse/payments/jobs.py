@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import is_filled, not_null
+from shoppulse.functions.conditions import is_filled, not_null
 from shoppulse.functions.time import shifted
 from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, creates_and_pays, is_event
 from shoppulse.payments.reconciliation import (
@@ -26,7 +26,7 @@ from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import as_pattern, file_reader, read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
-from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
+from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_on_lines, run_stages
 
 PAIRS = Table(
     "pairs",
@@ -152,7 +152,7 @@ def settlement_job(
         batch.store.upsert(SETTLEMENTS, batch.rows)
 
     confirmed = file_reader(spark).schema(CONFIRMATION_SCHEMA).parquet(as_pattern(confirmations))
-    return run_flows(
+    return run_stages(
         run,
         Flow(both_sides, f"{output}/state/confirming", confirm, tolerance=tolerance),
         Flow(settlement_status(events, confirmed, timeout), output, apply, timeout=timeout),

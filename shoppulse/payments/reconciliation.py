@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import is_filled, not_null
+from shoppulse.functions.conditions import is_filled, not_null
 from shoppulse.functions.time import SECOND, epoch_seconds, utc_day
 from shoppulse.operators.ordered import numbered
 from shoppulse.operators.temporal import earliest_within, interval_join

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import shifted
 from shoppulse.operators.temporal import earliest_within
 from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, is_event, milestones

@@ -9,6 +9,8 @@ results do not depend on it, and without a hot key the plain plan is used.
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,25 +43,51 @@ def ordered_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return F.when(_key_hash(keys).isin(list(cuts)), piece).otherwise(-1)
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys``, where ``many`` may have hot keys and ``few`` has few rows per key.
+@dataclass(frozen=True)
+class Salting:
+    """How to join on ``keys`` a side that may have hot keys with one that has few rows per key.
 
     Rows of a hot key are spread by a hash of all their columns, and only that key's partners are
     copied. The salt is deterministic, so a retried task sends every row to the same place; in turn
     exact copies stay together, and the caller must merge them or keep a row id.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied rows")
-    cuts = _cut_points(many, keys, [])
-    if not cuts:
-        return many.join(few, list(keys), how)
-    most_pieces = max(len(points) for points in cuts.values()) + 1
-    salts = F.when(_key_hash(keys).isin(list(cuts)), most_pieces).otherwise(1)
-    spread = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    keys: Sequence[str]
+    salts: Column | None
+
+    @classmethod
+    def of(cls, many: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Sample the side that may have hot keys."""
+        cuts = _cut_points(many, keys, [])
+        if not cuts:
+            return cls(keys, None)
+        most_pieces = max(len(points) for points in cuts.values()) + 1
+        return cls(keys, F.when(_key_hash(keys).isin(list(cuts)), most_pieces).otherwise(1))
+
+    @property
+    def on(self) -> list[str]:
+        """The columns to join on."""
+        return [*self.keys] if self.salts is None else [*self.keys, "_salt"]
+
+    def spread(self, many: DataFrame) -> DataFrame:
+        """Give each row one salt."""
+        if self.salts is None:
+            return many
+        return many.withColumn("_salt", F.pmod(F.hash(*many.columns), self.salts))
+
+    def copy(self, few: DataFrame) -> DataFrame:
+        """Repeat each row with every salt of its key."""
+        if self.salts is None:
+            return few
+        return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join ``many``, which may have hot keys, with ``few``. See :class:`Salting`."""
+    salting = Salting.of(many, keys)
+    return salting.spread(many).join(salting.copy(few), salting.on, how).drop("_salt")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import shifted
 from shoppulse.plans.lineage import cached
 from shoppulse.plans.periods import Periods

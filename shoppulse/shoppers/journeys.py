@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import MINUTE, utc_day
 from shoppulse.operators.sequences import match_followed_by, match_next
 from shoppulse.operators.sessions import merge_sessions

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import DAY, day_start, micros, shifted, utc_day
 from shoppulse.plans.lineage import cached
 from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is

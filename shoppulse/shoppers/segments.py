@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.plans.lineage import cached, materialized
 from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is
 

@@ -41,9 +41,9 @@ class Table:
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def columns(self) -> list[Column]:
-        """The table's columns, cast to their declared types."""
-        return [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.fields]
+    @property
+    def columns(self) -> list[str]:
+        return self.fields.names
 
 
 class Store:
@@ -111,9 +111,9 @@ class Store:
         log = self.changes(table, periods)
         first, last = self._steps_of.get(table.name, (0, 0))
         if table.key and first < last:
-            newest = F.max_by(F.struct(*table.fields.names, "deleted"), "step")
+            newest = F.max_by(F.struct(*table.columns, "deleted"), "step")
             log = log.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
-        return log.where(~F.col("deleted")).select(table.fields.names)
+        return log.where(~F.col("deleted")).select(table.columns)
 
     def last_step_effect(self, table: Table) -> DataFrame:
         """Each key that exists now or did before the most recent step, with its latest values.
@@ -122,7 +122,7 @@ class Store:
         ``deleted`` say what the step did to it.
         """
         is_last = F.col("step") == self._step
-        row = F.struct(*table.fields.names, "deleted")
+        row = F.struct(*table.columns, "deleted")
         return (
             self.changes(table)
             .groupBy(*table.key)
@@ -149,7 +149,7 @@ class Store:
 
     def add(self, table: Table, counts: DataFrame, periods: Periods | None = None) -> None:
         """Add ``counts``, one row per key, to the stored ones. ``periods`` must cover them."""
-        figures = [name for name in table.fields.names if name not in table.key]
+        figures = [name for name in table.columns if name not in table.key]
         stored = _by_key(table, self.read(table, periods), "old")
         both = _by_key(table, counts, "new").join(stored, "key", "left")
         sums = (
@@ -182,7 +182,8 @@ class Store:
             raise ValueError(f"{table.name} was already written in this step")
         partitions = {"day": utc_day(table.time)} if table.time else {}
         partitions["step"] = F.lit(self._step)
-        log = rows.select(*table.columns(), deleted.alias("deleted")).withColumns(partitions)
+        fields = StructType(list(table.fields)).add("deleted", "boolean")
+        log = rows.withColumn("deleted", deleted).to(fields).withColumns(partitions)
         log.write.mode("append").partitionBy(*partitions).parquet(f"{self.path}/{table.name}")
         first, _ = self._steps_of.get(table.name, (self._step, None))
         self._steps_of[table.name] = (first, self._step)
@@ -213,6 +214,6 @@ def _may_hold_rows(folder: str, first_step: int, periods: Periods | None) -> boo
 
 def _by_key(table: Table, rows: DataFrame, name: str) -> DataFrame:
     """Rows as two structs. Structs compare null fields as equal, as keys must."""
-    return rows.select(*table.columns()).select(
-        F.struct(*table.key).alias("key"), F.struct(*table.fields.names).alias(name)
+    return rows.to(table.fields).select(
+        F.struct(*table.key).alias("key"), F.struct(*table.columns).alias(name)
     )

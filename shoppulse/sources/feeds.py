@@ -24,7 +24,7 @@ class Field:
     """One field of a line. If ``complaint`` is set, a line is rejected when ``read`` gives null."""
 
     name: str
-    read: Callable[[Column], Column] = lambda text: text
+    read: Callable[[Column], Column] = trimmed
     complaint: str | None = None
 
 
@@ -59,7 +59,7 @@ def access_feed(zone: str = "UTC") -> Feed:
 
 
 _TIME = Field("ts", epoch_time, BAD_TIME)
-_OPTIONAL_TX_ID = Field("tx_id", lambda text: F.nullif(text, F.lit("")))
+_OPTIONAL_TX_ID = Field("tx_id", lambda text: F.nullif(trimmed(text), F.lit("")))
 
 BEHAVIOR = Feed(
     "behavior",
@@ -81,10 +81,9 @@ def parse(lines: DataFrame, feed: Feed) -> DataFrame:
     and ``reject_reason``; a malformed one keeps its text and has null in the feed's columns.
     """
     parts = F.col("_parts")
-    split = _evaluated(lines, _parts=F.split("line", feed.separator, len(feed.layout) + 1))
-    typed = _evaluated(
-        split,
-        **{field.name: field.read(trimmed(F.get(parts, at))) for at, field in feed.fields.items()},
+    split = lines.withColumn("_parts", F.split("line", feed.separator, len(feed.layout) + 1))
+    typed = split.withColumns(
+        {field.name: field.read(F.get(parts, position)) for position, field in feed.fields.items()}
     )
 
     reason = F.when(parts.isNull() | (F.size(parts) < len(feed.layout)), TOO_FEW_FIELDS)
@@ -93,7 +92,9 @@ def parse(lines: DataFrame, feed: Feed) -> DataFrame:
             if field.complaint == complaint:
                 reason = reason.when(F.col(field.name).isNull(), complaint)
 
-    return typed.withColumn("reject_reason", reason).select(
+    # Spark would copy the whole parsing into every later filter condition, but it does not move
+    # conditions through a generator.
+    return typed.withColumn("reject_reason", F.explode(F.array(reason))).select(
         F.lit(feed.name).alias("feed"),
         *(column for column in lines.columns if column != "line"),
         *(F.when(~_is_malformed(), F.col(column)).alias(column) for column in feed.columns),
@@ -120,13 +121,3 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 def _is_malformed() -> Column:
     return F.col("reject_reason").isNotNull()
-
-
-def _evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row.
-
-    With a plain projection, Spark would copy the parsing into every later filter condition. It
-    does not move conditions through a generator.
-    """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))

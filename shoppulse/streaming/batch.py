@@ -72,7 +72,7 @@ class MicroBatch:
 
         Returns the ``changed`` rows, due or not, and the waiting rows that have now become due.
         """
-        changed = changed.select(*waiting.columns())
+        changed = changed.to(waiting.fields)
         unchanged = self.store.read(waiting).join(changed, list(waiting.key), "left_anti")
         self.store.replace(waiting, changed.unionByName(unchanged).where(~is_due))
         return changed.unionByName(unchanged.where(is_due))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import shifted
-from shoppulse.operators.sliding import SlidingWindows
+from shoppulse.operators.sliding import SlidingWindows, merged_spans
 from shoppulse.plans.lineage import cached
 from shoppulse.sinks.store import Store, Table
 from shoppulse.streaming.batch import MicroBatch
@@ -26,7 +26,7 @@ def revise_windows(
     batch: MicroBatch, spans: DataFrame, windows: SlidingWindows, compute: Operator, result: Table
 ) -> None:
     """Add the batch's ``spans`` to the stored ones and ``compute`` the windows they reach anew."""
-    spans = spans.withColumn("first_end", windows.end(F.col("first")))
+    spans = merged_spans(spans).withColumn("first_end", windows.end(F.col("first")))
     history = Table("state/spans", spans.schema.toNullable().toDDL(), time="first_end")
     batch.store.append(history, spans)
     reached = batch.periods.widened(after=windows.size)

@@ -22,12 +22,14 @@ from shoppulse.streaming.batch import MicroBatch
 
 Apply = Callable[[MicroBatch], None]
 
-# Used unless the session says otherwise: state on disk, checkpointed as a log of changes.
-_STATE_DEFAULTS = {
+# Used unless the session says otherwise: state on disk, checkpointed as a log of changes, and no
+# compression of a cached micro-batch, which would take as long as parsing it.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -68,20 +70,20 @@ class Flow:
         self.store = Store(stream.sparkSession, output)
         self.store.keep_settings(**settings)
 
-    def start(self, run: Run, output_mode: str = "update") -> StreamingQuery:
+    def start(self, run: Run) -> StreamingQuery:
         """Start the streaming query and return at once."""
+        # Without a limit on its size, one micro-batch takes all the input that is left.
+        is_last = run.final and run.files_per_batch is None
         writer = (
-            self.stream.writeStream.outputMode(output_mode)
+            self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.path}/_checkpoint")
             .foreachBatch(lambda rows, number: self._step(rows, str(number), run, is_last))
         )
-        # Without a limit on its size, one micro-batch takes all the input that is left.
-        is_last = run.final and run.files_per_batch is None
         if run.every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(run.every))
-        with _defaults(self.stream.sparkSession, _STATE_DEFAULTS):
+        with _defaults(self.stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start()
 
     def finish(self, run: Run) -> None:
@@ -103,18 +105,32 @@ class Flow:
             _show_results(self.store)
 
 
-def run_flows(run: Run, *flows: Flow, output_mode: str = "update") -> Store:
-    """Run flows until their input is used up, or until one is stopped. Returns the last's store.
+def run_flows(run: Run, *flows: Flow) -> Store:
+    """Run flows side by side until their input is used up, or until one of them is stopped.
 
-    A flow may read what an earlier one writes.
+    Returns the store of the last.
     """
-    if run.every is None:
+    queries: list[StreamingQuery] = []
+    try:
+        queries.extend(flow.start(run) for flow in flows)
+        has_ended = all if run.every is None else any
+        while not has_ended([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+    if run.final:
         for flow in flows:
-            _await_any([flow.start(run, output_mode)])
-            if run.final:
-                flow.finish(run)
-    else:
-        _await_any([flow.start(run, output_mode) for flow in flows])
+            flow.finish(run)
+    return flows[-1].store
+
+
+def run_stages(run: Run, *flows: Flow) -> Store:
+    """Like :func:`run_flows`, for flows of which each reads what the one before writes."""
+    if run.every is not None:
+        return run_flows(run, *flows)
+    for flow in flows:
+        run_flows(run, flow)
     return flows[-1].store
 
 
@@ -187,15 +203,6 @@ def _numbered(batch: MicroBatch) -> Iterator[DataFrame]:
         yield lines
 
 
-def _await_any(queries: list[StreamingQuery]) -> None:
-    try:
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _show_results(store: Store) -> None:
     for table in store.written:
         if not table.name.startswith("state/"):

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null, sum_where
 from shoppulse.functions.time import HOUR, MINUTE, epoch_seconds, floor_div, window_end
 from shoppulse.operators.ordered import with_clock
 from shoppulse.operators.sliding import SlidingWindows, distinct_spans, event_spans, window_counts
@@ -32,7 +32,7 @@ def unique_visitors(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
 
 
 def visitor_spans(behaviors: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Views per user and pane."""
+    """Each view as a span of windows, with its user."""
     return event_spans(views(behaviors, "ts"), ["user_id"], windows)
 
 
@@ -42,14 +42,11 @@ def sliding_visitors(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
     both = visitors.withColumn("is_uv", F.lit(True)).unionByName(
         spans.select(*visitors.columns, F.lit(False).alias("is_uv"))
     )
-    is_uv, count = F.col("is_uv"), F.col("count")
+    is_uv = F.col("is_uv")
     return (
         window_counts(both, ["is_uv"], windows, "count")
         .groupBy("window_end")
-        .agg(
-            F.sum(F.when(~is_uv, count).otherwise(0)).alias("pv"),
-            F.sum(F.when(is_uv, count).otherwise(0)).alias("uv"),
-        )
+        .agg(sum_where(~is_uv, "count").alias("pv"), sum_where(is_uv, "count").alias("uv"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import HOUR, hour_of_day, slot_start, utc_day
-from shoppulse.plans.lineage import materialized_with
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import views
 
 _HOURS = range(24)
@@ -20,13 +20,12 @@ def forecast_views(behaviors: DataFrame, day: date | None = None, decay: float =
     share pools all history, which averages out the noise of a single category and hour. The level
     follows the recent days, each weighing ``decay`` times as much as the next.
     """
-    counts, totals = materialized_with(
+    counts = materialized(
         views(behaviors, "category_id", "ts")
         .groupBy("category_id", utc_day("ts").alias("day"), hour_of_day("ts").alias("hour"))
-        .agg(F.count("*").alias("pv")),
-        last_day=F.max(F.unix_date("day")),
+        .agg(F.count("*").alias("pv"))
     )
-    target = F.lit(day) if day else F.date_from_unix_date(F.lit(totals["last_day"] or 0))
+    target = F.lit(day or counts.agg(F.max("day")).first()[0]).cast("date")
     past = counts.where(F.col("day") < target)
 
     recent = past.groupBy("day").sum("pv").orderBy(F.desc("day")).take(_LEVEL_DAYS)

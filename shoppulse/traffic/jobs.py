@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.hashing import BITMAP_BITS, BITMAP_SEED
 from shoppulse.functions.time import HOUR, instant
 from shoppulse.operators.bloom import BLOOM_SCHEMA, bloom_filter, with_membership
@@ -227,7 +227,7 @@ def traffic_merge_job(
         .when(F.col("changed"), "updated")
         .otherwise("unchanged")
     )
-    return store.last_step_effect(TRAFFIC).select(*TRAFFIC.columns(), action.alias("merge_action"))
+    return store.last_step_effect(TRAFFIC).select(*TRAFFIC.columns, action.alias("merge_action"))
 
 
 def category_reach_job(spark: SparkSession, behaviors: str, output: str) -> DataFrame:

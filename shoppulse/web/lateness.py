@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.functions.conditions import sum_where
 from shoppulse.functions.time import MINUTE, SECOND, shifted
 from shoppulse.operators.ordered import with_clock
-from shoppulse.operators.sliding import SlidingWindows, window_counts
+from shoppulse.operators.sliding import SlidingWindows, event_spans, window_counts
 from shoppulse.web.urls import URL_WINDOWS, requests
 
 DELAY = SECOND
@@ -20,12 +21,12 @@ ALLOWED_LATENESS = MINUTE
 
 
 def admitted_spans(clocked: DataFrame, windows: SlidingWindows, patience: timedelta) -> DataFrame:
-    """Requests per URL and span of windows that ended less than ``patience`` before the clock."""
-    first = F.greatest(windows.first_after("ts"), _first_open(windows, patience))
+    """Each request's span of the windows that ended less than ``patience`` before its clock."""
     return (
-        clocked.groupBy("url", first.alias("first"), windows.last_holding("ts").alias("last"))
-        .agg(F.count("*").alias("weight"))
+        event_spans(clocked, ["url", "clock"], windows)
+        .withColumn("first", F.greatest("first", _first_open(windows, patience)))
         .where(F.col("first") <= F.col("last"))
+        .drop("clock")
     )
 
 
@@ -63,14 +64,10 @@ def late_revisions(
     return (
         window_counts(spans, ["kind"], windows, "requests")
         .groupBy("window_end")
-        .agg(*(_requests_of(kind) for kind in bounds))
+        .agg(*(sum_where(F.col("kind") == kind, "requests").alias(kind) for kind in bounds))
         .where(F.col("revising") + F.col("dropped") > 0)
     )
 
 
 def _first_open(windows: SlidingWindows, patience: timedelta) -> Column:
     return windows.first_after(shifted("clock", -patience))
-
-
-def _requests_of(kind: str) -> Column:
-    return F.sum(F.when(F.col("kind") == kind, F.col("requests")).otherwise(0)).alias(kind)

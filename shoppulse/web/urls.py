@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.checks import not_null
+from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import MINUTE, SECOND, utc_day
 from shoppulse.operators.graphs import page_rank
 from shoppulse.operators.ranking import leaderboard_text
