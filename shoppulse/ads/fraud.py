@@ -69,10 +69,12 @@ def fraud_scores(clicks: DataFrame, max_clicks: int = MAX_CLICKS, min_clicks: in
         for signal, rarity in _learn_rarities(days.where(~F.col("over_cap"))).items()
     }
     score = sum(rarities.values())
-    rarest = F.greatest(
-        *(F.struct(rarity.alias("rarity"), F.lit(name).alias("name")) for name, rarity in rarities.items())
-    )
-    return days.withColumns({"fraud_score": score, "main_signal": F.when(score > 0, rarest["name"])})
+    ranked = [
+        F.struct(rarity.alias("rarity"), F.lit(signal).alias("signal"))
+        for signal, rarity in rarities.items()
+    ]
+    main_signal = F.when(score > 0, F.greatest(*ranked)["signal"])
+    return days.withColumns({"fraud_score": score, "main_signal": main_signal})
 
 
 def _level(count: str) -> Column:

@@ -77,14 +77,14 @@ def blacklist_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Warn about each user, ad and day in the micro-batch that brings the first click too many."""
-    clicks = stream_table(spark, ad_clicks, "ad_clicks", run.files_per_batch)
+    stream = stream_table(spark, ad_clicks, "ad_clicks", run.files_per_batch)
+    clicks = stream.select("seq", "user_id", "ad_id", "ts")
 
     def apply(batch: MicroBatch) -> None:
         with cached(_numbered_clicks(batch, max_clicks)) as numbered:
             _count_and_warn(batch, numbered, max_clicks)
 
-    flow = Flow(clicks.select("seq", "user_id", "ad_id", "ts"), output, apply, max_clicks=max_clicks)
-    return run_flows(run, flow).read(BLACKLIST)
+    return run_flows(run, Flow(clicks, output, apply, max_clicks=max_clicks)).read(BLACKLIST)
 
 
 def capped_clicks_job(

@@ -1,4 +1,4 @@
-"""Reports on the clicks that count. Each takes the result of :func:`~shoppulse.ads.cap.cap_clicks`."""
+"""Reports on the clicks that count. Each takes the result of ``cap_clicks``."""
 
 from datetime import timedelta
 
@@ -42,9 +42,10 @@ def geo_rollup(kept: DataFrame) -> DataFrame:
 
 def purchase_credit(kept: DataFrame, behaviors: DataFrame, lookback: timedelta = DAY) -> DataFrame:
     """Per ad, the purchases for which it was the buyer's last click within ``lookback``."""
-    purchases = behaviors.where(behavior_is(BUY) & not_null("user_id", "ts"))
+    is_purchase = behavior_is(BUY) & not_null("user_id", "ts")
+    purchases = behaviors.where(is_purchase).select("user_id", "ts", "seq")
     credit = (
-        latest_before(purchases.select("user_id", "ts", "seq"), kept, "user_id", lookback, ["ad_id"])
+        latest_before(purchases, kept, "user_id", lookback, ["ad_id"])
         .groupBy("ad_id")
         .agg(F.count("*").alias("credited_buys"), F.count_distinct("user_id").alias("buyers"))
     )

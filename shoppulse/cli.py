@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse import registry
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.session import session_builder
+from shoppulse.sinks.store import Store
 from shoppulse.sources.feeds import FEEDS, Feed
 from shoppulse.sources.lines import LineSource, LineTable, TextFiles
 from shoppulse.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -87,12 +88,28 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
     return spark.read.parquet(output)
 
 
+def export(spark: SparkSession, folder: str, table: str, output: str) -> DataFrame:
+    """Save the current rows of a table in a job's output folder as a new, plain Parquet table."""
+    store = Store(spark, folder)
+    store.read(store.tables[table]).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def compact(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Fold the change log of a table into one step, so that it reads fast. Stop its job first."""
+    store = Store(spark, folder)
+    with store.step("compaction"):
+        store.replace(store.tables[table], store.read(store.tables[table]))
+    return store.read(store.tables[table])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with one option per parameter of the job's function."""
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("shoppulse", description=__doc__, formatter_class=layout)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**registry.jobs(), "query": query}.items():
+    tools = {tool.__name__: tool for tool in (query, export, compact)}
+    for name, function in (registry.jobs() | tools).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=layout

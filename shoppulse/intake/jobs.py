@@ -1,14 +1,18 @@
 """Jobs that load, check, publish and de-duplicate feeds."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import epoch_seconds
 from shoppulse.intake.quality import OK, validation_report
-from shoppulse.sinks.tables import append_batch, empty_table, read_back, write_partitions
+from shoppulse.sinks.tables import (
+    append_batch,
+    empty_table,
+    read_back,
+    read_other_batches,
+    write_partitions,
+)
 from shoppulse.sources import feeds
 from shoppulse.sources.feeds import Feed, parse, parse_all
 from shoppulse.sources.lines import LineSource
@@ -16,7 +20,6 @@ from shoppulse.sources.tables import SCHEMAS, read_table, stream_table
 from shoppulse.sources.topics import Topic, as_records
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, quarantined, run_flows, run_on_lines
-from shoppulse.streaming.state import first_arrivals, forgetting_after
 
 
 class MalformedLineError(ValueError):
@@ -108,27 +111,29 @@ def export_behaviors_job(
 
 
 def dedupe_behaviors_job(
-    spark: SparkSession,
-    behaviors: str,
-    output: str,
-    *,
-    max_lateness: timedelta | None = None,
-    run: Run = CATCH_UP,
+    spark: SparkSession, behaviors: str, output: str, *, run: Run = CATCH_UP
 ) -> DataFrame:
     """Append each behavior record to ``output/events`` once, however often it was sent.
 
-    Copies are equal in everything but ``seq``. They are recognised for ever, unless
-    ``max_lateness`` bounds the state; records later than that are then dropped.
+    Copies are equal in everything but ``seq``. A copy has the time of its original, so the job
+    looks it up in that part of its own output, and needs no other state however late it comes.
     """
-    stream = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
-    events = forgetting_after(stream.where(not_null("ts")), max_lateness)
-    records = first_arrivals(events, feeds.BEHAVIOR.columns, F.min("seq").alias("seq"))
+    path, schema = f"{output}/events", SCHEMAS["behaviors"]
+    record = F.struct(*feeds.BEHAVIOR.columns).alias("record")
 
     def apply(batch: MicroBatch) -> None:
-        append_batch(batch.rows, f"{output}/events", batch.label, time="ts")
-
-    run_flows(run, Flow(records.select(stream.columns), output, apply))
-    return read_back(spark, f"{output}/events", SCHEMAS["behaviors"])
+        seen = read_other_batches(spark, path, schema, batch.label, batch.periods)
+        unseen = (
+            batch.rows.groupBy(feeds.BEHAVIOR.columns)
+            .agg(F.min("seq").alias("seq"))
+            .select("seq", record)
+            .join(seen.select(record), "record", "left_anti")
+        )
+        append_batch(unseen.select("seq", "record.*"), path, batch.label, time="ts")
+
+    events = stream_table(spark, behaviors, "behaviors", run.files_per_batch).where(not_null("ts"))
+    run_flows(run, Flow(events, output, apply))
+    return read_back(spark, path, schema)
 
 
 def _as_text(records: DataFrame, *kept: str) -> DataFrame:

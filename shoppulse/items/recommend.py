@@ -62,7 +62,8 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> Data
 def _ranked_lists(events: DataFrame) -> DataFrame:
     """Each item's ``place`` by distinct users, overall and in the category that it was last in."""
     when_known = F.when(F.col("category_id").isNotNull(), F.col("seq"))
-    categories = events.groupBy("item_id").agg(F.max_by("category_id", when_known).alias("category"))
+    last_category = F.max_by("category_id", when_known).alias("category")
+    categories = events.groupBy("item_id").agg(last_category)
     entries = (
         events.groupBy("item_id")
         .agg(F.count_distinct("user_id").alias("fans"))

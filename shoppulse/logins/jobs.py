@@ -3,21 +3,19 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import instant, shifted
 from shoppulse.logins import attacks, failures
 from shoppulse.logins.failures import WITHIN
 from shoppulse.operators.sliding import SlidingWindows
-from shoppulse.plans.lineage import cached
-from shoppulse.plans.periods import Periods
-from shoppulse.sinks.store import Store, Table
+from shoppulse.sinks.store import Table
 from shoppulse.sources.feeds import LOGIN
 from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import stream_table
 from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.revisions import revise_windows
+from shoppulse.streaming.revisions import Revision, revise_keys, revise_windows
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
 
 PAIR_ALERTS = Table(
@@ -44,9 +42,10 @@ SPRAY_ALERTS = Table(
 _ATTEMPT_SCHEMA = "seq bigint, user_id bigint, event_type string, ts timestamp"
 _ATTEMPTS = Table("state/attempts", _ATTEMPT_SCHEMA, time="ts")
 _LAST_FAILURES = Table("state/last_failures", _ATTEMPT_SCHEMA)
-_BURST_STARTS = Table(
-    "state/burst_starts",
-    "user_id bigint, first_seq bigint, first_fail_ts timestamp",
+_BURSTS = Table(
+    "state/bursts",
+    "user_id bigint, first_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, "
+    "fail_count bigint, cancelled boolean",
     key=("first_seq",),
     time="first_fail_ts",
 )
@@ -90,10 +89,8 @@ def adjacent_failures_job(
     """
 
     def apply(batch: MicroBatch) -> None:
-        batch.store.append(_ATTEMPTS, batch.rows)
-        affected = batch.periods.widened(after=within)
-        context = batch.store.read(_ATTEMPTS, affected.widened(before=within))
-        batch.store.revise(PAIR_ALERTS, failures.adjacent_failures(context, within), affected)
+        events, revision = revise_keys(batch, _ATTEMPTS, batch.rows, ["user_id"], after=within)
+        revision.write(PAIR_ALERTS, failures.adjacent_failures(events, within))
 
     return run_on_lines(spark, {LOGIN: source}, output, run, apply, within=within).read(PAIR_ALERTS)
 
@@ -115,17 +112,17 @@ def failure_bursts_job(
     stream = stream_table(spark, logins, "logins", run.files_per_batch)
 
     def apply(batch: MicroBatch) -> None:
-        store, moved = batch.store, batch.periods | batch.clock.elapsed
-        if not moved:
-            return
-        store.append(_ATTEMPTS, batch.rows)
-        recent = Periods.of([(moved.start, moved.end)])
-        events = store.read(_ATTEMPTS, recent).unionByName(_lead_in(store, recent.start, within))
-        affected = recent.widened(before=within)
-        with cached(failures.failure_bursts(events, within)) as bursts:
-            store.revise(_BURST_STARTS, bursts, affected)
-            over = bursts.where(batch.clock.has_passed(shifted("first_fail_ts", within)))
-            store.revise(BURST_ALERTS, failures.burst_alerts(over, within, min_fails), affected)
+        events, revision = revise_keys(
+            batch, _ATTEMPTS, batch.rows, ["user_id"], before=within, after=None
+        )
+        if batch.periods:
+            events = _from_burst_starts(events, revision, cut=instant(batch.periods.start))
+        revision.write(_BURSTS, failures.failure_bursts(events, within))
+
+        is_over = batch.clock.has_passed(shifted("first_fail_ts", within))
+        ended = revision.periods | batch.clock.newly_due(within)
+        alerts = failures.burst_alerts(batch.store.read(_BURSTS, ended), within, min_fails)
+        batch.store.revise(BURST_ALERTS, alerts.where(is_over), ended)
 
     attempts = failures.attempts(stream).drop("ip")
     flow = Flow(attempts, output, apply, within=within, min_fails=min_fails)
@@ -153,14 +150,20 @@ def password_spray_job(
     return run_flows(run, flow).read(SPRAY_ALERTS)
 
 
-def _lead_in(store: Store, cut: int, within: timedelta) -> DataFrame:
-    """The attempts before the time ``cut`` from the start of any burst that may reach across it."""
-    just_before = Periods.of([(cut, cut)]).widened(before=within)
+def _from_burst_starts(events: DataFrame, revision: Revision, cut: Column) -> DataFrame:
+    """Leave out the failures that belong to bursts from before the revision.
+
+    No new event lies before ``cut``, so the stored bursts that start before it still start there.
+    """
     restarts = (
-        store.read(_BURST_STARTS, just_before)
+        revision.stored(_BURSTS)
+        .where(F.col("first_fail_ts") < cut)
         .groupBy("user_id")
         .agg(F.min(F.struct("first_fail_ts", "first_seq")).alias("restart"))
     )
-    attempts = store.read(_ATTEMPTS, just_before).where(F.col("ts") < instant(cut))
-    restarted = attempts.join(restarts, "user_id")
-    return restarted.where(F.struct("ts", "seq") >= F.col("restart")).drop("restart")
+    lead_in = (
+        events.where(F.col("ts") < cut)
+        .join(restarts, "user_id")
+        .where(F.struct("ts", "seq") >= F.col("restart"))
+    )
+    return events.where(F.col("ts") >= cut).unionByName(lead_in.drop("restart"))

@@ -23,7 +23,9 @@ bursts AS (
     FROM walk
     GROUP BY ALL
 )
-SELECT b.* EXCLUDE (last_turn), format('login fail in 2 seconds for {} times.', fail_count) AS message
+SELECT
+    b.* EXCLUDE (last_turn),
+    format('login fail in 2 seconds for {} times.', fail_count) AS message
 FROM bursts b
 ANTI JOIN attempts a
     ON a.user_id = b.user_id AND a.turn = b.last_turn + 1

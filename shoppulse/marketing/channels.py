@@ -78,7 +78,8 @@ def install_attribution(
     steps = tracked.where(behavior.isin(CLICK, INSTALL, UNINSTALL)).distinct()
 
     lead = F.try_subtract("install_ms", "epoch_ms")
-    is_lead_in = (behavior == CLICK) & not_null("channel") & lead.between(0, lookback // millisecond)
+    is_click = (behavior == CLICK) & not_null("channel")
+    is_lead_in = is_click & lead.between(0, lookback // millisecond)
     is_regret = (behavior == UNINSTALL) & lead.between(-(regret // millisecond), 0)
     click = F.struct(lead.alias("lead"), "channel", F.col("epoch_ms").alias("click_ms"))
     return (

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Each node's parent in ``first``, replaced by that node's parent in ``second`` if it has one."""
+    """Each node's parent in ``first``, or that one's own parent in ``second`` if it has any."""
     return first.join(second.toDF("parent", "next"), "parent", "left").select(
         "node", F.coalesce("next", "parent").alias("parent")
     )

@@ -101,10 +101,9 @@ def count_changes(
     spans: DataFrame, keys: Sequence[str], windows: SlidingWindows, count: str
 ) -> DataFrame:
     """One row per key and window in which the count differs from that of the window before."""
-    return (
-        _running_counts(spans, keys, windows)
-        .where(F.col("change") != 0)
-        .select(*keys, windows.end(F.col("first")).alias("window_end"), F.col("weight").alias(count))
+    changes = _running_counts(spans, keys, windows).where(F.col("change") != 0)
+    return changes.select(
+        *keys, windows.end(F.col("first")).alias("window_end"), F.col("weight").alias(count)
     )
 
 

@@ -76,10 +76,8 @@ def latest_before(
     Both inputs need ``ts`` and ``seq``. A fact at the probe's own time counts, and of facts with
     equal times the last to arrive wins. Probes without such a fact are left out.
     """
-    timeline = _timeline(
-        probes,
-        facts.dropna(subset=[key]).select(key, "ts", "seq", F.struct("ts", *columns).alias("_fact")),
-    )
+    fact = F.struct("ts", *columns).alias("_fact")
+    timeline = _timeline(probes, facts.dropna(subset=[key]).select(key, "ts", "seq", fact))
     order = [F.unix_micros("ts"), F.col("_side"), F.col("seq")]
     found = fold_earlier(timeline, [key], order, _found=latest(F.col("_fact")))
     return found.where(~_is_fact() & (F.col("_found.ts") >= shifted("ts", -lookback))).select(

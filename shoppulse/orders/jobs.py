@@ -5,7 +5,6 @@ stays silent. If a late event overturns an outcome, the outcome is withdrawn.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +21,14 @@ from shoppulse.orders.timeouts import (
     milestones,
     pattern_outcomes,
 )
+from shoppulse.plans.lineage import cached
 from shoppulse.sinks.store import Table
 from shoppulse.sources.feeds import ORDER
 from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
-from shoppulse.streaming.revisions import FollowedByTables
+from shoppulse.streaming.revisions import revise_keys
 from shoppulse.streaming.runner import (
     CATCH_UP,
     Flow,
@@ -41,24 +41,21 @@ from shoppulse.streaming.runner import (
 _CREATE_SCHEMA = (
     "order_id bigint, create_seq bigint, create_ts timestamp, pay_ts timestamp, message string"
 )
-CREATES = FollowedByTables(
-    history=Table(
-        "state/events", "seq bigint, order_id bigint, event_type string, ts timestamp", time="ts"
-    ),
-    completed=Table("paid_creates", _CREATE_SCHEMA, ("create_seq",), time="create_ts"),
-    timed_out=Table("timed_out_creates", _CREATE_SCHEMA, ("create_seq",), time="create_ts"),
-    second_time="pay_ts",
-)
+PAID_CREATES = Table("paid_creates", _CREATE_SCHEMA, ("create_seq",), time="create_ts")
+TIMED_OUT_CREATES = Table("timed_out_creates", _CREATE_SCHEMA, ("create_seq",), time="create_ts")
 
-_MILESTONES = "order_id bigint, create_ts timestamp, pay_ts timestamp"
-PAID_ORDERS = Table("paid_orders", f"{_MILESTONES}, message string", ("order_id",))
-PROBLEM_ORDERS = Table("problem_orders", PAID_ORDERS.schema, ("order_id",))
-ORDER_STATUS = Table("order_status", PAID_ORDERS.schema, ("order_id",))
+_ORDER_SCHEMA = "order_id bigint, create_ts timestamp, pay_ts timestamp, message string"
+PAID_ORDERS = Table("paid_orders", _ORDER_SCHEMA, ("order_id",))
+PROBLEM_ORDERS = Table("problem_orders", _ORDER_SCHEMA, ("order_id",))
+ORDER_STATUS = Table("order_status", _ORDER_SCHEMA, ("order_id",))
 DEADLINE_STATUS = Table(
     "deadline_status", "order_id bigint, deadline_ts timestamp, message string", ("order_id",)
 )
 
-_UNMATCHED = Table("state/open_orders", PAID_ORDERS.schema, ("order_id",))
+_EVENTS = Table(
+    "state/events", "seq bigint, order_id bigint, event_type string, ts timestamp", time="ts"
+)
+_UNMATCHED = Table("state/open_orders", _ORDER_SCHEMA, ("order_id",))
 _BEFORE_DEADLINE = Table("state/open_orders", DEADLINE_STATUS.schema, ("order_id",))
 
 
@@ -74,12 +71,17 @@ def order_timeout_job(
 
     Outcomes go to the tables ``paid_creates`` and ``timed_out_creates``; both are returned.
     """
-    match = partial(pattern_outcomes, timeout=timeout)
 
     def apply(batch: MicroBatch) -> None:
-        CREATES.revise(batch, creates_and_pays(batch.rows), match, timeout)
+        events, revision = revise_keys(
+            batch, _EVENTS, creates_and_pays(batch.rows), ["order_id"], before=timeout, wait=timeout
+        )
+        with cached(pattern_outcomes(events, timeout)) as creates:
+            revision.write(PAID_CREATES, creates.where(not_null("pay_ts")))
+            revision.write(TIMED_OUT_CREATES, creates.where(~not_null("pay_ts")), wait=timeout)
 
-    return CREATES.read(run_on_lines(spark, {ORDER: source}, output, run, apply, timeout=timeout))
+    store = run_on_lines(spark, {ORDER: source}, output, run, apply, timeout=timeout)
+    return store.read(PAID_CREATES).unionByName(store.read(TIMED_OUT_CREATES))
 
 
 def order_match_job(

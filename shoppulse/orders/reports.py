@@ -75,10 +75,11 @@ def open_backlog(
     def tick_before(ts: Column) -> Column:
         return slot(shifted(ts, -timedelta.resolution), every)
 
-    closed = F.least("pay_ts", shifted("create_ts", timeout))
+    first = tick_before(F.col("create_ts")) + 1
+    last = tick_before(F.least("pay_ts", shifted("create_ts", timeout)))
     return (
         milestones(events)
-        .groupBy((tick_before(F.col("create_ts")) + 1).alias("first"), tick_before(closed).alias("last"))
+        .groupBy(first.alias("first"), last.alias("last"))
         .agg(F.count("*").alias("orders"), F.min("create_ts").alias("create_ts"))
         .where(F.col("first") <= F.col("last"))
         .withColumn("tick", F.explode(F.sequence("first", "last")))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import is_filled, not_null
-from shoppulse.functions.time import shifted
-from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, creates_and_pays, is_event
+from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, is_event
 from shoppulse.payments.reconciliation import (
     MATCHED,
     TOLERANCE,
@@ -26,6 +25,7 @@ from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import as_pattern, file_reader, read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
+from shoppulse.streaming.revisions import revise_keys
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_on_lines, run_stages
 
 PAIRS = Table(
@@ -104,17 +104,15 @@ def reconcile_job(
     """
 
     def apply(batch: MicroBatch) -> None:
-        store = batch.store
-        store.append(_BOTH_SIDES, batch.rows.where(is_filled("tx_id") | _comes_from(RECEIPT)))
-        affected = (batch.periods | batch.clock.elapsed).widened(tolerance, tolerance)
-        sides = _sides(store.read(_BOTH_SIDES, affected.widened(tolerance, tolerance)))
-        with cached(matching_pairs(*sides, -tolerance, tolerance)) as pairs:
-            outcomes = reconcile(*sides, pairs)
+        lines = batch.rows.where(is_filled("tx_id") | _comes_from(RECEIPT))
+        nearby, revision = revise_keys(
+            batch, _BOTH_SIDES, lines, ["tx_id"], before=tolerance, after=tolerance, wait=tolerance
+        )
+        with cached(matching_pairs(*_sides(nearby), -tolerance, tolerance)) as pairs:
+            outcomes = reconcile(*_sides(nearby), pairs)
             for status, table in RECONCILED.items():
-                rows = outcomes.where(F.col("status") == status)
-                if status != MATCHED:
-                    rows = rows.where(batch.clock.has_passed(shifted(table.time, tolerance)))
-                store.revise(table, rows, affected)
+                wait = None if status == MATCHED else tolerance
+                revision.write(table, outcomes.where(F.col("status") == status), wait)
 
     sources = {ORDER: orders, RECEIPT: receipts}
     store = run_on_lines(spark, sources, output, run, apply, tolerance=tolerance)
@@ -138,14 +136,15 @@ def settlement_job(
     pays by transaction; the second takes those confirmations in with the other events by order.
     """
     confirmations = f"{output}/state/confirmations"
-    events = creates_and_pays(stream_table(spark, order_events, "order_events", run.files_per_batch))
+    events = stream_table(spark, order_events, "order_events", run.files_per_batch)
     both_sides = _together(
         events.where(is_event(PAY)), stream_table(spark, receipts, "receipts", run.files_per_batch)
     )
 
     def confirm(batch: MicroBatch) -> None:
-        batch.store.append(_BOTH_SIDES, batch.rows)
-        nearby = batch.store.read(_BOTH_SIDES, batch.periods.widened(tolerance, tolerance))
+        nearby, _ = revise_keys(
+            batch, _BOTH_SIDES, batch.rows, ["tx_id"], before=tolerance, after=tolerance
+        )
         confirmed_pays(*_sides(nearby), tolerance).write.mode("append").parquet(confirmations)
 
     def apply(batch: MicroBatch) -> None:

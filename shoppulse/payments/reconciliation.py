@@ -57,11 +57,11 @@ def reconcile(payments: DataFrame, receipts: DataFrame, pairs: DataFrame) -> Dat
         unpaired = side.join(pairs.select(seq).distinct(), seq, "left_anti")
         return unpaired.withColumn("status", F.lit(status))
 
-    return (
-        pairs.withColumn("status", F.lit(MATCHED))
-        .unionByName(left_over(payments, "pay_seq", UNMATCHED_PAY), allowMissingColumns=True)
-        .unionByName(left_over(receipts, "receipt_seq", UNMATCHED_RECEIPT), allowMissingColumns=True)
+    unmatched = left_over(payments, "pay_seq", UNMATCHED_PAY).unionByName(
+        left_over(receipts, "receipt_seq", UNMATCHED_RECEIPT), allowMissingColumns=True
     )
+    matched = pairs.withColumn("status", F.lit(MATCHED))
+    return matched.unionByName(unmatched)
 
 
 def reconcile_one_to_one(payments: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -71,21 +71,17 @@ def reconcile_one_to_one(payments: DataFrame, receipts: DataFrame) -> DataFrame:
     """
 
     def in_turn(side: DataFrame, name: str) -> DataFrame:
-        return numbered(side, ["tx_id"], [F.unix_micros(f"{name}_ts"), F.col(f"{name}_seq")], "turn")
-
-    paired = in_turn(payments, "pay").join(in_turn(receipts, "receipt"), ["tx_id", "turn"], "full")
-    return paired.select(
-        pair_status(), "tx_id", "pay_seq", "receipt_seq", "order_id", "pay_channel", _lag()
-    )
+        order = [F.unix_micros(f"{name}_ts"), F.col(f"{name}_seq")]
+        return numbered(side, ["tx_id"], order, "turn")
 
-
-def pair_status() -> Column:
-    """The ``status`` of a row of an outer join of payments and receipts."""
-    return (
+    status = (
         F.when(F.col("receipt_seq").isNull(), UNMATCHED_PAY)
         .when(F.col("pay_seq").isNull(), UNMATCHED_RECEIPT)
         .otherwise(MATCHED)
-        .alias("status")
+    )
+    paired = in_turn(payments, "pay").join(in_turn(receipts, "receipt"), ["tx_id", "turn"], "full")
+    return paired.select(
+        status.alias("status"), "tx_id", "pay_seq", "receipt_seq", "order_id", "pay_channel", _lag()
     )
 
 

@@ -17,7 +17,11 @@ transactions AS (
 )
 SELECT
     tx_id,
-    CASE WHEN NOT is_open THEN 'cleared' WHEN was_open THEN 'still_open' ELSE 'new_open' END AS status,
+    CASE
+        WHEN NOT is_open THEN 'cleared'
+        WHEN was_open THEN 'still_open'
+        ELSE 'new_open'
+    END AS status,
     pay_ts,
     receipt_ts
 FROM transactions

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +56,18 @@ class Periods:
         """These periods, each starting earlier and ending later."""
         return Periods.of((low - micros(before), high + micros(after)) for low, high in self.ranges)
 
+    def until(self, end: int) -> "Periods":
+        """One range from the start of these periods to ``end``; none if they are empty."""
+        return Periods.of([(self.start, end)] if self else [])
+
     def hold(self, time: str) -> Column:
         """A condition on the column ``time`` that Spark can push into a Parquet scan."""
         inside = (F.col(time).between(instant(low), instant(high)) for low, high in self.ranges)
         return reduce(or_, inside, F.lit(False))
 
-    def touch(self, day: date) -> bool:
-        """Whether any part of a UTC day is covered."""
-        start = micros(day - date(1970, 1, 1))
+    def touch(self, day: str) -> bool:
+        """Whether any part of a UTC day, written like ``2024-03-10``, is covered."""
+        start = int(np.datetime64(day, "us").astype("int64"))
         return any(low < start + micros(DAY) and high >= start for low, high in self.ranges)
 
 

@@ -83,7 +83,10 @@ class Salting:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
 ) -> DataFrame:
     """Join ``many``, which may have hot keys, with ``few``. See :class:`Salting`."""
     salting = Salting.of(many, keys)

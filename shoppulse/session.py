@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -11,7 +14,32 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOB_DEFAULTS = {
+    # Streaming state lives on disk and is checkpointed as a log of changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Compressing a cached micro-batch would take as long as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Spark's default encoding has no statistics, so filters on time could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def session_builder(name: str = "shoppulse") -> SparkSession.Builder:
     """A builder to which master, memory and partitions can be added. No result depends on it."""
     return SparkSession.builder.appName(name).config(map=_SETTINGS)
+
+
+@contextmanager
+def job_defaults(spark: SparkSession) -> Iterator[None]:
+    """While an incremental job runs, fill in the settings that the session leaves open."""
+    unset = [name for name in _JOB_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _JOB_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,7 +1,6 @@
 """Jobs that follow shoppers' carts and visits, and learn from them."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import shifted
 from shoppulse.plans.lineage import cached
-from shoppulse.plans.periods import Periods
 from shoppulse.shoppers import journeys, propensity
 from shoppulse.shoppers.events import BUY, CART, VISIT_GAP, behavior_is, last_day
 from shoppulse.shoppers.segments import segment_means, segment_shoppers
@@ -19,23 +17,15 @@ from shoppulse.sinks.store import Table
 from shoppulse.sinks.tables import empty_table, write_partitions
 from shoppulse.sources.tables import read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.revisions import FollowedByTables
+from shoppulse.streaming.revisions import Revision, revise_keys
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows
 
 _CART_SCHEMA = (
     "user_id bigint, item_id bigint, cart_seq bigint, cart_ts timestamp, buy_ts timestamp, "
     "status string"
 )
-CARTS = FollowedByTables(
-    history=Table(
-        "state/events",
-        "seq bigint, user_id bigint, item_id bigint, behavior string, ts timestamp",
-        time="ts",
-    ),
-    completed=Table("bought_carts", _CART_SCHEMA, ("cart_seq",), time="cart_ts"),
-    timed_out=Table("abandoned_carts", _CART_SCHEMA, ("cart_seq",), time="cart_ts"),
-    second_time="buy_ts",
-)
+BOUGHT_CARTS = Table("bought_carts", _CART_SCHEMA, ("cart_seq",), time="cart_ts")
+ABANDONED_CARTS = Table("abandoned_carts", _CART_SCHEMA, ("cart_seq",), time="cart_ts")
 SESSIONS = Table(
     "sessions",
     "user_id bigint, first_ts timestamp, last_ts timestamp, event_count bigint, view_count bigint, "
@@ -44,6 +34,11 @@ SESSIONS = Table(
     time="last_ts",
 )
 
+_CARTS_AND_BUYS = Table(
+    "state/events",
+    "seq bigint, user_id bigint, item_id bigint, behavior string, ts timestamp",
+    time="ts",
+)
 _OPEN_SESSIONS = Table("state/open_sessions", SESSIONS.schema)
 
 
@@ -60,13 +55,18 @@ def cart_abandonment_job(
     Outcomes go to the tables ``bought_carts`` and ``abandoned_carts``; both are returned.
     """
     stream = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
-    events = journeys.item_events(stream).where(behavior_is(CART, BUY)).drop("category_id")
-    match = partial(journeys.cart_outcomes, timeout=timeout)
+    carts_and_buys = journeys.item_events(stream).where(behavior_is(CART, BUY)).drop("category_id")
 
     def apply(batch: MicroBatch) -> None:
-        CARTS.revise(batch, batch.rows, match, timeout)
+        events, revision = revise_keys(
+            batch, _CARTS_AND_BUYS, batch.rows, ["user_id", "item_id"], before=timeout, wait=timeout
+        )
+        with cached(journeys.cart_outcomes(events, timeout)) as carts:
+            revision.write(BOUGHT_CARTS, carts.where(not_null("buy_ts")))
+            revision.write(ABANDONED_CARTS, carts.where(~not_null("buy_ts")), wait=timeout)
 
-    return CARTS.read(run_flows(run, Flow(events, output, apply, timeout=timeout)))
+    store = run_flows(run, Flow(carts_and_buys, output, apply, timeout=timeout))
+    return store.read(BOUGHT_CARTS).unionByName(store.read(ABANDONED_CARTS))
 
 
 def sessions_job(
@@ -85,16 +85,14 @@ def sessions_job(
     events = stream.where(not_null("user_id", "ts")).select("user_id", "behavior", "ts")
 
     def apply(batch: MicroBatch) -> None:
-        store, clock = batch.store, batch.clock
-        since_oldest = Periods.of([(batch.periods.start, clock.now)] if batch.periods else [])
-        reopened = store.read(SESSIONS, since_oldest.widened(before=gap)).join(
-            batch.rows.select("user_id").distinct(), "user_id", "left_semi"
-        )
-        earlier = reopened.unionByName(store.read(_OPEN_SESSIONS))
-        is_closed = clock.has_passed(shifted("last_ts", gap))
+        users = batch.rows.select("user_id").distinct()
+        revision = Revision(batch, users, batch.periods.until(batch.clock.now).widened(before=gap))
+        reopened = revision.stored(SESSIONS)
+        earlier = reopened.unionByName(batch.store.read(_OPEN_SESSIONS))
+        is_closed = batch.clock.has_passed(shifted("last_ts", gap))
         with cached(journeys.sessions(batch.rows, gap, earlier)) as sessions:
-            store.swap(SESSIONS, reopened, sessions.where(is_closed))
-            store.replace(_OPEN_SESSIONS, sessions.where(~is_closed))
+            batch.store.swap(SESSIONS, reopened, sessions.where(is_closed))
+            batch.store.replace(_OPEN_SESSIONS, sessions.where(~is_closed))
 
     return run_flows(run, Flow(events, output, apply, gap=gap)).read(SESSIONS)
 

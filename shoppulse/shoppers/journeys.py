@@ -88,7 +88,9 @@ def purchase_funnel(behaviors: DataFrame) -> DataFrame:
     viewed = (
         events.where(behavior_is(VIEW, BUY))
         .groupBy(*journey)
-        .agg(F.min(position_of(VIEW)).alias("first_view"), F.max(position_of(BUY)).alias("last_buy"))
+        .agg(
+            F.min(position_of(VIEW)).alias("first_view"), F.max(position_of(BUY)).alias("last_buy")
+        )
         .where(not_null("first_view"))
     )
     carted = (

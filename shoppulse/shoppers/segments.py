@@ -51,8 +51,10 @@ def _point() -> Column:
 
 
 def _fit(points: DataFrame, segments: int, possible: int) -> KMeansModel:
+    # Only the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, solver="row")
     for seed in range(_STARTS):
-        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, seed=seed).fit(points)
+        model = learner.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break
     return model

@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 1800 SECOND AS opens
+    SELECT *,
+        ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 1800 SECOND AS opens
     FROM behaviors
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ),

@@ -4,7 +4,8 @@ WITH active AS (
     WHERE behavior = 'pv' AND user_id IS NOT NULL AND ts IS NOT NULL
 ),
 cohorts AS (
-    SELECT user_id, min(view_day) AS cohort_day, count(*) OVER (PARTITION BY cohort_day) AS cohort_size
+    SELECT user_id, min(view_day) AS cohort_day,
+        count(*) OVER (PARTITION BY cohort_day) AS cohort_size
     FROM active
     GROUP BY user_id
 )

@@ -10,8 +10,7 @@ step that is already done is recognised by its label. No data file is ever chang
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import astuple, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 from shoppulse.functions.time import utc_day
 from shoppulse.plans.periods import Periods
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import empty_table
+from shoppulse.sinks.tables import day_folders, read_folders
 
 
 @dataclass(frozen=True)
@@ -33,9 +32,9 @@ class Table:
     """
 
     name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    time: str | None = None
+    schema: str = field(compare=False)
+    key: tuple[str, ...] = field(default=(), compare=False)
+    time: str | None = field(default=None, compare=False)
 
     @cached_property
     def fields(self) -> StructType:
@@ -57,6 +56,11 @@ class Store:
         self.path = path.rstrip("/")
         self._load()
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables written so far, by name."""
+        return {table.name: table for table in self._steps_of}
+
     def is_done(self, label: str) -> bool:
         """Whether a step with this label has been completed."""
         return label in self._labels
@@ -70,7 +74,8 @@ class Store:
         files.write_text(self.spark, f"{marker}.open", "")
         try:
             yield
-            state = json.dumps({"progress": self.progress, "tables": self._steps_of})
+            tables = [(*astuple(table), steps) for table, steps in self._steps_of.items()]
+            state = json.dumps({"progress": self.progress, "tables": tables})
             files.write_text(self.spark, f"{marker}.open", state, overwrite=True)
             files.rename(self.spark, f"{marker}.open", f"{marker}.done.{label}")
         except BaseException:
@@ -87,20 +92,18 @@ class Store:
 
     def changes(self, table: Table, periods: Periods | None = None, since: int = 0) -> DataFrame:
         """The change log from step ``since`` on: the table's columns, ``step`` and ``deleted``."""
-        schema = f"{table.schema}, deleted boolean, step bigint"
-        first, last = self._steps_of.get(table.name, (1, 0))
+        first, last = self._steps_of.get(table, (1, 0))
         first = max(first, since)
         root = f"{self.path}/{table.name}"
-        folders = [
-            f"{root}/{name}"
-            for name in (files.list_names(self.spark, root) if first <= last else [])
-            if _may_hold_rows(name, first, periods)
-        ]
-        if not folders:
-            return empty_table(self.spark, schema)
-        log = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        if first > last:
+            folders = []
+        elif table.time:
+            folders = day_folders(self.spark, root, periods)
+        else:
+            folders = _step_folders(self.spark, root, first)
+        log = read_folders(self.spark, root, folders, f"{table.schema}, deleted boolean, step long")
         log = log.where(F.col("step").between(first, last) & ~F.col("step").isin(self._abandoned))
-        return (log if periods is None else log.where(periods.hold(table.time))).drop("day")
+        return log if periods is None else log.where(periods.hold(table.time))
 
     def latest_changes(self, table: Table) -> DataFrame:
         """What the most recent step changed."""
@@ -109,7 +112,7 @@ class Store:
     def read(self, table: Table, periods: Periods | None = None) -> DataFrame:
         """The current rows, optionally only those in ``periods``. A step sees its own writes."""
         log = self.changes(table, periods)
-        first, last = self._steps_of.get(table.name, (0, 0))
+        first, last = self._steps_of.get(table, (0, 0))
         if table.key and first < last:
             newest = F.max_by(F.struct(*table.columns, "deleted"), "step")
             log = log.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
@@ -143,7 +146,7 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update rows by key. Where ``deleted`` holds, the key is removed instead."""
         deleted = F.lit(False) if deleted is None else deleted
-        if table.name not in self._steps_of:
+        if table not in self._steps_of:
             rows = rows.where(~deleted)
         self._write(table, rows, deleted)
 
@@ -175,7 +178,7 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The files of earlier steps are no longer read."""
         self._write(table, rows, F.lit(False))
-        self._steps_of[table.name] = (self._step, self._step)
+        self._steps_of[table] = (self._step, self._step)
 
     def _write(self, table: Table, rows: DataFrame, deleted: Column) -> None:
         if table in self.written:
@@ -185,12 +188,13 @@ class Store:
         fields = StructType(list(table.fields)).add("deleted", "boolean")
         log = rows.withColumn("deleted", deleted).to(fields).withColumns(partitions)
         log.write.mode("append").partitionBy(*partitions).parquet(f"{self.path}/{table.name}")
-        first, _ = self._steps_of.get(table.name, (self._step, None))
-        self._steps_of[table.name] = (first, self._step)
+        first, _ = self._steps_of.get(table, (self._step, None))
+        self._steps_of[table] = (first, self._step)
         self.written.append(table)
 
     def _load(self) -> None:
-        markers = [name.split(".", 2) for name in files.list_names(self.spark, f"{self.path}/_steps")]
+        names = files.list_names(self.spark, f"{self.path}/_steps")
+        markers = [name.split(".", 2) for name in names]
         done = [marker for marker in markers if marker[1] == "done"]
         state = {"progress": {}, "tables": {}}
         if done:
@@ -198,18 +202,18 @@ class Store:
             state = json.loads(files.read_text(self.spark, last_marker))
         self.progress: dict = state["progress"]
         self.written: list[Table] = []
-        self._steps_of: dict[str, tuple[int, int]] = state["tables"]
+        self._steps_of = {
+            Table(name, schema, tuple(key), time): steps
+            for name, schema, key, time, steps in state["tables"]
+        }
         self._labels = {label for _, _, label in done}
         self._abandoned = [int(marker[0]) for marker in markers if marker[1] == "open"]
         self._step = int(markers[-1][0]) if markers else 0
 
 
-def _may_hold_rows(folder: str, first_step: int, periods: Periods | None) -> bool:
-    """Prune partitions by name, so that Spark does not even list the files of other days."""
-    column, _, value = folder.partition("=")
-    if column == "day":
-        return periods is None or periods.touch(date.fromisoformat(value))
-    return column == "step" and int(value) >= first_step
+def _step_folders(spark: SparkSession, root: str, first: int) -> list[str]:
+    steps = (name for name in files.list_names(spark, root) if name.startswith("step="))
+    return [name for name in steps if int(name.removeprefix("step=")) >= first]
 
 
 def _by_key(table: Table, rows: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.functions.time import utc_day
+from shoppulse.plans.periods import Periods
 from shoppulse.sinks.files import list_names
 
 
@@ -44,6 +45,29 @@ def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def read_other_batches(
+    spark: SparkSession, path: str, schema: str, batch: str, periods: Periods
+) -> DataFrame:
+    """What :func:`append_batch` wrote for ``periods`` of ``ts``, without the named ``batch``."""
+    folders = day_folders(spark, path, periods)
+    rows = read_folders(spark, path, folders, f"{schema}, batch string")
+    return rows.where(periods.hold("ts") & (F.col("batch") != batch)).drop("batch")
+
+
+def day_folders(spark: SparkSession, path: str, periods: Periods | None) -> list[str]:
+    """The day partitions that ``periods`` touch. Spark then need not list the files of others."""
+    days = (name for name in list_names(spark, path) if name.startswith("day="))
+    return [name for name in days if periods is None or periods.touch(name.removeprefix("day="))]
+
+
+def read_folders(spark: SparkSession, path: str, folders: list[str], schema: str) -> DataFrame:
+    """Some partitions of a table, with just the columns of ``schema``."""
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in folders)).drop("day")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -12,11 +12,11 @@ typed AS (
     SELECT
         seq,
         coalesce(len(f), 0) AS field_count,
-        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS user_id,
-        CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN try_cast(f[2] AS BIGINT) END AS item_id,
-        CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN try_cast(f[3] AS INTEGER) END AS category_id,
+        if(regexp_full_match(f[1], '[+-]?\d+'), try_cast(f[1] AS BIGINT), NULL) AS user_id,
+        if(regexp_full_match(f[2], '[+-]?\d+'), try_cast(f[2] AS BIGINT), NULL) AS item_id,
+        if(regexp_full_match(f[3], '[+-]?\d+'), try_cast(f[3] AS INTEGER), NULL) AS category_id,
         f[4] AS behavior,
-        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN try_cast(f[5] AS BIGINT) END AS epoch_s
+        if(regexp_full_match(f[5], '[+-]?\d+'), try_cast(f[5] AS BIGINT), NULL) AS epoch_s
     FROM split
 )
 SELECT

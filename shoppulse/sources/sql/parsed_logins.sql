@@ -12,10 +12,10 @@ typed AS (
     SELECT
         seq,
         coalesce(len(f), 0) AS field_count,
-        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS user_id,
+        if(regexp_full_match(f[1], '[+-]?\d+'), try_cast(f[1] AS BIGINT), NULL) AS user_id,
         f[2] AS ip,
         f[3] AS event_type,
-        CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS BIGINT) END AS epoch_s
+        if(regexp_full_match(f[4], '[+-]?\d+'), try_cast(f[4] AS BIGINT), NULL) AS epoch_s
     FROM split
 )
 SELECT

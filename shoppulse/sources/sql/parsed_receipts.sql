@@ -15,7 +15,7 @@ typed AS (
         coalesce(len(f), 0) AS field_count,
         f[1] AS tx_id,
         f[2] AS pay_channel,
-        CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN try_cast(f[3] AS BIGINT) END AS epoch_s
+        if(regexp_full_match(f[3], '[+-]?\d+'), try_cast(f[3] AS BIGINT), NULL) AS epoch_s
     FROM split
 )
 SELECT

@@ -1,12 +1,13 @@
 """What a job's ``foreachBatch`` function gets to work with."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import instant
+from shoppulse.functions.time import instant, micros
 from shoppulse.plans.periods import Periods
 from shoppulse.sinks.store import Store, Table
 
@@ -19,10 +20,12 @@ class Clock:
     now: int | None
     input_ended: bool
 
-    @property
-    def elapsed(self) -> Periods:
-        """The stretch of event time that the clock moved over."""
-        return Periods() if self.before is None else Periods.of([(self.before, self.now)])
+    def newly_due(self, wait: timedelta) -> Periods:
+        """The times of earlier events for which ``wait`` has run out during this micro-batch."""
+        if self.before is None:
+            return Periods()
+        last = self.now if self.input_ended else self.now - micros(wait)
+        return Periods.of([(self.before - micros(wait), last)])
 
     def has_passed(self, deadline: Column) -> Column:
         """Whether an event later than ``deadline`` was seen, or none can come any more."""

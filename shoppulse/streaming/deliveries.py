@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.plans.lineage import cached
+from shoppulse.session import job_defaults
 from shoppulse.sinks.store import Store
 from shoppulse.sources.feeds import Feed, parse_all
 from shoppulse.sources.lines import LineSource
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.runner import Apply, screened
 
-_HISTORY = "history"
-
 
 def merge_delivery(
     history: DataFrame,
@@ -30,15 +29,16 @@ def merge_delivery(
     spark = history.sparkSession
     store = Store(spark, output)
     store.keep_settings(**settings)
-    if not store.is_done(_HISTORY):
-        with store.step(_HISTORY):
-            apply(MicroBatch(history, store, _HISTORY))
 
-    with cached(parse_all({feed: source.read(spark) for feed, source in delivery.items()})) as lines:
-        label = _fingerprint(lines)
+    def once(label: str, rows: DataFrame, step: Apply) -> None:
         if not store.is_done(label):
             with store.step(label):
-                screened(apply, output)(MicroBatch(lines, store, label))
+                step(MicroBatch(rows, store, label))
+
+    parsed = parse_all({feed: source.read(spark) for feed, source in delivery.items()})
+    with job_defaults(spark), cached(parsed) as lines:
+        once("history", history, apply)
+        once(_fingerprint(lines), lines, screened(apply, output))
     return store
 
 

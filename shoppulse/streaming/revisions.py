@@ -1,29 +1,32 @@
 """Results that a late event may overturn.
 
 Spark's own windows and joins must choose between dropping late rows and keeping state for ever,
-and cannot take back a row once it is out. These helpers keep a compact history on disk instead.
-Each micro-batch recomputes only the stretch of event time that its rows can influence, with the
-same skew-proof operators that a backfill uses, and writes the difference.
+and cannot take back a row once it is out. These helpers keep a compact history in Parquet instead.
+Each micro-batch recomputes only the keys and the stretch of event time that its rows can influence,
+with the same skew-proof operators that a backfill uses, and writes the difference.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import shifted
+from shoppulse.functions.time import ZERO, shifted
 from shoppulse.operators.sliding import SlidingWindows, merged_spans
-from shoppulse.plans.lineage import cached
-from shoppulse.sinks.store import Store, Table
+from shoppulse.plans.periods import Periods
+from shoppulse.plans.skew import salted_join
+from shoppulse.sinks.store import Table
 from shoppulse.streaming.batch import MicroBatch
 
-Operator = Callable[[DataFrame], DataFrame]
-
 
 def revise_windows(
-    batch: MicroBatch, spans: DataFrame, windows: SlidingWindows, compute: Operator, result: Table
+    batch: MicroBatch,
+    spans: DataFrame,
+    windows: SlidingWindows,
+    compute: Callable[[DataFrame], DataFrame],
+    result: Table,
 ) -> None:
     """Add the batch's ``spans`` to the stored ones and ``compute`` the windows they reach anew."""
     spans = merged_spans(spans).withColumn("first_end", windows.end(F.col("first")))
@@ -35,31 +38,50 @@ def revise_windows(
 
 
 @dataclass(frozen=True)
-class FollowedByTables:
-    """The tables of a job in which every first event is completed in time or times out.
+class Revision:
+    """The results that a micro-batch may change: those of the distinct ``keys`` in ``periods``."""
 
-    Both outputs have the first event's time as their ``time``. ``second_time`` names the column
-    that is null in a timeout.
-    """
+    batch: MicroBatch
+    keys: DataFrame
+    periods: Periods
+
+    def stored(self, table: Table, periods: Periods | None = None) -> DataFrame:
+        """The rows of a table that have one of the keys and lie in the periods."""
+        rows = self.batch.store.read(table, self.periods if periods is None else periods)
+        return salted_join(rows, self.keys, self.keys.columns, "left_semi")
 
-    history: Table
-    completed: Table
-    timed_out: Table
-    second_time: str
+    def write(self, table: Table, rows: DataFrame, wait: timedelta | None = None) -> None:
+        """Replace those results by ``rows``, leaving out any that is less than ``wait`` old."""
+        if wait is not None:
+            rows = rows.where(self.batch.clock.has_passed(shifted(table.time, wait)))
+        self.batch.store.swap(table, self.stored(table), rows.where(self.periods.hold(table.time)))
 
-    def revise(
-        self, batch: MicroBatch, events: DataFrame, match: Operator, timeout: timedelta
-    ) -> None:
-        """Add ``events``, and report timeouts whose deadline the job's clock has passed."""
-        batch.store.append(self.history, events)
-        affected = (batch.periods | batch.clock.elapsed).widened(before=timeout)
-        context = batch.store.read(self.history, affected.widened(after=timeout))
-        is_completed = F.col(self.second_time).isNotNull()
-        is_due = batch.clock.has_passed(shifted(self.timed_out.time, timeout))
-        with cached(match(context)) as outcomes:
-            batch.store.revise(self.completed, outcomes.where(is_completed), affected)
-            batch.store.revise(self.timed_out, outcomes.where(~is_completed & is_due), affected)
 
-    def read(self, store: Store) -> DataFrame:
-        """Both outputs as one table."""
-        return store.read(self.completed).unionByName(store.read(self.timed_out))
+def revise_keys(
+    batch: MicroBatch,
+    history: Table,
+    events: DataFrame,
+    keys: Sequence[str],
+    before: timedelta = ZERO,
+    after: timedelta | None = ZERO,
+    wait: timedelta | None = None,
+) -> tuple[DataFrame, Revision]:
+    """Add ``events`` to ``history``. Returns all events needed to revise what they influence.
+
+    An event influences its key's results from ``before`` it until ``after`` it, or all later ones
+    if ``after`` is ``None``. If results are held back for ``wait``, those that have now waited long
+    enough are revised too, although their keys may have no new event.
+    """
+    events = events.to(history.fields)
+    periods = batch.periods
+    if after is None:
+        periods, after = periods.until(batch.clock.now), ZERO
+    periods, touched = periods.widened(before, after), events
+    if wait is not None:
+        due = batch.clock.newly_due(wait)
+        periods, touched = periods | due, touched.unionByName(batch.store.read(history, due))
+
+    revision = Revision(batch, touched.select(*keys).distinct(), periods)
+    earlier = revision.stored(history, periods.widened(before=after, after=before))
+    batch.store.append(history, events)
+    return events.unionByName(earlier), revision

@@ -5,7 +5,7 @@ makes the batch's writes all-or-nothing and recognises a batch that Spark hands
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions.time import interval_text
 from shoppulse.plans.lineage import cached
+from shoppulse.session import job_defaults
 from shoppulse.sinks.store import Store
 from shoppulse.sinks.tables import append_batch, empty_table, read_back
 from shoppulse.sources.feeds import Feed, malformed, parse_all, well_formed
@@ -22,16 +23,6 @@ from shoppulse.streaming.batch import MicroBatch
 
 Apply = Callable[[MicroBatch], None]
 
-# Used unless the session says otherwise: state on disk, checkpointed as a log of changes, and no
-# compression of a cached micro-batch, which would take as long as parsing it.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -83,8 +74,7 @@ class Flow:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(run.every))
-        with _defaults(self.stream.sparkSession, _STREAM_DEFAULTS):
-            return writer.start()
+        return writer.start()
 
     def finish(self, run: Run) -> None:
         """Tell the job that its input has ended, unless the last micro-batch already did."""
@@ -110,18 +100,17 @@ def run_flows(run: Run, *flows: Flow) -> Store:
 
     Returns the store of the last.
     """
-    queries: list[StreamingQuery] = []
-    try:
-        queries.extend(flow.start(run) for flow in flows)
-        has_ended = all if run.every is None else any
+    has_ended = all if run.every is None else any
+    with job_defaults(flows[0].store.spark), ExitStack() as running:
+        queries = []
+        for flow in flows:
+            queries.append(flow.start(run))
+            running.callback(queries[-1].stop)
         while not has_ended([query.awaitTermination(1) for query in queries]):
             continue
-    finally:
-        for query in queries:
-            query.stop()
-    if run.final:
-        for flow in flows:
-            flow.finish(run)
+        if run.final:
+            for flow in flows:
+                flow.finish(run)
     return flows[-1].store
 
 
@@ -208,15 +197,3 @@ def _show_results(store: Store) -> None:
         if not table.name.startswith("state/"):
             print(f"{table.name}>")
             store.latest_changes(table).show(truncate=False)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

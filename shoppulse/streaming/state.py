@@ -24,17 +24,17 @@ def tumbling(size: timedelta) -> Column:
     return F.window("ts", interval_text(size))
 
 
-def first_arrivals(events: DataFrame, keys: Sequence[Column | str], *values: Column) -> DataFrame:
+def first_arrivals(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Each distinct key of a stream once, in the micro-batch that first holds it (update mode).
 
     ``dropDuplicates`` would shuffle every copy of a key to one task. An aggregate merges copies
     before the shuffle. It remembers the time stamp of the micro-batch that brought the key, which
-    Spark repeats on a restart, and ``values`` are aggregates over the copies in that batch.
+    Spark repeats on a restart.
     """
     return (
         events.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min("_batch_time").alias("_first_seen"), *values)
+        .agg(F.min("_batch_time").alias("_first_seen"))
         .where(F.col("_first_seen") == F.current_timestamp())
         .drop("_first_seen")
     )

@@ -1,10 +1,12 @@
 WITH clocked AS (
-    SELECT url, ts, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS clock
+    SELECT url, ts,
+        max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS clock
     FROM parsed_requests
     WHERE reject_reason IS NULL
 ),
 windowed AS (
-    SELECT url, clock, to_timestamp((floor(epoch(ts) / 5) + unnest(range(1, 121))) * 5) AS window_end
+    SELECT url, clock,
+        to_timestamp((floor(epoch(ts) / 5) + unnest(range(1, 121))) * 5) AS window_end
     FROM clocked
 )
 SELECT

@@ -33,7 +33,9 @@ def leading_urls(spans: DataFrame, windows: SlidingWindows, top: int) -> DataFra
     return window_leaders(spans, "url", windows, top, "view_count")
 
 
-def hot_urls(access_log: DataFrame, windows: SlidingWindows = URL_WINDOWS, top: int = 5) -> DataFrame:
+def hot_urls(
+    access_log: DataFrame, windows: SlidingWindows = URL_WINDOWS, top: int = 5
+) -> DataFrame:
     """The ``top`` most requested URLs of every sliding window, however late requests arrived."""
     return leading_urls(event_spans(requests(access_log), ["url"], windows), windows, top)
 

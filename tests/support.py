@@ -58,7 +58,7 @@ def arriving(rows: Sequence[tuple], start: int = 1) -> list[tuple]:
 
 
 def deliver(data_dir: Path, name: str, rows: pa.Table | Sequence[tuple]) -> str:
-    """Add a file to a table of a data folder, newer than all before it. Returns the table's path."""
+    """Add a file, newer than all others, to a table of a data folder. Returns the table's path."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
@@ -93,7 +93,7 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """The same columns, and the same rows equally often."""
     assert result.columns == expected.column_names
     got, wanted = Counter(tuples(result)), Counter(tuples(expected))
-    assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])
+    assert got == wanted, f"extra {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
 
 
 def plan(result: DataFrame) -> str:
