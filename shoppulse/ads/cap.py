@@ -3,6 +3,8 @@
 Clicks are numbered in arrival order, so one that has been counted is never taken back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +85,27 @@ def cap_impact(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
     )
 
 
-def is_over(max_clicks: int) -> Column:
+def cap_sensitivity(clicks: DataFrame, caps: Sequence[int] = (3, 10, 30, 100, 300)) -> DataFrame:
+    """What each of several caps would drop and whom it would blacklist, to choose the cap."""
+    cap = F.col("max_clicks")
+    return (
+        daily_clicks(clicks)
+        .withColumn("max_clicks", F.explode(F.lit(list(caps))))
+        .groupBy(cap)
+        .agg(
+            F.count_if(is_over(cap)).alias("warnings"),
+            F.count_distinct(F.when(is_over(cap), F.col("user_id"))).alias("blacklisted_users"),
+            F.sum(surplus(cap)).alias("dropped_clicks"),
+            (F.sum(surplus(cap)) / F.sum("click_count")).alias("dropped_share"),
+        )
+    )
+
+
+def is_over(max_clicks: Column | int) -> Column:
     """Whether a ``click_count`` exceeds the cap."""
     return F.col("click_count") > max_clicks
 
 
-def surplus(max_clicks: int) -> Column:
+def surplus(max_clicks: Column | int) -> Column:
     """How many clicks of a ``click_count`` the cap drops."""
     return F.greatest(F.col("click_count") - max_clicks, F.lit(0))

@@ -77,7 +77,7 @@ def blacklist_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Warn about each user, ad and day in the micro-batch that brings the first click too many."""
-    stream = stream_table(spark, ad_clicks, "ad_clicks", run.files_per_batch)
+    stream = stream_table(spark, ad_clicks, "ad_clicks", run.batch_limit)
     clicks = stream.select("seq", "user_id", "ad_id", "ts")
 
     def apply(batch: MicroBatch) -> None:

@@ -39,6 +39,11 @@ def ad_fraud_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.cap_impact(load(spark, data_dir, "ad_clicks"))
 
 
+def click_cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks dropped and the users blacklisted under caps from 3 to 300."""
+    return cap.cap_sensitivity(load(spark, data_dir, "ad_clicks"))
+
+
 def ad_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped clicks per day by city, by province and in total."""
     return reports.geo_rollup(cap.cap_clicks(load(spark, data_dir, "ad_clicks")))

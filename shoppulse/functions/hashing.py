@@ -1,4 +1,4 @@
-"""The hash that gives a visitor a place in a bitmap."""
+"""Places in bitmaps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def bit_offset(user_id: Column | str, bits: int = BITMAP_BITS, seed: int = BITMA
         F.lit(0).cast("bigint"),
         lambda offset, character: (offset * seed + F.ascii(character)) % bits,
     )
+
+
+def single_bit(place: Column) -> Column:
+    """A 64-bit word in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

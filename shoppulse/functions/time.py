@@ -46,6 +46,11 @@ def window_end(ts: Column | str, size: timedelta = HOUR) -> Column:
     return slot_start(slot(ts, size) + 1, size)
 
 
+def tumbling(size: timedelta) -> Column:
+    """The tumbling ``window`` of ``ts``, as a grouping key that a watermark can expire."""
+    return F.window("ts", interval_text(size))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch, cut down."""
     return slot(ts, SECOND)

@@ -101,11 +101,11 @@ def export_behaviors_job(
     reason = F.when(~not_null(*rows.columns), "null_field").when(
         F.col("behavior").rlike(r"[,\r\n]"), "separator_in_text"
     )
-    judged = rows.withColumn("reject_reason", reason)
-    judged.where(not_null("reject_reason")).write.mode("append").parquet(quarantine)
+    checked = rows.withColumn("reject_reason", reason)
+    checked.where(not_null("reject_reason")).write.mode("append").parquet(quarantine)
 
     line = F.concat_ws(",", "user_id", "item_id", "category_id", "behavior", epoch_seconds("ts"))
-    lines = judged.where(F.col("reject_reason").isNull()).select("seq", line.alias("line"))
+    lines = checked.where(F.col("reject_reason").isNull()).select("seq", line.alias("line"))
     topic.publish(lines)
     return _as_text(as_records(lines, topic.name, "seq"), "seq")
 
@@ -131,7 +131,7 @@ def dedupe_behaviors_job(
         )
         append_batch(unseen.select("seq", "record.*"), path, batch.label, time="ts")
 
-    events = stream_table(spark, behaviors, "behaviors", run.files_per_batch).where(not_null("ts"))
+    events = stream_table(spark, behaviors, "behaviors", run.batch_limit).where(not_null("ts"))
     run_flows(run, Flow(events, output, apply))
     return read_back(spark, path, schema)
 

@@ -109,7 +109,7 @@ def failure_bursts_job(
     A late attempt can shift every later burst of its user, so bursts are revised from the oldest
     new attempt onwards.
     """
-    stream = stream_table(spark, logins, "logins", run.files_per_batch)
+    stream = stream_table(spark, logins, "logins", run.batch_limit)
 
     def apply(batch: MicroBatch) -> None:
         events, revision = revise_keys(
@@ -139,7 +139,7 @@ def password_spray_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Alert on addresses that fail to log in to ``min_users`` accounts within a sliding window."""
-    attempts = failures.attempts(stream_table(spark, logins, "logins", run.files_per_batch))
+    attempts = failures.attempts(stream_table(spark, logins, "logins", run.batch_limit))
     detect = partial(attacks.spraying_addresses, windows=windows, min_users=min_users)
 
     def apply(batch: MicroBatch) -> None:

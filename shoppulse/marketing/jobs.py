@@ -61,7 +61,7 @@ def _count_stream(
     windows: SlidingWindows,
     run: Run,
 ) -> DataFrame:
-    stream = promotions(stream_table(spark, events, "marketing_events", run.files_per_batch))
+    stream = promotions(stream_table(spark, events, "marketing_events", run.batch_limit))
 
     def apply(batch: MicroBatch) -> None:
         touched = batch.periods.widened(after=windows.size)

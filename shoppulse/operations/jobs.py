@@ -1,10 +1,22 @@
-"""The job behind the operations dashboard."""
+"""Jobs for the people who run the shop: a dashboard table and a feed of alerts."""
+
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoppulse.functions.conditions import is_filled, not_null
+from shoppulse.functions.time import MINUTE, ZERO
 from shoppulse.operations.report import hourly_report
-from shoppulse.sinks.tables import write_by_day
+from shoppulse.orders.timeouts import CREATE, PAY, PAY_TIMEOUT, creates_and_pays, is_event
+from shoppulse.payments.reconciliation import TOLERANCE, UNMATCHED_PAY, UNMATCHED_RECEIPT
+from shoppulse.sinks.tables import append_batch, read_back, write_by_day
 from shoppulse.sources.catalog import load
+from shoppulse.sources.tables import stream_table
+from shoppulse.streaming.batch import MicroBatch
+from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows
+from shoppulse.streaming.state import unanswered
 
 _TABLES = ("behaviors", "access_log", "marketing_events", "ad_clicks", "logins", "order_events")
 
@@ -13,3 +25,47 @@ def operations_report_job(spark: SparkSession, data_dir: str, output: str) -> Da
     """Write the hourly report on the tables of a data folder, replacing the days it computes."""
     report = hourly_report(**{name: load(spark, data_dir, name) for name in _TABLES})
     return write_by_day(report, output, "window_end")
+
+
+def overdue_alerts_job(
+    spark: SparkSession,
+    order_events: str,
+    receipts: str,
+    output: str,
+    *,
+    timeout: timedelta = PAY_TIMEOUT,
+    tolerance: timedelta = TOLERANCE,
+    max_lateness: timedelta = MINUTE,
+    run: Run = CATCH_UP,
+) -> DataFrame:
+    """Append to ``output/alerts`` each unpaid order, unconfirmed payment and unexplained receipt.
+
+    The order and reconciliation jobs revise their results for late events. These alerts are for
+    acting on at once: each is written when both feeds are ``max_lateness`` past its deadline and is
+    never withdrawn. Events later than that are ignored, so the job's state stays small.
+    """
+    events = stream_table(spark, order_events, "order_events", run.batch_limit)
+    creates, pays = (creates_and_pays(events).where(is_event(kind)) for kind in (CREATE, PAY))
+    has_transaction = not_null("ts") & is_filled("tx_id")
+    payments = events.where(has_transaction)
+    received = stream_table(spark, receipts, "receipts", run.batch_limit).where(has_transaction)
+    rules = {
+        "unpaid_order": (creates, pays, "order_id", ZERO, timeout - timedelta.resolution),
+        UNMATCHED_PAY: (payments, received, "tx_id", -tolerance, tolerance),
+        UNMATCHED_RECEIPT: (received, payments, "tx_id", -tolerance, tolerance),
+    }
+    alerts = reduce(
+        DataFrame.unionByName,
+        (
+            unanswered(asked, answers, key, lower, upper, max_lateness).select(
+                F.lit(alert).alias("alert"), F.col(key).cast("string").alias("about"), "seq", "ts"
+            )
+            for alert, (asked, answers, key, lower, upper) in rules.items()
+        ),
+    )
+
+    def apply(batch: MicroBatch) -> None:
+        append_batch(batch.rows, f"{output}/alerts", batch.label, time="ts")
+
+    run_flows(run, Flow(alerts, output, apply, "append", timeout=timeout, tolerance=tolerance))
+    return read_back(spark, f"{output}/alerts", alerts.schema)

@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.functions.hashing import single_bit
+
 _WORDS = [f"word_{index}" for index in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 
@@ -46,5 +48,4 @@ def _block(column: str, blocks: int) -> Column:
 
 
 def _bit(column: str, word: str) -> Column:
-    place = F.pmod(F.xxhash64(column, F.lit(word)), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return single_bit(F.pmod(F.xxhash64(column, F.lit(word)), F.lit(64)))

@@ -45,6 +45,11 @@ def greatest(value: Column) -> Fold:
     return Fold(value, running=F.max, whole=lambda values, _: F.max(values), join=F.greatest)
 
 
+def least(value: Column) -> Fold:
+    """The least earlier value, null if there is none."""
+    return Fold(value, running=F.min, whole=lambda values, _: F.min(values), join=F.least)
+
+
 def latest(value: Column) -> Fold:
     """The nearest earlier value that is not null."""
     return Fold(

@@ -125,7 +125,7 @@ def order_deadline_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Report each order of a stream as paid or timed out, but only once its deadline has passed."""
-    events = stream_table(spark, order_events, "order_events", run.files_per_batch)
+    events = stream_table(spark, order_events, "order_events", run.batch_limit)
     verdicts = milestones(events, created_first(), F.max("ts").alias("ts")).select(
         "order_id",
         shifted("create_ts", timeout).alias("deadline_ts"),

@@ -22,6 +22,7 @@ from shoppulse.plans.skew import salted_join
 
 CREATE = "create"
 PAY = "pay"
+REFUND = "refund"
 
 PAY_TIMEOUT = 15 * MINUTE
 

@@ -136,9 +136,9 @@ def settlement_job(
     pays by transaction; the second takes those confirmations in with the other events by order.
     """
     confirmations = f"{output}/state/confirmations"
-    events = stream_table(spark, order_events, "order_events", run.files_per_batch)
+    events = stream_table(spark, order_events, "order_events", run.batch_limit)
     both_sides = _together(
-        events.where(is_event(PAY)), stream_table(spark, receipts, "receipts", run.files_per_batch)
+        events.where(is_event(PAY)), stream_table(spark, receipts, "receipts", run.batch_limit)
     )
 
     def confirm(batch: MicroBatch) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.payments import jobs, reconciliation
+from shoppulse.payments import jobs, reconciliation, settlement
 from shoppulse.plans.lineage import scratch_folder
 from shoppulse.sources.catalog import lines_of, load, table_path
 from shoppulse.sources.feeds import ORDER, RECEIPT
@@ -46,6 +46,12 @@ def receipt_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.lag_quantiles(*_sides(spark, data_dir))
 
 
+def double_charged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were charged more than once, and the refunds that they are owed."""
+    order_events = load(spark, data_dir, "order_events")
+    return settlement.double_charges(order_events, load(spark, data_dir, "receipts"))
+
+
 def _lines(data_dir: str) -> tuple[LineSource, LineSource]:
     return lines_of(data_dir, ORDER), lines_of(data_dir, RECEIPT)
 

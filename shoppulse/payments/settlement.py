@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.conditions import not_null
+from shoppulse.functions.conditions import is_filled, not_null
 from shoppulse.functions.time import shifted
 from shoppulse.operators.temporal import earliest_within
-from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, is_event, milestones
+from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, REFUND, is_event, milestones
 from shoppulse.payments.reconciliation import TOLERANCE
+from shoppulse.plans.skew import salted_join
 
 CONFIRMATION_SCHEMA = (
     "seq bigint, order_id bigint, event_type string, ts timestamp, receipt_ts timestamp"
@@ -50,3 +51,28 @@ def settlement_status(
     events = order_events.unionByName(confirmations, allowMissingColumns=True)
     orders = milestones(events, first_pay["receipt_ts"].alias("receipt_ts"))
     return orders.where(not_null("create_ts")).withColumn("status", status)
+
+
+def double_charges(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Orders that were paid under several transactions, and how many refunds are still owed.
+
+    A pay line that was merely sent twice names one transaction and is no double charge. A refund
+    is owed for each charge after the first that a provider confirmed, less the refunds made.
+    """
+    confirmed = receipts.select("tx_id", F.lit(True).alias("confirmed")).distinct()
+    owed = F.greatest(F.col("confirmed_charges") - 1 - F.col("refunds"), F.lit(0))
+    return (
+        order_events.where(not_null("order_id") & is_filled("tx_id") & is_event(PAY, REFUND))
+        .select("order_id", "event_type", "tx_id", "seq")
+        .transform(salted_join, confirmed, ["tx_id"], "left")
+        .drop("seq")
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count_if(is_event(PAY)).alias("charges"),
+            F.count_if(is_event(PAY) & F.col("confirmed")).alias("confirmed_charges"),
+            F.count_if(is_event(REFUND)).alias("refunds"),
+        )
+        .where(F.col("charges") > 1)
+        .withColumn("refunds_owed", owed)
+    )

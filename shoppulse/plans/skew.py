@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 1 / 32
-_PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 8
-_SAMPLES_PER_PARTITION = _PIECES_PER_PARTITION * _SAMPLES_PER_PIECE
+# Pieces are much smaller than a partition, because several may hash to the same one.
+_SAMPLES_PER_PARTITION = 16 * _SAMPLES_PER_PIECE
+# A key is hot if it would fill half a partition by itself.
+_SAMPLES_OF_A_HOT_KEY = _SAMPLES_PER_PARTITION // 2
 _MIN_PARTITIONS = 8
-_MAX_PARTITIONS = 8192
+_MAX_PARTITIONS = 4096
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,7 +34,7 @@ def ordered_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """An expression that cuts every hot key into pieces of similar size along ``order``.
 
     Pieces are numbered from 0 and rise with ``order``, whose columns must be integers. Rows of all
-    other keys get -1. There are at most four pieces per shuffle partition. Returns ``None`` if no
+    other keys get -1. There are at most 16 pieces per shuffle partition. Returns ``None`` if no
     key is hot.
     """
     cuts = _cut_points(rows, keys, order)
@@ -124,7 +126,7 @@ def _cut_points(
     return {
         key: sorted(seen)[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]
         for key, seen in positions.items()
-        if len(seen) >= _SAMPLES_PER_PARTITION
+        if len(seen) >= _SAMPLES_OF_A_HOT_KEY
     }
 
 

@@ -22,6 +22,8 @@ _JOB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Compressing a cached micro-batch would take as long as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a cached result is written as one file per shuffle partition, however small it is.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark's default encoding has no statistics, so filters on time could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -35,9 +37,13 @@ def session_builder(name: str = "shoppulse") -> SparkSession.Builder:
 @contextmanager
 def job_defaults(spark: SparkSession) -> Iterator[None]:
     """While an incremental job runs, fill in the settings that the session leaves open."""
-    unset = [name for name in _JOB_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_JOB_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a state store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _JOB_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -54,7 +54,7 @@ def cart_abandonment_job(
 
     Outcomes go to the tables ``bought_carts`` and ``abandoned_carts``; both are returned.
     """
-    stream = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
+    stream = stream_table(spark, behaviors, "behaviors", run.batch_limit)
     carts_and_buys = journeys.item_events(stream).where(behavior_is(CART, BUY)).drop("category_id")
 
     def apply(batch: MicroBatch) -> None:
@@ -81,7 +81,7 @@ def sessions_job(
 
     The job keeps visits, not events. A late event extends or joins visits that are already closed.
     """
-    stream = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
+    stream = stream_table(spark, behaviors, "behaviors", run.batch_limit)
     events = stream.where(not_null("user_id", "ts")).select("user_id", "behavior", "ts")
 
     def apply(batch: MicroBatch) -> None:

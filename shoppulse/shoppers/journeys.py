@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
-from shoppulse.functions.time import MINUTE, utc_day
+from shoppulse.functions.hashing import single_bit
+from shoppulse.functions.time import MINUTE, hour_of_day, utc_day
 from shoppulse.operators.sequences import match_followed_by, match_next
 from shoppulse.operators.sessions import merge_sessions
 from shoppulse.plans.skew import salted_join
@@ -122,3 +123,28 @@ def visitor_retention(behaviors: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day")))
         .withColumn("retention", F.col("visitors") / F.col("cohort_size"))
     )
+
+
+def crawler_suspects(
+    behaviors: DataFrame, min_hours: int = 16, min_view_share: float = 0.95
+) -> DataFrame:
+    """Users who on some UTC day were active around the clock and did little but view items.
+
+    Their views inflate page views and item rankings; ``day_share`` is their part of the day's.
+    """
+    user_days = (
+        behaviors.where(not_null("ts"))
+        .groupBy("user_id", utc_day("ts").alias("view_day"))
+        .agg(
+            F.bit_count(F.bit_or(single_bit(hour_of_day("ts")))).alias("active_hours"),
+            F.count("*").alias("event_count"),
+            F.count_if(behavior_is(VIEW)).alias("view_count"),
+        )
+    )
+    day_views = views(behaviors, "ts").groupBy(utc_day("ts").alias("view_day")).count()
+    return (
+        user_days.where(not_null("user_id") & (F.col("active_hours") >= min_hours))
+        .where(F.col("view_count") / F.col("event_count") >= min_view_share)
+        .join(day_views, "view_day")
+        .select(*user_days.columns, (F.col("view_count") / F.col("count")).alias("day_share"))
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
-from shoppulse.functions.time import DAY, day_start, micros, shifted, utc_day
-from shoppulse.plans.lineage import cached
+from shoppulse.functions.time import DAY, day_start, instant, micros, shifted, utc_day
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is
 
 # An event's weight in the features halves in this time.
@@ -31,11 +31,11 @@ def train(events: DataFrame, day: date) -> LogisticRegressionModel | None:
     history = events.where(F.col("ts") < end)
     middle = (F.unix_micros(F.min("ts")) + F.unix_micros(end) + 1) / 2
     cutoff = history.agg(F.greatest(middle.cast("bigint"), F.unix_micros(shifted(end, -DAY))))
-    with cached(_examples(history, F.timestamp_micros(F.lit(cutoff.first()[0])))) as examples:
-        if examples.isEmpty():
-            return None
-        learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
-        return learner.fit(examples.withColumn("label", F.col("bought").cast("double")))
+    examples = materialized(_examples(history, instant(cutoff.first()[0])))
+    if examples.isEmpty():
+        return None
+    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
+    return learner.fit(examples.withColumn("label", F.col("bought").cast("double")))
 
 
 def score(events: DataFrame, model: LogisticRegressionModel, day: date) -> DataFrame:

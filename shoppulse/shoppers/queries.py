@@ -35,6 +35,11 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.visitor_retention(load(spark, data_dir, "behaviors"))
 
 
+def crawler_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and days with views around the clock and hardly anything else."""
+    return journeys.crawler_suspects(load(spark, data_dir, "behaviors"))
+
+
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's learned chance to buy on the last day, and whether they did."""
     behaviors = table_path(data_dir, "behaviors")

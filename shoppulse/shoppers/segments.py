@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
-from shoppulse.plans.lineage import cached, materialized
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is
 
 _KINDS = (VIEW, CART, FAVOURITE, BUY)
@@ -27,11 +27,11 @@ def segment_shoppers(behaviors: DataFrame, segments: int = 5) -> DataFrame:
         .groupBy("user_id")
         .agg(*(F.count_if(behavior_is(kind)).alias(name) for kind, name in zip(_KINDS, _COUNTS)))
     )
-    with cached(users.groupBy(*_COUNTS).count().withColumn("features", _point())) as points:
-        possible = min(segments, points.count())
-        if not possible:
-            return users.withColumn("segment", F.lit(0))
-        model = _fit(points, segments, possible)
+    points = materialized(users.groupBy(*_COUNTS).count())
+    possible = min(segments, points.count())
+    if not possible:
+        return users.withColumn("segment", F.lit(0))
+    model = _fit(points.withColumn("features", _point()), segments, possible)
 
     activity = [center.sum() for center in model.clusterCenters()]
     least_active_first = sorted(range(len(activity)), key=activity.__getitem__)

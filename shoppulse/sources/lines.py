@@ -15,7 +15,7 @@ class LineSource(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines that are there now, as ``seq`` and ``line``."""
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The lines as a stream: ``line`` and either ``seq`` or, to be numbered, ``origin``."""
 
 
@@ -32,8 +32,8 @@ class LineTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._own_lines(spark.read.schema(self._schema).parquet(self.path))
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        reader = file_reader(spark, files_per_batch).schema(self._schema)
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        reader = file_reader(spark, batch_limit).schema(self._schema)
         return self._own_lines(reader.parquet(as_pattern(self.path)))
 
     @property
@@ -55,8 +55,8 @@ class TextFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         return number_lines(self._located(spark.read.text(self.path, lineSep="\n")))
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        reader = file_reader(spark, files_per_batch)
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        reader = file_reader(spark, batch_limit)
         return self._located(reader.text(as_pattern(self.path), lineSep="\n"))
 
     @staticmethod

@@ -29,17 +29,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, batch_limit: int | None = None
 ) -> DataFrame:
     """Like :func:`read_table`, but as a stream that also picks up files added later."""
-    reader = file_reader(spark, files_per_batch).schema(SCHEMAS[name])
+    reader = file_reader(spark, batch_limit).schema(SCHEMAS[name])
     return reader.parquet(as_pattern(path)).select(_columns(name))
 
 
-def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_reader(spark: SparkSession, batch_limit: int | None = None) -> DataStreamReader:
     """A file stream reader that, unlike Spark's default, never skips a file for being old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
 
 
 def as_pattern(path: str) -> str:

@@ -36,14 +36,12 @@ class KafkaTopic:
     name: str
     servers: str
     starting_offsets: str = "latest"
-    records_per_batch: int | None = None
 
-    @property
-    def stream_options(self) -> dict[str, str]:
+    def stream_options(self, batch_limit: int | None = None) -> dict[str, str]:
         """The options with which a stream subscribes."""
         options = {**self._subscription, "startingOffsets": self.starting_offsets}
-        if self.records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
+        if batch_limit:
+            options["maxOffsetsPerTrigger"] = str(batch_limit)
         return options
 
     def publish(self, lines: DataFrame) -> None:
@@ -58,8 +56,9 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return number_lines(located_lines(self.records(spark)))
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        return located_lines(spark.readStream.format("kafka").options(**self.stream_options).load())
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        reader = spark.readStream.format("kafka").options(**self.stream_options(batch_limit))
+        return located_lines(reader.load())
 
     @property
     def _subscription(self) -> dict[str, str]:
@@ -90,8 +89,8 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.records(spark).select(F.col("offset").alias("seq"), _line())
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        records = file_reader(spark, files_per_batch).schema(_RECORD_SCHEMA).parquet(self.path)
+    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        records = file_reader(spark, batch_limit).schema(_RECORD_SCHEMA).parquet(self.path)
         return records.select(F.col("offset").alias("seq"), _line())
 
     def _next_offset(self, spark: SparkSession) -> int:

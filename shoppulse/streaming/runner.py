@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions.time import interval_text
@@ -30,13 +31,13 @@ class Run:
 
     Attributes:
         every: Keep running and start a micro-batch at this interval.
-        files_per_batch: Take at most this many input files at a time.
+        batch_limit: Take at most this many input files, or Kafka records, at a time.
         final: No more input will come, so all deadlines pass and all sessions close at the end.
         show: Print a sample of each micro-batch's results to the console.
     """
 
     every: timedelta | None = None
-    files_per_batch: int | None = None
+    batch_limit: int | None = None
     final: bool = False
     show: bool = False
 
@@ -52,11 +53,15 @@ TO_THE_END = Run(final=True)
 class Flow:
     """A stream, and the function that applies each of its micro-batches to an output folder.
 
-    ``settings`` are the job's parameters; a later run on the same folder must repeat them.
+    ``mode`` is Spark's output mode. ``settings`` are the job's parameters; a later run on the same
+    folder must repeat them.
     """
 
-    def __init__(self, stream: DataFrame, output: str, apply: Apply, **settings: object):
+    def __init__(
+        self, stream: DataFrame, output: str, apply: Apply, mode: str = "update", **settings: object
+    ):
         self.stream = stream
+        self.mode = mode
         self.apply = apply
         self.store = Store(stream.sparkSession, output)
         self.store.keep_settings(**settings)
@@ -64,9 +69,9 @@ class Flow:
     def start(self, run: Run) -> StreamingQuery:
         """Start the streaming query and return at once."""
         # Without a limit on its size, one micro-batch takes all the input that is left.
-        is_last = run.final and run.files_per_batch is None
+        is_last = run.final and run.batch_limit is None
         writer = (
-            self.stream.writeStream.outputMode("update")
+            self.stream.writeStream.outputMode(self.mode)
             .option("checkpointLocation", f"{self.store.path}/_checkpoint")
             .foreachBatch(lambda rows, number: self._step(rows, str(number), run, is_last))
         )
@@ -88,8 +93,10 @@ class Flow:
             # Spark's own state is only saved when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with cached(rows) as rows, self.store.step(label):
-            self.apply(MicroBatch(rows, self.store, label, is_last))
+        # Spark 4.1 fails to cache the bare output of a sort-based aggregate, whose sort order can
+        # name a column that is gone. Any projection clears that up.
+        with cached(rows.withColumn("_kept", F.lit(True))) as kept, self.store.step(label):
+            self.apply(MicroBatch(kept.drop("_kept"), self.store, label, is_last))
             self.store.progress["open_after"] = None if is_last else label
         if run.show:
             _show_results(self.store)
@@ -174,7 +181,7 @@ def run_aggregate_on_lines(
 
 def _stream_lines(spark: SparkSession, sources: Mapping[Feed, LineSource], run: Run) -> DataFrame:
     return parse_all(
-        {feed: source.stream(spark, run.files_per_batch) for feed, source in sources.items()}
+        {feed: source.stream(spark, run.batch_limit) for feed, source in sources.items()}
     )
 
 

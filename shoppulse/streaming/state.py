@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import interval_text
+from shoppulse.functions.time import SECOND, interval_text, shifted, slot
 
 
 def forgetting_after(events: DataFrame, max_lateness: timedelta | None) -> DataFrame:
@@ -19,11 +19,6 @@ def forgetting_after(events: DataFrame, max_lateness: timedelta | None) -> DataF
     return events.withWatermark("ts", interval_text(max_lateness))
 
 
-def tumbling(size: timedelta) -> Column:
-    """The ``window`` of each event, for use as a grouping key that a watermark can expire."""
-    return F.window("ts", interval_text(size))
-
-
 def first_arrivals(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Each distinct key of a stream once, in the micro-batch that first holds it (update mode).
 
@@ -38,3 +33,29 @@ def first_arrivals(events: DataFrame, keys: Sequence[Column | str]) -> DataFrame
         .where(F.col("_first_seen") == F.current_timestamp())
         .drop("_first_seen")
     )
+
+
+def unanswered(
+    events: DataFrame,
+    answers: DataFrame,
+    key: str,
+    lower: timedelta,
+    upper: timedelta,
+    max_lateness: timedelta,
+) -> DataFrame:
+    """The events without an answer of the same ``key`` from ``lower`` to ``upper`` after them.
+
+    A watermarked outer join of two streams (append mode). An event comes out, for good, once the
+    newest rows are ``max_lateness`` past its range, and its state is dropped. Time cells join along
+    with the key, so a hot key is spread over the state partitions.
+    """
+    width = max(upper - lower, SECOND)
+    cells = F.sequence(slot(shifted("ts", -upper), width), slot(shifted("ts", -lower), width))
+    asked = forgetting_after(events, max_lateness).withColumn("_cell", slot("ts", width))
+    answered = forgetting_after(answers, max_lateness).select(
+        F.col(key).alias("_key"), F.col("ts").alias("_answer_ts"), F.explode(cells).alias("_reach")
+    )
+    in_range = F.col("_answer_ts").between(F.col("ts") + lower, F.col("ts") + upper)
+    same_cell = (F.col(key) == F.col("_key")) & (F.col("_cell") == F.col("_reach"))
+    joined = asked.join(answered, same_cell & in_range, "left")
+    return joined.where(F.col("_key").isNull()).select(events.columns)

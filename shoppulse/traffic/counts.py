@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null, sum_where
-from shoppulse.functions.time import HOUR, MINUTE, epoch_seconds, floor_div, window_end
-from shoppulse.operators.ordered import with_clock
+from shoppulse.functions.time import HOUR, MINUTE, epoch_seconds, floor_div, tumbling, window_end
+from shoppulse.operators.ordered import backwards, fold_earlier, least
 from shoppulse.operators.sliding import SlidingWindows, distinct_spans, event_spans, window_counts
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import views
 
 VISITOR_WINDOWS = SlidingWindows(size=HOUR, slide=5 * MINUTE)
@@ -21,8 +22,9 @@ def windowed_views(behaviors: DataFrame, size: timedelta, *required: str) -> Dat
 
 
 def page_views(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
-    """The number of views, ``pv``, per tumbling window."""
-    return windowed_views(behaviors, size).groupBy("window_end").agg(F.count("*").alias("pv"))
+    """The number of views, ``pv``, per tumbling window of a table or a stream."""
+    counted = views(behaviors, "ts").groupBy(tumbling(size)).agg(F.count("*").alias("pv"))
+    return counted.select(F.col("window.end").alias("window_end"), "pv")
 
 
 def unique_visitors(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
@@ -50,13 +52,29 @@ def sliding_visitors(spans: DataFrame, windows: SlidingWindows) -> DataFrame:
     )
 
 
-def judged_views(
+def timed_views(
     behaviors: DataFrame, size: timedelta = HOUR, clock_start: Column | None = None
 ) -> DataFrame:
-    """Page views with ``is_late``: an event of any kind from after their window came first."""
-    clocked = with_clock(behaviors.where(not_null("ts")), start=clock_start)
-    is_late = F.col("clock") >= F.col("window_end")
-    return windowed_views(clocked, size).withColumn("is_late", is_late).drop("clock")
+    """Page views with ``is_late``: an event of any kind from after their window came first.
+
+    A window closes with the first arrival from any later one, so one ``seq`` per window decides and
+    the views need no sorting. ``clock_start`` is the newest time seen before these rows.
+    """
+    first_arrivals = (
+        behaviors.where(not_null("ts"))
+        .groupBy(window_end("ts", size).alias("window_end"))
+        .agg(F.min("seq").alias("first_seq"))
+    )
+    newest_first = backwards([F.unix_micros("window_end")])
+    closings = fold_earlier(
+        materialized(first_arrivals), [], newest_first, closed_by=least(F.col("first_seq"))
+    )
+    is_late = (F.col("seq") > F.col("closed_by")) | (F.lit(clock_start) >= F.col("window_end"))
+    return (
+        windowed_views(behaviors, size)
+        .join(closings, "window_end")
+        .select(*behaviors.columns, "window_end", is_late.eqNullSafe(True).alias("is_late"))
+    )
 
 
 def average_event_time(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.hashing import BITMAP_BITS, BITMAP_SEED
-from shoppulse.functions.time import HOUR, instant
+from shoppulse.functions.time import HOUR, instant, tumbling
 from shoppulse.operators.bloom import BLOOM_SCHEMA, bloom_filter, with_membership
 from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.plans.lineage import cached
@@ -28,7 +28,7 @@ from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
 from shoppulse.streaming.revisions import revise_windows
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_aggregate_on_lines, run_flows
-from shoppulse.streaming.state import first_arrivals, forgetting_after, tumbling
+from shoppulse.streaming.state import first_arrivals, forgetting_after
 from shoppulse.traffic import counts, sketches
 
 
@@ -60,8 +60,7 @@ def page_views_job(
     """Count page views per tumbling window from a stream of behavior lines."""
 
     def count(events: DataFrame) -> DataFrame:
-        counted = views(forgetting_after(events, max_lateness)).groupBy(tumbling(size)).count()
-        return counted.select(F.col("window.end").alias("window_end"), F.col("count").alias("pv"))
+        return counts.page_views(forgetting_after(events, max_lateness), size)
 
     def apply(batch: MicroBatch) -> None:
         batch.store.upsert(PAGE_VIEWS, batch.rows)
@@ -138,7 +137,7 @@ def estimated_visitors_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Estimate visitors per tumbling window from a stream, with 16 KiB of state per window."""
-    events = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
+    events = stream_table(spark, behaviors, "behaviors", run.batch_limit)
     estimates = sketches.estimated_visitors(forgetting_after(events, max_lateness), size)
 
     def apply(batch: MicroBatch) -> None:
@@ -156,7 +155,7 @@ def sliding_visitors_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Keep page views and exact visitors of every sliding window current from a stream."""
-    events = stream_table(spark, behaviors, "behaviors", run.files_per_batch)
+    events = stream_table(spark, behaviors, "behaviors", run.batch_limit)
     viewed = views(events, "ts").select("user_id", "behavior", "ts")
     count = partial(counts.sliding_visitors, windows=windows)
 
@@ -179,17 +178,17 @@ def punctual_views_job(
     A window's ``pv`` is final as soon as a newer event arrives. Views that come after that are
     counted in ``dropped_views`` and kept in a table of that name.
     """
-    events = stream_table(spark, behaviors, "behaviors", run.files_per_batch).where(not_null("ts"))
+    events = stream_table(spark, behaviors, "behaviors", run.batch_limit).where(not_null("ts"))
 
     def apply(batch: MicroBatch) -> None:
         batch.require_arrival_order()
         is_late = F.col("is_late")
-        with cached(counts.judged_views(batch.rows, size, instant(batch.clock.before))) as viewed:
-            batch.store.append(DROPPED_VIEWS, viewed.where(is_late))
-            per_window = viewed.groupBy("window_end").agg(
-                F.count_if(~is_late).alias("pv"), F.count_if(is_late).alias("dropped_views")
-            )
-            batch.store.add(PUNCTUAL_VIEWS, per_window, batch.periods.widened(after=size))
+        viewed = counts.timed_views(batch.rows, size, instant(batch.clock.before))
+        batch.store.append(DROPPED_VIEWS, viewed.where(is_late))
+        per_window = viewed.groupBy("window_end").agg(
+            F.count_if(~is_late).alias("pv"), F.count_if(is_late).alias("dropped_views")
+        )
+        batch.store.add(PUNCTUAL_VIEWS, per_window, batch.periods.widened(after=size))
 
     return run_flows(run, Flow(events, output, apply, size=size)).read(PUNCTUAL_VIEWS)
 

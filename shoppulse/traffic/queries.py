@@ -47,6 +47,11 @@ def hourly_traffic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.traffic_merge_job(spark, behaviors, delivery, scratch_folder(spark))
 
 
+def bitmap_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hourly visitors bitmaps from 1 KiB to 64 MiB would miss."""
+    return sketches.bitmap_losses(load(spark, data_dir, "behaviors"))
+
+
 def running_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour's bitmap count of visitors after every single view."""
     return sketches.running_visitors(load(spark, data_dir, "behaviors"))

@@ -1,16 +1,17 @@
 """Visitor counts from summaries of bounded size: bitmaps and HyperLogLog sketches."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.hashing import BITMAP_BITS, BITMAP_SEED, bit_offset
-from shoppulse.functions.time import HOUR, slot, slot_start, utc_day
+from shoppulse.functions.time import HOUR, slot, slot_start, tumbling, utc_day
 from shoppulse.operators.ordered import by_arrival, fold_earlier, total
 from shoppulse.operators.rollups import at_grains
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import views
-from shoppulse.streaming.state import tumbling
 from shoppulse.traffic.counts import windowed_views
 
 # 2**14 registers take at most 16 KiB and give a standard error of 0.8%.
@@ -41,17 +42,51 @@ def bitmap_totals(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("window_end").agg(F.sum("uv").alias("uv"))
 
 
+def bitmap_losses(
+    behaviors: DataFrame,
+    exponents: Sequence[int] = (13, 17, 21, 25, 29),
+    size: timedelta = HOUR,
+    seed: int = BITMAP_SEED,
+) -> DataFrame:
+    """How many visitors bitmaps of ``2**exponent`` bits would miss, to choose the bitmap's size.
+
+    Visitors are added up over the tumbling windows; ``worst_lost_share`` is of a single window.
+    """
+    sizes = [2**exponent for exponent in exponents]
+    lost = F.col("visitors") - F.col("counted")
+    return (
+        windowed_views(behaviors, size, "user_id")
+        .select("window_end", "user_id")
+        .distinct()
+        .withColumn("widest_offset", bit_offset("user_id", max(sizes), seed))
+        .withColumn("bits", F.explode(F.lit(sizes).cast("array<bigint>")))
+        .groupBy("bits", "window_end")
+        .agg(
+            F.count("*").alias("visitors"),
+            F.count_distinct(F.col("widest_offset") % F.col("bits")).alias("counted"),
+        )
+        .groupBy("bits")
+        .agg(
+            F.sum("visitors").alias("visitors"),
+            F.sum(lost).alias("lost_visitors"),
+            F.max(lost / F.col("visitors")).alias("worst_lost_share"),
+        )
+    )
+
+
 def running_visitors(
     behaviors: DataFrame, size: timedelta = HOUR, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED
 ) -> DataFrame:
     """The bitmap count of a view's window as it stands right after that view arrived."""
     viewed = windowed_views(behaviors, size, "user_id").select("seq", "window_end", "user_id")
     offset = bit_offset("user_id", bits, seed).alias("bit_offset")
-    first_settings = viewed.groupBy("window_end", offset).agg(F.min("seq").alias("seq"))
+    first_settings = materialized(
+        viewed.groupBy("window_end", offset).agg(F.min("seq").alias("seq")).drop("bit_offset")
+    )
     # Each first setting of a bit is placed just before its view, as a row without a user.
     is_view = F.col("user_id").isNotNull()
     counted = fold_earlier(
-        viewed.unionByName(first_settings.drop("bit_offset"), allowMissingColumns=True),
+        viewed.unionByName(first_settings, allowMissingColumns=True),
         ["window_end"],
         [*by_arrival(), is_view.cast("int")],
         running_uv=total((~is_view).cast("int")),

@@ -82,7 +82,7 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
     payments = [("order", *order()) for _ in range(350)]
     payments += [("receipt", *receipt()) for _ in range(200)]
     tables = {
-        "behaviors": records(behavior, 600),
+        "behaviors": records(behavior, 600) + [(99, 3, 7, "pv", hour * 3600) for hour in range(17)],
         "access_log": records(request, 300),
         "ad_clicks": [(*row, (row[-1] or 0) + 5) for row in records(click, 700)],
         "logins": records(login, 700),

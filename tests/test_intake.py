@@ -121,7 +121,7 @@ def test_kafka_records_are_numbered_by_partition_and_offset(spark):
 
 
 def test_kafka_subscription():
-    assert KafkaTopic("views", "broker.example:9092", records_per_batch=5).stream_options == {
+    assert KafkaTopic("views", "broker.example:9092").stream_options(batch_limit=5) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "views",
         "startingOffsets": "latest",

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from shoppulse.ads.jobs import blacklist_job
 from shoppulse.functions.time import HOUR, SECOND
 from shoppulse.logins import jobs as logins
+from shoppulse.operations.jobs import overdue_alerts_job
 from shoppulse.orders import jobs as orders
-from shoppulse.payments.jobs import reconcile_job
+from shoppulse.payments.jobs import reconcile_job, settlement_job
 from shoppulse.shoppers.jobs import sessions_job
 from shoppulse.sinks.store import Store
 from shoppulse.sources.lines import LineTable
@@ -70,6 +71,23 @@ def test_an_unmatched_payment_is_withdrawn_when_its_receipt_comes(spark, send, o
     assert after("receipt", "a", "card", 5) == [("a", "matched")]
 
 
+def test_an_order_settles_step_by_step(spark, send, output):
+    def after(events=(), receipts=()):
+        paths = send("order_events", *events), send("receipts", *receipts)
+        return tuples(settlement_job(spark, *paths, output), "receipt_ts", "status")
+
+    assert after([(1, "create", "", 0)]) == [(None, "unpaid")]
+    assert after([(1, "pay", "a", 60)]) == [(None, "unconfirmed")]
+    assert after(receipts=[("a", "card", 65), ("a", "card", 54)]) == [(65, "settled")]
+    assert after([(1, "pay", "b", 30)]) == [(None, "unconfirmed")]
+
+
+def test_settlement_copes_with_a_batch_without_confirmations(spark, send, output):
+    send("order_events", (1, "create", "", 0))
+    paths = send("order_events", (2, "create", "", 0)), send("receipts")
+    assert settlement_job(spark, *paths, output, run=Run(batch_limit=1)).count() == 2
+
+
 def test_a_late_success_withdraws_an_alert(spark, send, output):
     failures = [(line(1, "ip", "fail", second),) for second in (0, 1)]
     source = LineTable(send("login_lines", *failures))
@@ -115,6 +133,22 @@ def test_max_lateness_drops_views_of_forgotten_windows(spark, send, output):
     assert tuples(views) == [(3600, 1), (7200, 1), (10_800, 1)]
 
 
+def test_overdue_alerts_come_once_and_stay(spark, send, output):
+    def after(now, events=(), receipts=()):
+        paths = (
+            send("order_events", *events, (now, "create", "", now), (now, "pay", "now", now)),
+            send("receipts", *receipts, ("now", "card", now)),
+        )
+        return tuples(overdue_alerts_job(spark, *paths, output), "alert", "about")
+
+    events = [(1, "create", "", 0), (1, "pay", "a", 899)]
+    events += [(2, "create", "", 0), (2, "pay", "b", 900)]
+    assert after(950, events, [("a", "card", 894), ("b", "card", 906)]) == []
+    alerts = [("unmatched_pay", "b"), ("unmatched_receipt", "b"), ("unpaid_order", "2")]
+    assert after(1000) == alerts
+    assert after(5000, receipts=[("b", "card", 900)]) == alerts
+
+
 def test_a_job_keeps_running_until_it_is_stopped(spark, send, output, capsys):
     view = (line(1, 1, 1, "pv", 0),)
     source, run = LineTable(send("behavior_lines", view)), Run(every=SECOND, show=True)
