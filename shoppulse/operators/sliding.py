@@ -114,7 +114,8 @@ def window_leaders(
 
     If ``n`` keys stay at or above some count throughout a block of windows, nothing below that bar
     can lead in it. Rough bars remove the long tail before any running sum, and close ones remove
-    the runners-up before levels are expanded to single windows. The result is exact.
+    the runners-up before levels are expanded to single windows. The result is exact. Keys must not
+    be null.
     """
     spans = _without_long_tail(spans, key, windows, n)
     width = max(1, windows.overlap // _BARS_PER_WINDOW_LENGTH)
@@ -168,7 +169,9 @@ def _without_long_tail(spans: DataFrame, key: str, windows: SlidingWindows, n: i
             .select(key, F.explode(F.sequence(half - reach, half + reach)).alias("half"))
             .distinct()
         )
-    return spans.join(needed, [key, "half"], "left_semi").drop("half")
+    # Spark filters before merging if ``needed`` is small enough to broadcast. If it is not, merging
+    # first keeps a hot key from filling one partition of the join.
+    return merged_spans(spans).join(needed, [key, "half"], "left_semi").drop("half")
 
 
 def _era_length(windows: SlidingWindows, multiple_of: int) -> int:

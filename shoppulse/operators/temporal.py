@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import SECOND, micros, shifted, slot
 from shoppulse.operators.ordered import backwards, fold_earlier, latest, total
+from shoppulse.plans.skew import grid_join
 
 
 def interval_join(
@@ -26,7 +27,7 @@ def interval_join(
     """Pairs with equal ``key`` whose right time lies ``lower`` to ``upper`` after the left time.
 
     ``times`` names the left and the right time column. Time cells as wide as the range join along
-    with the key, which spreads a hot key and compares only rows of neighbouring cells.
+    with the key, so only rows of neighbouring cells are compared. A crowded cell is salted.
     """
     if upper < lower:
         raise ValueError("upper must not be below lower")
@@ -34,12 +35,12 @@ def interval_join(
     width = max(upper - lower, SECOND)
     earliest, last = shifted(left_time, lower), shifted(left_time, upper)
     reach = F.sequence(slot(earliest, width), slot(last, width))
-    return (
-        left.withColumn("_cell", F.explode(reach))
-        .join(right.withColumn("_cell", slot(right_time, width)), [key, "_cell"])
-        .where(F.col(right_time).between(earliest, last))
-        .drop("_cell")
+    neighbours = grid_join(
+        left.withColumn("_cell", F.explode(reach)),
+        right.withColumn("_cell", slot(right_time, width)),
+        [key, "_cell"],
     )
+    return neighbours.where(F.col(right_time).between(earliest, last)).drop("_cell")
 
 
 def earliest_within(

@@ -32,10 +32,11 @@ PAIRS = Table(
     "pairs",
     "pay_seq bigint, receipt_seq bigint, tx_id string, order_id bigint, pay_ts timestamp, "
     "pay_channel string, receipt_ts timestamp",
+    key=("pay_seq", "receipt_seq"),
     time="pay_ts",
 )
 RECONCILED = {
-    status: Table(status, f"status string, {PAIRS.schema}", ("pay_seq", "receipt_seq"), time)
+    status: Table(status, f"status string, {PAIRS.schema}", PAIRS.key, time)
     for status, time in (
         (MATCHED, "pay_ts"),
         (UNMATCHED_PAY, "pay_ts"),
@@ -74,14 +75,9 @@ def payment_pairs_job(
     reach = max(abs(lower), abs(upper))
 
     def apply(batch: MicroBatch) -> None:
-        nearby = batch.store.read(_BOTH_SIDES, batch.periods.widened(reach, reach))
-        old_payments, old_receipts = _sides(nearby)
-        new_payments, new_receipts = _sides(batch.rows)
-        pairs = matching_pairs(
-            new_payments, old_receipts.unionByName(new_receipts), lower, upper
-        ).unionByName(matching_pairs(old_payments, new_receipts, lower, upper))
-        batch.store.append(PAIRS, pairs)
-        batch.store.append(_BOTH_SIDES, batch.rows.where(is_filled("tx_id")))
+        lines = batch.rows.where(is_filled("tx_id"))
+        nearby, revision = revise_keys(batch, _BOTH_SIDES, lines, ["tx_id"], reach, reach)
+        revision.write(PAIRS, matching_pairs(*_sides(nearby), lower, upper))
 
     sources = {ORDER: orders, RECEIPT: receipts}
     return run_on_lines(spark, sources, output, run, apply, lower=lower, upper=upper).read(PAIRS)

@@ -56,32 +56,33 @@ class Salting:
 
     keys: Sequence[str]
     salts: Column | None
+    column: str
 
     @classmethod
-    def of(cls, many: DataFrame, keys: Sequence[str]) -> "Salting":
+    def of(cls, many: DataFrame, keys: Sequence[str], column: str = "_salt") -> "Salting":
         """Sample the side that may have hot keys."""
         cuts = _cut_points(many, keys, [])
         if not cuts:
-            return cls(keys, None)
+            return cls(keys, None, column)
         most_pieces = max(len(points) for points in cuts.values()) + 1
-        return cls(keys, F.when(_key_hash(keys).isin(list(cuts)), most_pieces).otherwise(1))
+        return cls(keys, F.when(_key_hash(keys).isin(list(cuts)), most_pieces).otherwise(1), column)
 
     @property
     def on(self) -> list[str]:
         """The columns to join on."""
-        return [*self.keys] if self.salts is None else [*self.keys, "_salt"]
+        return [*self.keys] if self.salts is None else [*self.keys, self.column]
 
     def spread(self, many: DataFrame) -> DataFrame:
         """Give each row one salt."""
         if self.salts is None:
             return many
-        return many.withColumn("_salt", F.pmod(F.hash(*many.columns), self.salts))
+        return many.withColumn(self.column, F.pmod(F.hash(*many.columns), self.salts))
 
     def copy(self, few: DataFrame) -> DataFrame:
         """Repeat each row with every salt of its key."""
         if self.salts is None:
             return few
-        return few.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        return few.withColumn(self.column, F.explode(F.sequence(F.lit(0), self.salts - 1)))
 
 
 def salted_join(
@@ -92,7 +93,15 @@ def salted_join(
 ) -> DataFrame:
     """Join ``many``, which may have hot keys, with ``few``. See :class:`Salting`."""
     salting = Salting.of(many, keys)
-    return salting.spread(many).join(salting.copy(few), salting.on, how).drop("_salt")
+    return salting.spread(many).join(salting.copy(few), salting.on, how).drop(salting.column)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides are salted, each for its own hot keys."""
+    rows, columns = Salting.of(left, keys, "_row"), Salting.of(right, keys, "_column")
+    on = list(dict.fromkeys(rows.on + columns.on))
+    joined = columns.copy(rows.spread(left)).join(rows.copy(columns.spread(right)), on)
+    return joined.drop(rows.column, columns.column)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -11,6 +11,7 @@ from shoppulse.functions.time import HOUR, MINUTE, epoch_seconds, floor_div, tum
 from shoppulse.operators.ordered import backwards, fold_earlier, least
 from shoppulse.operators.sliding import SlidingWindows, distinct_spans, event_spans, window_counts
 from shoppulse.plans.lineage import materialized
+from shoppulse.plans.skew import salted_join
 from shoppulse.shoppers.events import views
 
 VISITOR_WINDOWS = SlidingWindows(size=HOUR, slide=5 * MINUTE)
@@ -70,10 +71,8 @@ def timed_views(
         materialized(first_arrivals), [], newest_first, closed_by=least(F.col("first_seq"))
     )
     is_late = (F.col("seq") > F.col("closed_by")) | (F.lit(clock_start) >= F.col("window_end"))
-    return (
-        windowed_views(behaviors, size)
-        .join(closings, "window_end")
-        .select(*behaviors.columns, "window_end", is_late.eqNullSafe(True).alias("is_late"))
+    return salted_join(windowed_views(behaviors, size), closings, ["window_end"]).select(
+        *behaviors.columns, "window_end", is_late.eqNullSafe(True).alias("is_late")
     )
 
 

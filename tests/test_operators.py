@@ -15,7 +15,7 @@ from shoppulse.operators.bloom import bloom_filter, with_membership
 from shoppulse.operators.ranking import top_n
 from shoppulse.operators.sessions import with_burst_start
 from shoppulse.plans.periods import Periods
-from shoppulse.plans.skew import Salting, ordered_pieces, salted_join
+from shoppulse.plans.skew import Salting, grid_join, ordered_pieces, salted_join
 from tests.support import EPOCH, arriving, frame, plan, tuples
 
 EVENTS = "seq bigint, key string, value bigint, ts timestamp"
@@ -73,6 +73,15 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert tuples(salted_join(many, few, ["key"], how)) == tuples(many.join(few, "key", how))
 
 
+def test_grid_join_pairs_hot_keys_of_either_side_once(spark):
+    left = spark.range(9000).selectExpr("if(id < 6000, id % 2, id) AS key", "id AS a")
+    right = spark.range(9000).selectExpr("if(id < 6000, id % 2 * 7000, id - 5999) key", "id AS b")
+    summary = F.count("*"), F.bit_xor(F.xxhash64("a", "b"))
+    joined = grid_join(left, right, ["key"])
+    assert "_row" in plan(joined) and "_column" in plan(joined)
+    assert joined.agg(*summary).first() == left.join(right, "key").agg(*summary).first()
+
+
 def test_salt_spreads_a_hot_key(spark, skewed):
     many = frame(spark, EVENTS, skewed)
     salting = Salting.of(many, ["key"])
