@@ -79,20 +79,15 @@ _READERS = {
 }
 
 
-def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run a ready-made query on a data folder, and optionally save the result as a new table."""
-    result = registry.queries()[name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.parquet(output)
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return registry.queries()[name](spark, data_dir)
 
 
-def export(spark: SparkSession, folder: str, table: str, output: str) -> DataFrame:
-    """Save the current rows of a table in a job's output folder as a new, plain Parquet table."""
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read the current rows of a table in a job's output folder."""
     store = Store(spark, folder)
-    store.read(store.tables[table]).write.parquet(output)
-    return spark.read.parquet(output)
+    return store.read(store.tables[table])
 
 
 def compact(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -108,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("shoppulse", description=__doc__, formatter_class=layout)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    tools = {tool.__name__: tool for tool in (query, export, compact)}
+    tools = {tool.__name__: tool for tool in (query, read, compact)}
     for name, function in (registry.jobs() | tools).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(
@@ -116,16 +111,21 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(function=function)
         _add_options(command, function)
+        command.add_argument("--save", help="also write the result to this new Parquet table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command. A result that is not written anywhere is printed."""
     options = vars(build_parser().parse_args(argv))
-    function = options.pop("function")
+    function, save = options.pop("function"), options.pop("save")
     if "run" in inspect.signature(function).parameters:
         options["run"] = Run(**{field.name: options.pop(field.name) for field in fields(Run)})
-    function(session_builder().getOrCreate(), **options).show(truncate=80)
+    result = function(session_builder().getOrCreate(), **options)
+    if save:
+        result.write.parquet(save)
+    elif not options.keys() & {"output", "topic"}:
+        result.show(truncate=80)
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:

@@ -1,4 +1,4 @@
-"""Small marker files on whatever file system Spark is set up to reach."""
+"""Folders and small marker files on whatever file system Spark is set up to reach."""
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder exists at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file."""
     file_system, path = _locate(spark, file)

@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import epoch_seconds
 from shoppulse.intake.quality import OK, validation_report
-from shoppulse.sinks.tables import (
-    append_batch,
-    empty_table,
-    read_back,
-    read_other_batches,
-    write_partitions,
-)
+from shoppulse.sinks.tables import append_batch, read_back, read_other_batches, write_partitions
 from shoppulse.sources import feeds
 from shoppulse.sources.feeds import Feed, parse, parse_all
 from shoppulse.sources.lines import LineSource
-from shoppulse.sources.tables import SCHEMAS, read_table, stream_table
+from shoppulse.sources.tables import SCHEMAS, empty_table, read_table, stream_table
 from shoppulse.sources.topics import Topic, as_records
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, quarantined, run_flows, run_on_lines

@@ -11,7 +11,7 @@ from shoppulse.functions.time import window_end
 from shoppulse.logins.failures import is_failure
 from shoppulse.marketing.channels import promotions
 from shoppulse.orders.timeouts import PAID_LATE, UNPAID, match_message, milestones
-from shoppulse.traffic.counts import page_views, unique_visitors
+from shoppulse.traffic.counts import unique_visitors
 
 
 def hourly_report(
@@ -28,7 +28,6 @@ def hourly_report(
     """
     timed_out = milestones(order_events).where(match_message().isin(UNPAID, PAID_LATE))
     parts = [
-        page_views(behaviors),
         unique_visitors(behaviors),
         _per_hour(access_log, "requests"),
         _per_hour(promotions(marketing_events), "promotion_events"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators.ranking import top_n
 from shoppulse.plans.lineage import cached, materialized
 from shoppulse.plans.skew import Salting, salted_join, shuffle_partitions
-from shoppulse.sinks.tables import empty_table
+from shoppulse.sources.tables import empty_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

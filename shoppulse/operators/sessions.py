@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,13 +50,15 @@ def with_burst_start(instants: DataFrame, keys: Sequence[str], length: timedelta
     limit = micros(length)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        age = 0
+        ages = np.zeros(1, np.int64)
         for batch in batches:
-            ages = []
-            for pause in batch["_pause"].to_numpy().tolist():
-                age = age + pause if age + pause <= limit else 0
-                ages.append(age)
-            yield batch.append_column("_age", pa.array(ages, pa.int64()))
+            pauses = batch["_pause"].to_numpy()
+            # The time since the burst's start, shifted by one to begin with the previous batch's.
+            ages = np.concatenate([ages[-1:], np.zeros_like(pauses)])
+            for row in np.flatnonzero(pauses <= limit):
+                if (age := ages[row] + pauses[row]) <= limit:
+                    ages[row + 1] = age
+            yield batch.append_column("_age", pa.array(ages[1:]))
 
     at = F.unix_micros("ts")
     pause = at - F.lag(at).over(Window.partitionBy(*keys).orderBy("ts"))

@@ -22,7 +22,7 @@ from shoppulse.plans.lineage import cached
 from shoppulse.sinks.store import Table
 from shoppulse.sources.feeds import ORDER, RECEIPT, Feed
 from shoppulse.sources.lines import LineSource
-from shoppulse.sources.tables import as_pattern, file_reader, read_table, stream_table
+from shoppulse.sources.tables import read_table, stream_parquet, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
 from shoppulse.streaming.revisions import revise_keys
@@ -146,7 +146,7 @@ def settlement_job(
     def apply(batch: MicroBatch) -> None:
         batch.store.upsert(SETTLEMENTS, batch.rows)
 
-    confirmed = file_reader(spark).schema(CONFIRMATION_SCHEMA).parquet(as_pattern(confirmations))
+    confirmed = stream_parquet(spark, confirmations, CONFIRMATION_SCHEMA)
     return run_stages(
         run,
         Flow(both_sides, f"{output}/state/confirming", confirm, tolerance=tolerance),

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every expression adds about a second to each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

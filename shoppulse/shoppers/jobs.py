@@ -6,16 +6,16 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.files import list_names
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import shifted
 from shoppulse.plans.lineage import cached
 from shoppulse.shoppers import journeys, propensity
 from shoppulse.shoppers.events import BUY, CART, VISIT_GAP, behavior_is, last_day
 from shoppulse.shoppers.segments import segment_means, segment_shoppers
-from shoppulse.sinks.files import list_names
 from shoppulse.sinks.store import Table
-from shoppulse.sinks.tables import empty_table, write_partitions
-from shoppulse.sources.tables import read_table, stream_table
+from shoppulse.sinks.tables import write_partitions
+from shoppulse.sources.tables import empty_table, read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.revisions import Revision, revise_keys
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoppulse import files
 from shoppulse.functions.time import utc_day
 from shoppulse.plans.periods import Periods
-from shoppulse.sinks import files
 from shoppulse.sinks.tables import day_folders, read_folders
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoppulse.files import list_names
 from shoppulse.functions.time import utc_day
 from shoppulse.plans.periods import Periods
-from shoppulse.sinks.files import list_names
+from shoppulse.sources.tables import empty_table
 
 
 def write_by_day(rows: DataFrame, path: str, time: str) -> DataFrame:
@@ -68,11 +69,6 @@ def read_folders(spark: SparkSession, path: str, folders: list[str], schema: str
     return reader.parquet(*(f"{path}/{name}" for name in folders)).drop("day")
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def _gathered_by_day(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
     """Few, well-sized files per day: rebalancing merges small days and splits large ones."""
     return rows.select(*columns, utc_day(time).alias("day")).hint("rebalance", "day")

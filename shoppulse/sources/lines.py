@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoppulse.sources.tables import as_pattern, file_reader
+from shoppulse.sources.tables import file_reader, stream_parquet
 
 
 class LineSource(Protocol):
@@ -33,8 +33,7 @@ class LineTable:
         return self._own_lines(spark.read.schema(self._schema).parquet(self.path))
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        reader = file_reader(spark, batch_limit).schema(self._schema)
-        return self._own_lines(reader.parquet(as_pattern(self.path)))
+        return self._own_lines(stream_parquet(spark, self.path, self._schema, batch_limit))
 
     @property
     def _schema(self) -> str:
@@ -56,8 +55,8 @@ class TextFiles:
         return number_lines(self._located(spark.read.text(self.path, lineSep="\n")))
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        reader = file_reader(spark, batch_limit)
-        return self._located(reader.text(as_pattern(self.path), lineSep="\n"))
+        reader = file_reader(spark, self.path, batch_limit)
+        return self._located(reader.format("text").option("lineSep", "\n").load())
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:

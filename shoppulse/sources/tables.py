@@ -6,6 +6,9 @@ time. Every other column may be null.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from shoppulse.files import is_folder
 
 SCHEMAS = {
     "behaviors": (
@@ -32,20 +35,29 @@ def stream_table(
     spark: SparkSession, path: str, name: str, batch_limit: int | None = None
 ) -> DataFrame:
     """Like :func:`read_table`, but as a stream that also picks up files added later."""
-    reader = file_reader(spark, batch_limit).schema(SCHEMAS[name])
-    return reader.parquet(as_pattern(path)).select(_columns(name))
+    return stream_parquet(spark, path, SCHEMAS[name], batch_limit).select(_columns(name))
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_limit: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files at ``path``, which need not exist yet."""
+    return file_reader(spark, path, batch_limit).format("parquet").schema(schema).load()
 
 
-def file_reader(spark: SparkSession, batch_limit: int | None = None) -> DataStreamReader:
+def file_reader(spark: SparkSession, path: str, batch_limit: int | None) -> DataStreamReader:
     """A file stream reader that, unlike Spark's default, never skips a file for being old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    if not is_folder(spark, path):
+        # File streams take an existing folder or a glob, so anything else becomes a glob.
+        folder, separator, name = path.rstrip("/").rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
+    reader = spark.readStream.options(path=path, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
 
 
-def as_pattern(path: str) -> str:
-    """A glob that matches just ``path``. File streams take folders and globs but no plain file."""
-    folder, separator, name = path.rstrip("/").rpartition("/")
-    return f"{folder}{separator}{{{name}}}"
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _columns(name: str) -> list[str]:

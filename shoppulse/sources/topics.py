@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.sinks.files import list_names
+from shoppulse.files import list_names
 from shoppulse.sources.lines import number_lines
-from shoppulse.sources.tables import file_reader
+from shoppulse.sources.tables import stream_parquet
 
 BEHAVIOR_TOPIC = "hotitems"
 
@@ -90,7 +90,7 @@ class FolderTopic:
         return self.records(spark).select(F.col("offset").alias("seq"), _line())
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        records = file_reader(spark, batch_limit).schema(_RECORD_SCHEMA).parquet(self.path)
+        records = stream_parquet(spark, self.path, _RECORD_SCHEMA, batch_limit)
         return records.select(F.col("offset").alias("seq"), _line())
 
     def _next_offset(self, spark: SparkSession) -> int:

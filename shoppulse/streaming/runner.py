@@ -17,9 +17,10 @@ from shoppulse.functions.time import interval_text
 from shoppulse.plans.lineage import cached
 from shoppulse.session import job_defaults
 from shoppulse.sinks.store import Store
-from shoppulse.sinks.tables import append_batch, empty_table, read_back
+from shoppulse.sinks.tables import append_batch, read_back
 from shoppulse.sources.feeds import Feed, malformed, parse_all, well_formed
 from shoppulse.sources.lines import LineSource, number_lines
+from shoppulse.sources.tables import empty_table
 from shoppulse.streaming.batch import MicroBatch
 
 Apply = Callable[[MicroBatch], None]

@@ -29,9 +29,12 @@ def page_views(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
 
 
 def unique_visitors(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
-    """The exact number of users with a view, ``uv``, per tumbling window."""
-    viewed = windowed_views(behaviors, size)
-    return viewed.groupBy("window_end").agg(F.count_distinct("user_id").alias("uv"))
+    """Per tumbling window, the views and the exact number of users with one, ``uv``."""
+    return (
+        windowed_views(behaviors, size)
+        .groupBy("window_end")
+        .agg(F.count("*").alias("pv"), F.count_distinct("user_id").alias("uv"))
+    )
 
 
 def visitor_spans(behaviors: DataFrame, windows: SlidingWindows) -> DataFrame:

@@ -22,6 +22,9 @@ _HEADING = "时间："
 _ENTRY = "NO%d: URL=%s 访问量=%d"
 _RULE = "=" * 38
 
+# The sketches of a day's map tasks are merged in this many groups before they meet in one task.
+_SKETCH_MERGERS = 256
+
 
 def requests(access_log: DataFrame) -> DataFrame:
     """The requests that have a URL and a time."""
@@ -57,11 +60,16 @@ def heavy_hitters(access_log: DataFrame, share: float = 0.01, error: float = 0.0
     most_reported = ceil(1 / (share - 2 * error))
     # A frequent-items sketch with k counters is off by less than 4 / k of all rows.
     counters = max(ceil(4 / error), most_reported)
-    frequent = F.call_function("approx_top_k", "url", F.lit(most_reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", "url", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_reported))
     return (
         requests(access_log)
-        .groupBy(utc_day("ts").alias("request_day"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("day_requests"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(utc_day("ts").alias("request_day"), "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("requests"))
+        .groupBy("request_day")
+        .agg(frequent.alias("frequent"), F.sum("requests").alias("day_requests"))
         .select("request_day", F.inline("frequent").alias("url", "count_estimate"), "day_requests")
         .where(F.col("count_estimate") >= (share - error) * F.col("day_requests"))
     )

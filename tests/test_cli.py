@@ -33,7 +33,7 @@ def test_option_values():
     assert cli.source("kafka://a.example:9092/views") == KafkaTopic("views", "a.example:9092")
 
 
-def test_run_compact_and_export(spark, command, tmp_path, output):
+def test_run_compact_and_save(spark, command, tmp_path, output):
     (tmp_path / "orders").write_text(f"1,pay,a,{EPOCH}\n2,pay,b,{EPOCH}\n")
     (tmp_path / "receipts").write_text(f"a,card,{EPOCH + 60}\n")
     command(
@@ -41,7 +41,7 @@ def test_run_compact_and_export(spark, command, tmp_path, output):
         f"--output {output} --tolerance 1m --final"
     )
     command(f"compact --folder {output} --table unmatched_pay")
-    command(f"export --folder {output} --table unmatched_pay --output {tmp_path}/plain")
+    command(f"read --folder {output} --table unmatched_pay --save {tmp_path}/plain")
     assert tuples(spark.read.parquet(f"{tmp_path}/plain"), "order_id", "tx_id") == [(2, "b")]
 
 

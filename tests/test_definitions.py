@@ -1,10 +1,12 @@
 """Every query that has a statement in SQL returns what the statement does."""
 
+import re
+
 import pytest
 
 from shoppulse import registry
 from shoppulse.definitions import defined_names, definition
-from tests.support import assert_same, sql
+from tests.support import assert_same, plan, sql
 from tests.test_restarts import STREAMING_JOBS
 
 QUERIES = registry.queries()
@@ -13,7 +15,9 @@ DEFINED = sorted(QUERIES.keys() & defined_names())
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_data(spark, small_data, name):
-    assert_same(QUERIES[name](spark, small_data), sql(small_data, definition(name)))
+    result = QUERIES[name](spark, small_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(result))
+    assert_same(result, sql(small_data, definition(name)))
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name not in STREAMING_JOBS])

@@ -7,6 +7,7 @@ import pytest
 from shoppulse.intake import jobs
 from shoppulse.sources.feeds import ACCESS, BEHAVIOR, LOGIN, access_feed, parse
 from shoppulse.sources.lines import LineTable, TextFiles, number_lines
+from shoppulse.sources.tables import read_table
 from shoppulse.sources.topics import FolderTopic, KafkaTopic, located_lines
 from shoppulse.streaming.runner import quarantined
 from shoppulse.traffic.jobs import page_views_job
@@ -21,7 +22,7 @@ BEHAVIOR_LINES = {
     "": "too_few_fields",
     f"7;501;12;pv;{EPOCH}": "too_few_fields",
     "user_id,item_id,category_id,behavior,ts": "bad_number",
-    f"﻿7,501,12,pv,{EPOCH}": "bad_number",
+    f"\ufeff7,501,12,pv,{EPOCH}": "bad_number",
     f"7\x7f,501,12,pv,{EPOCH}": "bad_number",
     f"７,501,12,pv,{EPOCH}": "bad_number",
     f"7.0,501,12,pv,{EPOCH}": "bad_number",
@@ -80,6 +81,24 @@ def test_text_files_are_loaded_once_and_numbered_on(spark, tmp_path, output):
     assert days == ["day=2024-03-09", "day=2024-03-10"]
 
 
+def test_loaded_events_feed_the_jobs_on_tables(spark, tmp_path):
+    loaded, deduped = str(tmp_path / "loaded"), str(tmp_path / "deduped")
+    for start, seconds in ((1, [0, 0]), (3, [0, 86_400])):
+        texts = arriving([(f"1,2,3,pv,{EPOCH + second}",) for second in seconds], start)
+        source = LineTable(deliver(tmp_path, "behavior_lines", texts))
+        jobs.ingest_job(spark, source, loaded, feed=BEHAVIOR)
+        records = jobs.dedupe_behaviors_job(spark, f"{loaded}/events", deduped)
+    assert tuples(records, "seq", "ts") == [(1, 0), (4, 86_400)]
+    assert tuples(read_table(spark, f"{deduped}/events", "behaviors")) == tuples(records)
+
+
+def test_a_line_table_may_be_partitioned_by_feed(spark, tmp_path, output):
+    rows = [(1, "login", f"1,ip,fail,{EPOCH}"), (2, "order", "")]
+    frame(spark, "payment_lines", rows).write.partitionBy("feed").parquet(f"{tmp_path}/lines")
+    loaded = jobs.ingest_job(spark, LineTable(f"{tmp_path}/lines", "login"), output, feed=LOGIN)
+    assert tuples(loaded, "seq", "user_id") == [(1, 1)]
+
+
 def test_a_file_keeps_its_order_however_it_is_split(spark, tmp_path):
     (tmp_path / "long.log").write_text("\n".join(map(str, range(3000))))
     session = spark.newSession()

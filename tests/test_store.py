@@ -2,12 +2,12 @@
 
 import pytest
 
+from shoppulse import files
 from shoppulse.ads.jobs import blacklist_registry_job
 from shoppulse.functions.time import MINUTE
 from shoppulse.orders.jobs import ORDER_STATUS, order_status_job
 from shoppulse.payments.jobs import LEDGER, open_transactions_job
 from shoppulse.plans.periods import Periods
-from shoppulse.sinks import files
 from shoppulse.sinks.store import Store, Table
 from shoppulse.sources.lines import TextFiles
 from shoppulse.traffic.jobs import TRAFFIC, traffic_merge_job
