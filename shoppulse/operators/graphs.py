@@ -104,22 +104,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     salting = Salting.of(shares, ["id"])
     placed = salting.spread(shares).repartition(shuffle_partitions(shares), *salting.on)
 
-    own = F.coalesce("received", F.lit(0.0))
-    received = empty_table(nodes.sparkSession, "id bigint, received double")
-
-    def score() -> Column:
+    def score(received: DataFrame) -> Column:
         not_passed_on = 1 - F.coalesce(received.select(F.sum("received")).scalar(), F.lit(0.0))
-        return own + not_passed_on / node_count
+        return F.coalesce("received", F.lit(0.0)) + not_passed_on / node_count
 
+    received = empty_table(nodes.sparkSession, "id bigint, received double")
     with cached(placed.sortWithinPartitions(*salting.on)) as placed:
         for _ in range(iterations):
             received = materialized(
                 placed.join(salting.copy(received), salting.on, "left")
-                .select(F.col("target").alias("id"), (F.col("share") * score()).alias("passed"))
-                .groupBy("id")
+                .withColumn("passed", F.col("share") * score(received))
+                .groupBy(F.col("target").alias("id"))
                 .agg(F.sum("passed").alias("received"))
             )
-    return nodes.join(received, "id", "left").select("node", score().alias("score"))
+    return nodes.join(received, "id", "left").select("node", score(received).alias("score"))
 
 
 def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

@@ -88,19 +88,21 @@ def fold_earlier(
     ``order`` consists of integer columns without nulls. With no keys the whole table is one
     sequence. The input is sampled once right away, and scanned once more if a key is hot.
     """
+
+    def within(*groups: str) -> dict[str, Column]:
+        frame = _earlier_rows(groups, order)
+        return {name: fold.running(fold.value).over(frame) for name, fold in folds.items()}
+
     piece = ordered_pieces(rows, keys, order)
     if piece is None:
-        frame = _earlier_rows(keys, order)
         return rows.withColumns(
-            {name: fold.join(F.lit(None), fold.running(fold.value).over(frame))
-             for name, fold in folds.items()}
+            {name: folds[name].join(F.lit(None), value) for name, value in within(*keys).items()}
         )
 
     rows = rows.withColumn("_piece", piece)
-    frame = _earlier_rows([*keys, "_piece"], order)
     within_piece = rows.withColumns(
-        {name: fold.running(fold.value).over(frame) for name, fold in folds.items()}
-    ).withColumn("_carry_key", F.struct(*keys, "_piece"))
+        {**within(*keys, "_piece"), "_carry_key": F.struct(*keys, "_piece")}
+    )
     # One row per piece, and the number of pieces is bounded by the shuffle partitions.
     carries = F.broadcast(_carries(rows, keys, order, folds))
     return (

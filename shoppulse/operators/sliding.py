@@ -119,7 +119,7 @@ def window_leaders(
     """
     spans = _without_long_tail(spans, key, windows, n)
     width = max(1, windows.overlap // _BARS_PER_WINDOW_LENGTH)
-    levels = _cut_at(_levels(spans, [key], windows, multiple_of=width), width, "block")
+    levels = _in_blocks(_levels(spans, [key], windows, multiple_of=width), width)
     standing = F.struct((-F.col("weight")).alias("deficit"), key)
     floors = (
         levels.groupBy(key, "era", "block")
@@ -144,7 +144,7 @@ def window_leaders(
 
 
 def _without_long_tail(spans: DataFrame, key: str, windows: SlidingWindows, n: int) -> DataFrame:
-    """Drop spans that cannot matter to any window's ``n`` leaders, judged by half-window totals.
+    """Leave out spans that cannot matter to any window's ``n`` leaders, by half-window totals.
 
     The spans that end in one half cover all windows of the half before, which sets its bar. A
     window draws on only a few halves, so a leader has a fixed share of the bar in one of them.
@@ -174,19 +174,16 @@ def _without_long_tail(spans: DataFrame, key: str, windows: SlidingWindows, n: i
     return merged_spans(spans).join(needed, [key, "half"], "left_semi").drop("half")
 
 
-def _era_length(windows: SlidingWindows, multiple_of: int) -> int:
-    return _WINDOW_LENGTHS_PER_ERA * windows.overlap // multiple_of * multiple_of
-
-
 def _running_counts(
     spans: DataFrame, keys: Sequence[str], windows: SlidingWindows, multiple_of: int = 1
 ) -> DataFrame:
     """Each key's count (``weight``) and its ``change`` at every window where a span starts or ends.
 
     The sum runs within one era. A span that reaches into the next era is entered there again, so
-    eras are independent and a key has at most one row per window of an era.
+    eras are independent and a key has at most one row per window of an era. An era's length is a
+    ``multiple_of`` the given number of windows.
     """
-    length = _era_length(windows, multiple_of)
+    length = _WINDOW_LENGTHS_PER_ERA * windows.overlap // multiple_of * multiple_of
     first, after, weight = F.col("first"), F.col("last") + 1, F.col("weight")
     last_era_start = after - F.pmod(after, F.lit(length))
 
@@ -222,11 +219,11 @@ def _levels(
     return _running_counts(spans, keys, windows, multiple_of).where(F.col("weight") > 0)
 
 
-def _cut_at(levels: DataFrame, width: int, part: str) -> DataFrame:
-    """Split levels at every multiple of ``width`` and number the parts."""
-    parts = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
-    start = F.col(part) * width
-    return levels.withColumn(part, F.explode(parts)).withColumns(
+def _in_blocks(levels: DataFrame, width: int) -> DataFrame:
+    """Split levels at every multiple of ``width`` and number each part's ``block``."""
+    blocks = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
+    start = F.col("block") * width
+    return levels.withColumn("block", F.explode(blocks)).withColumns(
         {"first": F.greatest("first", start), "last": F.least("last", start + width - 1)}
     )
 

@@ -128,8 +128,9 @@ def settlement_job(
 ) -> DataFrame:
     """Keep every order's latest settlement status from streams of order events and receipts.
 
-    Receipts know no order and creates no transaction, so the job has two stages. The first confirms
-    pays by transaction; the second takes those confirmations in with the other events by order.
+    A receipt names no order and a create no transaction, so the job has two stages. The first
+    confirms pays by transaction; the second merges those confirmations with the other events by
+    order. A confirmation that is written again after a crash changes nothing.
     """
     confirmations = f"{output}/state/confirmations"
     events = stream_table(spark, order_events, "order_events", run.batch_limit)

@@ -6,7 +6,7 @@ import pytest
 
 from shoppulse import registry
 from shoppulse.definitions import defined_names, definition
-from tests.support import assert_same, plan, sql
+from tests.support import TABLES, assert_same, deliver, plan, sql
 from tests.test_restarts import STREAMING_JOBS
 
 QUERIES = registry.queries()
@@ -25,3 +25,10 @@ def test_on_awkward_data(spark, awkward_data, name):
     expected = sql(awkward_data, definition(name))
     assert expected.num_rows
     assert_same(QUERIES[name](spark, awkward_data), expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - defined_names()))
+def test_other_queries_cope_with_empty_tables(spark, tmp_path, name):
+    for table in TABLES:
+        deliver(tmp_path, table, [])
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()

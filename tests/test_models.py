@@ -15,7 +15,7 @@ from shoppulse.items.queries import item_recommendations
 from shoppulse.logins.anomalies import anomaly_scores
 from shoppulse.shoppers import propensity
 from shoppulse.shoppers.jobs import purchase_propensity_job, shopper_segments_job
-from shoppulse.sources.catalog import table_path
+from shoppulse.sources.catalog import load, table_path
 from shoppulse.traffic.forecast import forecast_views
 from shoppulse.traffic.queries import page_view_forecast
 from tests.support import arriving, deliver, frame, sql, tuples
@@ -165,3 +165,41 @@ def test_anomaly_scores_single_out_a_break_in(spark):
     assert len(scores) == 65
     assert set(sorted(scores, key=scores.get)[-3:]) == {61, 62, 63}
     assert 0 <= scores[64] < 0.5
+
+
+def test_fraud_scores_equal_brute_force(spark, awkward_data):
+    clicks = load(spark, awkward_data, "ad_clicks").dropna(subset=["user_id", "ad_id", "ts"])
+    minutes = defaultdict(list)
+    for user, ad, ts in tuples(clicks, "user_id", "ad_id", "ts"):
+        minutes[user, ts // DAY].append((ad, ts // 60))
+    signals = []
+    for _, seen in sorted(minutes.items()):
+        per_ad = Counter(ad for ad, _ in seen).values()
+        peak = max(Counter(seen).values())
+        signals.append([len(seen), sum(n >= 3 for n in per_ad), max(per_ad), peak])
+    levels = np.floor(2 * np.log2(np.array(signals) + 1))
+    ordinary = levels[[top_ad <= 100 for _, _, top_ad, _ in signals]]
+    shares = ((ordinary[None] >= levels[:, None]).sum(axis=1) + 1) / (len(ordinary) + 1)
+
+    result = tuples(fraud_scores(load(spark, awkward_data, "ad_clicks")))
+    assert [list(row[2:6]) for row in result] == signals
+    assert [row[7] for row in result] == pytest.approx(-np.log(shares).sum(axis=1), abs=1e-8)
+
+
+def test_anomaly_scores_equal_brute_force(spark, awkward_data):
+    logins = load(spark, awkward_data, "logins")
+    attempts = logins.dropna(subset=["user_id", "ts"])
+    rows = tuples(attempts, "ts", "seq", "user_id", "ip", "event_type")
+    failure_rate = (sum(row[4] == "fail" for row in rows) + 1) / (len(rows) + 2)
+    hours = Counter([*range(24), *(row[0] // 3600 % 24 for row in rows if row[4] == "success")])
+    expected, history = {}, defaultdict(Counter)
+    for ts, seq, user, ip, kind in rows:
+        past, hour = history[user], ts // 3600 % 24
+        chance = (past[hour] + 10 * hours[hour] / hours.total()) / (past["success"] + 10)
+        chance *= max(past[ip], 0.5) / (past["success"] + 0.5) if ip else 1
+        chance *= (past["fail"] + 10 * failure_rate) / (past["try"] + 10) if kind == "fail" else 1
+        expected[seq] = -np.log(chance)
+        past.update(["try", kind, ip, hour] if kind == "success" else ["try", kind])
+
+    scores = dict(tuples(anomaly_scores(logins), "seq", "anomaly_score"))
+    assert scores == pytest.approx(expected, abs=1e-8)
