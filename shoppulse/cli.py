@@ -134,15 +134,18 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if NoneType in get_args(kind):
             kind = get_args(kind)[0]
         if kind is Run:
+            command.epilog = inspect.getdoc(Run)
             _add_options(command, Run)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif function is query and name == "name":
             command.add_argument(name, choices=sorted(registry.queries()), metavar="NAME")
         elif kind is not SparkSession:
+            default = parameter.default
             command.add_argument(
                 flag,
                 type=_READERS.get(kind, kind),
-                default=parameter.default,
-                required=parameter.default is parameter.empty,
+                default=default,
+                required=default is parameter.empty,
+                help=None if default in (None, parameter.empty) else f"default: {default}",
             )

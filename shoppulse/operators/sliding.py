@@ -39,6 +39,9 @@ class SlidingWindows:
         if not ZERO < self.slide <= self.size:
             raise ValueError("slide must be positive and no longer than size")
 
+    def __str__(self) -> str:
+        return f"{self.size} every {self.slide}"
+
     @property
     def overlap(self) -> int:
         """The greatest number of windows that hold one instant."""

@@ -17,11 +17,10 @@ _SETTINGS = {
 }
 
 _JOB_DEFAULTS = {
-    # Streaming state lives on disk and is checkpointed as a log of changes.
+    # Streaming state lives on disk, so it may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Compressing a cached micro-batch would take as long as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Otherwise a cached result is written as one file per shuffle partition, however small it is.

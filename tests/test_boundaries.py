@@ -7,10 +7,12 @@ from shoppulse.items.rankings import hot_items, item_leaderboard
 from shoppulse.logins import failures
 from shoppulse.marketing.channels import total_counts
 from shoppulse.orders import timeouts
+from shoppulse.sources.tables import stream_table
+from shoppulse.streaming.runner import CATCH_UP, Flow, run_flows
 from shoppulse.traffic.counts import average_event_time, page_views
 from shoppulse.traffic.sketches import bitmap_chunks, bitmap_totals, running_visitors
 from shoppulse.web.lateness import late_revisions
-from tests.support import EPOCH, arriving, frame, tuples
+from tests.support import EPOCH, arriving, deliver, frame, tuples
 
 
 def views(spark, *rows):
@@ -59,6 +61,13 @@ def test_the_mean_time_drops_its_fraction(spark):
     assert tuples(average_event_time(viewed), "avg_epoch_s") == [(-1,), (EPOCH,)]
 
 
+def test_the_mean_time_works_on_a_stream(spark, tmp_path, output):
+    path = deliver(tmp_path, "behaviors", arriving([(1, 1, 1, "pv", ts) for ts in (0, 5)]))
+    means, updates = average_event_time(stream_table(spark, path, "behaviors")), []
+    run_flows(CATCH_UP, Flow(means, output, lambda batch: updates.extend(tuples(batch.rows))))
+    assert updates == [(3600, "pv", 2, EPOCH + 2)]
+
+
 def test_uninstalls_alone_give_no_window(spark):
     events = frame(spark, "marketing_events", [("device", "UNINSTALL", "store", EPOCH * 1000)])
     assert tuples(total_counts(events)) == []
