@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -13,13 +13,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether a folder exists at ``location``."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -29,7 +29,7 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def write_text(spark: SparkSession, file: str, text: str, overwrite: bool = False) -> None:
     """Write a small file. Fails if it exists, unless ``overwrite`` is set."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     stream = file_system.create(path, overwrite)
     try:
         stream.write(bytearray(text.encode()))
@@ -39,11 +39,12 @@ def write_text(spark: SparkSession, file: str, text: str, overwrite: bool = Fals
 
 def rename(spark: SparkSession, file: str, target: str) -> None:
     """Give a file a new name, which makes its whole content appear there at once."""
-    file_system, path = _locate(spark, file)
-    if not file_system.rename(path, _locate(spark, target)[1]):
+    file_system, path = locate(spark, file)
+    if not file_system.rename(path, locate(spark, target)[1]):
         raise OSError(f"could not rename {file} to {target}")
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,9 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoppulse import files
+from shoppulse.session import default_settings
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -16,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-"))
         folder = context.getCheckpointDir()
@@ -28,14 +36,50 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shoppulse-{uuid.uuid4().hex}"
 
 
+@dataclass
+class Scratch:
+    """The tables that :func:`materialized` has made inside one :func:`scratch_scope`."""
+
+    outer: "Scratch | None"
+    made: list[str] = field(default_factory=list)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize a result that outlives this scope. It belongs to the enclosing one."""
+        return _written(rows, self.outer)
+
+
+_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove the tables that are materialized inside the block when it ends."""
+    scratch = Scratch(_scratch.get())
+    token = _scratch.set(scratch)
+    try:
+        yield scratch
+    finally:
+        _scratch.reset(token)
+        for table in scratch.made:
+            file_system, path = files.locate(spark, table)
+            file_system.delete(path, True)
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts their lineage.
 
     Unlike a checkpoint, the table has a true size, so Spark broadcasts it only if it is small.
     """
+    return _written(rows, _scratch.get())
+
+
+def _written(rows: DataFrame, owner: Scratch | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    if owner is not None:
+        owner.made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

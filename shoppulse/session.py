@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,13 +35,18 @@ def session_builder(name: str = "shoppulse") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=_SETTINGS)
 
 
-@contextmanager
-def job_defaults(spark: SparkSession) -> Iterator[None]:
+def job_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """While an incremental job runs, fill in the settings that the session leaves open."""
     defaults = dict(_JOB_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         # Each partition has a state store of its own, and one machine has no use for 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, defaults)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of ``defaults`` that the session does not set itself."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
