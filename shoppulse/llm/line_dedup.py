@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from shoppulse.llm.documents import NOT_SPACE, identified, let, texts_of
 from shoppulse.llm.linking import linked_groups, shared_buckets, with_both
 from shoppulse.plans.lineage import materialized, scratch_scope
+from shoppulse.session import default_settings
 
 _BITS = 64
-_HALF = _BITS // 2
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
+# One sum counts four bits, in the lanes of a long. A lane holds the votes of this many words with
+# two bits to spare, so the sums cannot overflow, and checking them would only take time.
+_LANE_BITS = 16
+_LANES = sum(2**low for low in range(0, _BITS, _LANE_BITS))
+_VOTERS = 2 ** (_LANE_BITS - 2)
+_UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -63,24 +70,23 @@ def remove_repeated_lines(
     """Keep the first line, by ``doc_id`` and place, of each connected group of similar lines.
 
     Lines end at ``\\n`` and are compared by their lower-cased words of letters and digits. Returns
-    the documents with the kept lines, unchanged, as ``text``, and ``n_lines`` and
-    ``n_removed_lines``; input columns of those names are replaced.
+    the documents with the kept lines, unchanged, as ``text``, and with ``n_removed_lines``, which
+    replaces an input column of that name.
 
-    A line without words always stays. A null text stays null and has no lines, like an empty one.
+    A line without words always stays. A null text stays null, and an empty one empty.
     Null and repeated ids are treated as in :func:`~shoppulse.llm.documents.identified`.
     """
     marked, removed = _with_repeats(docs, similarity)
-    text = F.col("text").cast("string")
-    n_lines = F.when(text != "", F.regexp_count(text, F.lit("\n")) + 1).otherwise(0)
     results = {
-        "text": _without_lines(text, removed),
-        "n_lines": n_lines.cast("bigint"),
+        "text": _without_lines(F.col("text").cast("string"), removed),
         "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint"),
     }
     return marked.withColumns(results).drop(removed)
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """Like :func:`remove_repeated_lines`, but with just the columns of ``docs``.
 
     A document that has lost lines and is left with white space at most is dropped. A column
@@ -102,32 +108,39 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     """Each line with words: its ``place``, and ``simhash``, ``digest`` and ``length`` of those.
 
     Every distinct word votes once on each bit. Frequent words would otherwise pull all long lines
-    of a language towards one fingerprint. One sum counts two bits, in the halves of a long.
+    of a language towards one fingerprint. A line with more distinct words than a lane can count
+    votes in parts, whose fingerprints are combined by exclusive or.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    votes = (
-        lines.withColumn("words", _normalised("line"))
-        .withColumn("joined", F.concat_ws(" ", "words"))
-        .withColumns({"digest": F.xxhash64("joined"), "length": F.length("joined")})
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumn("hash", F.xxhash64("word"))
-    )
-    sums = [
-        F.sum(F.shiftright("hash", bit).bitwiseAND(1 + 2**_HALF)).alias(f"ones_{bit}")
-        for bit in range(_HALF)
-    ]
-    counted = votes.groupBy("doc_id", "number", "digest", "length").agg(
-        F.shiftright(F.count("*"), 1).alias("half"), *sums
-    )
-    ones = [F.col(f"ones_{bit}").bitwiseAND(2**_HALF - 1) for bit in range(_HALF)]
-    ones += [F.shiftright(f"ones_{bit}", _HALF) for bit in range(_HALF)]
-    bits = (F.shiftleft((n > F.col("half")).cast("bigint"), bit) for bit, n in enumerate(ones))
-    return counted.select(
-        F.struct("doc_id", "number").alias("place"),
-        reduce(lambda low, high: low.bitwiseOR(high), bits).alias("simhash"),
-        "digest",
-        "length",
-    )
+    line = ["doc_id", "number", "digest", "length"]
+    with default_settings(texts.sparkSession, _UNCHECKED_SUMS):
+        votes = (
+            texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            .withColumn("words", F.split(F.lower("line"), _NOT_A_WORD))
+            .withColumn("joined", F.trim(F.concat_ws(" ", "words")))
+            .withColumns({"digest": F.xxhash64("joined"), "length": F.length("joined")})
+            .select(*line, F.posexplode(F.array_distinct("words")).alias("turn", "word"))
+            .where(F.col("word") != "")
+            .withColumn("hash", F.xxhash64("word"))
+        )
+        ones = [F.sum(F.shiftright("hash", bit).bitwiseAND(_LANES)) for bit in range(_LANE_BITS)]
+        parts = materialized(
+            votes.groupBy(*line, F.col("turn").bitwiseAND(-_VOTERS))
+            .agg(_majorities(ones, F.count("*")).alias("simhash"))
+            .select(*line, "simhash")
+        )
+    is_long = F.col("length") > _VOTERS
+    combined = parts.where(is_long).groupBy(line).agg(F.bit_xor("simhash").alias("simhash"))
+    lines = parts.where(~is_long).unionByName(combined)
+    return lines.select(F.struct("doc_id", "number").alias("place"), "simhash", "digest", "length")
+
+
+def _majorities(ones: list[Column], voters: Column) -> Column:
+    """Set each bit for which more than half of the votes were ones, in all lanes at once."""
+    # With this head start, a lane reaches the value of its second highest bit just on a majority.
+    head_start = (_VOTERS - 1 - F.shiftright(voters, 1)) * _LANES
+    won = (F.shiftright(count + head_start, _LANE_BITS - 2).bitwiseAND(_LANES) for count in ones)
+    bits = (F.shiftleft(lanes, bit) for bit, lanes in enumerate(won))
+    return reduce(lambda low, high: low.bitwiseOR(high), bits)
 
 
 def _with_repeats(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Column]:
@@ -141,45 +154,46 @@ def _with_repeats(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFram
 
 def _repeated_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``numbers`` of the lines to remove from each document that has any."""
-    lines = materialized(line_fingerprints(texts))
-    same_words = ["simhash", "digest", "length"]
-    distinct = materialized(lines.groupBy(same_words).agg(F.min("place").alias("id")))
+    lines, same_words = line_fingerprints(texts), ["simhash", "digest", "length"]
+    distinct = materialized(
+        lines.groupBy(same_words).agg(F.min("place").alias("id"), F.count("*").alias("copies"))
+    )
 
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks]
     entries = distinct.select(
         "id", F.col("length").alias("sketch"), F.explode(F.array(*keys)).alias("bucket")
     )
-    groups = linked_groups(
-        shared_buckets(entries),
-        similarity.lengths_fit,
-        lambda pairs: _confirmed(pairs, texts, similarity),
-    )
-    return (
-        lines.join(distinct.join(groups, "id", "left"), same_words)
-        .where(F.col("place") != F.coalesce("group", "id"))
-        .groupBy("place.doc_id")
-        .agg(F.collect_list("place.number").alias("numbers"))
+    members = shared_buckets(entries)
+    words = materialized(_words_at(members.select("id.*"), texts))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        sides = F.col("of_a"), F.col("of_b")
+        allowed = similarity.allowed_edits(*(F.length(F.concat_ws(" ", side)) for side in sides))
+        return with_both(pairs, words).where(within_edits(*sides, allowed)).select("a", "b")
+
+    near_copies = linked_groups(members, similarity.lengths_fit, confirmed).select("id.*")
+    exact_copies = (
+        lines.join(distinct.where(F.col("copies") > 1), same_words)
+        .where(F.col("place") != F.col("id"))
+        .select("place.*")
     )
+    repeats = exact_copies.unionByName(near_copies)
+    return repeats.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    wanted = (
-        pairs.select(F.inline(F.array("a", "b")))
-        .groupBy("doc_id")
-        .agg(F.collect_set("number").alias("numbers"))
-    )
+def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The normalised ``words`` of the lines at some places, each of those once as an ``id``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
-    words = materialized(
+    words = F.array_remove(F.split(F.lower("line"), _NOT_A_WORD), "")
+    return (
         texts.join(wanted, "doc_id")
         .select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
-        .select(F.struct("doc_id", "number").alias("id"), _normalised("line").alias("words"))
+        .select(F.struct("doc_id", "number").alias("id"), words.alias("words"))
     )
-    a, b = F.col("of_a"), F.col("of_b")
-    allowed = similarity.allowed_edits(F.length(F.concat_ws(" ", a)), F.length(F.concat_ws(" ", b)))
-    return with_both(pairs, words).where(within_edits(a, b, allowed)).select("a", "b")
 
 
 def within_edits(words: Column, others: Column, allowed: Column) -> Column:
@@ -209,10 +223,6 @@ def within_edits(words: Column, others: Column, allowed: Column) -> Column:
     return (by_place <= allowed) | (F.call_function("levenshtein", *middles, allowed) >= 0)
 
 
-def _normalised(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), _NOT_A_WORD), "")
-
-
 def _without_lines(text: Column, numbers: Column) -> Column:
     def kept(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

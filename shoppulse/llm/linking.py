@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.operators.graphs import connected_components
 from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import grid_join
 
@@ -27,7 +26,7 @@ def linked_groups(
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Every linked ``id`` with its ``group``, the smallest id that it is connected to.
+    """Every ``id`` that is connected to a smaller one, with the smallest of those as its ``group``.
 
     ``members`` has a row for each ``bucket`` and ``id``, with that id's small ``sketch``. Two ids
     are linked if they share a bucket, ``may_link`` holds for their sketches, and ``confirm``, which
@@ -35,16 +34,13 @@ def linked_groups(
     """
     is_candidate = may_link(F.col("sketch"), F.col("other_sketch"))
     tried = materialized(_distinct_pairs(_with_leaders(members).where(is_candidate)))
-    groups = _groups(confirm(tried))
+    groups = _merged(tried.limit(0).toDF("id", "group"), materialized(confirm(tried)))
 
     apart = _distinct_pairs(_across_groups(members, groups).where(is_candidate))
     untried = materialized(apart.join(tried, ["a", "b"], "left_anti"))
     if untried.isEmpty():
         return groups
-    bridges = materialized(confirm(untried))
-    if bridges.isEmpty():
-        return groups
-    return _groups(bridges.unionByName(groups.toDF("a", "b")))
+    return _merged(groups, materialized(_between_groups(confirm(untried), groups)))
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -87,7 +83,33 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(*ends).distinct()
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    nodes = materialized(connected_components(links))
-    smallest = materialized(nodes.groupBy("component").agg(F.min("node").alias("group")))
-    return materialized(nodes.join(smallest, "component").select(F.col("node").alias("id"), "group"))
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge ``groups`` along ``links`` from ``a`` to a greater ``b``, both named by their group.
+
+    Every group joins its smallest neighbour. One that neither joins nor is joined does so the next
+    time, so the number of linked groups halves at least every second time.
+    """
+    while not links.isEmpty():
+        joins = _to_roots(links.groupBy("b").agg(F.min("a")).toDF("id", "group"))
+        groups = materialized(_renamed(groups, "group", joins).unionByName(joins))
+        links = materialized(_between_groups(links, joins))
+    return groups
+
+
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """Follow a forest to its roots by pointer jumping, three times as far in each pass."""
+    parents = materialized(parents)
+    while not parents.join(parents.select(F.col("id").alias("group")), "group", "semi").isEmpty():
+        parents = materialized(_renamed(_renamed(parents, "group", parents), "group", parents))
+    return parents
+
+
+def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    ends = _renamed(_renamed(links, "a", groups), "b", groups).toDF("id", "other")
+    return _distinct_pairs(ends.where(F.col("id") != F.col("other")))
+
+
+def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    """Put each id's group, if it has one, in its place."""
+    joined = rows.join(groups.select("id", "group").toDF(column, "new"), column, "left")
+    return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)

@@ -53,7 +53,7 @@ def default_tokenizer() -> str:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat, or nearly repeat, an earlier one."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+    return cleaned.select("doc_id", "n_removed_lines", "text")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
