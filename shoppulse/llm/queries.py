@@ -87,18 +87,10 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each page: by the site ``rule`` that fits it, or else by a ``pattern``."""
+    """The verdict on each page: by the site ``rule`` that fits it, or else by its kind of path."""
     pages = judge_urls(read_corpus_table(spark, data_dir, "pages"), SITE_RULES + NO_PROSE_RULES)
-    rule = F.col("rule")
-    by_site = rule.isin([site.name for site in SITE_RULES])
-    return pages.select(
-        "page_id",
-        "host",
-        "path",
-        F.when(by_site, rule).alias("rule"),
-        "verdict",
-        F.when(~by_site, rule).alias("pattern"),
-    )
+    site_rule = F.when(F.col("rule").isin([site.name for site in SITE_RULES]), F.col("rule"))
+    return pages.select("page_id", "host", "path", site_rule.alias("rule"), "verdict")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
