@@ -28,6 +28,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
 
 
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for a join with the documents.
+
+    It is never broadcast, so the plan is the same at every size, and it is the side that is hashed,
+    so the texts stream through the join without being sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def or_empty(column: str) -> Column:
     """A text column with the empty string in place of null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

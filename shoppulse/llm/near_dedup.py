@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shoppulse.llm.arrays import bounds_of, document_chunks, lists_of, mixed, run_starts
-from shoppulse.llm.documents import identified, texts_of
+from shoppulse.llm.documents import corpus_sized, identified, texts_of
 from shoppulse.llm.linking import linked_groups, shared_buckets, with_both
 from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.plans.lineage import materialized, scratch_scope
@@ -119,7 +119,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     """The rows, unchanged, of the documents that :func:`near_duplicate_groups` keeps."""
     docs = identified(docs)
     dropped = _grouped(texts_of(docs), resemblance).where(~F.col("kept"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(corpus_sized(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _grouped(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -148,7 +148,7 @@ def _grouped(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _linked(signed: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     members = shared_buckets(resemblance.index.entries(signed))
     largest = materialized(members.groupBy("id").agg(F.max("size").alias("size")))
-    candidates = texts.join(largest, F.col("doc_id") == F.col("id"), "left_semi")
+    candidates = texts.join(corpus_sized(largest), F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialized(_shingle_table(candidates, resemblance.shingle_words))
 
     is_crowded = F.col("size") > resemblance.crowd_size
