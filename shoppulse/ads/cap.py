@@ -32,7 +32,7 @@ def daily_clicks(clicks: DataFrame, time: str = "ts") -> DataFrame:
 def cap_clicks(clicks: DataFrame, max_clicks: int = MAX_CLICKS, time: str = "ts") -> DataFrame:
     """The clicks that count, with their ``click_day`` and their ``click_no`` on that day.
 
-    A bot's surplus clicks are discarded in the tasks that read them and are never shuffled.
+    Each task that reads clicks passes on at most ``max_clicks`` of a bot's, however many it has.
     """
     return top_n(dated_clicks(clicks, time), CAP_KEY, by_arrival(), max_clicks, "click_no")
 
@@ -43,10 +43,15 @@ def cap_warnings(numbered: DataFrame, max_clicks: int, time: str = "ts") -> Data
         *CAP_KEY,
         F.col("seq").alias("warning_seq"),
         F.col(time).alias("warning_ts"),
-        F.lit(_WARNING.format(max_clicks)).alias("message"),
+        warning_message(max_clicks).alias("message"),
     )
 
 
+def warning_message(max_clicks: int) -> Column:
+    """What a user is told on the first click over the cap."""
+    return F.lit(_WARNING.format(max_clicks))
+
+
 def blacklist(clicks: DataFrame, max_clicks: int = MAX_CLICKS, time: str = "ts") -> DataFrame:
     """One warning per user, ad and day with more than ``max_clicks`` clicks."""
     return cap_warnings(cap_clicks(clicks, max_clicks + 1, time), max_clicks, time)

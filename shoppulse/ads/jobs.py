@@ -1,19 +1,31 @@
 """Jobs that apply the daily click cap."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.ads.cap import MAX_CLICKS, cap_clicks, cap_warnings, daily_clicks, is_over, surplus
+from shoppulse.ads.cap import (
+    MAX_CLICKS,
+    cap_clicks,
+    cap_warnings,
+    daily_clicks,
+    is_over,
+    surplus,
+    warning_message,
+)
 from shoppulse.ads.reports import PROVINCE_WINDOWS, clicks_by_province
-from shoppulse.functions.time import DAY, day_start
+from shoppulse.functions.conditions import not_null
+from shoppulse.functions.time import DAY, day_start, instant, micros, utc_day
+from shoppulse.operators.ordered import with_clock
 from shoppulse.operators.sliding import SlidingWindows
-from shoppulse.plans.lineage import cached
-from shoppulse.sinks.store import Table
-from shoppulse.sinks.tables import write_by_day
+from shoppulse.plans.lineage import cached, materialized
+from shoppulse.sinks.store import Store, Table
+from shoppulse.sinks.tables import append_batch, read_back, write_by_day
 from shoppulse.sources.feeds import AD_CLICK
 from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import read_table, stream_table
-from shoppulse.streaming.batch import MicroBatch
+from shoppulse.streaming.batch import Clock, MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
 
@@ -35,6 +47,17 @@ REGISTRY = Table(
     key=("user_id", "ad_id"),
 )
 
+_GATE_SCHEMA = (
+    "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts timestamp, "
+    "clock_day date, verdict string, message string"
+)
+_GATE_OUTPUTS = {
+    "passed": "passed",
+    "warned": "blacklist",
+    "blocked": "blocked",
+    "invalid": "quarantine",
+}
+
 _COUNTS_SCHEMA = (
     "user_id bigint, ad_id bigint, click_day date, day_start timestamp, click_count bigint"
 )
@@ -61,10 +84,10 @@ def ad_statistics_job(
         with cached(_numbered_clicks(batch, max_clicks)) as numbered:
             _count_and_warn(batch, numbered, max_clicks)
             counts = clicks_by_province(numbered.where(F.col("click_no") <= max_clicks), windows)
-            batch.store.add(PROVINCE_CLICKS, counts, batch.periods.widened(after=windows.size))
+            batch.store.add(PROVINCE_CLICKS, counts, batch.window_ends(windows.size))
 
     settings = {"max_clicks": max_clicks, "windows": windows}
-    store = run_on_lines(spark, {AD_CLICK: source}, output, run, apply, **settings)
+    store = run_on_lines(spark, {AD_CLICK: source}, output, run, apply, in_order=True, **settings)
     return store.read(PROVINCE_CLICKS)
 
 
@@ -77,14 +100,52 @@ def blacklist_job(
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Warn about each user, ad and day in the micro-batch that brings the first click too many."""
-    stream = stream_table(spark, ad_clicks, "ad_clicks", run.batch_limit)
-    clicks = stream.select("seq", "user_id", "ad_id", "ts")
+    clicks = stream_table(spark, ad_clicks, "ad_clicks").select("seq", "user_id", "ad_id", "ts")
 
     def apply(batch: MicroBatch) -> None:
         with cached(_numbered_clicks(batch, max_clicks)) as numbered:
             _count_and_warn(batch, numbered, max_clicks)
 
-    return run_flows(run, Flow(clicks, output, apply, max_clicks=max_clicks)).read(BLACKLIST)
+    flow = Flow(clicks, output, apply, in_order=True, max_clicks=max_clicks)
+    return run_flows(run, flow).read(BLACKLIST)
+
+
+def click_gate_job(
+    spark: SparkSession,
+    ad_clicks: str,
+    output: str,
+    *,
+    max_clicks: int = MAX_CLICKS,
+    run: Run = CATCH_UP,
+) -> DataFrame:
+    """Pass or block every click of a stream as it arrives, counting afresh at wall-clock midnight.
+
+    The wall clock is the greatest ``ingest_ts`` so far, so a replay gives the verdicts of the live
+    run. Clicks are appended, as plain Parquet, to a folder of ``output`` by their ``verdict``:
+    ``passed``, which other jobs can read as a stream, ``blacklist`` for the first click over the
+    cap, ``blocked`` for later ones, and ``quarantine`` without a user or ad. Returns all of them.
+    """
+
+    def apply(batch: MicroBatch) -> None:
+        store = batch.store
+        made_and_received = batch.rows.withColumnsRenamed({"ts": "made_at", "ingest_ts": "ts"})
+        wall_clock = MicroBatch(made_and_received, store, batch.label).newest
+        if wall_clock.now is None:
+            return
+        clocked = with_clock(made_and_received, start=instant(wall_clock.before))
+        with cached(clocked.withColumn("ts", F.col("clock"))) as clicks:
+            on_the_clock = MicroBatch(clicks, store, batch.label)
+            with cached(_numbered_clicks(on_the_clock, max_clicks)) as numbered:
+                judged = materialized(_gate_verdicts(clicks, numbered, max_clicks))
+                _keep_todays_counts(store, numbered, wall_clock)
+        for verdict, folder in _GATE_OUTPUTS.items():
+            rows = judged.where(F.col("verdict") == verdict)
+            append_batch(rows, f"{output}/{folder}", batch.label)
+
+    stream = stream_table(spark, ad_clicks, "ad_clicks")
+    run_flows(run, Flow(stream, output, apply, in_order=True, max_clicks=max_clicks))
+    parts = (read_back(spark, f"{output}/{name}", _GATE_SCHEMA) for name in _GATE_OUTPUTS.values())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def capped_clicks_job(
@@ -115,8 +176,7 @@ def blacklist_registry_job(
         store.add(_CLICK_COUNTS, counts, batch.periods.widened(before=DAY))
         store.upsert(_DAYS_OVER, store.latest_changes(_CLICK_COUNTS).where(is_over(max_clicks)))
         entries = (
-            store.read(_DAYS_OVER)
-            .join(store.latest_changes(_DAYS_OVER), list(REGISTRY.key), "left_semi")
+            store.read(_DAYS_OVER, keys=store.latest_changes(_DAYS_OVER).select(*REGISTRY.key))
             .groupBy(*REGISTRY.key)
             .agg(
                 F.count("*").alias("days_over"),
@@ -135,18 +195,44 @@ def blacklist_registry_job(
 
 def _numbered_clicks(batch: MicroBatch, max_clicks: int) -> DataFrame:
     """The batch's clicks up to the first over the cap, numbered on from earlier batches."""
-    batch.require_arrival_order()
-    earlier = batch.store.read(_CLICK_COUNTS, batch.periods.widened(before=DAY))
+    capped = cap_clicks(batch.rows, max_clicks + 1).withColumn("day_start", day_start("click_day"))
     return (
-        cap_clicks(batch.rows, max_clicks + 1)
-        .withColumn("day_start", day_start("click_day"))
-        .join(earlier, list(_COUNTS_KEY), "left")
-        .withColumn("click_no", F.col("click_no") + F.coalesce("click_count", F.lit(0)))
+        batch.store.with_stored(_CLICK_COUNTS, capped, batch.periods.widened(before=DAY))
+        .withColumn("click_no", F.col("click_no") + F.coalesce("stored.click_count", F.lit(0)))
         .where(F.col("click_no") <= max_clicks + 1)
     )
 
 
+def _counts(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy(*_COUNTS_KEY).agg(F.max("click_no").alias("click_count"))
+
+
 def _count_and_warn(batch: MicroBatch, numbered: DataFrame, max_clicks: int) -> None:
-    counts = numbered.groupBy(*_COUNTS_KEY).agg(F.max("click_no").alias("click_count"))
-    batch.store.upsert(_CLICK_COUNTS, counts)
     batch.store.append(BLACKLIST, cap_warnings(numbered, max_clicks))
+    batch.store.upsert(_CLICK_COUNTS, _counts(numbered))
+
+
+def _keep_todays_counts(store: Store, numbered: DataFrame, wall_clock: Clock) -> None:
+    today = _counts(numbered.where(F.col("click_day") == utc_day(instant(wall_clock.now))))
+    midnight = wall_clock.now - wall_clock.now % micros(DAY)
+    if wall_clock.before is not None and wall_clock.before < midnight:
+        store.replace(_CLICK_COUNTS, today)
+    else:
+        store.upsert(_CLICK_COUNTS, today)
+
+
+def _gate_verdicts(clicks: DataFrame, numbered: DataFrame, max_clicks: int) -> DataFrame:
+    is_warned = F.col("click_no") == max_clicks + 1
+    verdict = (
+        F.when(~not_null("user_id", "ad_id"), "invalid")
+        .when(F.col("click_no") <= max_clicks, "passed")
+        .when(is_warned, "warned")
+        .otherwise("blocked")
+    )
+    return clicks.join(numbered.select("seq", "click_no"), "seq", "left").select(
+        *("seq", "user_id", "ad_id", "province", "city"),
+        F.col("made_at").alias("ts"),
+        utc_day("clock").alias("clock_day"),
+        verdict.alias("verdict"),
+        F.when(is_warned, warning_message(max_clicks)).alias("message"),
+    )

@@ -18,6 +18,11 @@ def ad_blacklist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.blacklist_job(spark, table_path(data_dir, "ad_clicks"), scratch_folder(spark))
 
 
+def gated_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the verdict that it got on arrival, under a cap per wall-clock day."""
+    return jobs.click_gate_job(spark, table_path(data_dir, "ad_clicks"), scratch_folder(spark))
+
+
 def capped_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 stored clicks of every user, ad and day."""
     return jobs.capped_clicks_job(spark, table_path(data_dir, "ad_clicks"), scratch_folder(spark))

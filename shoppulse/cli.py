@@ -23,6 +23,7 @@ from shoppulse.sinks.store import Store
 from shoppulse.sources.feeds import FEEDS, Feed
 from shoppulse.sources.lines import LineSource, LineTable, TextFiles
 from shoppulse.sources.topics import FolderTopic, KafkaTopic, Topic
+from shoppulse.streaming.batch import closed_periods
 from shoppulse.streaming.runner import Run
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -84,17 +85,28 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return registry.queries()[name](spark, data_dir)
 
 
-def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read the current rows of a table in a job's output folder."""
+def read(spark: SparkSession, folder: str, table: str, closed: bool = False) -> DataFrame:
+    """Read the current rows of a table in a job's output folder.
+
+    With ``closed``, windows that are still filling are left out.
+    """
     store = Store(spark, folder)
-    return store.read(store.tables[table])
+    stored = store.tables[table]
+    if not closed:
+        return store.read(stored)
+    if stored.time != "window_end":
+        raise ValueError(f"{table} is not a table of windows")
+    rows = store.read(stored, closed_periods(store))
+    return rows.where(rows["status"] != "open") if "status" in rows.columns else rows
 
 
 def compact(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Fold the change log of a table into one step, so that it reads fast. Stop its job first."""
+    """Fold the whole change log of a table into one step. Stop its job first.
+
+    A running job folds its newest steps by itself, so this is needed only to expire old files.
+    """
     store = Store(spark, folder)
-    with store.step("compaction"):
-        store.replace(store.tables[table], store.read(store.tables[table]))
+    store.compact(store.tables[table])
     return store.read(store.tables[table])
 
 

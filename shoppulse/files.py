@@ -1,5 +1,7 @@
 """Folders and small marker files on whatever file system Spark is set up to reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted entries below a folder that fit a glob, as paths relative to the folder."""
+    file_system, path = locate(spark, re.sub(r"[][*?{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted("/".join(location.split("/")[-depth:]) for location in found)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether a folder exists at ``location``."""
     file_system, path = locate(spark, location)

@@ -1,32 +1,26 @@
 """Jobs that rank and recommend items."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import day_start
-from shoppulse.items.rankings import (
-    ITEM_WINDOWS,
-    hot_items,
-    item_leaderboard,
-    leading_items,
-    view_spans,
-)
+from shoppulse.functions.time import day_start, instant
+from shoppulse.items.rankings import ITEM_WINDOWS, hot_items, item_leaderboard, view_spans
 from shoppulse.items.recommend import recommend
-from shoppulse.operators.sliding import SlidingWindows
-from shoppulse.plans.lineage import materialized
-from shoppulse.shoppers.events import last_day
+from shoppulse.operators.ordered import with_clock
+from shoppulse.operators.sliding import SlidingWindows, punctual_spans
+from shoppulse.plans.lineage import cached, scratch_scope
+from shoppulse.shoppers.events import last_day, views
 from shoppulse.shoppers.journeys import item_events
-from shoppulse.sinks.store import Table
+from shoppulse.sinks.store import Store, Table
 from shoppulse.sinks.tables import write_by_day, write_partitions, write_text_by_day
 from shoppulse.sources.feeds import BEHAVIOR
 from shoppulse.sources.lines import LineSource
-from shoppulse.sources.tables import read_table
-from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.revisions import revise_windows
-from shoppulse.streaming.runner import CATCH_UP, Run, run_on_lines
+from shoppulse.sources.tables import SCHEMAS, read_table
+from shoppulse.streaming.batch import MicroBatch, open_periods
+from shoppulse.streaming.revisions import revise_leaders
+from shoppulse.streaming.runner import CATCH_UP, Run, print_reports, run_on_lines
 
 HOT_ITEMS = Table(
     "hot_items",
@@ -34,6 +28,10 @@ HOT_ITEMS = Table(
     key=("window_end", "rank"),
     time="window_end",
 )
+CLOSED_BOARDS = Table("closed_boards", "window_end timestamp, report string", time="window_end")
+LATE_VIEWS = Table("late_views", f"{SCHEMAS['behaviors']}, clock timestamp", time="ts")
+
+_STANDINGS = Table("state/standings", HOT_ITEMS.schema, HOT_ITEMS.key, HOT_ITEMS.time)
 
 
 def hot_items_job(
@@ -48,16 +46,56 @@ def hot_items_job(
     """Keep the most viewed items of every sliding window current from a stream of behavior lines.
 
     A view that arrives late, by however much, revises the rankings of the windows that hold it.
+    The table also has the windows that are still filling; see ``closed_periods`` to leave them out.
     """
-    rank = partial(leading_items, windows=windows, top=top)
 
     def apply(batch: MicroBatch) -> None:
-        revise_windows(batch, view_spans(batch.rows, windows), windows, rank, HOT_ITEMS)
+        revise_leaders(batch, view_spans(batch.rows, windows), windows, top, HOT_ITEMS)
 
     store = run_on_lines(spark, {BEHAVIOR: source}, output, run, apply, windows=windows, top=top)
     return store.read(HOT_ITEMS)
 
 
+def item_board_job(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    *,
+    windows: SlidingWindows = ITEM_WINDOWS,
+    top: int = 3,
+    quiet: bool = False,
+    run: Run = CATCH_UP,
+) -> DataFrame:
+    """Publish each item leaderboard once, when its window closes, from a stream of behavior lines.
+
+    A window closes with the first line, of any behavior, that is timed at or after its end. Its
+    board is then appended to the table ``closed_boards``, printed unless ``quiet``, and never
+    changed. A view that misses a closed window goes to ``late_views`` and still counts in its open
+    ones. Returns all boards, with the ``status`` ``closed`` or ``open``.
+    """
+
+    def apply(batch: MicroBatch) -> None:
+        store = batch.store
+        with cached(views(with_clock(batch.rows, start=instant(batch.newest.before)))) as viewed:
+            is_late = windows.first_after("ts") < windows.first_after("clock")
+            store.append(LATE_VIEWS, viewed.where(is_late))
+            spans = punctual_spans(viewed, "item_id", windows)
+            revise_leaders(batch, spans, windows, top, _STANDINGS)
+        closing = store.read(_STANDINGS, batch.newest.newly_reached())
+        store.append(CLOSED_BOARDS, item_leaderboard(closing))
+
+    def announce(store: Store) -> None:
+        if not quiet:
+            print_reports(store.latest_changes(CLOSED_BOARDS), "window_end")
+
+    options = {"in_order": True, "announce": announce, "windows": windows, "top": top}
+    store = run_on_lines(spark, {BEHAVIOR: source}, output, run, apply, **options)
+    closed = store.read(CLOSED_BOARDS).withColumn("status", F.lit("closed"))
+    filling = item_leaderboard(store.read(_STANDINGS, open_periods(store)))
+    boards = closed.unionByName(filling.withColumn("status", F.lit("open")))
+    return boards.select("window_end", "status", "report")
+
+
 def hot_items_backfill_job(
     spark: SparkSession,
     behaviors: str,
@@ -67,8 +105,9 @@ def hot_items_backfill_job(
     top: int = 3,
 ) -> DataFrame:
     """Rank stored behaviors in one batch, replacing the days of ``output`` that it computes."""
-    ranking = hot_items(read_table(spark, behaviors, "behaviors"), windows, top)
-    return write_by_day(ranking, output, "window_end")
+    with scratch_scope(spark):
+        ranking = hot_items(read_table(spark, behaviors, "behaviors"), windows, top)
+        return write_by_day(ranking, output, "window_end")
 
 
 def item_leaderboard_job(
@@ -80,8 +119,9 @@ def item_leaderboard_job(
     top: int = 3,
 ) -> DataFrame:
     """Write the item leaderboard of every window of stored behaviors as text, a folder per day."""
-    ranking = hot_items(read_table(spark, behaviors, "behaviors"), windows, top)
-    reports = materialized(item_leaderboard(ranking))
+    with scratch_scope(spark) as scratch:
+        ranking = hot_items(read_table(spark, behaviors, "behaviors"), windows, top)
+        reports = scratch.keep(item_leaderboard(ranking))
     write_text_by_day(reports, output, "window_end", "report")
     return reports
 

@@ -6,14 +6,17 @@ from shoppulse.items import jobs, rankings
 from shoppulse.plans.lineage import scratch_folder
 from shoppulse.sources.catalog import lines_of, load, table_path
 from shoppulse.sources.feeds import BEHAVIOR
-from shoppulse.sources.topics import BEHAVIOR_TOPIC, FolderTopic
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the behavior lines, then rank the past hour's items every five seconds."""
-    topic = FolderTopic(BEHAVIOR_TOPIC, scratch_folder(spark))
-    topic.publish(lines_of(data_dir, BEHAVIOR).read(spark))
-    return jobs.hot_items_job(spark, topic, scratch_folder(spark))
+    """The three most viewed items of the past hour, every five seconds of the behavior lines."""
+    return jobs.hot_items_job(spark, lines_of(data_dir, BEHAVIOR), scratch_folder(spark))
+
+
+def live_item_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item leaderboards as published when their windows closed, and those still filling."""
+    lines = lines_of(data_dir, BEHAVIOR)
+    return jobs.item_board_job(spark, lines, scratch_folder(spark), quiet=True)
 
 
 def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import SECOND, shifted
+from shoppulse.operators.bursts import with_burst_start
 from shoppulse.operators.ordered import backwards, by_arrival, by_event_time, fold_earlier, latest
 from shoppulse.operators.sequences import match_next
-from shoppulse.operators.sessions import with_burst_start
 
 FAIL = "fail"
 SUCCESS = "success"

@@ -1,7 +1,6 @@
 """Jobs that watch a stream of login attempts."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,13 @@ from shoppulse.functions.time import instant, shifted
 from shoppulse.logins import attacks, failures
 from shoppulse.logins.failures import WITHIN
 from shoppulse.operators.sliding import SlidingWindows
+from shoppulse.plans.lineage import cached
 from shoppulse.sinks.store import Table
 from shoppulse.sources.feeds import LOGIN
 from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import stream_table
 from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.revisions import Revision, revise_keys, revise_windows
+from shoppulse.streaming.revisions import Revision, revise_keys, revise_spans
 from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
 
 PAIR_ALERTS = Table(
@@ -41,7 +41,8 @@ SPRAY_ALERTS = Table(
 
 _ATTEMPT_SCHEMA = "seq bigint, user_id bigint, event_type string, ts timestamp"
 _ATTEMPTS = Table("state/attempts", _ATTEMPT_SCHEMA, time="ts")
-_LAST_FAILURES = Table("state/last_failures", _ATTEMPT_SCHEMA)
+_LAST_FAILURES = Table("state/last_failures", _ATTEMPT_SCHEMA, key=("user_id",))
+_BEFORE_ANY_SEQ = -(2**63)
 _BURSTS = Table(
     "state/bursts",
     "user_id bigint, first_seq bigint, first_fail_ts timestamp, last_fail_ts timestamp, "
@@ -65,14 +66,17 @@ def consecutive_failures_job(
     """
 
     def apply(batch: MicroBatch) -> None:
-        batch.require_arrival_order()
-        store = batch.store
-        events = store.read(_LAST_FAILURES).unionByName(batch.rows.select(_ATTEMPTS.columns))
-        store.upsert(PAIR_ALERTS, failures.consecutive_failures(events, within))
-        newest = events.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("attempt"))
-        store.replace(_LAST_FAILURES, newest.select("attempt.*").where(failures.is_failure()))
+        store, attempts = batch.store, batch.rows.select(_ATTEMPTS.columns)
+        newest = attempts.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("attempt"))
+        with cached(store.with_stored(_LAST_FAILURES, newest.select("attempt.*"))) as users:
+            had_failed, has_failed = F.col("stored").isNotNull(), failures.is_failure()
+            remembered = users.where(had_failed).select("stored.*")
+            events = attempts.unionByName(remembered.withColumn("seq", F.lit(_BEFORE_ANY_SEQ)))
+            store.upsert(PAIR_ALERTS, failures.consecutive_failures(events, within))
+            store.upsert(_LAST_FAILURES, users.where(had_failed | has_failed), deleted=~has_failed)
 
-    return run_on_lines(spark, {LOGIN: source}, output, run, apply, within=within).read(PAIR_ALERTS)
+    store = run_on_lines(spark, {LOGIN: source}, output, run, apply, in_order=True, within=within)
+    return store.read(PAIR_ALERTS)
 
 
 def adjacent_failures_job(
@@ -140,11 +144,12 @@ def password_spray_job(
 ) -> DataFrame:
     """Alert on addresses that fail to log in to ``min_users`` accounts within a sliding window."""
     attempts = failures.attempts(stream_table(spark, logins, "logins", run.batch_limit))
-    detect = partial(attacks.spraying_addresses, windows=windows, min_users=min_users)
 
     def apply(batch: MicroBatch) -> None:
         spans = attacks.address_spans(batch.rows, windows)
-        revise_windows(batch, spans, windows, detect, SPRAY_ALERTS)
+        earlier, new, revision = revise_spans(batch, "spans", spans, "ip", windows)
+        alerts = attacks.spraying_addresses(earlier.unionByName(new), windows, min_users)
+        revision.write(SPRAY_ALERTS, alerts)
 
     flow = Flow(attempts.drop("seq"), output, apply, windows=windows, min_users=min_users)
     return run_flows(run, flow).read(SPRAY_ALERTS)

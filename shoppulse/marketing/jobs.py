@@ -64,7 +64,7 @@ def _count_stream(
     stream = promotions(stream_table(spark, events, "marketing_events", run.batch_limit))
 
     def apply(batch: MicroBatch) -> None:
-        touched = batch.periods.widened(after=windows.size)
+        touched = batch.window_ends(windows.size)
         batch.store.add(PROMOTION_COUNTS, count(batch.rows, windows), touched)
 
     flow = Flow(stream.drop("user_id"), output, apply, windows=windows, count=count.__name__)

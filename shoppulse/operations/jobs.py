@@ -1,22 +1,23 @@
-"""Jobs for the people who run the shop: a dashboard table and a feed of alerts."""
+"""Jobs for the people who run the shop: a dashboard, account profiles and a feed of alerts."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.functions.conditions import is_filled, not_null
-from shoppulse.functions.time import MINUTE, ZERO
+from shoppulse.functions.time import HOUR
+from shoppulse.operations.overdue import ALERT_SCHEMA, Deadlines, with_watermark
+from shoppulse.operations.profiles import daily_profiles
 from shoppulse.operations.report import hourly_report
-from shoppulse.orders.timeouts import CREATE, PAY, PAY_TIMEOUT, creates_and_pays, is_event
-from shoppulse.payments.reconciliation import TOLERANCE, UNMATCHED_PAY, UNMATCHED_RECEIPT
-from shoppulse.sinks.tables import append_batch, read_back, write_by_day
+from shoppulse.orders.timeouts import PAY_TIMEOUT
+from shoppulse.payments.reconciliation import TOLERANCE
+from shoppulse.plans.lineage import cached
+from shoppulse.sinks.tables import append_batch, read_back, write_by_day, write_partitions
 from shoppulse.sources.catalog import load
-from shoppulse.sources.tables import stream_table
+from shoppulse.sources.feeds import ORDER, RECEIPT
+from shoppulse.sources.lines import LineSource
 from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows
-from shoppulse.streaming.state import unanswered
+from shoppulse.streaming.runner import CATCH_UP, Run, run_on_lines
 
 _TABLES = ("behaviors", "access_log", "marketing_events", "ad_clicks", "logins", "order_events")
 
@@ -27,45 +28,42 @@ def operations_report_job(spark: SparkSession, data_dir: str, output: str) -> Da
     return write_by_day(report, output, "window_end")
 
 
+def user_profiles_job(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write each user's daily profile from a data folder, replacing the days that it computes."""
+    feeds = (load(spark, data_dir, name) for name in ("behaviors", "ad_clicks", "logins"))
+    profiles = daily_profiles(*feeds).hint("rebalance", "activity_day")
+    return write_partitions(profiles, output, "activity_day")
+
+
 def overdue_alerts_job(
     spark: SparkSession,
-    order_events: str,
-    receipts: str,
+    orders: LineSource,
+    receipts: LineSource,
     output: str,
     *,
     timeout: timedelta = PAY_TIMEOUT,
     tolerance: timedelta = TOLERANCE,
-    max_lateness: timedelta = MINUTE,
+    allowed_lateness: timedelta = 2 * HOUR,
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Append to ``output/alerts`` each unpaid order, unconfirmed payment and unexplained receipt.
 
-    The order and reconciliation jobs revise their results for late events. These alerts are for
-    acting on at once: each is written when both feeds are ``max_lateness`` past its deadline and is
-    never withdrawn. Events later than that are ignored, so the job's state stays small.
+    The order and reconciliation jobs revise their results for late lines. These alerts are for
+    acting on: each is written once both feeds are ``allowed_lateness`` past its deadline, or the
+    input is declared ended, and is never withdrawn. A line that is later than that does not count
+    and is appended to ``output/late_lines``.
     """
-    events = stream_table(spark, order_events, "order_events", run.batch_limit)
-    creates, pays = (creates_and_pays(events).where(is_event(kind)) for kind in (CREATE, PAY))
-    has_transaction = not_null("ts") & is_filled("tx_id")
-    payments = events.where(has_transaction)
-    received = stream_table(spark, receipts, "receipts", run.batch_limit).where(has_transaction)
-    rules = {
-        "unpaid_order": (creates, pays, "order_id", ZERO, timeout - timedelta.resolution),
-        UNMATCHED_PAY: (payments, received, "tx_id", -tolerance, tolerance),
-        UNMATCHED_RECEIPT: (received, payments, "tx_id", -tolerance, tolerance),
-    }
-    alerts = reduce(
-        DataFrame.unionByName,
-        (
-            unanswered(asked, answers, key, lower, upper, max_lateness).select(
-                F.lit(alert).alias("alert"), F.col(key).cast("string").alias("about"), "seq", "ts"
-            )
-            for alert, (asked, answers, key, lower, upper) in rules.items()
-        ),
-    )
+    deadlines = Deadlines(timeout, tolerance)
 
     def apply(batch: MicroBatch) -> None:
-        append_batch(batch.rows, f"{output}/alerts", batch.label, time="ts")
+        marked, watermark = with_watermark(batch, allowed_lateness)
+        is_late = (F.col("ts") < F.col("watermark")).eqNullSafe(True)
+        with cached(marked) as lines:
+            late = lines.where(is_late).drop("watermark")
+            append_batch(late, f"{output}/late_lines", batch.label)
+            alerts = deadlines.alerts(batch.store, lines.where(~is_late), watermark)
+            append_batch(alerts, f"{output}/alerts", batch.label, time="deadline_ts")
 
-    run_flows(run, Flow(alerts, output, apply, "append", timeout=timeout, tolerance=tolerance))
-    return read_back(spark, f"{output}/alerts", alerts.schema)
+    options = {"in_order": True, "deadlines": deadlines, "allowed_lateness": allowed_lateness}
+    run_on_lines(spark, {ORDER: orders, RECEIPT: receipts}, output, run, apply, **options)
+    return read_back(spark, f"{output}/alerts", ALERT_SCHEMA)

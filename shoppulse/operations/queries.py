@@ -1,11 +1,25 @@
-"""The operations report, ready to run on a data folder."""
+"""The operations reports and alerts, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.operations.jobs import operations_report_job
+from shoppulse.operations import jobs
 from shoppulse.plans.lineage import scratch_folder
+from shoppulse.sources.catalog import lines_of
+from shoppulse.sources.feeds import ORDER, RECEIPT
+from shoppulse.streaming.runner import TO_THE_END
 
 
 def hourly_operations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main figure of every feed, hour by hour."""
-    return operations_report_job(spark, data_dir, scratch_folder(spark))
+    return jobs.operations_report_job(spark, data_dir, scratch_folder(spark))
+
+
+def user_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's shopping, ad clicks, failed logins and warnings, day by day."""
+    return jobs.user_profiles_job(spark, data_dir, scratch_folder(spark))
+
+
+def overdue_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unpaid orders, unconfirmed payments and unexplained receipts in the payment lines."""
+    feeds = lines_of(data_dir, ORDER), lines_of(data_dir, RECEIPT)
+    return jobs.overdue_alerts_job(spark, *feeds, scratch_folder(spark), run=TO_THE_END)

@@ -81,7 +81,7 @@ def backwards(order: Sequence[Column]) -> list[Column]:
 
 
 def fold_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], /, **folds: Fold
 ) -> DataFrame:
     """Add one column per fold, computed over the strictly earlier rows of the same key.
 

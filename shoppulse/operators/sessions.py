@@ -1,14 +1,12 @@
-"""Windows that the events themselves open: sessions, and bursts of a fixed length."""
+"""Sessions: windows that the events themselves open, and that a pause ends."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import ZERO, micros, shifted, slot
+from shoppulse.functions.time import ZERO, shifted, slot
 
 
 def merge_sessions(parts: DataFrame, key: str, gap: timedelta, sums: Sequence[str]) -> DataFrame:
@@ -37,35 +35,3 @@ def merge_sessions(parts: DataFrame, key: str, gap: timedelta, sums: Sequence[st
         .agg(*summary)
         .drop("session")
     )
-
-
-def with_burst_start(instants: DataFrame, keys: Sequence[str], length: timedelta) -> DataFrame:
-    """Add ``burst_start``: an instant outside any burst opens one that lasts for ``length``.
-
-    Where a burst starts depends on where the one before it started, which no window function can
-    express. Spark sorts the instants, and a scan that carries one number streams over them. Pass
-    one row per key and ``ts``: a key then has no more rows than the clock has ticks, however many
-    events it has.
-    """
-    limit = micros(length)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ages = np.zeros(1, np.int64)
-        for batch in batches:
-            pauses = batch["_pause"].to_numpy()
-            # The time since the burst's start, shifted by one to begin with the previous batch's.
-            ages = np.concatenate([ages[-1:], np.zeros_like(pauses)])
-            for row in np.flatnonzero(pauses <= limit):
-                if (age := ages[row] + pauses[row]) <= limit:
-                    ages[row + 1] = age
-            yield batch.append_column("_age", pa.array(ages[1:]))
-
-    at = F.unix_micros("ts")
-    pause = at - F.lag(at).over(Window.partitionBy(*keys).orderBy("ts"))
-    paused = instants.withColumn("_pause", F.coalesce(pause, F.lit(limit + 1)))
-    schema = paused.withColumn("_age", F.col("_pause")).schema.toNullable()
-    return (
-        paused.sortWithinPartitions(*keys, "ts")
-        .mapInArrow(scan, schema)
-        .select(*instants.columns, F.timestamp_micros(at - F.col("_age")).alias("burst_start"))
-    )

@@ -69,6 +69,19 @@ def event_spans(events: DataFrame, keys: Sequence[str], windows: SlidingWindows)
     return events.select(*keys, *windows.span(), F.lit(1).cast("bigint").alias("weight"))
 
 
+def punctual_spans(
+    clocked: DataFrame, key: str, windows: SlidingWindows, patience: timedelta = ZERO
+) -> DataFrame:
+    """Each event's span of the windows that ended less than ``patience`` before its ``clock``."""
+    first_open = windows.first_after(shifted("clock", -patience))
+    return (
+        event_spans(clocked, [key, "clock"], windows)
+        .withColumn("first", F.greatest("first", first_open))
+        .where(F.col("first") <= F.col("last"))
+        .drop("clock")
+    )
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Add up the weights of equal spans, which leaves one row per key and pane."""
     return spans.groupBy(spans.drop("weight").columns).agg(F.sum("weight").alias("weight"))
@@ -122,17 +135,18 @@ def window_leaders(
     """
     spans = _without_long_tail(spans, key, windows, n)
     width = max(1, windows.overlap // _BARS_PER_WINDOW_LENGTH)
-    levels = _in_blocks(_levels(spans, [key], windows, multiple_of=width), width)
+    levels = materialized(_in_blocks(_levels(spans, [key], windows), width))
     standing = F.struct((-F.col("weight")).alias("deficit"), key)
     floors = (
-        levels.groupBy(key, "era", "block")
+        levels.groupBy(key, "block")
         .agg(
             F.min("weight").alias("weight"),
             F.sum(F.col("last") - F.col("first") + 1).alias("windows"),
         )
         .where(F.col("windows") == width)
     )
-    bars = (
+    # With a known size, few bars are broadcast, and a join with many can split a crowded block.
+    bars = materialized(
         top_n(floors, ["block"], [F.desc("weight"), key], n)
         .where(F.col("rank") == n)
         .select("block", standing.alias("bar"))
@@ -177,16 +191,13 @@ def _without_long_tail(spans: DataFrame, key: str, windows: SlidingWindows, n: i
     return merged_spans(spans).join(needed, [key, "half"], "left_semi").drop("half")
 
 
-def _running_counts(
-    spans: DataFrame, keys: Sequence[str], windows: SlidingWindows, multiple_of: int = 1
-) -> DataFrame:
+def _running_counts(spans: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
     """Each key's count (``weight``) and its ``change`` at every window where a span starts or ends.
 
     The sum runs within one era. A span that reaches into the next era is entered there again, so
-    eras are independent and a key has at most one row per window of an era. An era's length is a
-    ``multiple_of`` the given number of windows.
+    eras are independent and a key has at most one row per window of an era.
     """
-    length = _WINDOW_LENGTHS_PER_ERA * windows.overlap // multiple_of * multiple_of
+    length = _WINDOW_LENGTHS_PER_ERA * windows.overlap
     first, after, weight = F.col("first"), F.col("last") + 1, F.col("weight")
     last_era_start = after - F.pmod(after, F.lit(length))
 
@@ -216,10 +227,8 @@ def _running_counts(
     )
 
 
-def _levels(
-    spans: DataFrame, keys: Sequence[str], windows: SlidingWindows, multiple_of: int = 1
-) -> DataFrame:
-    return _running_counts(spans, keys, windows, multiple_of).where(F.col("weight") > 0)
+def _levels(spans: DataFrame, keys: Sequence[str], windows: SlidingWindows) -> DataFrame:
+    return _running_counts(spans, keys, windows).where(F.col("weight") > 0)
 
 
 def _in_blocks(levels: DataFrame, width: int) -> DataFrame:

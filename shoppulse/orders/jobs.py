@@ -29,14 +29,7 @@ from shoppulse.sources.tables import read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
 from shoppulse.streaming.revisions import revise_keys
-from shoppulse.streaming.runner import (
-    CATCH_UP,
-    Flow,
-    Run,
-    run_aggregate_on_lines,
-    run_flows,
-    run_on_lines,
-)
+from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
 
 _CREATE_SCHEMA = (
     "order_id bigint, create_seq bigint, create_ts timestamp, pay_ts timestamp, message string"
@@ -55,6 +48,7 @@ DEADLINE_STATUS = Table(
 _EVENTS = Table(
     "state/events", "seq bigint, order_id bigint, event_type string, ts timestamp", time="ts"
 )
+_MILESTONES = Table("state/milestones", _ORDER_SCHEMA, ("order_id",))
 _UNMATCHED = Table("state/open_orders", _ORDER_SCHEMA, ("order_id",))
 _BEFORE_DEADLINE = Table("state/open_orders", DEADLINE_STATUS.schema, ("order_id",))
 
@@ -73,8 +67,9 @@ def order_timeout_job(
     """
 
     def apply(batch: MicroBatch) -> None:
+        due = batch.clock.newly_due(timeout)
         events, revision = revise_keys(
-            batch, _EVENTS, creates_and_pays(batch.rows), ["order_id"], before=timeout, wait=timeout
+            batch, _EVENTS, creates_and_pays(batch.rows), ["order_id"], before=timeout, due=due
         )
         with cached(pattern_outcomes(events, timeout)) as creates:
             revision.write(PAID_CREATES, creates.where(not_null("pay_ts")))
@@ -99,20 +94,16 @@ def order_match_job(
     A missing pay or create is reported ``grace`` after it was due.
     """
 
-    def track(events: DataFrame) -> DataFrame:
-        orders = milestones(events, F.max("ts").alias("ts"))
-        return orders.withColumn("message", match_message(timeout))
-
     def apply(batch: MicroBatch) -> None:
         expected_by = F.coalesce(shifted("create_ts", timeout), "pay_ts")
         overdue = batch.clock.has_passed(shifted(expected_by, grace))
         is_due, is_paid = not_null("create_ts", "pay_ts") | overdue, F.col("message") == PAID
-        orders = batch.hold_until_due(_UNMATCHED, batch.rows, is_due)
+        _merge_milestones(batch, _MILESTONES, timeout)
+        orders = batch.hold_until_due(_UNMATCHED, batch.store.latest_changes(_MILESTONES), is_due)
         batch.store.upsert(PAID_ORDERS, orders, deleted=~is_paid)
         batch.store.upsert(PROBLEM_ORDERS, orders, deleted=is_paid | ~is_due)
 
-    sources = {ORDER: source}
-    store = run_aggregate_on_lines(spark, sources, output, run, track, apply, timeout=timeout)
+    store = run_on_lines(spark, {ORDER: source}, output, run, apply, timeout=timeout, grace=grace)
     return store.read(PAID_ORDERS).unionByName(store.read(PROBLEM_ORDERS))
 
 
@@ -157,15 +148,16 @@ def order_status_job(
     """
 
     def apply(batch: MicroBatch) -> None:
-        stored = batch.store.read(ORDER_STATUS).select("order_id", F.struct("*").alias("stored"))
-        orders = (
-            milestones(batch.rows)
-            .join(stored, "order_id", "left")
-            .withColumns({at: F.least(at, f"stored.{at}") for at in ("create_ts", "pay_ts")})
-        )
-        batch.store.upsert(ORDER_STATUS, orders.withColumn("message", match_message(timeout)))
+        _merge_milestones(batch, ORDER_STATUS, timeout)
 
     history = read_table(spark, order_events, "order_events")
     store = merge_delivery(history, {ORDER: delivery}, output, apply, timeout=timeout)
     previous = F.col("before.message").alias("previous_message")
     return store.last_step_effect(ORDER_STATUS).select(*ORDER_STATUS.columns, previous)
+
+
+def _merge_milestones(batch: MicroBatch, table: Table, timeout: timedelta) -> None:
+    """Bring the earliest create and pay, and the verdict, of the batch's orders up to date."""
+    earliest = {at: F.least(at, f"stored.{at}") for at in ("create_ts", "pay_ts")}
+    orders = batch.store.with_stored(table, milestones(batch.rows)).withColumns(earliest)
+    batch.store.upsert(table, orders.withColumn("message", match_message(timeout)))

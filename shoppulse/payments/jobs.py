@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import is_filled, not_null
+from shoppulse.functions.time import shifted
 from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, is_event
 from shoppulse.payments.reconciliation import (
     MATCHED,
@@ -95,20 +96,25 @@ def reconcile_job(
     """Sort payment and receipt lines into matches and those without a partner within ``tolerance``.
 
     The three tables ``matched``, ``unmatched_pay`` and ``unmatched_receipt`` are returned as one.
-    A line is reported as unmatched when its tolerance has passed, and withdrawn from that table if
-    its partner turns up after all.
+    A line is reported as unmatched once the *other* feed has gone past its tolerance, so a feed that
+    lags raises no false alerts. It is withdrawn from that table if its partner turns up after all.
     """
 
     def apply(batch: MicroBatch) -> None:
         lines = batch.rows.where(is_filled("tx_id") | _comes_from(RECEIPT))
+        of_orders, of_receipts = batch.feed_clock(ORDER.name), batch.feed_clock(RECEIPT.name)
+        clocks = {UNMATCHED_PAY: of_receipts, UNMATCHED_RECEIPT: of_orders}
+        due = of_orders.newly_due(tolerance) | of_receipts.newly_due(tolerance)
         nearby, revision = revise_keys(
-            batch, _BOTH_SIDES, lines, ["tx_id"], before=tolerance, after=tolerance, wait=tolerance
+            batch, _BOTH_SIDES, lines, ["tx_id"], before=tolerance, after=tolerance, due=due
         )
         with cached(matching_pairs(*_sides(nearby), -tolerance, tolerance)) as pairs:
             outcomes = reconcile(*_sides(nearby), pairs)
             for status, table in RECONCILED.items():
-                wait = None if status == MATCHED else tolerance
-                revision.write(table, outcomes.where(F.col("status") == status), wait)
+                rows = outcomes.where(F.col("status") == status)
+                if status in clocks:
+                    rows = rows.where(clocks[status].has_passed(shifted(table.time, tolerance)))
+                revision.write(table, rows)
 
     sources = {ORDER: orders, RECEIPT: receipts}
     store = run_on_lines(spark, sources, output, run, apply, tolerance=tolerance)
@@ -148,10 +154,11 @@ def settlement_job(
         batch.store.upsert(SETTLEMENTS, batch.rows)
 
     confirmed = stream_parquet(spark, confirmations, CONFIRMATION_SCHEMA)
+    statuses = settlement_status(events, confirmed, timeout)
     return run_stages(
         run,
         Flow(both_sides, f"{output}/state/confirming", confirm, tolerance=tolerance),
-        Flow(settlement_status(events, confirmed, timeout), output, apply, timeout=timeout),
+        Flow(statuses, output, apply, reads_once=True, timeout=timeout),
     ).read(SETTLEMENTS)
 
 
@@ -171,15 +178,14 @@ def open_transactions_job(
 
     def apply(batch: MicroBatch) -> None:
         store, is_complete = batch.store, not_null("pay_ts", "receipt_ts")
-        stored = store.read(_TRANSACTIONS).select("tx_id", F.struct("*").alias("stored"))
         times = {"pay_ts": ORDER, "receipt_ts": RECEIPT}
-        merged = (
+        delivered = (
             batch.rows.where(is_filled("tx_id"))
             .groupBy("tx_id")
             .agg(*(_earliest(feed).alias(time) for time, feed in times.items()))
-            .join(stored, "tx_id", "left")
-            .withColumns({time: F.least(time, f"stored.{time}") for time in times})
         )
+        earliest = {time: F.least(time, f"stored.{time}") for time in times}
+        merged = store.with_stored(_TRANSACTIONS, delivered).withColumns(earliest)
         was_open = not_null("stored") & ~not_null("stored.pay_ts", "stored.receipt_ts")
         with cached(merged) as transactions:
             store.upsert(LEDGER, transactions.where(was_open | ~is_complete), deleted=is_complete)

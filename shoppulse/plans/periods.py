@@ -10,10 +10,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import DAY, ZERO, instant, micros, utc_day
+from shoppulse.functions.time import DAY, MINUTE, ZERO, instant, micros, slot
 
 # Periods become filter conditions. Beyond this many, the closest ones are joined to one.
 _MAX_RANGES = 32
+# Rows are located in cells of this length, or by day if they lie in more cells than this.
+_CELL, _MAX_CELLS = 10 * MINUTE, 2000
+
+# The open end of a range: far beyond any time, and far from overflowing.
+FOREVER = 2**61
 
 
 @dataclass(frozen=True)
@@ -24,8 +29,8 @@ class Periods:
 
     @classmethod
     def of(cls, ranges: Iterable[tuple[int, int]]) -> "Periods":
-        """Periods that cover all ``ranges``, which may overlap."""
-        merged = _merge(sorted(ranges), gap=0)
+        """Periods that cover all ``ranges``, which may overlap or be empty."""
+        merged = _merge(sorted((low, high) for low, high in ranges if low <= high), gap=0)
         if len(merged) > _MAX_RANGES:
             gaps = sorted(later[0] - earlier[1] for earlier, later in zip(merged, merged[1:]))
             merged = _merge(merged, gap=gaps[-_MAX_RANGES])
@@ -33,10 +38,16 @@ class Periods:
 
     @classmethod
     def covering(cls, rows: DataFrame, time: str = "ts") -> "Periods":
-        """For each UTC day with rows, the range from its first to its last row."""
-        at = F.unix_micros(time)
-        days = rows.dropna(subset=[time]).groupBy(utc_day(time)).agg(F.min(at), F.max(at))
-        return cls.of((start, end) for _, start, end in days.collect())
+        """Periods that hold all rows and little else, so that one late row adds one instant."""
+        at, timed = F.unix_micros(time), rows.dropna(subset=[time])
+
+        def extents(cell: timedelta) -> DataFrame:
+            return timed.groupBy(slot(time, cell)).agg(F.min(at), F.max(at))
+
+        cells = extents(_CELL).coalesce(1).take(_MAX_CELLS + 1)
+        if len(cells) > _MAX_CELLS:
+            cells = extents(DAY).collect()
+        return cls.of((start, end) for _, start, end in cells).bridged(_CELL)
 
     def __or__(self, other: "Periods") -> "Periods":
         return Periods.of(self.ranges + other.ranges)
@@ -56,14 +67,22 @@ class Periods:
         """These periods, each starting earlier and ending later."""
         return Periods.of((low - micros(before), high + micros(after)) for low, high in self.ranges)
 
-    def until(self, end: int) -> "Periods":
-        """One range from the start of these periods to ``end``; none if they are empty."""
-        return Periods.of([(self.start, end)] if self else [])
+    def bridged(self, gap: timedelta) -> "Periods":
+        """These periods, with those joined that are at most ``gap`` apart."""
+        return Periods(tuple(_merge(list(self.ranges), micros(gap))))
+
+    def onwards(self) -> "Periods":
+        """All time from the start of these periods; none if they are empty."""
+        return Periods.of([(self.start, FOREVER)] if self else [])
 
     def hold(self, time: str) -> Column:
         """A condition on the column ``time`` that Spark can push into a Parquet scan."""
-        inside = (F.col(time).between(instant(low), instant(high)) for low, high in self.ranges)
-        return reduce(or_, inside, F.lit(False))
+
+        def inside(low: int, high: int) -> Column:
+            after = F.col(time) >= instant(low) if low > -FOREVER // 2 else F.col(time).isNotNull()
+            return after & (F.col(time) <= instant(high)) if high < FOREVER // 2 else after
+
+        return reduce(or_, (inside(*ends) for ends in self.ranges), F.lit(False))
 
     def touch(self, day: str) -> bool:
         """Whether any part of a UTC day, written like ``2024-03-10``, is covered."""

@@ -58,8 +58,9 @@ def cart_abandonment_job(
     carts_and_buys = journeys.item_events(stream).where(behavior_is(CART, BUY)).drop("category_id")
 
     def apply(batch: MicroBatch) -> None:
+        due = batch.clock.newly_due(timeout)
         events, revision = revise_keys(
-            batch, _CARTS_AND_BUYS, batch.rows, ["user_id", "item_id"], before=timeout, wait=timeout
+            batch, _CARTS_AND_BUYS, batch.rows, ["user_id", "item_id"], before=timeout, due=due
         )
         with cached(journeys.cart_outcomes(events, timeout)) as carts:
             revision.write(BOUGHT_CARTS, carts.where(not_null("buy_ts")))
@@ -85,8 +86,8 @@ def sessions_job(
     events = stream.where(not_null("user_id", "ts")).select("user_id", "behavior", "ts")
 
     def apply(batch: MicroBatch) -> None:
-        users = batch.rows.select("user_id").distinct()
-        revision = Revision(batch, users, batch.periods.until(batch.clock.now).widened(before=gap))
+        users = batch.rows.select("user_id")
+        revision = Revision(batch, users, batch.periods.onwards().widened(before=gap))
         reopened = revision.stored(SESSIONS)
         earlier = reopened.unionByName(batch.store.read(_OPEN_SESSIONS))
         is_closed = batch.clock.has_passed(shifted("last_ts", gap))
@@ -98,18 +99,23 @@ def sessions_job(
 
 
 def purchase_propensity_job(
-    spark: SparkSession, behaviors: str, model: str, *, day: date | None = None
+    spark: SparkSession,
+    behaviors: str,
+    model: str,
+    *,
+    day: date | None = None,
+    label_days: int = propensity.LABEL_DAYS,
 ) -> DataFrame:
     """Score how likely each known shopper is to buy on ``day``, by default the last with events.
 
     If the folder ``model`` holds a model, that one is used. Otherwise a model is trained on the
-    days before ``day`` and saved there.
+    days before ``day``, with the purchases of the last ``label_days`` as labels, and saved there.
     """
     events = propensity.shopper_events(read_table(spark, behaviors, "behaviors"))
     day = day or last_day(events)
     if list_names(spark, model):
         return propensity.score(events, LogisticRegressionModel.load(model), day)
-    trained = propensity.train(events, day)
+    trained = propensity.train(events, day, label_days)
     if trained is None:
         return empty_table(spark, "user_id bigint, buy_probability double, bought boolean")
     trained.save(model)

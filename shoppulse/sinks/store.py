@@ -4,7 +4,8 @@ Parquet files cannot be updated, so a job appends its changes and readers take t
 key. The changes of one micro-batch or delivery form a *step*. They go to the partition
 ``step=N`` of each table and count only once a marker file says that the step is done. That gives
 what a restart needs: a stopped step stays invisible, all tables of a job change together, and a
-step that is already done is recognised by its label. No data file is ever changed or removed.
+step that is already done is recognised by its label. Steps are folded together as they pile up, so
+a reader opens few of them. No data file is ever changed or removed.
 """
 
 import json
@@ -19,9 +20,14 @@ from pyspark.sql.types import StructType
 
 from shoppulse import files
 from shoppulse.functions.time import utc_day
+from shoppulse.plans.lineage import materialized, scratch_scope
 from shoppulse.plans.periods import Periods
 from shoppulse.sinks.tables import day_folders, read_folders
 
+# This many steps of one size are folded into one of the next.
+_FOLDED_TOGETHER = 8
+_MARKERS_PER_FOLDER = 1000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,12 +55,16 @@ class Store:
     """The tables in one job's output folder. One process writes to it; any number may read.
 
     ``progress`` holds a few JSON values, such as a clock, that are saved along with every step.
+    With ``as_of``, the tables are read as they stood after the step with that label.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, as_of: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._load()
+        self._load(as_of)
+
+    def __contains__(self, table: Table) -> bool:
+        return table in self._steps_of
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -63,17 +73,21 @@ class Store:
 
     def is_done(self, label: str) -> bool:
         """Whether a step with this label has been completed."""
-        return label in self._labels
+        return bool(self._markers_labelled(label))
 
     @contextmanager
     def step(self, label: str) -> Iterator[None]:
-        """Make the writes inside the block visible together, or not at all."""
+        """Make the writes inside the block visible together, or not at all.
+
+        Intermediate tables that are materialized inside the block end with it.
+        """
         self._step += 1
         self.written = []
-        marker = f"{self.path}/_steps/{self._step:012d}"
+        marker = f"{self.path}/_steps/{self._step // _MARKERS_PER_FOLDER:09d}/{self._step:012d}"
         files.write_text(self.spark, f"{marker}.open", "")
         try:
-            yield
+            with scratch_scope(self.spark):
+                yield
             tables = [(*astuple(table), steps) for table, steps in self._steps_of.items()]
             state = json.dumps({"progress": self.progress, "tables": tables})
             files.write_text(self.spark, f"{marker}.open", state, overwrite=True)
@@ -81,7 +95,28 @@ class Store:
         except BaseException:
             self._load()
             raise
-        self._labels.add(label)
+
+    def tidy(self) -> None:
+        """Fold a table's newest steps into one wherever enough of equal size have gathered.
+
+        Both the steps to read and the times that a row is rewritten stay logarithmic.
+        """
+        for table in list(self._steps_of):
+            while len(newest := self._steps_of[table][-_FOLDED_TOGETHER:]) == _FOLDED_TOGETHER:
+                if newest[0][1] != newest[-1][1]:
+                    break
+                self.compact(table, since=newest[0][0])
+
+    def compact(self, table: Table, since: int = 0) -> None:
+        """Fold a table's steps from ``since`` on into one, which changes none of its rows."""
+        older = [entry for entry in self._steps_of[table] if entry[0] < since]
+        size = sum(size for _, size in self._steps_of[table][len(older) :])
+        log = _newest_rows(table, self.changes(table, since=since))
+        log = log if older else log.where(~F.col("deleted"))
+        clustered = log.orderBy(table.time or table.columns[0])
+        with self.step("compaction"):
+            self._write(table, clustered, F.col("deleted"))
+            self._steps_of[table] = [*older, (self._step, size)]
 
     def keep_settings(self, **settings: object) -> None:
         """Refuse to go on with other settings than those the stored rows were computed with."""
@@ -92,32 +127,45 @@ class Store:
 
     def changes(self, table: Table, periods: Periods | None = None, since: int = 0) -> DataFrame:
         """The change log from step ``since`` on: the table's columns, ``step`` and ``deleted``."""
-        first, last = self._steps_of.get(table, (1, 0))
-        first = max(first, since)
-        root = f"{self.path}/{table.name}"
-        if first > last:
-            folders = []
-        elif table.time:
-            folders = day_folders(self.spark, root, periods)
-        else:
-            folders = _step_folders(self.spark, root, first)
+        steps = ",".join(str(step) for step, _ in self._steps_of.get(table, []) if step >= since)
+        root, folders = f"{self.path}/{table.name}", []
+        if steps and not table.time:
+            folders = files.matching(self.spark, root, f"step={{{steps}}}")
+        elif steps and (days := ",".join(day_folders(self.spark, root, periods))):
+            folders = files.matching(self.spark, root, f"{{{days}}}/step={{{steps}}}")
         log = read_folders(self.spark, root, folders, f"{table.schema}, deleted boolean, step long")
-        log = log.where(F.col("step").between(first, last) & ~F.col("step").isin(self._abandoned))
         return log if periods is None else log.where(periods.hold(table.time))
 
     def latest_changes(self, table: Table) -> DataFrame:
         """What the most recent step changed."""
         return self.changes(table, since=self._step)
 
-    def read(self, table: Table, periods: Periods | None = None) -> DataFrame:
-        """The current rows, optionally only those in ``periods``. A step sees its own writes."""
+    def read(
+        self, table: Table, periods: Periods | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, optionally only those in ``periods`` and with one of the ``keys``.
+
+        Other rows are dropped before anything is shuffled, provided that Spark can tell ``keys`` to
+        be small. A step sees its own writes.
+        """
         log = self.changes(table, periods)
-        first, last = self._steps_of.get(table, (0, 0))
-        if table.key and first < last:
-            newest = F.max_by(F.struct(*table.columns, "deleted"), "step")
-            log = log.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
+        if keys is not None:
+            log = with_keys(log, keys)
+        if len(self._steps_of.get(table, [])) > 1:
+            log = _newest_rows(table, log)
         return log.where(~F.col("deleted")).select(table.columns)
 
+    def with_stored(
+        self, table: Table, rows: DataFrame, periods: Periods | None = None
+    ) -> DataFrame:
+        """Add ``stored`` to ``rows``: the current row with the same key as a struct, or null."""
+        if table not in self:
+            return rows.withColumn("stored", F.lit(None).cast(table.fields))
+        rows = materialized(rows)
+        stored = self.read(table, periods, rows.select(*table.key))
+        same_key = [F.col(name).eqNullSafe(F.col("stored")[name]) for name in table.key]
+        return rows.join(stored.select(F.struct("*").alias("stored")), same_key, "left")
+
     def last_step_effect(self, table: Table) -> DataFrame:
         """Each key that exists now or did before the most recent step, with its latest values.
 
@@ -146,20 +194,18 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or update rows by key. Where ``deleted`` holds, the key is removed instead."""
         deleted = F.lit(False) if deleted is None else deleted
-        if table not in self._steps_of:
+        if table not in self:
             rows = rows.where(~deleted)
         self._write(table, rows, deleted)
 
     def add(self, table: Table, counts: DataFrame, periods: Periods | None = None) -> None:
         """Add ``counts``, one row per key, to the stored ones. ``periods`` must cover them."""
-        figures = [name for name in table.columns if name not in table.key]
-        stored = _by_key(table, self.read(table, periods), "old")
-        both = _by_key(table, counts, "new").join(stored, "key", "left")
-        sums = (
-            (F.col("new")[name] + F.coalesce(F.col("old")[name], F.lit(0))).alias(name)
-            for name in figures
-        )
-        self.upsert(table, both.select("key.*", *sums))
+        sums = {
+            name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0))
+            for name in table.columns
+            if name not in table.key
+        }
+        self.upsert(table, self.with_stored(table, counts, periods).withColumns(sums))
 
     def revise(self, table: Table, rows: DataFrame, periods: Periods) -> None:
         """Make the table equal to ``rows`` within ``periods``, writing only what differs."""
@@ -178,7 +224,7 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The files of earlier steps are no longer read."""
         self._write(table, rows, F.lit(False))
-        self._steps_of[table] = (self._step, self._step)
+        self._steps_of[table] = [(self._step, 1)]
 
     def _write(self, table: Table, rows: DataFrame, deleted: Column) -> None:
         if table in self.written:
@@ -188,32 +234,46 @@ class Store:
         fields = StructType(list(table.fields)).add("deleted", "boolean")
         log = rows.withColumn("deleted", deleted).to(fields).withColumns(partitions)
         log.write.mode("append").partitionBy(*partitions).parquet(f"{self.path}/{table.name}")
-        first, _ = self._steps_of.get(table, (self._step, None))
-        self._steps_of[table] = (first, self._step)
+        self._steps_of.setdefault(table, []).append((self._step, 1))
         self.written.append(table)
 
-    def _load(self) -> None:
-        names = files.list_names(self.spark, f"{self.path}/_steps")
-        markers = [name.split(".", 2) for name in names]
-        done = [marker for marker in markers if marker[1] == "done"]
-        state = {"progress": {}, "tables": {}}
-        if done:
-            last_marker = f"{self.path}/_steps/{'.'.join(done[-1])}"
-            state = json.loads(files.read_text(self.spark, last_marker))
+    def _load(self, as_of: str | None = None) -> None:
+        state, self._step = {"progress": {}, "tables": []}, 0
+        for marker in self._markers_labelled(as_of) if as_of else self._newest_markers():
+            number, status, *_ = marker.partition("/")[2].split(".")
+            self._step = self._step or int(number)
+            if status == "done":
+                state = json.loads(files.read_text(self.spark, f"{self.path}/_steps/{marker}"))
+                break
         self.progress: dict = state["progress"]
         self.written: list[Table] = []
-        self._steps_of = {
+        # The steps to read, oldest first, each with the number of steps that were folded into it.
+        self._steps_of: dict[Table, list[tuple[int, int]]] = {
             Table(name, schema, tuple(key), time): steps
             for name, schema, key, time, steps in state["tables"]
         }
-        self._labels = {label for _, _, label in done}
-        self._abandoned = [int(marker[0]) for marker in markers if marker[1] == "open"]
-        self._step = int(markers[-1][0]) if markers else 0
+
+    def _newest_markers(self) -> Iterator[str]:
+        for folder in reversed(files.list_names(self.spark, f"{self.path}/_steps")):
+            for name in reversed(files.list_names(self.spark, f"{self.path}/_steps/{folder}")):
+                yield f"{folder}/{name}"
+
+    def _markers_labelled(self, label: str) -> list[str]:
+        return files.matching(self.spark, f"{self.path}/_steps", f"*/*.done.{label}")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null agrees with null."""
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, same, "left_semi")
 
 
-def _step_folders(spark: SparkSession, root: str, first: int) -> list[str]:
-    steps = (name for name in files.list_names(spark, root) if name.startswith("step="))
-    return [name for name in steps if int(name.removeprefix("step=")) >= first]
+def _newest_rows(table: Table, log: DataFrame) -> DataFrame:
+    if not table.key:
+        return log
+    newest = F.max_by(F.struct(*table.columns, "deleted"), "step")
+    return log.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
 
 
 def _by_key(table: Table, rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoppulse.files import list_names
+from shoppulse.files import list_names, matching
 from shoppulse.functions.time import utc_day
 from shoppulse.plans.periods import Periods
 from shoppulse.sources.tables import empty_table
@@ -32,10 +32,21 @@ def write_text_by_day(rows: DataFrame, path: str, time: str, text: str) -> None:
 
 
 def append_batch(rows: DataFrame, path: str, batch: str, time: str | None = None) -> None:
-    """Add a named batch of rows to a table, partitioned by the UTC day of ``time`` if given."""
+    """Add a named batch of rows to a table, partitioned by the UTC day of ``time`` if given.
+
+    A partition appears whole or not at all. If the batch is repeated after a crash, those that are
+    already there stay as they are, so a stream that reads the table sees no row twice.
+    """
     partitions = {"day": utc_day(time)} if time else {}
     partitions["batch"] = F.lit(batch)
-    _replacing(rows.withColumns(partitions), *partitions).parquet(path)
+    present = matching(rows.sparkSession, path, f"{'day=*/' if time else ''}batch={batch}")
+    if present and not time:
+        return
+    rows = rows.withColumns(partitions)
+    if present:
+        days = [folder.partition("/")[0].removeprefix("day=") for folder in present]
+        rows = rows.where(~F.col("day").cast("string").isin(days))
+    _replacing(rows, *partitions).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.operators.ordered import fold_earlier, greatest
+from shoppulse.plans.lineage import materialized
 from shoppulse.sources.tables import file_reader, stream_parquet
 
 
@@ -47,12 +49,16 @@ class LineTable:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A text file or a folder of them. Lines arrive by file name, then by place in the file."""
+    """A text file or a folder of them.
+
+    Files arrive as a stream picks them up, the least recently modified first and then by path. So a
+    rotated ``access.log.1`` comes before ``access.log``, in one micro-batch or in several.
+    """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return number_lines(self._located(spark.read.text(self.path, lineSep="\n")))
+        return number_lines(self._located(spark.read.text(self.path, lineSep="\n"))).drop("log")
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         reader = file_reader(spark, self.path, batch_limit)
@@ -60,22 +66,42 @@ class TextFiles:
 
     @staticmethod
     def _located(text: DataFrame) -> DataFrame:
-        origin = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        return text.select(origin.alias("origin"), F.col("value").alias("line"))
+        fields = ("file_modification_time", "file_path", "file_block_start")
+        place = origin(*(F.col(f"_metadata.{field}") for field in fields))
+        return text.select(place, F.col("value").alias("line"))
+
+
+def origin(arrived: Column, log: Column, offset: Column) -> Column:
+    """Where a line comes from: when it ``arrived``, in which file or partition, and where in it."""
+    fields = arrived.alias("arrived"), log.alias("log"), offset.alias("offset")
+    return F.struct(*fields).alias("origin")
 
 
 def number_lines(rows: DataFrame, start: int = 0) -> DataFrame:
-    """Replace ``origin`` by ``seq``, counting from ``start`` by origin and then in reading order.
+    """Replace ``origin`` by its ``log`` and by ``seq``, which counts from ``start``.
 
-    An origin is what one task reads in order, such as a file split. Only one row per origin is
-    sorted to find where each begins.
+    Logs are interleaved by the time of arrival. Each keeps its own order, even where its times step
+    back, and lines with the same origin keep the order in which they are read. The lines are sorted
+    in parallel, and only the size of each sorted partition is collected.
     """
-    rows = rows.withColumn("_read", F.monotonically_increasing_id())
-    origins = rows.groupBy("origin").agg(F.count("*").alias("lines"), F.min("_read").alias("first"))
-    lines_before = F.sum("lines").over(Window.orderBy("origin")) - F.col("lines")
-    shifts = origins.select("origin", (lines_before + start - F.col("first")).alias("_shift"))
-    return (
-        rows.join(shifts, "origin")
-        .withColumn("seq", F.col("_read") + F.col("_shift"))
-        .drop("origin", "_read", "_shift")
+    arrived = F.col("origin.arrived")
+    rows = materialized(
+        rows.withColumns({"log": F.col("origin.log"), "_read": F.monotonically_increasing_id()})
+    )
+    in_log = [F.col("origin.offset"), F.col("_read")]
+    extents = rows.groupBy("log").agg((F.min(arrived) < F.max(arrived)).alias("times_differ"))
+    if not extents.where("times_differ").isEmpty():
+        rows = fold_earlier(rows, ["log"], in_log, _latest=greatest(arrived))
+        arrived = F.greatest(arrived, "_latest")
+
+    ordered = materialized(
+        rows.orderBy(arrived, "log", *in_log)
+        .drop("origin", "_read", "_latest")
+        .withColumns({"seq": F.monotonically_increasing_id(), "_part": F.spark_partition_id()})
     )
+    parts = sorted(ordered.groupBy("_part").agg(F.min("seq"), F.count("*")).collect())
+    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
+    for part, first, size in parts:
+        shifts[part], start = start - first, start + size
+    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_part")]
+    return ordered.withColumn("seq", F.col("seq") + shift).drop("_part")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.files import list_names
-from shoppulse.sources.lines import number_lines
+from shoppulse.sources.lines import number_lines, origin
 from shoppulse.sources.tables import stream_parquet
 
 BEHAVIOR_TOPIC = "hotitems"
@@ -25,8 +25,9 @@ def as_records(lines: DataFrame, topic: str, *kept: str) -> DataFrame:
 
 
 def located_lines(records: DataFrame) -> DataFrame:
-    """The lines in records of Spark's Kafka source, with the topic partition as their origin."""
-    return records.select(F.struct("topic", "partition").alias("origin"), _line())
+    """The lines in records of Spark's Kafka source. Partitions interleave by record time."""
+    log = F.concat_ws("/", "topic", "partition")
+    return records.select(origin(F.col("timestamp"), log, F.col("offset")), _line())
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class KafkaTopic:
         return spark.read.format("kafka").options(**self._subscription).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return number_lines(located_lines(self.records(spark)))
+        return number_lines(located_lines(self.records(spark))).drop("log")
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.stream_options(batch_limit))

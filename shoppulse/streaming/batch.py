@@ -1,31 +1,38 @@
 """What a job's ``foreachBatch`` function gets to work with."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import instant, micros
-from shoppulse.plans.periods import Periods
+from shoppulse.functions.time import DAY, ZERO, instant, micros
+from shoppulse.plans.periods import FOREVER, Periods
 from shoppulse.sinks.store import Store, Table
 
+# A lone time that is further than this ahead of all others is taken for a mistake.
+_MAX_LEAP = DAY
+
 
 @dataclass(frozen=True)
 class Clock:
-    """The greatest event time seen before and after a micro-batch, in epoch microseconds."""
+    """Event time before and after a micro-batch, in epoch microseconds; ``None`` until it runs."""
 
     before: int | None
     now: int | None
-    input_ended: bool
+    input_ended: bool = False
+
+    def newly_reached(self, wait: timedelta = ZERO) -> Periods:
+        """Exactly the times that the clock has got ``wait`` ahead of during this micro-batch."""
+        first = -FOREVER if self.before is None else self.before - micros(wait) + 1
+        if self.input_ended:
+            return Periods.of([(first, FOREVER)])
+        return Periods.of([] if self.now is None else [(first, self.now - micros(wait))])
 
     def newly_due(self, wait: timedelta) -> Periods:
-        """The times of earlier events for which ``wait`` has run out during this micro-batch."""
-        if self.before is None:
-            return Periods()
-        last = self.now if self.input_ended else self.now - micros(wait)
-        return Periods.of([(self.before - micros(wait), last)])
+        """Exactly the times whose deadline, ``wait`` later, has passed during this micro-batch."""
+        return self.newly_reached(wait + timedelta.resolution)
 
     def has_passed(self, deadline: Column) -> Column:
         """Whether an event later than ``deadline`` was seen, or none can come any more."""
@@ -48,27 +55,28 @@ class MicroBatch:
         """The stretches of event time in which the new rows lie."""
         return Periods.covering(self.rows)
 
+    def window_ends(self, size: timedelta) -> Periods:
+        """Where the windows of this ``size`` end that hold a new row. Moves the :attr:`clock`."""
+        return self.periods.widened(after=size) if self.clock.now is not None else Periods()
+
+    @cached_property
+    def newest(self) -> Clock:
+        """The greatest time of any row so far, for rules that are stated in those terms."""
+        return self._move("newest", self.periods)
+
     @cached_property
     def clock(self) -> Clock:
-        """The job's clock, moved forward by the new rows. It is saved with the batch."""
-        before = self.store.progress.get("clock")
-        now = before
-        if self.periods and (before is None or self.periods.end > before):
-            now = self.store.progress["clock"] = self.periods.end
-        return Clock(before, now, self.is_last)
-
-    def require_arrival_order(self) -> None:
-        """Fail, instead of giving wrong results, if a later ``seq`` has already been processed."""
-        lowest, highest = self.rows.agg(F.min("seq"), F.max("seq")).first()
-        if lowest is None:
-            return
-        processed = self.store.progress.get("seq")
-        if processed is not None and lowest <= processed:
-            raise ValueError(
-                f"seq {lowest} was delivered after seq {processed}; this job needs its input in "
-                "arrival order, so replay an unordered table as a single batch"
-            )
-        self.store.progress["seq"] = highest
+        """The time by which deadlines pass. It is saved with the batch.
+
+        It follows the greatest time seen, but does not leap ahead by more than a day until a second
+        time near the new one bears it out. One wrong row thus cannot expire every deadline.
+        """
+        return self._move_warily("clock", self.periods)
+
+    def feed_clock(self, feed: str, wary: bool = True) -> Clock:
+        """Like :attr:`clock`, or else :attr:`newest`, for one feed's lines. Call it once a batch."""
+        periods = Periods.covering(self.rows.where(F.col("feed") == feed))
+        return (self._move_warily if wary else self._move)(f"{feed} clock", periods)
 
     def hold_until_due(self, waiting: Table, changed: DataFrame, is_due: Column) -> DataFrame:
         """Keep results that are not yet due in the table ``waiting``.
@@ -79,3 +87,33 @@ class MicroBatch:
         unchanged = self.store.read(waiting).join(changed, list(waiting.key), "left_anti")
         self.store.replace(waiting, changed.unionByName(unchanged).where(~is_due))
         return changed.unionByName(unchanged.where(is_due))
+
+    def _move(self, name: str, periods: Periods) -> Clock:
+        before = now = self.store.progress.get(name)
+        if periods and (before is None or periods.end > before):
+            now = self.store.progress[name] = periods.end
+        return Clock(before, now)
+
+    def _move_warily(self, name: str, periods: Periods) -> Clock:
+        progress = self.store.progress
+        known = [progress.get(name), *progress.get(f"{name} doubts", [])]
+        periods |= Periods.of((time, time) for time in known if time is not None)
+        stretches, doubts = list(periods.bridged(_MAX_LEAP).ranges), []
+        while len(stretches) > 1 and stretches[-1][0] == stretches[-1][1] != known[0]:
+            doubts.append(stretches.pop()[0])
+        progress[f"{name} doubts"] = doubts
+        return replace(self._move(name, Periods.of(stretches)), input_ended=self.is_last)
+
+
+def closed_periods(store: Store) -> Periods:
+    """The ends of the windows that a job's input has gone past. Later ones are still filling."""
+    return Periods.of([(-FOREVER, _time_reached(store))])
+
+
+def open_periods(store: Store) -> Periods:
+    """All times but the :func:`closed_periods`."""
+    return Periods.of([(_time_reached(store) + 1, FOREVER)])
+
+
+def _time_reached(store: Store) -> int:
+    return store.progress.get("newest", store.progress.get("clock", -FOREVER))

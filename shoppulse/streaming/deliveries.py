@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.plans.lineage import cached
+from shoppulse.plans.lineage import cached, scratch_scope
 from shoppulse.session import job_defaults
 from shoppulse.sinks.store import Store
 from shoppulse.sources.feeds import Feed, parse_all
@@ -24,7 +24,8 @@ def merge_delivery(
     """Apply ``history``, unless an earlier run did, and then the well-formed lines of ``delivery``.
 
     A delivery is recognised by its content, so it has no effect a second time, even under another
-    name. Until it is applied in full, readers see the tables as they were.
+    name. Until it is applied in full, readers see the tables as they were. Returns the store as it
+    stood right after the delivery, whatever has been done to it since.
     """
     spark = history.sparkSession
     store = Store(spark, output)
@@ -32,14 +33,17 @@ def merge_delivery(
 
     def once(label: str, rows: DataFrame, step: Apply) -> None:
         if not store.is_done(label):
+            store.tidy()
             with store.step(label):
                 step(MicroBatch(rows, store, label))
 
-    parsed = parse_all({feed: source.read(spark) for feed, source in delivery.items()})
-    with job_defaults(spark), cached(parsed) as lines:
-        once("history", history, apply)
-        once(_fingerprint(lines), lines, screened(apply, output))
-    return store
+    with job_defaults(spark), scratch_scope(spark):
+        parsed = parse_all({feed: source.read(spark) for feed, source in delivery.items()})
+        with cached(parsed) as lines:
+            label = _fingerprint(lines)
+            once("history", history, apply)
+            once(label, lines, screened(apply, output))
+    return Store(spark, output, as_of=label)
 
 
 def _fingerprint(lines: DataFrame) -> str:

@@ -6,49 +6,40 @@ Each micro-batch recomputes only the keys and the stretch of event time that its
 with the same skew-proof operators that a backfill uses, and writes the difference.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import ZERO, shifted
-from shoppulse.operators.sliding import SlidingWindows, merged_spans
+from shoppulse.operators.ranking import top_n
+from shoppulse.operators.sliding import SlidingWindows, merged_spans, window_leaders
+from shoppulse.plans.lineage import materialized
 from shoppulse.plans.periods import Periods
-from shoppulse.plans.skew import salted_join
-from shoppulse.sinks.store import Table
+from shoppulse.sinks.store import Table, with_keys
 from shoppulse.streaming.batch import MicroBatch
 
 
-def revise_windows(
-    batch: MicroBatch,
-    spans: DataFrame,
-    windows: SlidingWindows,
-    compute: Callable[[DataFrame], DataFrame],
-    result: Table,
-) -> None:
-    """Add the batch's ``spans`` to the stored ones and ``compute`` the windows they reach anew."""
-    spans = merged_spans(spans).withColumn("first_end", windows.end(F.col("first")))
-    history = Table("state/spans", spans.schema.toNullable().toDDL(), time="first_end")
-    batch.store.append(history, spans)
-    reached = batch.periods.widened(after=windows.size)
-    context = batch.store.read(history, reached.widened(before=windows.size))
-    batch.store.revise(result, compute(context), reached)
-
-
 @dataclass(frozen=True)
 class Revision:
-    """The results that a micro-batch may change: those of the distinct ``keys`` in ``periods``."""
+    """The results that a micro-batch may change: those of the ``touched`` keys in ``periods``."""
 
     batch: MicroBatch
-    keys: DataFrame
+    touched: DataFrame
     periods: Periods
 
+    @cached_property
+    def keys(self) -> DataFrame:
+        """The distinct keys, as a table whose size tells Spark whether it can be broadcast."""
+        return materialized(self.touched.distinct())
+
     def stored(self, table: Table, periods: Periods | None = None) -> DataFrame:
         """The rows of a table that have one of the keys and lie in the periods."""
-        rows = self.batch.store.read(table, self.periods if periods is None else periods)
-        return salted_join(rows, self.keys, self.keys.columns, "left_semi")
+        store, periods = self.batch.store, self.periods if periods is None else periods
+        return store.read(table, periods, self.keys if table in store else None)
 
     def write(self, table: Table, rows: DataFrame, wait: timedelta | None = None) -> None:
         """Replace those results by ``rows``, leaving out any that is less than ``wait`` old."""
@@ -64,24 +55,59 @@ def revise_keys(
     keys: Sequence[str],
     before: timedelta = ZERO,
     after: timedelta | None = ZERO,
-    wait: timedelta | None = None,
+    due: Periods = Periods(),
 ) -> tuple[DataFrame, Revision]:
     """Add ``events`` to ``history``. Returns all events needed to revise what they influence.
 
     An event influences its key's results from ``before`` it until ``after`` it, or all later ones
-    if ``after`` is ``None``. If results are held back for ``wait``, those that have now waited long
-    enough are revised too, although their keys may have no new event.
+    if ``after`` is ``None``. Results that were held back and are now ``due`` are revised too,
+    although their keys may have no new event.
     """
     events = events.to(history.fields)
     periods = batch.periods
     if after is None:
-        periods, after = periods.until(batch.clock.now), ZERO
-    periods, touched = periods.widened(before, after), events
-    if wait is not None:
-        due = batch.clock.newly_due(wait)
-        periods, touched = periods | due, touched.unionByName(batch.store.read(history, due))
-
-    revision = Revision(batch, touched.select(*keys).distinct(), periods)
-    earlier = revision.stored(history, periods.widened(before=after, after=before))
+        periods, after = periods.onwards(), ZERO
+    touched = events.unionByName(batch.store.read(history, due))
+    revision = Revision(batch, touched.select(*keys), periods.widened(before, after) | due)
+    earlier = revision.stored(history, revision.periods.widened(before=after, after=before))
     batch.store.append(history, events)
     return events.unionByName(earlier), revision
+
+
+def revise_spans(
+    batch: MicroBatch, name: str, spans: DataFrame, key: str, windows: SlidingWindows
+) -> tuple[DataFrame, DataFrame, Revision]:
+    """Add the batch's ``spans`` to the history ``name``, for a result that is computed per ``key``.
+
+    Returns the earlier spans of the same keys that reach the same windows, and the new ones.
+    """
+    store, reached = batch.store, batch.window_ends(windows.size)
+    spans = merged_spans(spans).withColumn("first_end", windows.end(F.col("first")))
+    history = Table(f"state/{name}", spans.schema.toNullable().toDDL(), time="first_end")
+    has_history, earlier = history in store, store.read(history, reached.widened(windows.size))
+    store.append(history, spans)
+    new = store.latest_changes(history).select(history.columns)
+    revision = Revision(batch, new.select(key).dropna(), reached)
+    return with_keys(earlier, revision.keys) if has_history else earlier, new, revision
+
+
+def revise_leaders(
+    batch: MicroBatch, spans: DataFrame, windows: SlidingWindows, top: int, ranking: Table
+) -> None:
+    """Bring a table of ``window_end``, ``rank``, a key and its count up to date with new spans.
+
+    Counts only rise, so a window's leaders are among its old leaders and the keys with a new span.
+    Only the latter are counted again.
+    """
+    *_, key, count = ranking.columns
+    name = f"{ranking.name.removeprefix('state/')}_spans"
+    earlier, new, revision = revise_spans(batch, name, spans, key, windows)
+    leaders = window_leaders(earlier.unionByName(new), key, windows, top, count)
+    if ranking in batch.store:
+        contenders = (
+            leaders.unionByName(batch.store.read(ranking, revision.periods))
+            .groupBy("window_end", key)
+            .agg(F.max(count).alias(count))
+        )
+        leaders = top_n(contenders, ["window_end"], [F.desc(count), key], top)
+    batch.store.revise(ranking, leaders, revision.periods)

@@ -4,8 +4,9 @@ Spark's checkpoint, kept in the same folder, decides which input a micro-batch h
 makes the batch's writes all-or-nothing and recognises a batch that Spark hands over again.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions.time import interval_text
-from shoppulse.plans.lineage import cached
+from shoppulse.plans.lineage import cached, materialized, scratch_scope
 from shoppulse.session import job_defaults
 from shoppulse.sinks.store import Store
 from shoppulse.sinks.tables import append_batch, read_back
@@ -25,6 +26,8 @@ from shoppulse.streaming.batch import MicroBatch
 
 Apply = Callable[[MicroBatch], None]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -32,15 +35,18 @@ class Run:
 
     Attributes:
         every: Keep running and start a micro-batch at this interval.
-        batch_limit: Take at most this many input files, or Kafka records, at a time.
+        batch_limit: Take at most this many input files, or Kafka records, at a time. A job that
+            depends on arrival order takes a stored table in ranges of ``seq`` of about that size.
         final: No more input will come, so all deadlines pass and all sessions close at the end.
-        show: Print a sample of each micro-batch's results to the console.
+        show: Print each micro-batch's results to the console.
+        show_rows: Print at most this many rows per table and micro-batch, instead of all.
     """
 
     every: timedelta | None = None
     batch_limit: int | None = None
     final: bool = False
     show: bool = False
+    show_rows: int | None = None
 
     def __post_init__(self) -> None:
         if self.final and self.every is not None:
@@ -54,16 +60,31 @@ TO_THE_END = Run(final=True)
 class Flow:
     """A stream, and the function that applies each of its micro-batches to an output folder.
 
-    ``mode`` is Spark's output mode. ``settings`` are the job's parameters; a later run on the same
-    folder must repeat them.
+    ``settings`` are the job's parameters; a later run on the same folder must repeat them.
+
+    Args:
+        in_order: The job depends on the order of ``seq``, which a table's files need not follow.
+            Its stream must take all available files at once, and is cut by ``seq`` instead.
+        reads_once: ``apply`` runs a single action on the rows, so they are not cached.
+        announce: Called with the store after each step has become visible.
     """
 
     def __init__(
-        self, stream: DataFrame, output: str, apply: Apply, mode: str = "update", **settings: object
+        self,
+        stream: DataFrame,
+        output: str,
+        apply: Apply,
+        *,
+        in_order: bool = False,
+        reads_once: bool = False,
+        announce: Callable[[Store], None] | None = None,
+        **settings: object,
     ):
         self.stream = stream
-        self.mode = mode
         self.apply = apply
+        self.in_order = in_order
+        self.reads_once = reads_once
+        self.announce = announce
         self.store = Store(stream.sparkSession, output)
         self.store.keep_settings(**settings)
 
@@ -72,9 +93,9 @@ class Flow:
         # Without a limit on its size, one micro-batch takes all the input that is left.
         is_last = run.final and run.batch_limit is None
         writer = (
-            self.stream.writeStream.outputMode(self.mode)
+            self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.path}/_checkpoint")
-            .foreachBatch(lambda rows, number: self._step(rows, str(number), run, is_last))
+            .foreachBatch(lambda rows, number: self._take(rows, str(number), run, is_last))
         )
         if run.every is None:
             writer = writer.trigger(availableNow=True)
@@ -84,23 +105,58 @@ class Flow:
 
     def finish(self, run: Run) -> None:
         """Tell the job that its input has ended, unless the last micro-batch already did."""
-        last_open_batch = self.store.progress.get("open_after")
-        if last_open_batch is not None:
+        progress = self.store.progress
+        if "batch" in progress and not progress["ended"]:
             nothing = empty_table(self.stream.sparkSession, self.stream.schema)
-            self._step(nothing, f"{last_open_batch}-end", run, is_last=True)
+            self._step(nothing, f"{progress['batch']}-end", run, is_last=True)
 
-    def _step(self, rows: DataFrame, label: str, run: Run, is_last: bool) -> None:
-        if self.store.is_done(label):
+    def _take(self, rows: DataFrame, batch: str, run: Run, is_last: bool) -> None:
+        """Apply what is left of one of Spark's micro-batches, in one step or in several."""
+        progress = self.store.progress
+        is_repeat = progress.get("batch") == batch
+        if is_repeat and progress["rest"] is None:
             # Spark's own state is only saved when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
+        with scratch_scope(rows.sparkSession):
+            ranges = progress["rest"] if is_repeat else self._seq_ranges(rows, run)
+            for part, suffix, rest in _parts(rows, ranges):
+                ends = is_last and rest is None
+                self._step(part, batch + suffix, run, ends, batch=batch, rest=rest)
+
+    def _seq_ranges(self, rows: DataFrame, run: Run) -> list[int] | None:
+        """The lowest and highest ``seq`` and a range's width, if the batch is to be cut."""
+        if not self.in_order or run.batch_limit is None:
+            return None
+        extent = F.min("seq"), F.max("seq"), F.approx_count_distinct("_file")
+        located = rows.withColumn("_file", F.input_file_name())
+        lowest, highest, file_count = located.agg(*extent).first()
+        if file_count <= run.batch_limit:
+            return None
+        return [lowest, highest, (highest - lowest) * run.batch_limit // file_count + 1]
+
+    def _step(self, rows: DataFrame, label: str, run: Run, is_last: bool, **done: object) -> None:
+        self.store.tidy()
         # Spark 4.1 fails to cache the bare output of a sort-based aggregate, whose sort order can
         # name a column that is gone. Any projection clears that up.
-        with cached(rows.withColumn("_kept", F.lit(True))) as kept, self.store.step(label):
-            self.apply(MicroBatch(kept.drop("_kept"), self.store, label, is_last))
-            self.store.progress["open_after"] = None if is_last else label
+        rows = rows.withColumn("_kept", F.lit(True))
+        with nullcontext(rows) if self.reads_once else cached(rows), self.store.step(label):
+            self.apply(MicroBatch(rows.drop("_kept"), self.store, label, is_last))
+            if self.in_order:
+                self._warn_if_overtaken(rows)
+            self.store.progress.update(done, ended=is_last)
+        if self.announce:
+            self.announce(self.store)
         if run.show:
-            _show_results(self.store)
+            _show_results(self.store, run.show_rows)
+
+    def _warn_if_overtaken(self, rows: DataFrame) -> None:
+        lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+        if lowest is not None:
+            processed = self.store.progress.get("seq", lowest - 1)
+            if lowest <= processed:
+                _log.warning("seq %d came after seq %d and counts as later", lowest, processed)
+            self.store.progress["seq"] = max(processed, highest)
 
 
 def run_flows(run: Run, *flows: Flow) -> Store:
@@ -135,9 +191,9 @@ def screened(apply: Apply, output: str) -> Apply:
     """Put malformed lines into ``output/quarantine`` and pass on only the well-formed ones."""
 
     def screen(batch: MicroBatch) -> None:
-        with _numbered(batch) as parsed:
-            append_batch(malformed(parsed), f"{output}/quarantine", batch.label)
-            apply(MicroBatch(well_formed(parsed), batch.store, batch.label, batch.is_last))
+        parsed = _numbered(batch)
+        append_batch(malformed(parsed), f"{output}/quarantine", batch.label)
+        apply(MicroBatch(well_formed(parsed), batch.store, batch.label, batch.is_last))
 
     return screen
 
@@ -154,54 +210,64 @@ def run_on_lines(
     output: str,
     run: Run,
     apply: Apply,
+    *,
+    in_order: bool = False,
+    announce: Callable[[Store], None] | None = None,
     **settings: object,
 ) -> Store:
-    """Run a job whose ``apply`` takes the well-formed lines of each micro-batch."""
-    lines = _stream_lines(spark, sources, run)
-    return run_flows(run, Flow(lines, output, screened(apply, output), **settings))
-
-
-def run_aggregate_on_lines(
-    spark: SparkSession,
-    sources: Mapping[Feed, LineSource],
-    output: str,
-    run: Run,
-    aggregate: Callable[[DataFrame], DataFrame],
-    apply: Apply,
-    **settings: object,
-) -> Store:
-    """Run a job whose ``apply`` takes the updated rows of a streaming ``aggregate`` over lines.
+    """Run a job whose ``apply`` takes the well-formed lines of each micro-batch.
 
-    A streaming query has a single output, so a second query takes care of the quarantine.
+    The keyword arguments are those of :class:`Flow`.
     """
-    lines = _stream_lines(spark, sources, run)
-    screening = Flow(lines, f"{output}/state/screening", screened(lambda batch: None, output))
-    main = Flow(aggregate(well_formed(lines)), output, apply, **settings)
-    return run_flows(run, screening, main)
-
-
-def _stream_lines(spark: SparkSession, sources: Mapping[Feed, LineSource], run: Run) -> DataFrame:
-    return parse_all(
-        {feed: source.stream(spark, run.batch_limit) for feed, source in sources.items()}
-    )
+    streams = {feed: source.stream(spark, run.batch_limit) for feed, source in sources.items()}
+    # Lines that are numbered as they are read are always in order.
+    in_order = in_order and all("seq" in stream.columns for stream in streams.values())
+    if in_order and run.batch_limit:
+        streams = {feed: source.stream(spark) for feed, source in sources.items()}
+    lines, screen = parse_all(streams), screened(apply, output)
+    flow = Flow(lines, output, screen, in_order=in_order, announce=announce, **settings)
+    return run_flows(run, flow)
+
+
+def print_reports(reports: DataFrame, *order: str) -> None:
+    """Print the column ``report`` in the given order, fetching one partition at a time."""
+    for (report,) in reports.orderBy(*order).select("report").toLocalIterator():
+        print(report)
+
+
+def _parts(
+    rows: DataFrame, ranges: list[int] | None
+) -> Iterator[tuple[DataFrame, str, list[int] | None]]:
+    """The rows of each range of ``seq``, a suffix that names it, and the ranges after it."""
+    if ranges is None:
+        yield rows, "", None
+        return
+    lowest, highest, width = ranges
+    starts = range(lowest, highest + 1, width)
+    rows = materialized(rows.repartitionByRange(len(starts), "seq"))
+    for start in starts:
+        last = min(start + width - 1, highest)
+        rest = [last + 1, highest, width] if last < highest else None
+        yield rows.where(F.col("seq").between(start, last)), f"-from-{start}", rest
 
 
-@contextmanager
-def _numbered(batch: MicroBatch) -> Iterator[DataFrame]:
+def _numbered(batch: MicroBatch) -> DataFrame:
     """The batch's lines with a ``seq``, continuing the job's own count if the source has none."""
     if "origin" not in batch.rows.columns:
-        yield batch.rows
-        return
+        return batch.rows
     if "seq" in batch.rows.columns:
         raise ValueError("the sources of one job must all be tables, or all text files or topics")
     start = batch.store.progress.get("lines", 0)
-    with cached(number_lines(batch.rows, start)) as lines:
-        batch.store.progress["lines"] = start + lines.count()
-        yield lines
+    lines = number_lines(batch.rows, start)
+    batch.store.progress["lines"] = start + lines.count()
+    return lines
 
 
-def _show_results(store: Store) -> None:
+def _show_results(store: Store, limit: int | None) -> None:
     for table in store.written:
         if not table.name.startswith("state/"):
-            print(f"{table.name}>")
-            store.latest_changes(table).show(truncate=False)
+            changes = store.latest_changes(table).drop("step")
+            changes = changes if limit is None else changes.limit(limit)
+            as_text = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+            for (change,) in changes.select(as_text).toLocalIterator():
+                print(f"{table.name}> {change}")

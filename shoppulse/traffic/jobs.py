@@ -2,22 +2,21 @@
 
 The streaming jobs update a window's row as views arrive, without waiting for the window to end.
 Where a job takes ``max_lateness``, late views count however late they are unless it is set; then
-Spark forgets windows that ended that long ago and drops their views.
+windows that had ended that long before a micro-batch stay as they are, and their views are dropped.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
 from shoppulse.functions.hashing import BITMAP_BITS, BITMAP_SEED
-from shoppulse.functions.time import HOUR, instant, tumbling
+from shoppulse.functions.time import HOUR, instant, shifted, window_end
 from shoppulse.operators.bloom import BLOOM_SCHEMA, bloom_filter, with_membership
 from shoppulse.operators.sliding import SlidingWindows
-from shoppulse.plans.lineage import cached
-from shoppulse.plans.periods import Periods
+from shoppulse.plans.lineage import cached, materialized
 from shoppulse.shoppers.events import views
 from shoppulse.sinks.store import Store, Table
 from shoppulse.sinks.tables import write_by_day
@@ -26,9 +25,9 @@ from shoppulse.sources.lines import LineSource
 from shoppulse.sources.tables import SCHEMAS, read_table, stream_table
 from shoppulse.streaming.batch import MicroBatch
 from shoppulse.streaming.deliveries import merge_delivery
-from shoppulse.streaming.revisions import revise_windows
-from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_aggregate_on_lines, run_flows
-from shoppulse.streaming.state import first_arrivals, forgetting_after
+from shoppulse.streaming.revisions import revise_spans
+from shoppulse.streaming.runner import CATCH_UP, Flow, Run, run_flows, run_on_lines
+from shoppulse.streaming.state import forgetting_after
 from shoppulse.traffic import counts, sketches
 
 
@@ -44,8 +43,8 @@ PUNCTUAL_VIEWS = _per_window("punctual_views", "pv bigint, dropped_views bigint"
 DROPPED_VIEWS = Table("dropped_views", SCHEMAS["behaviors"], time="ts")
 KNOWN_VISITORS = Table("known_visitors", BLOOM_SCHEMA)
 
-_BITMAP_CHUNKS = _per_window("state/bitmap_chunks", "chunk bigint, uv bigint", "chunk")
-_SEEN = Table("state/visitors", "window_end timestamp, user_id bigint", time="window_end")
+_BITMAP_CHUNKS = _per_window("state/bitmap_chunks", "chunk bigint, bitmap binary", "chunk")
+_SEEN = _per_window("state/visitors", "user_id bigint", "user_id")
 
 
 def page_views_job(
@@ -59,13 +58,10 @@ def page_views_job(
 ) -> DataFrame:
     """Count page views per tumbling window from a stream of behavior lines."""
 
-    def count(events: DataFrame) -> DataFrame:
-        return counts.page_views(forgetting_after(events, max_lateness), size)
-
     def apply(batch: MicroBatch) -> None:
-        batch.store.upsert(PAGE_VIEWS, batch.rows)
+        batch.store.add(PAGE_VIEWS, counts.page_views(batch.rows, size), batch.window_ends(size))
 
-    store = run_aggregate_on_lines(spark, {BEHAVIOR: source}, output, run, count, apply, size=size)
+    store = _count_lines(spark, source, output, run, apply, size, max_lateness)
     return store.read(PAGE_VIEWS)
 
 
@@ -80,18 +76,13 @@ def unique_visitors_job(
 ) -> DataFrame:
     """Count distinct visitors per tumbling window exactly from a stream of behavior lines.
 
-    The state has one entry per window and user, spread over all executors.
+    The job stores one row per window and user, and looks up only the users of a micro-batch.
     """
 
-    def newcomers(events: DataFrame) -> DataFrame:
-        viewed = views(forgetting_after(events, max_lateness))
-        return first_arrivals(viewed, [tumbling(size), "user_id"]).select("window.end")
-
     def apply(batch: MicroBatch) -> None:
-        batch.store.add(VISITORS, batch.rows.groupBy("end").count().toDF("window_end", "uv"))
+        _add_traffic(batch, size, VISITORS)
 
-    sources = {BEHAVIOR: source}
-    store = run_aggregate_on_lines(spark, sources, output, run, newcomers, apply, size=size)
+    store = _count_lines(spark, source, output, run, apply, size, max_lateness)
     return store.read(VISITORS)
 
 
@@ -112,18 +103,19 @@ def bitmap_visitors_job(
     can be too low but never too high.
     """
 
-    def chunks(events: DataFrame) -> DataFrame:
-        return sketches.bitmap_chunks(forgetting_after(events, max_lateness), size, bits, seed)
-
     def apply(batch: MicroBatch) -> None:
-        batch.store.upsert(_BITMAP_CHUNKS, batch.rows)
-        touched = Periods.covering(batch.rows, "window_end")
-        totals = sketches.bitmap_totals(batch.store.read(_BITMAP_CHUNKS, touched))
-        batch.store.revise(VISITORS, totals, touched)
-
-    store = run_aggregate_on_lines(
-        spark, {BEHAVIOR: source}, output, run, chunks, apply, size=size, bits=bits, seed=seed
-    )
+        store, touched = batch.store, batch.window_ends(size)
+        chunks, keys = sketches.bitmap_chunks(batch.rows, size, bits, seed), None
+        if _BITMAP_CHUNKS in store:
+            chunks = materialized(chunks)
+            keys = chunks.select(*_BITMAP_CHUNKS.key)
+        before = store.read(_BITMAP_CHUNKS, touched, keys)
+        store.upsert(_BITMAP_CHUNKS, sketches.merged_chunks(chunks.unionByName(before)))
+        after = store.latest_changes(_BITMAP_CHUNKS)
+        store.add(VISITORS, _gains(*map(sketches.bitmap_totals, (before, after))), touched)
+
+    settings = {"bits": bits, "seed": seed}
+    store = _count_lines(spark, source, output, run, apply, size, max_lateness, **settings)
     return store.read(VISITORS)
 
 
@@ -143,7 +135,8 @@ def estimated_visitors_job(
     def apply(batch: MicroBatch) -> None:
         batch.store.upsert(ESTIMATED_VISITORS, batch.rows)
 
-    return run_flows(run, Flow(estimates, output, apply, size=size)).read(ESTIMATED_VISITORS)
+    flow = Flow(estimates, output, apply, reads_once=True, size=size, max_lateness=max_lateness)
+    return run_flows(run, flow).read(ESTIMATED_VISITORS)
 
 
 def sliding_visitors_job(
@@ -154,13 +147,19 @@ def sliding_visitors_job(
     windows: SlidingWindows = counts.VISITOR_WINDOWS,
     run: Run = CATCH_UP,
 ) -> DataFrame:
-    """Keep page views and exact visitors of every sliding window current from a stream."""
+    """Keep page views and exact visitors of every sliding window current from a stream.
+
+    Users count independently, so a micro-batch adds what its own users have gained.
+    """
     events = stream_table(spark, behaviors, "behaviors", run.batch_limit)
     viewed = views(events, "ts").select("user_id", "behavior", "ts")
-    count = partial(counts.sliding_visitors, windows=windows)
 
     def apply(batch: MicroBatch) -> None:
-        revise_windows(batch, counts.visitor_spans(batch.rows, windows), windows, count, TRAFFIC)
+        spans = counts.visitor_spans(batch.rows, windows)
+        earlier, new, revision = revise_spans(batch, "spans", spans, "user_id", windows)
+        before = counts.sliding_visitors(earlier, windows)
+        after = counts.sliding_visitors(earlier.unionByName(new), windows)
+        batch.store.add(TRAFFIC, _gains(before, after).where(F.col("pv") > 0), revision.periods)
 
     return run_flows(run, Flow(viewed, output, apply, windows=windows)).read(TRAFFIC)
 
@@ -178,19 +177,19 @@ def punctual_views_job(
     A window's ``pv`` is final as soon as a newer event arrives. Views that come after that are
     counted in ``dropped_views`` and kept in a table of that name.
     """
-    events = stream_table(spark, behaviors, "behaviors", run.batch_limit).where(not_null("ts"))
+    events = stream_table(spark, behaviors, "behaviors").where(not_null("ts"))
 
     def apply(batch: MicroBatch) -> None:
-        batch.require_arrival_order()
         is_late = F.col("is_late")
-        viewed = counts.timed_views(batch.rows, size, instant(batch.clock.before))
+        viewed = counts.timed_views(batch.rows, size, instant(batch.newest.before))
         batch.store.append(DROPPED_VIEWS, viewed.where(is_late))
         per_window = viewed.groupBy("window_end").agg(
             F.count_if(~is_late).alias("pv"), F.count_if(is_late).alias("dropped_views")
         )
-        batch.store.add(PUNCTUAL_VIEWS, per_window, batch.periods.widened(after=size))
+        batch.store.add(PUNCTUAL_VIEWS, per_window, batch.window_ends(size))
 
-    return run_flows(run, Flow(events, output, apply, size=size)).read(PUNCTUAL_VIEWS)
+    flow = Flow(events, output, apply, in_order=True, size=size)
+    return run_flows(run, flow).read(PUNCTUAL_VIEWS)
 
 
 def traffic_merge_job(
@@ -208,16 +207,7 @@ def traffic_merge_job(
     """
 
     def apply(batch: MicroBatch) -> None:
-        touched = batch.periods.widened(after=size)
-        seen = batch.store.read(_SEEN, touched).withColumn("seen", F.lit(True))
-        is_new = not_null("user_id") & F.col("seen").isNull()
-        per_user = counts.windowed_views(batch.rows, size).groupBy("window_end", "user_id").count()
-        with cached(per_user.join(seen, ["window_end", "user_id"], "left")) as visitors:
-            batch.store.append(_SEEN, visitors.where(is_new))
-            gains = visitors.groupBy("window_end").agg(
-                F.sum("count").alias("pv"), F.count_if(is_new).alias("uv")
-            )
-            batch.store.add(TRAFFIC, gains, touched)
+        _add_traffic(batch, size, TRAFFIC)
 
     history = read_table(spark, behaviors, "behaviors")
     store = merge_delivery(history, {BEHAVIOR: delivery}, output, apply, size=size)
@@ -257,3 +247,44 @@ def returning_visitors_job(spark: SparkSession, delivery: LineSource, known: str
     visitors = viewed.groupBy("user_id").agg(F.count("*").alias("view_count"))
     summary = Store(spark, known).read(KNOWN_VISITORS)
     return with_membership(visitors, "user_id", summary, "seen_before")
+
+
+def _count_lines(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    run: Run,
+    count: Callable[[MicroBatch], None],
+    size: timedelta,
+    max_lateness: timedelta | None,
+    **settings: object,
+) -> Store:
+    def apply(batch: MicroBatch) -> None:
+        if max_lateness is not None and batch.clock.before is not None:
+            expiry = shifted(window_end("ts", size), max_lateness)
+            timely = batch.rows.where(expiry > instant(batch.clock.before))
+            batch = MicroBatch(timely, batch.store, batch.label, batch.is_last)
+        count(batch)
+
+    settings |= {"size": size, "max_lateness": max_lateness}
+    return run_on_lines(spark, {BEHAVIOR: source}, output, run, apply, **settings)
+
+
+def _add_traffic(batch: MicroBatch, size: timedelta, totals: Table) -> None:
+    """Add a batch's views, and its users that their window has not seen, to ``totals``."""
+    store, touched = batch.store, batch.window_ends(size)
+    is_new = not_null("user_id") & F.col("stored").isNull()
+    per_user = counts.windowed_views(batch.rows, size).groupBy(*_SEEN.key).count()
+    with cached(store.with_stored(_SEEN, per_user, touched)) as visitors:
+        store.upsert(_SEEN, visitors.where(is_new))
+        gains = visitors.groupBy("window_end").agg(
+            F.sum("count").alias("pv"), F.count_if(is_new).alias("uv")
+        )
+        store.add(totals, gains, touched)
+
+
+def _gains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """By how much the figures of each ``window_end`` have grown."""
+    figures = after.drop("window_end").columns
+    both = after.unionByName(before.withColumns({name: -F.col(name) for name in figures}))
+    return both.groupBy("window_end").agg(*(F.sum(name).alias(name) for name in figures))

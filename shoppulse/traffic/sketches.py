@@ -21,25 +21,32 @@ _SKETCH_PRECISION = 14
 def bitmap_chunks(
     behaviors: DataFrame, size: timedelta = HOUR, bits: int = BITMAP_BITS, seed: int = BITMAP_SEED
 ) -> DataFrame:
-    """Set one bit per visitor and count the bits in each 4 KiB chunk of a window's bitmap.
+    """Set one bit per visitor: each 4 KiB ``chunk`` of a window that has any, with its ``bitmap``.
 
-    Works on a table or a stream. The chunks spread one window's bitmap over the cluster.
+    The chunks spread one window's bitmap over the cluster.
     """
     # Spark's bitmap functions number bits from 1.
     bit = F.col("bit_offset") + 1
-    chunk = F.bitmap_construct_agg(F.bitmap_bit_position(bit))
     return (
-        views(behaviors, "user_id", "ts")
-        .withColumn("bit_offset", bit_offset("user_id", bits, seed))
-        .groupBy(tumbling(size), F.bitmap_bucket_number(bit).alias("chunk"))
-        .agg(F.bitmap_count(chunk).alias("uv"))
-        .select(F.col("window.end").alias("window_end"), "chunk", "uv")
+        windowed_views(behaviors, size, "user_id")
+        .select("window_end", bit_offset("user_id", bits, seed).alias("bit_offset"))
+        .distinct()
+        .withColumn("chunk", F.bitmap_bucket_number(bit))
+        # Single bits are far smaller to shuffle than a sparse chunk from every task.
+        .repartition("window_end", "chunk")
+        .groupBy("window_end", "chunk")
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bitmap"))
     )
 
 
+def merged_chunks(chunks: DataFrame) -> DataFrame:
+    """The union of the :func:`bitmap_chunks` of several batches."""
+    return chunks.groupBy("window_end", "chunk").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+
+
 def bitmap_totals(chunks: DataFrame) -> DataFrame:
     """Visitors per window from :func:`bitmap_chunks`. Users who share a bit count once."""
-    return chunks.groupBy("window_end").agg(F.sum("uv").alias("uv"))
+    return chunks.groupBy("window_end").agg(F.sum(F.bitmap_count("bitmap")).alias("uv"))
 
 
 def bitmap_losses(

@@ -1,24 +1,25 @@
 """Jobs that rank URLs."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoppulse.functions.time import instant
+from shoppulse.functions.time import instant, shifted
 from shoppulse.operators.ordered import with_clock
-from shoppulse.operators.sliding import SlidingWindows
-from shoppulse.plans.lineage import materialized
-from shoppulse.sinks.store import Table
+from shoppulse.operators.sliding import SlidingWindows, punctual_spans
+from shoppulse.plans.lineage import cached, scratch_scope
+from shoppulse.plans.skew import salted_join
+from shoppulse.sinks.store import Store, Table
 from shoppulse.sinks.tables import write_text_by_day
 from shoppulse.sources.feeds import access_feed
 from shoppulse.sources.lines import LineSource
-from shoppulse.sources.tables import read_table
+from shoppulse.sources.tables import SCHEMAS, read_table
 from shoppulse.streaming.batch import MicroBatch
-from shoppulse.streaming.revisions import revise_windows
-from shoppulse.streaming.runner import CATCH_UP, Run, run_on_lines
-from shoppulse.web.lateness import ALLOWED_LATENESS, DELAY, admitted_spans
-from shoppulse.web.urls import URL_WINDOWS, hot_urls, leading_urls, url_leaderboard
+from shoppulse.streaming.revisions import revise_leaders
+from shoppulse.streaming.runner import CATCH_UP, Run, print_reports, run_on_lines
+from shoppulse.web.lateness import ALLOWED_LATENESS, DELAY
+from shoppulse.web.urls import URL_WINDOWS, hot_urls, url_leaderboard
 
 HOT_URLS = Table(
     "hot_urls",
@@ -26,6 +27,22 @@ HOT_URLS = Table(
     key=("window_end", "rank"),
     time="window_end",
 )
+LATE_REQUESTS = Table("late_requests", f"{SCHEMAS['access_log']}, clock timestamp", time="ts")
+URL_BOARDS = Table(
+    "url_boards",
+    "window_end timestamp, status string, first_report string, report string",
+    key=("window_end",),
+    time="window_end",
+)
+PUBLISHED_BOARDS = Table(
+    "published_boards",
+    "window_end timestamp, is_correction boolean, report string",
+    time="window_end",
+)
+
+_FIRST_STANDINGS = Table("state/first_standings", HOT_URLS.schema, HOT_URLS.key, HOT_URLS.time)
+_STANDINGS = Table("state/standings", HOT_URLS.schema, HOT_URLS.key, HOT_URLS.time)
+_LOG_CLOCKS = Table("state/log_clocks", "log string, newest timestamp", key=("log",))
 
 
 def hot_urls_job(
@@ -38,26 +55,89 @@ def hot_urls_job(
     delay: timedelta = DELAY,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
     zone: str = "UTC",
+    side_by_side: bool = False,
     run: Run = CATCH_UP,
 ) -> DataFrame:
     """Keep the busiest URLs of every sliding window current from a stream of web server lines.
 
     A late request revises a window's whole ranking, until a request was seen that lies ``delay``
-    plus ``allowed_lateness`` beyond the window's end. ``zone`` is the time zone of the log.
+    plus ``allowed_lateness`` beyond the window's end. Requests that miss a window for that reason
+    are kept in the table ``late_requests``. ``zone`` is the time zone of the log.
+
+    Set ``side_by_side`` if several servers write files or topic partitions at the same time. Each
+    of those then has a clock of its own, so the order in which they are read makes no line late.
     """
     patience = delay + allowed_lateness
-    rank = partial(leading_urls, windows=windows, top=top)
 
     def apply(batch: MicroBatch) -> None:
-        batch.require_arrival_order()
-        clocked = with_clock(batch.rows, start=instant(batch.clock.before))
-        revise_windows(batch, admitted_spans(clocked, windows, patience), windows, rank, HOT_URLS)
+        with cached(_clocked_by_log(batch) if side_by_side else _clocked(batch)) as clocked:
+            is_late = windows.first_after("ts") < windows.first_after(shifted("clock", -patience))
+            batch.store.append(LATE_REQUESTS, clocked.where(is_late))
+            spans = punctual_spans(clocked, "url", windows, patience)
+            revise_leaders(batch, spans, windows, top, HOT_URLS)
 
     settings = {"windows": windows, "top": top, "patience": patience, "zone": zone}
-    store = run_on_lines(spark, {access_feed(zone): source}, output, run, apply, **settings)
+    options = {"in_order": True, "side_by_side": side_by_side, **settings}
+    store = run_on_lines(spark, {access_feed(zone): source}, output, run, apply, **options)
     return store.read(HOT_URLS)
 
 
+def url_board_job(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    *,
+    windows: SlidingWindows = URL_WINDOWS,
+    top: int = 5,
+    delay: timedelta = DELAY,
+    allowed_lateness: timedelta = ALLOWED_LATENESS,
+    zone: str = "UTC",
+    quiet: bool = False,
+    run: Run = CATCH_UP,
+) -> DataFrame:
+    """Publish each URL leaderboard when its window closes, and correct it for late requests.
+
+    A window is ``open`` until a request lies ``delay`` beyond its end, ``closed`` for another
+    ``allowed_lateness``, and then ``final``. The table ``url_boards`` has each window's ``status``,
+    its ``first_report`` as of closing and the ``report`` that holds now. Every publication is
+    appended to ``published_boards``, which so has no open window, and is printed unless ``quiet``.
+    """
+    patience = delay + allowed_lateness
+
+    def apply(batch: MicroBatch) -> None:
+        store, newest = batch.store, batch.newest
+        with cached(_clocked(batch)) as clocked:
+            for standings, wait in ((_FIRST_STANDINGS, delay), (_STANDINGS, patience)):
+                spans = punctual_spans(clocked, "url", windows, wait)
+                revise_leaders(batch, spans, windows, top, standings)
+
+        def is_past(wait: timedelta) -> Column:
+            return shifted("window_end", wait) <= instant(newest.now)
+
+        moved_on = newest.newly_reached(delay) | newest.newly_reached(patience)
+        changed = batch.window_ends(windows.size) | moved_on
+        first = url_leaderboard(store.read(_FIRST_STANDINGS, changed).where(is_past(delay)))
+        status = F.when(is_past(patience), "final").when(is_past(delay), "closed").otherwise("open")
+        boards = (
+            url_leaderboard(store.read(_STANDINGS, changed))
+            .join(first.withColumnRenamed("report", "first_report"), "window_end", "left")
+            .withColumn("status", status)
+        )
+        with cached(store.with_stored(URL_BOARDS, boards, changed)) as boards:
+            store.append(PUBLISHED_BOARDS, _publications(boards))
+            is_same = F.struct(*URL_BOARDS.columns).eqNullSafe(F.col("stored"))
+            store.upsert(URL_BOARDS, boards.where(~is_same))
+
+    def announce(store: Store) -> None:
+        if not quiet:
+            print_reports(store.latest_changes(PUBLISHED_BOARDS), "window_end", "is_correction")
+
+    settings = {"windows": windows, "top": top, "delay": delay, "patience": patience, "zone": zone}
+    options = {"in_order": True, "announce": announce, **settings}
+    store = run_on_lines(spark, {access_feed(zone): source}, output, run, apply, **options)
+    return store.read(URL_BOARDS)
+
+
 def url_leaderboard_job(
     spark: SparkSession,
     access_log: str,
@@ -67,7 +147,40 @@ def url_leaderboard_job(
     top: int = 5,
 ) -> DataFrame:
     """Write the URL leaderboard of every window of a stored log as text, a folder per day."""
-    ranking = hot_urls(read_table(spark, access_log, "access_log"), windows, top)
-    reports = materialized(url_leaderboard(ranking))
+    with scratch_scope(spark) as scratch:
+        ranking = hot_urls(read_table(spark, access_log, "access_log"), windows, top)
+        reports = scratch.keep(url_leaderboard(ranking))
     write_text_by_day(reports, output, "window_end", "report")
     return reports
+
+
+def _clocked(batch: MicroBatch) -> DataFrame:
+    return with_clock(batch.rows, start=instant(batch.newest.before))
+
+
+def _clocked_by_log(batch: MicroBatch) -> DataFrame:
+    if "log" not in batch.rows.columns:
+        raise ValueError("only text files and Kafka partitions can lie side by side")
+    logs = batch.rows.groupBy("log").agg(F.max("ts").alias("newest"))
+    logs = batch.store.with_stored(_LOG_CLOCKS, logs)
+    moved = logs.withColumn("newest", F.greatest("newest", "stored.newest"))
+    batch.store.upsert(_LOG_CLOCKS, moved)
+    requests = salted_join(batch.rows, logs.select("log", "stored.newest"), ["log"])
+    return with_clock(requests, ["log"], start=F.col("newest"))
+
+
+def _publications(boards: DataFrame) -> DataFrame:
+    """The first report of each board that has just closed, and each report that corrects one."""
+    was_open = F.coalesce("stored.status", F.lit("open")) == "open"
+    last_published = F.when(was_open, F.col("first_report")).otherwise(F.col("stored.report"))
+    editions = F.create_map(
+        F.lit(False),
+        F.when(was_open, F.col("first_report")),
+        F.lit(True),
+        F.nullif("report", last_published),
+    )
+    return (
+        boards.where(F.col("status") != "open")
+        .select("window_end", F.explode(editions).alias("is_correction", "report"))
+        .dropna()
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.plans.lineage import scratch_folder
 from shoppulse.sources.catalog import lines_of, load, table_path
 from shoppulse.sources.feeds import ACCESS
-from shoppulse.web import jobs, lateness, urls
+from shoppulse.web import jobs, lateness, urls, visits
 
 
 def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,16 @@ def hot_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hot_urls_job(spark, lines_of(data_dir, ACCESS), scratch_folder(spark))
 
 
+def live_url_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each URL leaderboard as first published, beside the one that holds after late requests."""
+    return jobs.url_board_job(spark, lines_of(data_dir, ACCESS), scratch_folder(spark), quiet=True)
+
+
+def page_entry_exit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and page, the visits that reach it, begin or end there, or see nothing else."""
+    return visits.entries_and_exits(load(spark, data_dir, "access_log"))
+
+
 def hot_urls_leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log's URL rankings as leaderboard text."""
     access_log = table_path(data_dir, "access_log")

@@ -6,7 +6,8 @@ import pytest
 
 from shoppulse import registry
 from shoppulse.definitions import defined_names, definition
-from tests.support import TABLES, assert_same, deliver, plan, sql
+from tests.recording import recording
+from tests.support import TABLES, assert_same, deliver, sql
 from tests.test_restarts import STREAMING_JOBS
 
 QUERIES = registry.queries()
@@ -14,10 +15,12 @@ DEFINED = sorted(QUERIES.keys() & defined_names())
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(result))
-    assert_same(result, sql(small_data, definition(name)))
+def test_on_sample_data(spark, small_data, tmp_path, name):
+    with recording(spark, tmp_path / "events") as work:
+        assert_same(QUERIES[name](spark, small_data), sql(small_data, definition(name)))
+    operators = " ".join(node["nodeName"] for node in work.nodes)
+    assert "Scan" in operators
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", operators)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name not in STREAMING_JOBS])

@@ -1,17 +1,22 @@
 """Reading lines from every kind of source, and what becomes of malformed ones."""
 
+import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
 
+from shoppulse.definitions import definition
 from shoppulse.intake import jobs
+from shoppulse.sinks.store import Store
 from shoppulse.sources.feeds import ACCESS, BEHAVIOR, LOGIN, access_feed, parse
 from shoppulse.sources.lines import LineTable, TextFiles, number_lines
-from shoppulse.sources.tables import read_table
+from shoppulse.sources.tables import read_table, stream_parquet
 from shoppulse.sources.topics import FolderTopic, KafkaTopic, located_lines
-from shoppulse.streaming.runner import quarantined
+from shoppulse.streaming.runner import Run, quarantined
 from shoppulse.traffic.jobs import page_views_job
-from tests.support import EPOCH, arriving, deliver, frame, tuples
+from shoppulse.web.jobs import LATE_REQUESTS, hot_urls_job
+from tests.support import EPOCH, arriving, arrow, assert_same, at, deliver, frame, sql, tuples
 
 # The lines in this module are made up for the tests, and many are corrupted on purpose.
 BEHAVIOR_LINES = {
@@ -34,6 +39,7 @@ BEHAVIOR_LINES = {
     "7,501,12,pv,999999999": "bad_time",
     "7,501,12,pv,": "bad_time",
 }
+RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, value string"
 LOG_TIMES = {
     "10/03/2024:02:30:00": 9000,
     "29/02/2024:00:00:00\t": -10 * 86_400,
@@ -53,6 +59,22 @@ def lines(spark, texts):
     return frame(spark, "behavior_lines", arriving([(text,) for text in texts]))
 
 
+def write_log(file: Path, text: str, modified: int) -> None:
+    file.parent.mkdir(exist_ok=True)
+    file.write_bytes(text.encode())
+    os.utime(file, (EPOCH + modified, EPOCH + modified))
+
+
+@dataclass(frozen=True)
+class KafkaShaped:
+    """Parquet files with the columns of Spark's Kafka source."""
+
+    path: str
+
+    def stream(self, spark, batch_limit=None):
+        return located_lines(stream_parquet(spark, self.path, RECORDS, batch_limit))
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     parsed = parse(lines(spark, BEHAVIOR_LINES), BEHAVIOR)
     assert tuples(parsed, "seq", "reject_reason") == list(enumerate(BEHAVIOR_LINES.values(), 1))
@@ -67,9 +89,8 @@ def test_log_times_must_be_real_and_exactly_written(spark):
 
 def test_text_files_are_loaded_once_and_numbered_on(spark, tmp_path, output):
     logs = tmp_path / "logs"
-    logs.mkdir()
-    (logs / "b.log").write_bytes(f"3,ip,fail,{EPOCH - 1}".encode())
-    (logs / "a.log").write_bytes(f"1,ip,fail,{EPOCH}\r\nbroken\r\n".encode())
+    write_log(logs / "b.log", f"3,ip,fail,{EPOCH - 1}", modified=0)
+    write_log(logs / "a.log", f"1,ip,fail,{EPOCH}\r\nbroken\r\n", modified=0)
     jobs.ingest_job(spark, TextFiles(str(logs)), output, feed=LOGIN)
     (logs / "c.log").write_text(f"4,ip,success,{EPOCH}\n")
     for _ in range(2):
@@ -130,13 +151,34 @@ def test_exported_history_feeds_a_streaming_job(spark, tmp_path, output):
     assert reasons == {(2, "separator_in_text"), (3, "null_field")}
 
 
-def test_kafka_records_are_numbered_by_partition_and_offset(spark):
-    records = spark.createDataFrame(
-        [("t", 1, b"c"), ("t", 0, "ä".encode()), ("t", 0, None)],
-        "topic string, partition int, value binary",
-    ).coalesce(1)
+def test_kafka_partitions_interleave_by_time_and_keep_their_own_order(spark):
+    rows = [(1, 0, 2, "b"), (0, 7, 0, None), (0, 6, 3, "c"), (0, 5, 1, "ä"), (1, 1, 4, "e")]
+    records = frame(spark, RECORDS, [("t", *row) for row in rows])
     numbered = number_lines(located_lines(records), start=10)
-    assert tuples(numbered, "seq", "line") == [(10, "ä"), (11, None), (12, "c")]
+    assert tuples(numbered, "seq", "line") == list(enumerate(["ä", "b", "c", None, "e"], 10))
+
+
+@pytest.mark.parametrize("batch_limit", [None, 1])
+@pytest.mark.parametrize("kind", ["partitions", "rotated files"])
+def test_a_log_ranks_alike_however_it_is_delivered(
+    spark, awkward, awkward_data, tmp_path, output, kind, batch_limit
+):
+    log = list(enumerate(text or "" for text in awkward["access_lines"]["line"].to_pylist()))
+    for modified, (name, half) in enumerate({"log.1": log[:150], "log": log[150:]}.items()):
+        write_log(tmp_path / "logs" / name, "\n".join(text for _, text in half), modified)
+        records = [("t", n % 4, n // 4, n / 1000, text) for n, text in half]
+        topic = deliver(tmp_path, "topic", arrow(RECORDS, sorted(records)))
+    source = KafkaShaped(topic) if kind == "partitions" else TextFiles(str(tmp_path / "logs"))
+    ranking = hot_urls_job(spark, source, output, run=Run(batch_limit=batch_limit))
+    assert_same(ranking, sql(awkward_data, definition("hot_urls_stream")))
+
+
+def test_logs_side_by_side_have_a_clock_each(spark, tmp_path, output):
+    for server, seconds in enumerate([(0, 5000), (10, 5010, 20)]):
+        log = (f"::1 - - {at(second):%d/%m/%Y:%H:%M:%S} +0 GET /{server}" for second in seconds)
+        write_log(tmp_path / "logs" / f"web{server}.log", "\n".join(log), modified=server)
+        hot_urls_job(spark, TextFiles(str(tmp_path / "logs")), output, side_by_side=True)
+    assert tuples(Store(spark, output).read(LATE_REQUESTS), "ts", "clock") == [(20, 5010)]
 
 
 def test_kafka_subscription():

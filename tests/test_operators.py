@@ -3,7 +3,9 @@
 import random
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import SECOND
 from shoppulse.operators import ordered, sliding, temporal
 from shoppulse.operators.bloom import bloom_filter, with_membership
+from shoppulse.operators.bursts import with_burst_start
 from shoppulse.operators.ranking import top_n
-from shoppulse.operators.sessions import with_burst_start
 from shoppulse.plans.periods import Periods
 from shoppulse.plans.skew import Salting, grid_join, ordered_pieces, salted_join
 from tests.support import EPOCH, arriving, frame, plan, tuples
@@ -172,6 +174,22 @@ def test_bursts_continue_across_arrow_batches(spark):
     assert starts == [(second, second - second % 3) for second in range(25_000)]
 
 
+def test_a_million_unbroken_instants_spread_over_tasks_and_equal_a_plain_scan(spark):
+    rng = random.Random(9)
+    pauses = rng.choices([1, 7, 400_000, 1_999_999, 2_000_000], k=1_000_000)
+    pauses += rng.choices([1, 2_000_000, 2_000_001, 1_023_999_999], k=2000)
+    times = list(accumulate(pauses, initial=EPOCH * 10**6))
+    expected = accumulate(times, lambda start, time: start if time <= start + 2 * 10**6 else time)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    instants = pa.table({"key": [1] * len(times), "ts": pa.array(times, pa.timestamp("us", "UTC"))})
+    bursts = with_burst_start(session.createDataFrame(instants), ["key"], 2 * SECOND)
+    result = bursts.withColumn("task", F.spark_partition_id()).toArrow().sort_by("ts")
+    assert result["burst_start"].cast(pa.int64()).to_pylist() == list(expected)
+    assert len(result["task"].unique()) > 1
+
+
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     summary = bloom_filter(spark.range(-20_000, 20_000), "id")
     probed = with_membership(spark.range(-20_000, 60_000), "id", summary, "found")

@@ -1,8 +1,9 @@
 """Steps are all or nothing, and deliveries take effect once."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoppulse import files
+from shoppulse import cli, files
 from shoppulse.ads.jobs import blacklist_registry_job
 from shoppulse.functions.time import MINUTE
 from shoppulse.orders.jobs import ORDER_STATUS, order_status_job
@@ -62,6 +63,21 @@ def test_a_revision_reads_and_writes_only_what_it_must(spark, output):
     assert all("day=2024-03-10" in file for file in scanned)
 
 
+def test_steps_are_folded_as_they_pile_up(spark, output, monkeypatch):
+    monkeypatch.setattr("shoppulse.sinks.store._FOLDED_TOGETHER", 3)
+    store, expected = Store(spark, output), {}
+    for step in range(13):
+        name, is_deleted = f"key {step % 5}", step in (2, 10)
+        store.tidy()
+        with store.step(str(step)):
+            store.upsert(COUNTS, frame(spark, COUNTS.schema, [(name, 0, step)]), F.lit(is_deleted))
+        expected[name] = None if is_deleted else (name, 0, step)
+
+    current = Store(spark, output).read(COUNTS)
+    assert tuples(current) == sorted(filter(None, expected.values()))
+    assert len({file.rpartition("/")[0] for file in current.inputFiles()}) == 3
+
+
 def test_traffic_merge_touches_only_the_hours_of_a_delivery(spark, tmp_path, text, output):
     history = deliver(tmp_path, "behaviors", arriving([(1, 1, 1, "pv", -1), (1, 1, 1, "pv", 0)]))
     lines = [f"1,1,1,pv,{EPOCH}", f"2,1,1,pv,{EPOCH}", f"2,1,1,pv,{EPOCH + 3600}", "broken"]
@@ -71,6 +87,7 @@ def test_traffic_merge_touches_only_the_hours_of_a_delivery(spark, tmp_path, tex
             (3600, 3, 2, "updated"),
             (7200, 1, 1, "inserted"),
         ]
+        cli.compact(spark, output, TRAFFIC.name)
     traffic_merge_job(spark, history, text(lines[1]), output)
     assert tuples(Store(spark, output).latest_changes(TRAFFIC), *TRAFFIC.columns) == [(3600, 4, 2)]
 

@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from shoppulse.ads.jobs import blacklist_job
-from shoppulse.functions.time import HOUR, SECOND
+from shoppulse import cli
+from shoppulse.ads.jobs import blacklist_job, click_gate_job
+from shoppulse.functions.time import HOUR, MINUTE, SECOND
+from shoppulse.items import jobs as items
 from shoppulse.logins import jobs as logins
 from shoppulse.operations.jobs import overdue_alerts_job
+from shoppulse.operators.sliding import SlidingWindows
 from shoppulse.orders import jobs as orders
 from shoppulse.payments.jobs import reconcile_job, settlement_job
 from shoppulse.shoppers.jobs import sessions_job
@@ -18,7 +20,8 @@ from shoppulse.sinks.store import Store
 from shoppulse.sources.lines import LineTable
 from shoppulse.streaming.runner import TO_THE_END, Run
 from shoppulse.traffic.jobs import PAGE_VIEWS, page_views_job
-from tests.support import EPOCH, deliver, tuples
+from shoppulse.web import jobs as web
+from tests.support import EPOCH, at, deliver, tuples
 
 
 @pytest.fixture
@@ -71,6 +74,29 @@ def test_an_unmatched_payment_is_withdrawn_when_its_receipt_comes(spark, send, o
     assert after("receipt", "a", "card", 5) == [("a", "matched")]
 
 
+def test_a_lagging_receipt_feed_raises_no_false_alerts(spark, send, output):
+    def after(*lines, run=Run()):
+        path = send("payment_lines", *((feed, line(*fields)) for feed, *fields in lines))
+        feeds = LineTable(path, "order"), LineTable(path, "receipt")
+        return tuples(reconcile_job(spark, *feeds, output, run=run), "tx_id", "status")
+
+    assert after(*(("order", 1, "pay", tx, ts) for tx, ts in zip("abc", (0, 10, 900)))) == []
+    caught_up = [("a", "unmatched_pay"), ("b", "matched")]
+    assert after(("receipt", "b", "card", 12)) == caught_up
+    assert after(run=TO_THE_END) == [*caught_up, ("c", "unmatched_pay")]
+
+
+def test_one_far_future_time_expires_nothing_until_another_bears_it_out(spark, send, output):
+    def after(*creates):
+        lines = (("order", line(order, "create", "", ts)) for order, ts in creates)
+        source = LineTable(send("payment_lines", *lines))
+        return tuples(orders.order_match_job(spark, source, output), "order_id")
+
+    assert after((1, 0), (9, 10**7), (9, 10**7)) == []
+    assert after((2, 901)) == [(1,)]
+    assert after((3, 10**7 + 60)) == [(1,), (2,)]
+
+
 def test_an_order_settles_step_by_step(spark, send, output):
     def after(events=(), receipts=()):
         paths = send("order_events", *events), send("receipts", *receipts)
@@ -117,13 +143,29 @@ def test_a_late_event_joins_two_closed_sessions(spark, send, output):
     assert after((1, 1800)) == [(0, 3600, 3)]
 
 
-def test_the_cap_warns_at_once_and_refuses_reordered_input(spark, send, tmp_path, output):
+def test_the_cap_warns_at_once_and_counts_an_overtaken_click_as_later(
+    spark, send, tmp_path, output, caplog
+):
     click = (1, 1, None, None, 0, 0)
     for warnings in ([], [(2,)], [(2,)]):
         result = blacklist_job(spark, send("ad_clicks", click, click), output, max_clicks=2)
         assert tuples(result, "warning_seq") == warnings
-    with pytest.raises(StreamingQueryException, match="arrival order"):
-        blacklist_job(spark, deliver(tmp_path, "ad_clicks", [(-1, *click)]), output, max_clicks=2)
+    overtaken = deliver(tmp_path, "ad_clicks", [(-1, *click)])
+    assert tuples(blacklist_job(spark, overtaken, output, max_clicks=2), "warning_seq") == [(2,)]
+    assert "seq -1 came after seq 5" in caplog.text
+
+
+def test_the_gate_starts_afresh_when_the_wall_clock_reaches_midnight(spark, send, output):
+    def after(*received, user=1):
+        path = send("ad_clicks", *((user, 1, None, None, -5, ingest) for ingest in received))
+        gated = click_gate_job(spark, path, output, max_clicks=1)
+        return [verdict for _, verdict in tuples(gated, "seq", "verdict")]
+
+    assert after(-3, -2) == ["passed", "warned"]
+    assert after(-1, 0, -1)[2:] == ["blocked", "passed", "warned"]
+    assert after(86_400, user=None)[5:] == ["invalid"]
+    assert tuples(spark.read.parquet(f"{output}/passed"), "seq") == [(0,), (3,)]
+    assert cli.read(spark, output, "state/click_counts").isEmpty()
 
 
 def test_max_lateness_drops_views_of_forgotten_windows(spark, send, output):
@@ -131,22 +173,61 @@ def test_max_lateness_drops_views_of_forgotten_windows(spark, send, output):
         path = send("behavior_lines", *((line(1, 1, 1, "pv", second),) for second in seconds))
         views = page_views_job(spark, LineTable(path), output, max_lateness=HOUR)
     assert tuples(views) == [(3600, 1), (7200, 1), (10_800, 1)]
+    assert tuples(cli.read(spark, output, "page_views", closed=True)) == [(3600, 1), (7200, 1)]
+    with pytest.raises(ValueError, match="use a new output folder"):
+        page_views_job(spark, LineTable(path), output, max_lateness=MINUTE)
+
+
+def test_an_item_board_is_printed_once_when_its_window_closes(spark, send, output, capsys):
+    def after(*events):
+        lines = ((line(1, item, 1, kind, ts),) for item, kind, ts in events)
+        windows = SlidingWindows(10 * SECOND, 5 * SECOND)
+        source = LineTable(send("behavior_lines", *lines))
+        boards = items.item_board_job(spark, source, output, windows=windows)
+        return tuples(boards, "window_end", "status"), capsys.readouterr().out
+
+    board = f"时间：2024-03-10 00:00:05.0\nNo1: 商品ID=7 浏览量=1\n{'=' * 39}\n"
+    assert after((7, "pv", 4), (7, "buy", 5)) == ([(5, "closed"), (10, "open")], board)
+    assert after((8, "pv", 4)) == ([(5, "closed"), (10, "open")], "")
+    assert tuples(Store(spark, output).read(items.LATE_VIEWS), "item_id", "clock") == [(8, 5)]
+
+
+def test_a_url_board_is_printed_again_when_it_is_corrected(spark, send, output, capsys):
+    def after(*requests):
+        lines = ((f"::1 - - {at(ts):%d/%m/%Y:%H:%M:%S} +0 GET {url}",) for url, ts in requests)
+        windows = SlidingWindows(5 * SECOND, 5 * SECOND)
+        source = LineTable(send("access_lines", *lines))
+        boards = web.url_board_job(spark, source, output, windows=windows, top=1)
+        printed = [text for text in capsys.readouterr().out.splitlines() if "/a" in text]
+        return tuples(boards, "window_end", "status")[0][1], printed
+
+    assert after(("/a", 0), ("/b", 6), ("/a", 1)) == (
+        "closed",
+        ["NO1: URL=/a 访问量=1", "NO1: URL=/a 访问量=2"],
+    )
+    assert after(("/b", 65), ("/a", 2), ("/b", 66), ("/a", 3)) == ("final", ["NO1: URL=/a 访问量=3"])
 
 
 def test_overdue_alerts_come_once_and_stay(spark, send, output):
-    def after(now, events=(), receipts=()):
-        paths = (
-            send("order_events", *events, (now, "create", "", now), (now, "pay", "now", now)),
-            send("receipts", *receipts, ("now", "card", now)),
-        )
-        return tuples(overdue_alerts_job(spark, *paths, output), "alert", "about")
-
-    events = [(1, "create", "", 0), (1, "pay", "a", 899)]
-    events += [(2, "create", "", 0), (2, "pay", "b", 900)]
-    assert after(950, events, [("a", "card", 894), ("b", "card", 906)]) == []
-    alerts = [("unmatched_pay", "b"), ("unmatched_receipt", "b"), ("unpaid_order", "2")]
-    assert after(1000) == alerts
-    assert after(5000, receipts=[("b", "card", 900)]) == alerts
+    def after(*lines, run=Run()):
+        path = send("payment_lines", *((feed, line(*fields)) for feed, *fields in lines))
+        feeds = LineTable(path, "order"), LineTable(path, "receipt")
+        return tuples(overdue_alerts_job(spark, *feeds, output, allowed_lateness=MINUTE, run=run))
+
+    lines = [("order", 1, "create", "", 0), ("order", 1, "pay", "a", 899)]
+    lines += [("order", 2, "create", "", 0), ("order", 2, "pay", "b", 900)]
+    lines += [("receipt", "a", "card", 894), ("order", 3, "create", "", 5000)]
+    assert after(*lines, ("receipt", "", "card", 960)) == []
+    unpaid = ("unpaid_order", 2, 2, "", 900, 7)
+    assert after(("receipt", "c", "card", 961), ("order", 2, "pay", "", 5)) == [unpaid]
+    assert tuples(spark.read.parquet(f"{output}/late_lines"), "seq") == [(8,)]
+    assert after(run=TO_THE_END) == [
+        ("unconfirmed_payment", 3, 2, "b", 905, None),
+        ("unexplained_receipt", 6, None, "", 965, None),
+        ("unexplained_receipt", 7, None, "c", 966, None),
+        unpaid,
+        ("unpaid_order", 5, 3, "", 5900, None),
+    ]
 
 
 def test_a_job_keeps_running_until_it_is_stopped(spark, send, output, capsys):
