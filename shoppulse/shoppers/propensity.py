@@ -1,6 +1,7 @@
 """The chance that a shopper buys on a given day, learned from the days before it."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.conditions import not_null
-from shoppulse.functions.time import DAY, day_start, instant, micros, shifted, utc_day
+from shoppulse.functions.time import DAY, day_start, micros, shifted, utc_day
 from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is
 
+LABEL_DAYS = 3
+
 # An event's weight in the features halves in this time.
 _HALF_LIFE = 7 * DAY
+_KINDS = (VIEW, CART, FAVOURITE, BUY)
 
 
 def shopper_events(behaviors: DataFrame) -> DataFrame:
@@ -21,19 +25,27 @@ def shopper_events(behaviors: DataFrame) -> DataFrame:
     return behaviors.where(not_null("user_id", "ts"))
 
 
-def train(events: DataFrame, day: date) -> LogisticRegressionModel | None:
+def train(
+    events: DataFrame, day: date, label_days: int = LABEL_DAYS
+) -> LogisticRegressionModel | None:
     """Fit a model on nothing but the events before ``day``; ``None`` if there are none.
 
-    It learns to predict the last day of that history from the rest. A history shorter than two
-    days is split in the middle instead.
+    It learns to predict each of the last ``label_days`` from all history before it. One featureless
+    buyer and one such non-buyer are added as a prior, so that there is a model, with even chances,
+    also when the history is too short for any example.
     """
-    end = day_start(F.lit(day))
-    history = events.where(F.col("ts") < end)
-    middle = (F.unix_micros(F.min("ts")) + F.unix_micros(end) + 1) / 2
-    cutoff = history.agg(F.greatest(middle.cast("bigint"), F.unix_micros(shifted(end, -DAY))))
-    examples = materialized(_examples(history, instant(cutoff.first()[0])))
-    if examples.isEmpty():
+    if label_days < 1:
+        raise ValueError("label_days must be at least 1")
+    history = events.where(F.col("ts") < day_start(F.lit(day)))
+    if history.isEmpty():
         return None
+    no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(_features()))).alias("features")
+    prior = events.sparkSession.range(2).select(no_features, (F.col("id") == 1).alias("bought"))
+    by_day = (
+        _examples(history, day_start(F.lit(day - back * DAY))).select(prior.columns)
+        for back in range(1, label_days + 1)
+    )
+    examples = materialized(reduce(DataFrame.unionByName, by_day, prior))
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
     return learner.fit(examples.withColumn("label", F.col("bought").cast("double")))
 
@@ -50,29 +62,32 @@ def _examples(events: DataFrame, cutoff: Column) -> DataFrame:
     is_past = F.col("ts") < cutoff
     age = (F.unix_micros(cutoff) - F.unix_micros("ts")) / micros(_HALF_LIFE)
     weight = F.when(is_past, F.pow(0.5, age)).otherwise(0)
-    kinds = (VIEW, CART, FAVOURITE, BUY)
     days = (
         events.where(F.col("ts") < shifted(cutoff, DAY))
         .groupBy("user_id", utc_day("ts"))
         .agg(
-            *(F.sum(F.when(behavior_is(kind), weight).otherwise(0)).alias(kind) for kind in kinds),
+            *(F.sum(F.when(behavior_is(kind), weight).otherwise(0)).alias(kind) for kind in _KINDS),
             F.max(weight).alias("active"),
             F.bool_or(is_past).alias("known"),
             (F.count_if(~is_past & behavior_is(BUY)) > 0).alias("bought"),
         )
     )
-    features = F.array(
-        *(F.log1p(F.sum(kind)) for kind in kinds),
-        F.log1p(F.sum("active")),
-        F.log1p(F.sum(F.least(BUY, "active"))),
-        F.max("active"),
-    )
     return (
         days.groupBy("user_id")
         .agg(
-            array_to_vector(features).alias("features"),
+            array_to_vector(F.array(*_features())).alias("features"),
             F.bool_or("bought").alias("bought"),
             F.bool_or("known").alias("known"),
         )
         .where("known")
     )
+
+
+def _features() -> list[Column]:
+    """Aggregates over a user's days."""
+    return [
+        *(F.log1p(F.sum(kind)) for kind in _KINDS),
+        F.log1p(F.sum("active")),
+        F.log1p(F.sum(F.least(BUY, "active"))),
+        F.max("active"),
+    ]

@@ -11,16 +11,15 @@ from shoppulse.shoppers.events import BUY, CART, FAVOURITE, VIEW, behavior_is
 
 _KINDS = (VIEW, CART, FAVOURITE, BUY)
 _COUNTS = [f"{kind}_count" for kind in _KINDS]
-# k-means can end with an empty cluster; it is then started again, at most this often.
-_STARTS = 5
 
 
-def segment_shoppers(behaviors: DataFrame, segments: int = 5) -> DataFrame:
+def segment_shoppers(behaviors: DataFrame, segments: int = 5, starts: int = 20) -> DataFrame:
     """Each user's four counts and their ``segment``, numbered from the least active.
 
     Users are clustered by k-means on the logarithms of the counts, so that a crawler does not
     outweigh everyone else. Users with equal counts are one weighted point, which makes the
-    iterations cheap however many users there are.
+    iterations cheap however many users there are. A run that leaves a segment empty is started
+    again with another seed; if that happens ``starts`` times, the function fails.
     """
     users = materialized(
         behaviors.where(not_null("user_id") & behavior_is(*_KINDS))
@@ -31,7 +30,7 @@ def segment_shoppers(behaviors: DataFrame, segments: int = 5) -> DataFrame:
     possible = min(segments, points.count())
     if not possible:
         return users.withColumn("segment", F.lit(0))
-    model = _fit(points.withColumn("features", _point()), segments, possible)
+    model = _fit(points.withColumn("features", _point()), segments, possible, starts)
 
     activity = [center.sum() for center in model.clusterCenters()]
     least_active_first = sorted(range(len(activity)), key=activity.__getitem__)
@@ -50,11 +49,11 @@ def _point() -> Column:
     return array_to_vector(F.array(*(F.log1p(count) for count in _COUNTS)))
 
 
-def _fit(points: DataFrame, segments: int, possible: int) -> KMeansModel:
+def _fit(points: DataFrame, segments: int, possible: int, starts: int) -> KMeansModel:
     # Only the row solver copes with fewer distinct points than clusters.
     learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.01, solver="row")
-    for seed in range(_STARTS):
+    for seed in range(starts):
         model = learner.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{starts} starts of k-means all left one of {possible} segments empty")

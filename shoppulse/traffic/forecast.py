@@ -10,7 +10,6 @@ from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import views
 
 _HOURS = range(24)
-_LEVEL_DAYS = 7
 
 
 def forecast_views(behaviors: DataFrame, day: date | None = None, decay: float = 0.25) -> DataFrame:
@@ -18,7 +17,7 @@ def forecast_views(behaviors: DataFrame, day: date | None = None, decay: float =
 
     The forecast is the shop's daily level times the category's share times the hour's share. Each
     share pools all history, which averages out the noise of a single category and hour. The level
-    follows the recent days, each weighing ``decay`` times as much as the next.
+    is the mean of all days with views, each calendar day weighing ``decay`` times the next.
     """
     counts = materialized(
         views(behaviors, "category_id", "ts")
@@ -28,9 +27,9 @@ def forecast_views(behaviors: DataFrame, day: date | None = None, decay: float =
     target = F.lit(day or counts.agg(F.max("day")).first()[0]).cast("date")
     past = counts.where(F.col("day") < target)
 
-    recent = past.groupBy("day").sum("pv").orderBy(F.desc("day")).take(_LEVEL_DAYS)
-    weights = [decay**age for age in range(len(recent))]
-    level = sum(weight * pv for weight, (_, pv) in zip(weights, recent)) / (sum(weights) or 1)
+    age = F.date_diff(past.select(F.max("day")).scalar(), "day")
+    days = past.groupBy("day").agg(F.sum("pv").alias("pv")).withColumn("weight", F.pow(decay, age))
+    level = days.agg(F.sum(F.col("weight") * F.col("pv")) / F.sum("weight")).first()[0] or 0.0
     by_hour = dict(past.groupBy("hour").sum("pv").collect())
     all_views = sum(by_hour.values()) or 1
     hour_levels = [level * by_hour.get(hour, 0) / all_views for hour in _HOURS]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from shoppulse.ads.fraud import fraud_scores
@@ -15,6 +16,7 @@ from shoppulse.items.queries import item_recommendations
 from shoppulse.logins.anomalies import anomaly_scores
 from shoppulse.shoppers import propensity
 from shoppulse.shoppers.jobs import purchase_propensity_job, shopper_segments_job
+from shoppulse.shoppers.segments import segment_shoppers
 from shoppulse.sources.catalog import load, table_path
 from shoppulse.traffic.forecast import forecast_views
 from shoppulse.traffic.queries import page_view_forecast
@@ -116,6 +118,13 @@ def test_a_single_shopper_is_one_segment(spark, tmp_path: Path, output):
     assert tuples(shopper_segments_job(spark, behaviors, output)) == [(1, 2, 0, 0, 0, 0)]
 
 
+def test_empty_segments_are_never_returned_silently(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    behaviors = frame(spark, "behaviors", arriving([(1, 1, 1, "pv", 0), (2, 1, 1, "buy", 0)]))
+    with pytest.raises(RuntimeError, match="2 starts of k-means"):
+        segment_shoppers(behaviors, segments=2, starts=2)
+
+
 def test_forecast_beats_repeating_yesterday(spark, medium_data):
     hourly = """
         SELECT category_id, date_trunc('hour', ts) + INTERVAL 1 HOUR, count(*) FROM behaviors
@@ -139,6 +148,15 @@ def test_forecast_repeats_a_steady_pattern_whatever_the_day_brings(spark):
     ]
 
 
+def test_the_forecast_weighs_every_day_by_its_calendar_age(spark):
+    views = [(1, 1, 7, "pv", day * DAY) for day in (*range(-8, 1), *[-20] * 10)]
+    behaviors = frame(spark, "behaviors", arriving(views))
+    for decay in (1.0, 0.9):
+        recent, old = sum(decay**age for age in range(8)), decay**19
+        level = (recent + 10 * old) / (recent + old)
+        assert tuples(forecast_views(behaviors, decay=decay))[0][2] == pytest.approx(level)
+
+
 def test_fraud_scores_single_out_farms_and_quiet_bots(spark):
     rng = random.Random(6)
     ordinary = [user for user in range(500) for _ in range(user % 4 + 1)]
