@@ -10,6 +10,7 @@ from shoppulse.functions.time import shifted
 from shoppulse.operators.temporal import earliest_within
 from shoppulse.orders.timeouts import PAY, PAY_TIMEOUT, REFUND, is_event, milestones
 from shoppulse.payments.reconciliation import TOLERANCE
+from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import salted_join
 
 CONFIRMATION_SCHEMA = (
@@ -57,20 +58,33 @@ def double_charges(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Orders that were paid under several transactions, and how many refunds are still owed.
 
     A pay line that was merely sent twice names one transaction and is no double charge. A refund
-    is owed for each charge after the first that a provider confirmed, less the refunds made.
+    is owed for each charge after the first that a provider confirmed, less the refunds made. A
+    receipt names no order, so a transaction id that pays for several, such as a placeholder, is
+    confirmed for none of them and counts in ``unverifiable_charges``.
     """
-    confirmed = receipts.select("tx_id", F.lit(True).alias("confirmed")).distinct()
-    owed = F.greatest(F.col("confirmed_charges") - 1 - F.col("refunds"), F.lit(0))
-    return (
+    lines = materialized(
         order_events.where(not_null("order_id") & is_filled("tx_id") & is_event(PAY, REFUND))
-        .select("order_id", "event_type", "tx_id", "seq")
-        .transform(salted_join, confirmed, ["tx_id"], "left")
-        .drop("seq")
+        .select("order_id", "event_type", "tx_id")
         .distinct()
+    )
+    transactions = (
+        lines.where(is_event(PAY))
+        .unionByName(receipts.select("tx_id"), allowMissingColumns=True)
+        .groupBy("tx_id")
+        .agg(
+            (F.min("order_id") < F.max("order_id")).alias("shared"),
+            F.bool_or(F.col("order_id").isNull()).alias("has_receipt"),
+        )
+    )
+    is_confirmed = F.col("has_receipt") & ~F.col("shared")
+    owed = F.greatest(F.col("confirmed_charges") - 1 - F.col("refunds"), F.lit(0))
+    return (
+        salted_join(lines, transactions, ["tx_id"], "left")
         .groupBy("order_id")
         .agg(
             F.count_if(is_event(PAY)).alias("charges"),
-            F.count_if(is_event(PAY) & F.col("confirmed")).alias("confirmed_charges"),
+            F.count_if(is_event(PAY) & is_confirmed).alias("confirmed_charges"),
+            F.count_if(is_event(PAY) & F.col("shared")).alias("unverifiable_charges"),
             F.count_if(is_event(REFUND)).alias("refunds"),
         )
         .where(F.col("charges") > 1)
