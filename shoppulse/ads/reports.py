@@ -10,6 +10,7 @@ from shoppulse.functions.time import DAY, HOUR, SECOND
 from shoppulse.operators.rollups import at_grains
 from shoppulse.operators.sliding import SlidingWindows, event_spans, window_counts
 from shoppulse.operators.temporal import latest_before
+from shoppulse.plans.lineage import materialized
 from shoppulse.shoppers.events import BUY, behavior_is
 
 PROVINCE_WINDOWS = SlidingWindows(size=HOUR, slide=5 * SECOND)
@@ -43,7 +44,8 @@ def geo_rollup(kept: DataFrame) -> DataFrame:
 def purchase_credit(kept: DataFrame, behaviors: DataFrame, lookback: timedelta = DAY) -> DataFrame:
     """Per ad, the purchases for which it was the buyer's last click within ``lookback``."""
     is_purchase = behavior_is(BUY) & not_null("user_id", "ts")
-    purchases = behaviors.where(is_purchase).select("user_id", "ts", "seq")
+    purchases = materialized(behaviors.where(is_purchase).select("user_id", "ts", "seq"))
+    kept = materialized(kept.select("user_id", "ad_id", "ts", "seq"))
     credit = (
         latest_before(purchases, kept, "user_id", lookback, ["ad_id"])
         .groupBy("ad_id")

@@ -7,6 +7,7 @@ from shoppulse.functions.conditions import is_filled
 from shoppulse.functions.time import hour_of_day
 from shoppulse.logins.failures import attempts, is_failure, is_success
 from shoppulse.operators.ordered import Fold, by_event_time, fold_earlier, total
+from shoppulse.plans.lineage import materialized
 
 # An address that the account has never used counts as much as this many logins from it.
 _NEW_ADDRESS_WEIGHT = 0.5
@@ -22,16 +23,7 @@ def anomaly_scores(logins: DataFrame, smoothing: float = 10.0) -> DataFrame:
     """
     events = attempts(logins).withColumn("hour", hour_of_day("ts"))
     usual_hours, usual_failure_rate = _all_accounts(events)
-
-    def history(keys: list[str], **counts: Fold) -> DataFrame:
-        return fold_earlier(events, ["user_id", *keys], by_event_time(), **counts)
-
-    successes = _count(is_success())
-    known = (
-        history([], tries=total(F.lit(1)), failures=_count(is_failure()), successes=successes)
-        .join(history(["ip"], from_here=successes).select("seq", "from_here"), "seq")
-        .join(history(["hour"], at_this_hour=successes).select("seq", "at_this_hour"), "seq")
-    )
+    known = _with_history(events)
 
     def smoothed(own: str, out_of: str, usual: Column | float) -> Column:
         return (F.col(own) + smoothing * F.lit(usual)) / (F.col(out_of) + smoothing)
@@ -57,6 +49,32 @@ def anomaly_scores(logins: DataFrame, smoothing: float = 10.0) -> DataFrame:
     )
 
 
+def _with_history(events: DataFrame) -> DataFrame:
+    """Add counts of the account's earlier attempts: in all, from this address and at this hour.
+
+    Each attempt is listed once per scope, so that one ordered scan serves all three.
+    """
+    values = F.array(F.lit(""), "ip", F.col("hour").cast("string"))
+    scoped = F.map_from_arrays(F.lit(["account", "address", "hour"]), values)
+    counted = fold_earlier(
+        materialized(events.select("*", F.explode(scoped).alias("scope", "value"))),
+        ["user_id", "scope", "value"],
+        by_event_time(),
+        tries=total(F.lit(1)),
+        failures=_count(is_failure()),
+        successes=_count(is_success()),
+    )
+
+    def within(scope: str, count: str) -> Column:
+        return F.max(F.when(F.col("scope") == scope, F.col(count)))
+
+    return counted.groupBy(events.columns).agg(
+        *(within("account", count).alias(count) for count in ("tries", "failures", "successes")),
+        within("address", "successes").alias("from_here"),
+        within("hour", "successes").alias("at_this_hour"),
+    )
+
+
 def _all_accounts(events: DataFrame) -> tuple[list[float], float]:
     """The share of successes in each hour of the day, and the share of attempts that fail."""
     hours = events.groupBy("hour").agg(

@@ -18,6 +18,7 @@ from shoppulse.functions.conditions import not_null
 from shoppulse.functions.time import MINUTE, shifted
 from shoppulse.operators.ordered import event_position
 from shoppulse.operators.sequences import match_followed_by
+from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import salted_join
 
 CREATE = "create"
@@ -98,11 +99,11 @@ def deadline_message(timeout: timedelta = PAY_TIMEOUT) -> Column:
 
 def compare_rules(events: DataFrame, timeout: timedelta = PAY_TIMEOUT) -> DataFrame:
     """The verdicts of all three rules on every order; the pattern rule judges its first create."""
-    orders = milestones(events, created_first())
-    first_creates = milestones(events, first_position(CREATE).alias("first_create"))
-    pays = creates_and_pays(events).where(is_event(PAY)).select("order_id", "ts", "seq")
+    first_create = first_position(CREATE).alias("first_create")
+    orders = materialized(milestones(events, created_first(), first_create))
+    pays = materialized(creates_and_pays(events).where(is_event(PAY))["order_id", "ts", "seq"])
     completed = (
-        salted_join(pays, first_creates, ["order_id"])
+        salted_join(pays, orders, ["order_id"])
         .where(event_position() > F.col("first_create"))
         .where(F.col("ts") < shifted("create_ts", timeout))
         .select("order_id", F.lit(PAID).alias("completed"))

@@ -10,6 +10,7 @@ from shoppulse.functions.hashing import single_bit
 from shoppulse.functions.time import MINUTE, hour_of_day, utc_day
 from shoppulse.operators.sequences import match_followed_by, match_next
 from shoppulse.operators.sessions import merge_sessions
+from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import salted_join
 from shoppulse.shoppers.events import BUY, CART, VIEW, VISIT_GAP, behavior_is, views
 
@@ -86,7 +87,7 @@ def purchase_funnel(behaviors: DataFrame) -> DataFrame:
     def position_of(kind: str) -> Column:
         return F.when(behavior_is(kind), position)
 
-    viewed = (
+    viewed = materialized(
         events.where(behavior_is(VIEW, BUY))
         .groupBy(*journey)
         .agg(
@@ -94,8 +95,9 @@ def purchase_funnel(behaviors: DataFrame) -> DataFrame:
         )
         .where(not_null("first_view"))
     )
+    carts = materialized(events.where(behavior_is(CART)).select(*journey, "ts", "seq"))
     carted = (
-        salted_join(events.where(behavior_is(CART)), viewed, journey)
+        salted_join(carts, viewed, journey)
         .where(position > F.col("first_view"))
         .groupBy(*journey)
         .agg(F.bool_or(position < F.col("last_buy")).alias("is_bought"))
@@ -103,9 +105,8 @@ def purchase_funnel(behaviors: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("carted"), F.count_if("is_bought").alias("bought"))
     )
     return (
-        views(events)
-        .groupBy("category_id")
-        .agg(F.count_distinct(*_USER_AND_ITEM).alias("viewed"))
+        viewed.groupBy("category_id")
+        .agg(F.count("*").alias("viewed"))
         .join(carted, "category_id", "left")
         .fillna(0, ["carted", "bought"])
         .withColumn("conversion", F.col("bought") / F.col("viewed"))
