@@ -12,7 +12,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.documents import NOT_SPACE, identified, let, texts_of
+from shoppulse.llm.documents import NOT_SPACE, corpus_sized, identified, let, texts_of
 from shoppulse.llm.linking import linked_groups, shared_buckets, with_both
 from shoppulse.plans.lineage import materialized, scratch_scope
 from shoppulse.session import default_settings
@@ -148,7 +148,7 @@ def _with_repeats(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFram
     docs = identified(docs)
     with scratch_scope(docs.sparkSession) as scratch:
         repeats = scratch.keep(_repeated_lines(texts_of(docs), similarity))
-    marked = docs.join(repeats, docs["doc_id"] == repeats["doc_id"], "left")
+    marked = docs.join(corpus_sized(repeats), docs["doc_id"] == repeats["doc_id"], "left")
     return marked.drop(repeats["doc_id"]), repeats["numbers"]
 
 
@@ -190,7 +190,7 @@ def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
 
     words = F.array_remove(F.split(F.lower("line"), _NOT_A_WORD), "")
     return (
-        texts.join(wanted, "doc_id")
+        texts.join(corpus_sized(wanted), "doc_id")
         .select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
         .select(F.struct("doc_id", "number").alias("id"), words.alias("words"))
     )
