@@ -25,15 +25,17 @@ def linked_groups(
     members: DataFrame,
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
+    lead_by: str = "id",
 ) -> DataFrame:
     """Every ``id`` that is connected to a smaller one, with the smallest of those as its ``group``.
 
-    ``members`` has a row for each ``bucket`` and ``id``, with that id's small ``sketch``. Two ids
-    are linked if they share a bucket, ``may_link`` holds for their sketches, and ``confirm``, which
-    filters a table of pairs ``a`` and ``b``, keeps them.
+    ``members`` has a row for each ``bucket`` and ``id``, with a small ``sketch``. Two ids are
+    linked if ``may_link`` holds for their sketches in some bucket, and ``confirm``, which filters a
+    table of pairs ``a`` and ``b``, keeps them. The member with the least value in the column
+    ``lead_by`` leads its bucket; the more members it links, the less is left to try.
     """
     is_candidate = may_link(F.col("sketch"), F.col("other_sketch"))
-    tried = materialized(_distinct_pairs(_with_leaders(members).where(is_candidate)))
+    tried = materialized(_distinct_pairs(_with_leaders(members, lead_by).where(is_candidate)))
     groups = _merged(tried.limit(0).toDF("id", "group"), materialized(confirm(tried)))
 
     apart = _distinct_pairs(_across_groups(members, groups).where(is_candidate))
@@ -48,8 +50,9 @@ def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
-    leader = F.min(F.struct(F.col("id").alias("other"), F.col("sketch").alias("other_sketch")))
+def _with_leaders(members: DataFrame, lead_by: str) -> DataFrame:
+    other = F.struct(F.col("id").alias("other"), F.col("sketch").alias("other_sketch"))
+    leader = F.min_by(other, F.struct(F.col(lead_by).alias("lead"), "id"))
     leaders = members.groupBy("bucket").agg(leader.alias("leader")).select("bucket", "leader.*")
     return members.join(materialized(leaders), "bucket").where(F.col("id") != F.col("other"))
 

@@ -63,13 +63,13 @@ class MultiIndex:
         return signatures
 
     def entries(self, signed: DataFrame) -> DataFrame:
-        """A ``bucket`` and ``id`` for each chunk of a ``sketch`` and each placing of its errors."""
+        """A ``bucket`` and ``id`` for each chunk of a ``signature`` and each placing of its errors."""
         masks = [
             sum(_SYMBOL_MASK << shift for shift in agreeing)
             for agreeing in combinations(_SHIFTS, CHUNK_SYMBOLS - self.chunk_errors)
         ]
         keys = [F.xxhash64("index", F.lit(mask), F.col("chunk").bitwiseAND(mask)) for mask in masks]
-        chunks = signed.select("id", F.posexplode("sketch").alias("index", "chunk"))
+        chunks = signed.select("id", F.posexplode("signature").alias("index", "chunk"))
         return chunks.select(F.explode(F.array(*keys)).alias("bucket"), "id")
 
     def are_close(self, signature: Column, other: Column) -> Column:
@@ -77,12 +77,13 @@ class MultiIndex:
         tops = sum(1 << (shift + SYMBOL_BITS - 1) for shift in _SHIFTS)
         rests = sum(_SYMBOL_MASK << shift for shift in _SHIFTS) - tops
 
-        def differing(chunk: int) -> Column:
+        def add_differing(count: Column, bits: Column) -> Column:
             # Adding all ones to a symbol's lower bits carries into its top bit unless they are 0.
-            bits = signature[chunk].bitwiseXOR(other[chunk])
-            return F.bit_count((bits.bitwiseAND(rests) + rests).bitwiseOR(bits).bitwiseAND(tops))
+            carried = bits.bitwiseAND(rests) + rests
+            return count + F.bit_count(carried.bitwiseOR(bits).bitwiseAND(tops))
 
-        return sum(map(differing, range(self.chunks))) <= self.max_distance
+        differences = F.zip_with(signature, other, lambda chunk, twin: chunk.bitwiseXOR(twin))
+        return F.aggregate(differences, F.lit(0), add_differing) <= self.max_distance
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def _grouped(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     with scratch_scope(texts.sparkSession) as scratch:
         signed = materialized(_signed(texts, resemblance))
         # Documents with equal sets go through the join as one.
-        first = F.min(F.struct(F.col("doc_id").alias("id"), "sketch"))
+        first = F.min(F.struct(F.col("doc_id").alias("id"), "signature", "n_shingles"))
         distinct = materialized(
             signed.where(F.col("n_shingles") > 0)
             .groupBy("digest")
@@ -134,9 +135,10 @@ def _grouped(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
             .select("digest", "first.*")
         )
         groups = _linked(distinct.drop("digest"), texts, resemblance)
+        by_digest = distinct.select("digest", "id").join(groups, "id", "left")
         component = F.coalesce("group", "id", "doc_id")
         return scratch.keep(
-            signed.join(distinct.join(groups, "id", "left"), "digest", "left").select(
+            signed.join(by_digest, "digest", "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -151,52 +153,78 @@ def _linked(signed: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Da
     candidates = texts.join(corpus_sized(largest), F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialized(_shingle_table(candidates, resemblance.shingle_words))
 
-    is_crowded = F.col("size") > resemblance.crowd_size
+    # Documents from crowded buckets meet each other in new ones, and the rest in the old.
+    is_crowded, percent = F.col("size") > resemblance.crowd_size, resemblance.min_percent
     crowd = sets.join(largest.where(is_crowded), "id", "left_semi")
-    buckets = members.where(~is_crowded).unionByName(
-        shared_buckets(_by_rare_shingles(crowd, resemblance.min_percent))
+    still_needed = members.join(largest.where(is_crowded), "id", "left_anti").select("bucket")
+    buckets = (
+        members.where(~is_crowded)
+        .join(still_needed, "bucket", "left_semi")
+        .select("bucket", "id", F.lit(0).alias("rarer"))
+        .unionByName(_by_rare_shingles(crowd, percent))
     )
 
+    def may_link(a: Column, b: Column) -> Column:
+        sizes_fit = (a["n_shingles"] <= b["reach"]) & (b["n_shingles"] <= a["reach"])
+        return sizes_fit & resemblance.index.are_close(a["signature"], b["signature"])
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         shared = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
         both = F.size("of_a").cast("bigint") + F.size("of_b")
-        percent = resemblance.min_percent
         return with_both(pairs, sets).where((100 + percent) * shared >= percent * both)["a", "b"]
 
-    sketched = materialized(buckets.join(signed, "id"))
-    return linked_groups(sketched, resemblance.index.are_close, confirmed)
+    sketch = F.struct("n_shingles", _reach(percent).alias("reach"), "signature").alias("sketch")
+    sketched = materialized(buckets.join(signed, "id").select("bucket", "id", "rarer", sketch))
+    return linked_groups(sketched, may_link, confirmed, lead_by="rarer")
 
 
 def _by_rare_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
-    """New buckets for the documents of crowded ones, by prefix filtering (Chaudhuri et al., 2006).
+    """New buckets for the documents of crowded ones, by prefix and positional filtering.
 
-    A passage that many documents share fills buckets with documents that are not similar. But two
-    similar sets must share one of their rarest shingles, and those lie outside such a passage.
+    A shared passage, or heavily edited copies, fill buckets with documents that are not similar
+    enough. Any two similar sets meet at the rarest shingle that they share, and neither can have
+    many ``rarer`` ones (Xiao et al., 2008). So a shingle's bucket needs only the sets that could
+    still reach the threshold with some other. The one with the fewest rarer shingles is the most
+    like the rest.
     """
-    size = F.size("shingles").cast("bigint")
-    spare = F.floor(size * (100 - min_percent) / 100)
-    shingles = crowd.select("id", spare.alias("spare"), F.explode("shingles").alias("bucket"))
+    size = F.size("shingles").cast("bigint").alias("n_shingles")
+    shingles = crowd.select("id", size, F.explode("shingles").alias("bucket"))
     rarest_first = Window.partitionBy("id").orderBy("count", "bucket")
-    return materialized(
+    prefixes = materialized(
         shingles.join(materialized(shingles.groupBy("bucket").count()), "bucket")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where((F.col("rank") <= F.col("spare") + 1) & (F.col("count") > 1))
-        .select("bucket", "id")
+        .withColumn("rarer", F.row_number().over(rarest_first).cast("bigint") - 1)
+        .where(100 * F.col("rarer") <= (100 - min_percent) * F.col("n_shingles"))
+        .where(F.col("count") > 1)
+        .withColumn("reach", _reach(min_percent))
+    )
+    extremes = F.min("n_shingles").alias("least_size"), F.max("reach").alias("most_reach")
+    buckets = prefixes.groupBy("bucket").agg(*extremes, F.count("*").alias("members"))
+    return (
+        prefixes.join(materialized(buckets.where(F.col("members") > 1)), "bucket")
+        .where(F.col("least_size") <= F.col("reach"))
+        .where(F.col("n_shingles") <= F.col("most_reach"))
+        .select("bucket", "id", "rarer")
     )
 
 
+def _reach(min_percent: int) -> Column:
+    """The largest set that one of ``n_shingles`` can be similar to without its ``rarer`` ones."""
+    shared = F.col("n_shingles") - F.col("rarer")
+    return F.floor(shared * (100 + min_percent) / min_percent) - F.col("n_shingles")
+
+
 def _signed(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, chunk in document_chunks(batches):
             shingles, bounds = _shingle_sets(chunk, resemblance.shingle_words)
             signatures = resemblance.index.signatures(shingles, bounds)
             digests = [xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)]
-            sketches = lists_of(signatures.ravel(), np.full(len(doc_ids), signatures.shape[1]))
+            chunks = lists_of(signatures.ravel(), np.full(len(doc_ids), signatures.shape[1]))
             yield pa.record_batch(
-                dict(doc_id=doc_ids, n_shingles=np.diff(bounds), digest=digests, sketch=sketches)
+                dict(doc_id=doc_ids, n_shingles=np.diff(bounds), digest=digests, signature=chunks)
             )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
     return texts.mapInArrow(sign, schema)
 
 

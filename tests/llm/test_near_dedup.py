@@ -44,13 +44,14 @@ def test_the_worst_spread_of_errors_is_found_up_to_the_distance(spark, index):
     for distance, (chunk, symbol) in enumerate(places):
         rows.append((distance, list(signature)))
         signature[chunk] ^= 1 << (SYMBOL_BITS * symbol + rng.randrange(SYMBOL_BITS))
-    signed = spark.createDataFrame(rows, "id bigint, sketch array<bigint>")
+    signed = spark.createDataFrame(rows, "id bigint, signature array<bigint>")
 
     within = [(distance,) for distance in range(index.max_distance + 1)]
     entries = index.entries(signed)
     met = entries.join(entries.where("id = 0"), "bucket", "left_semi")
     assert tuples(met.select("id").distinct()) == within
-    assert tuples(signed.where(index.are_close(F.col("sketch"), F.lit(rows[0][1]))), "id") == within
+    is_close = index.are_close(F.col("signature"), F.lit(rows[0][1]))
+    assert tuples(signed.where(is_close), "id") == within
 
 
 def test_symbols_differ_as_often_and_as_independently_as_the_guarantee_assumes():
