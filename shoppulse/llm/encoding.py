@@ -8,22 +8,25 @@ ahead of the job, and those that come out whole form a table that replaces the m
 import json
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
-from shoppulse.llm.arrays import bounds_of, joined_bytes
+from shoppulse.llm.arrays import bounds_of, cut_bytes, joined_bytes
+from shoppulse.llm.merges import BYTE_SPELLING, Merges
 from shoppulse.llm.words import Words
 
 # Token ids are held as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_ENTRIES = 600_000
-_CACHED_LENGTH = 64
+_CACHE_ENTRIES = 100_000
+# Longer pre-tokens are rare. They are neither cached nor merged in bulk.
+_SHORT = 48
 
 # The steps of a word-level tokenizer, as its file states them. They drop white space and never
 # look across it, so the words between it can be encoded one by one.
@@ -37,23 +40,23 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_WORD_SPLIT = regex.compile(_WORD_PATTERN)
 
 # Visible Latin-1 is in normal form, and all Unicode versions agree on its classes and cases.
-_LATIN_WORD = re.compile("[!-~¡-ÿ]+")
+_LATIN_WORD = "^[!-~¡-ÿ]+$"
 
-# A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 on.
-_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
+_Encode = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's ``definition``, and its entries that are proved to encode as one token."""
+    """A tokenizer's ``definition``, and its entries that are proved to encode as one token.
+
+    Only a word-level tokenizer has ``merges``, with which words are encoded in bulk.
+    """
 
     definition: str
     whole_tokens: dict[str, bytes]
-    is_word_level: bool
+    merges: Merges | None
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -69,7 +72,9 @@ class Vocabulary:
             if [token.id for token in tokenizer.model.tokenize(entry)] == [token_id]
         }
         definition = tokenizer.to_str()
-        return cls(definition, whole_tokens, _is_word_level(json.loads(definition)))
+        parts = json.loads(definition)
+        merges = Merges(parts["model"]) if _is_word_level(parts) else None
+        return cls(definition, whole_tokens, merges)
 
 
 class Encoder:
@@ -78,64 +83,79 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._merge = self._tokenizer.model.tokenize
+        self._merged_before = lru_cache(_CACHE_ENTRIES)(self._merged)
+
         added = self._tokenizer.get_added_tokens_decoder().values()
         spellings = {token.content for token in added}
         spellings |= {self._normalized(token.content) for token in added if token.normalized}
-        self._has_added_token = re.compile("|".join(map(re.escape, spellings)) or "(?!)").search
-        self._merged: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._added_token = re.compile("|".join(map(re.escape, spellings)) or r"[^\s\S]")
+
+        byte_of = {char: byte for byte, char in enumerate(BYTE_SPELLING)}
+        whole = {
+            bytes(map(byte_of.get, entry)): ids
+            for entry, ids in vocabulary.whole_tokens.items()
+            if byte_of.keys() >= set(entry)
+        }
+        self._whole_entries = pa.array(whole.keys(), pa.binary())
+        self._whole_ids = pa.array(whole.values(), pa.binary())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        encodings, uses, bounds = self._encode_distinct(texts)
-        return np.diff(bounds_of(_token_counts(encodings)[uses])[bounds])
+        if self._vocabulary.merges is None:
+            return _token_counts(self._one_by_one(texts))
+        words = Words.split(texts)
+        counts = _token_counts(self._encode_words(words.vocabulary))
+        return np.diff(bounds_of(counts[words.ids])[words.bounds])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text."""
-        encodings, uses, bounds = self._encode_distinct(texts)
-        data, byte_bounds = joined_bytes(encodings.take(uses))
-        return np.frombuffer(data, ID_TYPE), byte_bounds[bounds] // ID_TYPE.itemsize
-
-    def _encode_distinct(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The encodings of distinct parts, the parts in text order, and the bounds of each text."""
-        if len(self._words) + len(self._merged) > _CACHE_ENTRIES:
-            self._words, self._merged = {}, {}
-        if not self._vocabulary.is_word_level:
-            encodings = [self._encode_text(text) for text in texts.to_pylist()]
-            places = np.arange(len(texts) + 1)
-            return pa.array(encodings, pa.binary()), places[:-1], places
-        words, known = Words.split(texts), self._words.get
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        encodings = [known(word) or self._encode_word(word) for word in distinct]
-        return pa.array(encodings, pa.binary()), words.ids, words.bounds
-
-    def _encode_word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and not self._has_added_token(word):
-            ids = self._encode_pre_token(word.lower())
-        elif _LATIN_WORD.fullmatch(word) and not self._has_added_token(word):
-            pre_tokens = map(_spelled, _WORD_SPLIT.findall(word.lower()))
-            ids = b"".join(map(self._encode_pre_token, pre_tokens))
+        if self._vocabulary.merges is None:
+            data, bounds = joined_bytes(self._one_by_one(texts))
         else:
-            ids = self._encode_text(word)
-        if len(word) <= _CACHED_LENGTH:
-            self._words[word] = ids
-        return ids
+            data, bounds = joined_bytes(_by_distinct_words(texts, self._encode_words))
+        return np.frombuffer(data, ID_TYPE), bounds // ID_TYPE.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = (
+            _flags(pc.match_substring_regex(words, _LATIN_WORD))
+            & ~_flags(pc.match_substring_regex(words, self._added_token.pattern))
+            & (pc.binary_length(words).to_numpy() <= _SHORT)
+        )
+        return _either(words, is_plain, self._encode_plain_words, self._one_by_one)
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        def spaced(mixed: pa.Array) -> pa.Array:
+            return pc.replace_substring_regex(mixed, _WORD_PATTERN, r"\0 ")
+
+        words = pc.utf8_lower(words)
+        pre_tokens = _either(words, _flags(pc.utf8_is_alpha(words)), lambda same: same, spaced)
+        return _by_distinct_words(pre_tokens, self._encode_pre_tokens)
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        def merged(rest: pa.Array) -> pa.Array:
+            ids, bounds = self._vocabulary.merges.encode(*joined_bytes(rest))
+            return cut_bytes(ids.tobytes(), bounds * ID_TYPE.itemsize, pa.binary())
+
+        entry = pc.index_in(pre_tokens.cast(pa.binary()), self._whole_entries)
+        whole = self._whole_ids.take(entry.drop_null())
+        return _either(pre_tokens, _flags(entry.is_valid()), lambda _: whole, merged)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        """Any texts, cut into pre-tokens by the library."""
+        return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
 
     def _encode_text(self, text: str) -> bytes:
         normalized, splitter = self._normalized(text), self._tokenizer.pre_tokenizer
-        if splitter is None or self._has_added_token(text) or self._has_added_token(normalized):
+        if splitter is None or any(map(self._added_token.search, (text, normalized))):
             return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        pre_tokens = splitter.pre_tokenize_str(normalized)
-        return b"".join(self._encode_pre_token(pre_token) for pre_token, _ in pre_tokens)
+        return b"".join(
+            self._vocabulary.whole_tokens.get(pre_token)
+            or (self._merged_before if len(pre_token) <= _SHORT else self._merged)(pre_token)
+            for pre_token, _ in splitter.pre_tokenize_str(normalized)
+        )
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        ids = self._vocabulary.whole_tokens.get(pre_token) or self._merged.get(pre_token)
-        if ids is None:
-            ids = _packed([token.id for token in self._merge(pre_token)])
-            if len(pre_token) <= _CACHED_LENGTH:
-                self._merged[pre_token] = ids
-        return ids
+    def _merged(self, pre_token: str) -> bytes:
+        return _packed([token.id for token in self._tokenizer.model.tokenize(pre_token)])
 
     def _normalized(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -146,6 +166,7 @@ def _is_word_level(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and Merges.supports(definition["model"])
         and not any(
             token["normalized"] or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
@@ -153,8 +174,21 @@ def _is_word_level(definition: dict) -> bool:
     )
 
 
-def _spelled(pre_token: str) -> str:
-    return pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
+def _by_distinct_words(texts: pa.Array, encode: _Encode) -> pa.Array:
+    """Encode each distinct word once, and string the results together text by text."""
+    words = Words.split(texts)
+    data, bounds = joined_bytes(encode(words.vocabulary).take(words.ids))
+    return cut_bytes(data, bounds[words.bounds], pa.binary())
+
+
+def _either(values: pa.Array, flags: np.ndarray, if_set: _Encode, if_not: _Encode) -> pa.Array:
+    """Apply one function to the flagged values and another to the rest, keeping their order."""
+    results = pa.concat_arrays([if_set(values.filter(flags)), if_not(values.filter(~flags))])
+    return results.take(np.where(flags, np.cumsum(flags), flags.sum() + np.cumsum(~flags)) - 1)
+
+
+def _flags(values: pa.BooleanArray) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -162,4 +196,4 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _token_counts(encodings: pa.Array) -> np.ndarray:
-    return pc.binary_length(encodings).to_numpy() // ID_TYPE.itemsize
+    return pc.binary_length(encodings).to_numpy().astype(np.int64) // ID_TYPE.itemsize
