@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -45,8 +46,8 @@ _IMPLIED_ENDS = {
 class TagPath:
     """The block elements from the root down to one ``tag``. A page has one object per path.
 
-    ``labels`` holds the element's class, id and role without digits, so that numbered siblings
-    share a path and a labelled box does not share one with the article.
+    ``labels`` holds the element's class, id and role, so that a labelled box does not share a path
+    with the article. Digits count only on a ``div``: numbered paragraphs or sections share a path.
     """
 
     parent: "TagPath | None"
@@ -59,6 +60,20 @@ class TagPath:
             self.children[tag, labels] = TagPath(self, tag, labels)
         return self.children[tag, labels]
 
+    def upwards(self) -> Iterator["TagPath"]:
+        """This path and all that it extends, up to the root."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
+    def downwards(self) -> list["TagPath"]:
+        """This path and all that extend it, each after its parent."""
+        paths = [self]
+        for path in paths:
+            paths.extend(path.children.values())
+        return paths
+
 
 class Block(NamedTuple):
     """Text between two block tags, decoded and with single spaces. ``link_chars`` lie in links."""
@@ -123,7 +138,7 @@ class _Reader:
         self._stack.append(
             _Element(
                 tag,
-                outer.path.child(tag, _labels(attributes)) if is_block else outer.path,
+                outer.path.child(tag, _labels(tag, attributes)) if is_block else outer.path,
                 len(self._stack) if is_block or tag in _UNSEEN else outer.block_depth,
                 outer.is_link or (tag == "a" and "href" in attributes),
                 outer.is_unseen or tag in _UNSEEN or _is_hidden(attributes),
@@ -161,9 +176,9 @@ def _attributes(raw: str) -> dict[str, str]:
     return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(raw.lower())}
 
 
-def _labels(attributes: dict[str, str]) -> str:
+def _labels(tag: str, attributes: dict[str, str]) -> str:
     labels = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    return re.sub(r"\d+", "", labels)
+    return labels if tag == "div" else re.sub(r"\d+", "", labels)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

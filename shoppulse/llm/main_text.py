@@ -1,16 +1,18 @@
 """Extract the article of a web page by tag-path ratios (Wu et al., 2013 and 2016).
 
 The blocks of an article share a few root-to-leaf tag paths, and those paths carry much text and
-punctuation per block. Both ratios are smoothed over neighbouring blocks, so that headings and lists
-gain from the paragraphs around them, and fused into one score. Paths that score a fair share of the
-page's best are content.
+punctuation per block. Both ratios are smoothed in two ways. Along the page, headings and lists gain
+from the paragraphs around them. Across the tree, paths lose if they lie outside the container of
+the page's strongest path, as unlabelled comments and sidebars do. The ratios are then fused into
+one score, and the paths that score a fair share of the best are content.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,21 +29,28 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
 # Elements that never hold the article, and words by which sites label such parts.
 _MARGIN_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_MARGIN_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+_MARGIN_LABEL = re.compile(
+    r"""(?<![a-z])(?:ads?(?:box|slot|unit)?|alert|foot|nav(?:bar)?|side|toc)(?![a-z])
+      | adsense|advert|banner|breadcrumb|comment(?!ary)|complementary|consent|contentinfo|cookie
+      | copyright|disclaimer|footer|gdpr|masthead|menu|modal|navigation|newsletter|notice|pagination
+      | popup|promo|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|signup|social|sponsor|subscribe""",
+    re.VERBOSE,
 )
 # Labels such as "has-sidebar" or "tag-social" describe a wrapper of the article instead.
 _DESCRIPTIVE_LABEL = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 
-_ARTICLE_WEIGHT = 6.0
+# Elements that lay out a page, and elements that only structure running text.
+_BOX_TAGS = {"article", "div", "main", "section", "td"}
+_TEXT_TAGS = {"blockquote", "dd", "dl", "figure", "li", "ol", "ul"}
+
+_ARTICLE_WEIGHT = 4.0
+_TITLE_WEIGHT = 4.0
 _MARGIN_WEIGHT = 0.02
-# What one unlabelled character scores. A page of margins alone has no path that reaches it.
+_OUTSIDE_WEIGHT = 0.05
+# What one unlabelled character scores. An untitled page of margins has no path that reaches it.
 _LEAST_SCORE = 1.0
-_GAUSSIAN = {step: math.exp(-(step**2) / 8) for step in (-3, -2, -1, 1, 2, 3)}
-_STEP_OUT, _STEP_IN, _MAX_STEPS = 0.25, 0.5, 6
+_REACH = 3
+_GAUSSIAN = [math.exp(-(step**2) / 8) for step in range(1, _REACH + 1)]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -60,114 +69,126 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
                 texts = [main_text(page, threshold) for page in batch[rows].to_pylist()]
                 yield pa.array(texts, pa.string())
 
-    return pages.withColumn("text", article(or_empty("html")))
+    return pages.withColumn("text", article(F.make_valid_utf8(or_empty("html"))))
 
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
     blocks = text_blocks(page)
-    roles = _roles(blocks)
-    blocks = [block for block in blocks if roles[block.path].weight]
-    scores = _fused_scores(blocks, roles)
-    needed = max(threshold * max(scores.values(), default=0), _LEAST_SCORE)
+    weights = _weights(blocks)
+    blocks = [block for block in blocks if weights[block.path]]
+    if not blocks:
+        return ""
+    ratios = _ratios(blocks, weights)
+    runs = [path for path, _ in groupby(block.path for block in blocks)]
+    core, title = _core(ratios, runs)
+    if title is None and ratios[core].fused < _LEAST_SCORE:
+        return ""
+
+    inside = _around(core, title) | {title}
+    scores = {path: own.fused for path, own in _smoothed(ratios, runs, inside).items()}
+    needed = threshold * max(scores.values())
     return " ".join(block.text for block in blocks if scores[block.path] >= needed)
 
 
-@dataclass(frozen=True)
-class _Role:
-    """What the tags and labels along a path say: a ``weight``, and the ``article`` it lies in."""
-
-    weight: float = 1.0
-    article: TagPath | None = None
-
-    def below(self, path: TagPath) -> "_Role":
-        words = set(re.findall("[a-z]+", _DESCRIPTIVE_LABEL.sub("", path.labels)))
-        is_page_header = self.article is None and "header" in (path.tag, *words)
-        if path.tag in _MARGIN_TAGS or (is_page_header and path.tag == "header"):
-            return _Role(0.0)
-        if path.tag == "form" or is_page_header or words & _MARGIN_WORDS:
-            return _Role(self.weight * _MARGIN_WEIGHT, self.article)
-        if path.tag in ("article", "main") and self.article is None:
-            return _Role(self.weight * _ARTICLE_WEIGHT, path)
-        return self
-
-
 @dataclass
-class _Totals:
-    """What all blocks of one path add up to."""
+class _Ratios:
+    """A path's weighted ``length`` and ``punctuation`` per block, and the share outside links."""
 
-    blocks: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    punctuation: int = 0
+    blocks: int
+    weight: float
+    plain_share: float
+    length: float
+    punctuation: float
 
     @property
-    def plain_share(self) -> float:
-        return 1 - self.link_chars / self.chars
-
-
-def _roles(blocks: list[Block]) -> dict[TagPath | None, _Role]:
-    roles: dict[TagPath | None, _Role] = {None: _Role()}
+    def fused(self) -> float:
+        return math.sqrt(self.length * self.punctuation)
+
+    def scaled(self, factor: float) -> "_Ratios":
+        return replace(self, length=factor * self.length, punctuation=factor * self.punctuation)
+
+    def borrow(self, neighbour: "_Ratios", nearness: float) -> None:
+        """Rise towards a neighbour, but not past what marks this path as links or as a margin."""
+        share = nearness * self.plain_share**2 * min(self.weight / neighbour.weight, 1.0)
+        self.length = max(self.length, share * neighbour.length)
+        self.punctuation = max(self.punctuation, share * neighbour.punctuation)
+
+
+def _weights(blocks: list[Block]) -> dict[TagPath, float]:
+    """What the tags and labels along each path say about it."""
+    if not blocks:
+        return {}
+    *_, root = blocks[0].path.upwards()
+    weights, in_article = {root: 1.0}, set()
+    for path in root.downwards()[1:]:
+        labels, is_inside = _DESCRIPTIVE_LABEL.sub("", path.labels), path.parent in in_article
+        if path.tag in _MARGIN_TAGS or (path.tag == "header" and not is_inside):
+            factor = 0.0
+        elif path.tag == "form" or _MARGIN_LABEL.search(labels):
+            factor = _MARGIN_WEIGHT
+        else:
+            factor = _ARTICLE_WEIGHT if path.tag in ("article", "main") and not is_inside else 1.0
+        if is_inside or path.tag in ("article", "main"):
+            in_article.add(path)
+        weights[path] = factor * weights[path.parent]
+    return weights
+
+
+def _ratios(blocks: list[Block], weights: dict[TagPath, float]) -> dict[TagPath, _Ratios]:
+    by_path, ratios = defaultdict(list), {}
     for block in blocks:
-        unknown, path = [], block.path
-        while path not in roles:
-            unknown.append(path)
-            path = path.parent
-        for path in reversed(unknown):
-            roles[path] = roles[path.parent].below(path)
-    return roles
-
-
-def _fused_scores(blocks: list[Block], roles: dict[TagPath | None, _Role]) -> dict[TagPath, float]:
-    """The geometric mean of each path's smoothed length ratio and punctuation ratio."""
-    totals: dict[TagPath, _Totals] = defaultdict(_Totals)
-    for block in blocks:
-        total = totals[block.path]
-        total.blocks += 1
-        total.chars += len(block.text)
-        total.link_chars += 0 if block.path.tag == "h1" else block.link_chars
-        total.punctuation += len(_PUNCTUATION.findall(block.text))
-
-    ratios = {}
-    for path, total in totals.items():
-        weight = roles[path].weight * total.plain_share / total.blocks
-        ratios[path] = (weight * total.chars, weight * (total.blocks + total.punctuation))
-
-    smoothed = dict(ratios)
-    for (path, neighbour), nearness in _neighbours(blocks).items():
-        share = nearness * _kinship(path, neighbour, roles) * totals[path].plain_share
-        lent = (share * ratio for ratio in ratios[neighbour])
-        smoothed[path] = tuple(map(max, smoothed[path], lent))
-    return {path: math.sqrt(length * marks) for path, (length, marks) in smoothed.items()}
-
-
-def _neighbours(blocks: list[Block]) -> dict[tuple[TagPath, TagPath], float]:
-    """For different paths with blocks close together, the Gaussian weight of the closest two."""
-    nearness: dict[tuple[TagPath, TagPath], float] = defaultdict(float)
-    for place, block in enumerate(blocks):
-        for step, weight in _GAUSSIAN.items():
-            if 0 <= place + step < len(blocks) and blocks[place + step].path is not block.path:
-                pair = block.path, blocks[place + step].path
-                nearness[pair] = max(nearness[pair], weight)
-    return nearness
-
-
-def _kinship(path: TagPath, lender: TagPath, roles: dict[TagPath | None, _Role]) -> float:
-    """How much of the lender's ratios a path may take, by their distance in the tree.
-
-    All within one article are kin. Elsewhere, each step out of the lender's container and each
-    step into a ``div`` of the path's own costs a share, and so does a label that marks a margin.
-    """
-    role, other = roles[path], roles[lender]
-    share = min(role.weight / other.weight, 1.0)
-    if role.article or other.article:
-        return share if role.article is other.article else 0.0
-    around, container = {lender: 1.0}, lender
-    for steps in range(_MAX_STEPS):
-        if container := container and container.parent:
-            around[container] = _STEP_OUT**steps
-    for _ in range(_MAX_STEPS):
-        if path in around or path.parent is None:
-            break
-        share, path = share * (_STEP_IN if path.tag == "div" else 1.0), path.parent
-    return share * around.get(path, 0.0)
+        by_path[block.path].append(block)
+    for path, own in by_path.items():
+        text, count = "".join(block.text for block in own), len(own)
+        link_chars = 0 if path.tag == "h1" else sum(block.link_chars for block in own)
+        plain_share, marks = 1 - link_chars / len(text), len(_PUNCTUATION.findall(text))
+        raw = _Ratios(count, weights[path], plain_share, len(text) / count, 1 + marks / count)
+        ratios[path] = raw.scaled(weights[path] * plain_share)
+    return ratios
+
+
+def _core(ratios: dict[TagPath, _Ratios], runs: list[TagPath]) -> tuple[TagPath, TagPath | None]:
+    """The page's strongest path, and the title that closely precedes it, if one does."""
+    titles = {
+        path: title
+        for place, title in enumerate(runs)
+        if title.tag == "h1"
+        for path in runs[place : place + _REACH]
+    }
+
+    def strength(path: TagPath) -> float:
+        bonus = _TITLE_WEIGHT if path in titles else 1.0
+        return bonus * ratios[path].fused * math.log2(1 + ratios[path].blocks)
+
+    core = max(ratios, key=strength)
+    return core, titles.get(core)
+
+
+def _around(core: TagPath, title: TagPath | None) -> set[TagPath]:
+    """The paths in the core's ``article``, or else in the box that it shares with its title."""
+    above = list(core.upwards())
+    articles = (path for path in above if path.tag == "article")
+    holding_title = set(islice(title.upwards(), 1, _REACH)) if title else set()
+    titled = (path for path in above[:-1] if path in holding_title)
+    boxes = (path for path in above[core.tag not in _BOX_TAGS :] if path.tag not in _TEXT_TAGS)
+    container = next(chain(articles, titled, boxes), above[-1])
+    if container.parent:
+        return set(container.downwards())
+    # Where the text lies directly in the body, the boxes beside it are the page's margins.
+    beside = (path for path in container.children.values() if path.tag not in _BOX_TAGS)
+    return {container, *chain.from_iterable(path.downwards() for path in beside)}
+
+
+def _smoothed(
+    ratios: dict[TagPath, _Ratios], runs: list[TagPath], inside: set[TagPath]
+) -> dict[TagPath, _Ratios]:
+    smoothed = {
+        path: own.scaled(1.0 if path in inside else _OUTSIDE_WEIGHT) for path, own in ratios.items()
+    }
+    runs = [path for path in runs if path in inside]
+    for step, nearness in enumerate(_GAUSSIAN, 1):
+        for earlier, later in set(zip(runs, runs[step:])):
+            smoothed[earlier].borrow(ratios[later], nearness)
+            smoothed[later].borrow(ratios[earlier], nearness)
+    return smoothed

@@ -56,7 +56,8 @@ def token_pieces(
             )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts_of(identified(docs)).mapInArrow(cut, schema)
+    texts = texts_of(identified(docs)).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(

@@ -39,4 +39,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             for rows in chunk_slices(texts):
                 yield pa.array(encoder.count(texts[rows]))
 
-    return docs.withColumn("n_tokens", n_tokens(or_empty("text")))
+    return docs.withColumn("n_tokens", n_tokens(F.make_valid_utf8(or_empty("text"))))

@@ -28,6 +28,12 @@ LAYOUTS = {
     "table": f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m>{BODY}<tr><td>Imprint</table>",
     "wrapped in a form": f"""<form><div class="has-sidebar"><article>{BODY}</article>
         <div class="sidebar"><p>{OTHER}</div></div></form>""",
+    "unlabelled comments": f"""<main><div class="c1">{BODY}</div>
+        <div class="c2"><h3>3 readers</h3>{f"<div><b>Kim</b><p>{OTHER}</div>" * 9}</div></main>""",
+    "title beside the text": f"""<div class="x"><div><h1>Harbour open</h1></div>
+        <div class="y">{BODY.partition("</h1>")[2]}</div></div><div class="z"><p>{OTHER}</div>""",
+    "directly in the body": f"<div>Daily Tide</div>{BODY}<div>Buy boats, today!</div>",
+    "teasers": f"<div>{BODY}</div><div id=k>{'<article><p>Storm ahead.</article>' * 5}</div>",
     "links in the article": f"<article>{BODY}<ol>{LINKS}</ol></article>",
 }
 
