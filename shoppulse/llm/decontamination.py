@@ -25,6 +25,7 @@ from shoppulse.llm.arrays import (
     structs_of,
 )
 from shoppulse.llm.documents import identified, or_empty, texts_of
+from shoppulse.llm.tasks import broadcast
 from shoppulse.llm.word_index import WordIndex
 from shoppulse.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from shoppulse.plans.lineage import materialized, scratch_scope
@@ -195,7 +196,7 @@ def _searched(
     """The rows that ``search`` gives for every shard and every block of the benchmark."""
 
     def one_pass(block: _Block) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast(block)
+        shared = broadcast(texts.sparkSession, block)
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for doc_ids, chunk in document_chunks(batches):

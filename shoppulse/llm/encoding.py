@@ -1,8 +1,8 @@
 """Encode texts with a BPE vocabulary, running its merges only where they can matter.
 
 BPE encodes every pre-token by itself. Most pre-tokens of a corpus are entries of the vocabulary,
-but an entry need not encode as itself: the merges may never build it. So each entry is encoded once,
-ahead of the job, and those that come out whole form a table that replaces the merges.
+but an entry need not encode as itself: the merges may never build it. So each entry is encoded
+once, ahead of the job, and those that come out whole form a table that replaces the merges.
 """
 
 import json

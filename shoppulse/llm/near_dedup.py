@@ -63,7 +63,7 @@ class MultiIndex:
         return signatures
 
     def entries(self, signed: DataFrame) -> DataFrame:
-        """A ``bucket`` and ``id`` for each chunk of a ``signature`` and each placing of its errors."""
+        """A ``bucket`` and ``id`` for each chunk of a ``signature`` and placing of its errors."""
         masks = [
             sum(_SYMBOL_MASK << shift for shift in agreeing)
             for agreeing in combinations(_SHIFTS, CHUNK_SYMBOLS - self.chunk_errors)

@@ -35,7 +35,7 @@ NO_PROSE_RULES = [
         *(f"**/{page}{rest}" for page in ("login", "cart", "checkout") for rest in ("", "/**")),
         "**/wp-admin/**",
         "**/cgi-bin/**",
-        *(f"**/*.{kind}" for kind in ("exe", "zip", "iso", "jpg", "png", "gif", "mp?", "css", "js")),
+        *(f"**/*.{kind}" for kind in "exe zip iso jpg png gif mp? css js".split()),
     )
 ]
 
@@ -121,7 +121,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents with the default tokenizer, keeping a checksum in place of each piece's ids."""
+    """Pack documents with the default tokenizer, keeping a checksum of each piece's ids."""
     pieces = token_pieces(docs, default_tokenizer())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

@@ -35,6 +35,7 @@ from shoppulse.llm.arrays import (
     structs_of,
 )
 from shoppulse.llm.documents import identified, let, texts_of, words_of
+from shoppulse.llm.tasks import map_lots
 from shoppulse.llm.words import Words
 from shoppulse.plans.lineage import materialized, scratch_scope
 
@@ -94,22 +95,21 @@ def repeated_edges(texts: DataFrame, window_words: int, bucket_bytes: int) -> Da
             filled, sizes = np.unique(bucket, return_counts=True)
             yield pa.record_batch(
                 {
-                    "bucket": filled.astype(np.int32),
+                    "lot": filled.astype(np.int32),
                     "edges": lists_of(edge[order].view(np.int64), sizes),
                     "doc_ids": lists_of(doc_ids[text[order]], sizes),
                     "positions": lists_of(position[order].astype(np.int32), sizes),
                 }
             )
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parcels := list(batches):
-            uses = pa.Table.from_batches(parcels).drop_columns("bucket")
-            yield _later_uses(*(pc.list_flatten(column).to_numpy() for column in uses.columns))
+    def match(parcels: pa.Table) -> pa.Table:
+        columns = parcels.drop_columns("lot").columns
+        return _later_uses(*(pc.list_flatten(column).to_numpy() for column in columns))
 
     # A chunk's edges for one bucket travel as one row, which saves the overhead of a row for each.
-    parcel = "bucket int, edges array<bigint>, doc_ids array<bigint>, positions array<int>"
+    parcel = "lot int, edges array<bigint>, doc_ids array<bigint>, positions array<int>"
     use = "doc_id bigint, position int, source_id bigint, shift int, colour int"
-    return texts.mapInArrow(deal, parcel).repartitionById(buckets, "bucket").mapInArrow(match, use)
+    return map_lots(texts.mapInArrow(deal, parcel), buckets, match, use)
 
 
 def nonbranching_paths(edges: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def _first_places(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def _later_uses(edge: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
+def _later_uses(edge: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> pa.Table:
     """Sort one bucket's uses by edge, and describe all but the first of each edge."""
     order = np.argsort(edge)
     order = order[in_long_runs(run_starts(edge[order]))]
@@ -210,7 +210,7 @@ def _later_uses(edge: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> p
     colour = np.add.reduceat(mixed(doc_id, shift), sources).astype(np.int32)[number]
     uses = dict(doc_id=doc_id, position=position, source_id=source_id, shift=shift, colour=colour)
     later = np.flatnonzero(doc_id != source_id)
-    return pa.record_batch(uses).take(later[np.argsort(order[later])])
+    return pa.table(uses).take(later[np.argsort(order[later])])
 
 
 def _without_paths(chunk: pa.RecordBatch, window_words: int) -> pa.RecordBatch:

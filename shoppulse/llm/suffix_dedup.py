@@ -42,6 +42,7 @@ from shoppulse.llm.arrays import (
 from shoppulse.llm.documents import identified, let, texts_of
 from shoppulse.llm.linking import shared_buckets
 from shoppulse.llm.suffix_sorting import sort_suffixes
+from shoppulse.llm.tasks import map_lots
 from shoppulse.plans.lineage import materialized, scratch_scope
 
 SORT_SIZE = 30_000
@@ -135,9 +136,10 @@ def _repeated_ranges(texts: DataFrame, windows: _Windows, sort_size: int) -> Dat
         sortable.append(refined.where(~is_crowded).drop("size"))
         crowd, count = refined.where(is_crowded), count + refined.count()
 
-    lot = F.pmod("bucket", F.lit(max(math.ceil(count / sort_size), 1)))
+    lots = max(math.ceil(count / sort_size), 1)
+    lot = F.pmod("bucket", F.lit(lots)).cast("int")
     pieces = reduce(DataFrame.unionByName, sortable).withColumn("lot", lot).drop("bucket")
-    found = [pieces.groupBy("lot").applyInArrow(sort, _RANGE), *settled]
+    found = [map_lots(pieces, lots, sort, _RANGE), *settled]
     return reduce(DataFrame.union, (ranges.select("doc_id", "start", "end") for ranges in found))
 
 
@@ -171,7 +173,8 @@ def _refined(pieces: DataFrame, windows: _Windows, width: int) -> DataFrame:
     At a width of 1 that is the whole window, so only exact copies can still be a crowd.
     """
     anchor, start, end = F.col("anchor"), F.col("start"), F.col("end")
-    cells = F.sequence(F.floor((anchor - end + windows.size) / width), F.floor((anchor - start) / width))
+    least_offset, most_offset = anchor - end + windows.size, anchor - start
+    cells = F.sequence(F.floor(least_offset / width), F.floor(most_offset / width))
     last_window = anchor - F.col("cell") * width
     first_window = last_window - (width - 1)
     new_start, new_end = F.greatest(start, first_window), F.least(end, last_window + windows.size)
@@ -233,7 +236,7 @@ def _pieces(
     while step := min(reach, windows.offsets - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
 
-    # A run of windows also ends where they begin to cross into the next text, and where that starts.
+    # A run of windows also ends where they begin to cross into the next text, and at its start.
     opens = run_starts(least)
     edges = np.concatenate([bounds, bounds - windows.size + 1]) - first
     opens[edges[(edges >= 0) & (edges < count)]] = True

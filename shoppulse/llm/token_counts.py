@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.arrays import chunk_slices
 from shoppulse.llm.documents import or_empty
 from shoppulse.llm.encoding import Encoder, Vocabulary
+from shoppulse.llm.tasks import broadcast
 
 _MAX_FILE_BYTES = 128 << 20
 
@@ -19,16 +20,16 @@ def broadcast_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """Prove a tokenizer's whole tokens once and send the result to the executors."""
     if os.path.getsize(tokenizer_file) > _MAX_FILE_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor")
-    return spark.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
+    return broadcast(spark, Vocabulary.load(tokenizer_file))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``n_tokens`` of each whole ``text``, replacing a column of that name. Nothing is shuffled.
+    """Add ``n_tokens`` of each whole ``text``, replacing a column of that name.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, and the counts are that
     library's: no token is added, truncated or padded, and a special token's string in a text counts
     as that token. A null or empty text has none. Every row is counted by itself, so ids may be null
-    or repeated.
+    or repeated, and nothing is shuffled.
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_file)
 

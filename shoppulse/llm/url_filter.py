@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import joined_bytes
 from shoppulse.llm.documents import or_empty
+from shoppulse.llm.tasks import broadcast
 
 Verdict = Literal["allow", "block"]
 
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
     before a query or fragment. Both are empty if the URL is null or has no ``://``. Every row is
     judged by itself and nothing is shuffled, so rows may repeat.
     """
-    automaton = pages.sparkSession.sparkContext.broadcast(GlobAutomaton(rules))
+    automaton = broadcast(pages.sparkSession, GlobAutomaton(rules))
 
     @F.arrow_udf("struct<rule: string, verdict: string>")
     def deciding_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -55,7 +55,7 @@ class WordIndex:
         return self._bisect(starts, no_limits, past_equals=False)[1]
 
     def occurrences(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of :attr:`suffixes` that begin with ``lengths`` words of each pattern suffix."""
+        """The range of :attr:`suffixes` that begin with ``lengths`` words of each pattern."""
         first, _ = self._bisect(starts, lengths, past_equals=False)
         end, _ = self._bisect(starts, lengths, past_equals=True)
         return first, end

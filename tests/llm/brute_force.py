@@ -63,6 +63,10 @@ def quality_measures(text: str | None) -> tuple[int, ...]:
     )
 
 
+def are_similar(first: set, second: set) -> bool:
+    return 100 * len(first & second) >= 80 * len(first | second)
+
+
 def near_duplicates(docs: Docs, size: int) -> list[tuple]:
     sets, holders = {}, defaultdict(list)
     for doc_id, text in docs.items():
@@ -70,10 +74,9 @@ def near_duplicates(docs: Docs, size: int) -> list[tuple]:
         sets[doc_id] = set(windows(own, min(size, len(own)))) if own else set()
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [
-        (a, b) for a, b in overlapping if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
-    ]
+    crowds = set(map(tuple, holders.values()))
+    overlapping = {pair for ids in crowds for pair in combinations(ids, 2)}
+    links = [(a, b) for a, b in overlapping if are_similar(sets[a], sets[b])]
     group = smallest_connected(docs, links)
     return [(d, len(sets[d]), group[d], group[d] == d) for d in sorted(docs)]
 

@@ -50,13 +50,14 @@ def test_only_the_article_is_kept(layout):
         ("", ""),
         ("just text", "just text"),
         (f'<nav>{LINKS}</nav><div class="ad">Buy, now.</div><article></article>', ""),
-        ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600; &amp;amp; &nope; 1 < 2", "a&b <p> é😀 &amp; &nope; 1 < 2"),
+        ("<p>a&amp;b &lt;p&gt; &#233;&#x1F600;", "a&b <p> é😀"),
+        ("<p>&amp;amp; &nope; 1 < 2", "&amp; &nope; 1 < 2"),
         ("<P>un<B>bro</B>ken<br>next\n\t line<p>and <i>more", "unbroken next line and more"),
         ("<p title='a>b' data-x=\"<p>\">one<!-- <p>no --> two<span hidden>no</span>", "one two"),
         ("<article><p>cut off <a href='", "cut off"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
     ],
-    ids=range(8),
+    ids=lambda text: text[:20],
 )
 def test_markup_and_references(page, text):
     assert main_text(page) == text

@@ -57,9 +57,8 @@ def test_the_worst_spread_of_errors_is_found_up_to_the_distance(spark, index):
 def test_symbols_differ_as_often_and_as_independently_as_the_guarantee_assumes():
     shingles = np.random.default_rng(5).integers(0, 2**64, (2000, 100), np.uint64)
     bounds = np.arange(2001) * 90
-    first, second = (
-        MultiIndex().signatures(part.ravel(), bounds) for part in (shingles[:, 10:], shingles[:, :90])
-    )
+    sides = shingles[:, 10:], shingles[:, :90]
+    first, second = (MultiIndex().signatures(side.ravel(), bounds) for side in sides)
     symbols = (first ^ second)[..., None] >> SYMBOL_BITS * np.arange(CHUNK_SYMBOLS)
     distances = (symbols % 2**SYMBOL_BITS != 0).sum(axis=(1, 2))
     assert distances.mean() == pytest.approx(20, abs=0.4)

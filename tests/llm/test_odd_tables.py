@@ -15,11 +15,11 @@ from shoppulse.llm.line_dedup import remove_repeated_lines
 from shoppulse.llm.main_text import extract_main_text
 from shoppulse.llm.near_dedup import near_duplicate_groups
 from shoppulse.llm.quality import assess_quality
-from shoppulse.llm.queries import default_tokenizer, packing_plan
+from shoppulse.llm.queries import SITE_RULES, default_tokenizer, packing_plan
 from shoppulse.llm.substring_dedup import remove_repeated_passages
 from shoppulse.llm.suffix_dedup import remove_repeated_bytes
 from shoppulse.llm.token_counts import count_tokens
-from shoppulse.llm.url_filter import judge_urls, site_rules
+from shoppulse.llm.url_filter import judge_urls
 from shoppulse.plans import lineage
 from shoppulse.sources.catalog import table_path
 from tests.llm.corpora import SCHEMA, edited, prose
@@ -27,9 +27,11 @@ from tests.support import arrow, deliver, frame, plan, tuples
 
 LONG_WORDS = 350_000
 LONG = " ".join(prose(random.Random(14), LONG_WORDS))
-ROWS = [(None, "no id"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (3, None), (4, "a b"), (5, LONG)]
+ROWS = [(None, "no id"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (3, None)]
+ROWS += [(4, "a b"), (5, LONG)]
 CLASHING = """id a b bucket size count group row numbers words line host rule verdict kept
-    n_words n_removed_lines n_tokens n_hit start piece length offset sequence_id component_id""".split()
+    n_words n_removed_lines n_tokens n_hit start piece length offset sequence_id
+    component_id""".split()
 BENCHMARK = arrow("item_id bigint, text string", [(7, "A b"), (None, None)])
 
 
@@ -51,7 +53,7 @@ CASES = {
     "quality": (assess_quality, "n_words", [2, 0, 0, 0, 2, 2, 2, LONG_WORDS]),
     "tokens": (tokens, "least(n_tokens, 9)", [2, 0, 0, 0, 2, 2, 2, 9]),
     "html": (extract_main_text, "length(text)", [5, 0, 0, 0, 3, 3, 3, len(LONG)]),
-    "urls": (partial(judge_urls, rules=site_rules(("block", "net", "/"))), "verdict", ["allow"] * 8),
+    "urls": (partial(judge_urls, rules=SITE_RULES), "verdict", ["allow"] * 8),
     "lines": (remove_repeated_lines, "text", [None, "", "a b", "", LONG]),
     "near": (near_duplicate_groups, "component_id", [1, 2, 3, 3, 5]),
     "passages": (remove_repeated_passages, "text", ["", "", "a b", "a b", LONG]),

@@ -54,7 +54,8 @@ def test_html_extraction_gives_the_article(spark, medium_data):
 
 def test_token_counts(spark, medium_data, docs, token_ids):
     assert tuples(queries.token_counts(spark, medium_data)) == [
-        (d, len((docs[d] or "").encode()), len(ids), len(ids) > 2048) for d, ids in token_ids.items()
+        (d, len((docs[d] or "").encode()), len(ids), len(ids) > 2048)
+        for d, ids in token_ids.items()
     ]
 
 

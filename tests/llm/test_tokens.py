@@ -94,7 +94,8 @@ def test_sequences_give_back_every_document(spark):
     places = tuples(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset")
     for doc_id, piece, start, length, sequence_id, offset in places:
         assert start == 64 * piece == len(restored[doc_id])
-        restored[doc_id] += np.frombuffer(sequences[sequence_id], ID_TYPE)[offset:][:length].tolist()
+        ids = np.frombuffer(sequences[sequence_id], ID_TYPE)
+        restored[doc_id] += ids[offset : offset + length].tolist()
     assert restored == {
         doc_id: [*library.encode(text or "", add_special_tokens=False).ids, 0]
         for doc_id, text in docs.items()
