@@ -130,7 +130,7 @@ def _as_alerts(lines: DataFrame, kind: str, wait: timedelta) -> DataFrame:
 
 
 def _with_raising_line(alerts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``raised_seq``, the first line with a watermark above the deadline, by a backward scan."""
+    """Add ``raised_seq``, the first line with a watermark above the deadline."""
     rises = lines.dropna(subset=["watermark"]).groupBy("watermark").agg(F.min("seq").alias("line"))
     timeline = alerts.unionByName(rises.toDF("deadline_ts", "line"), allowMissingColumns=True)
     is_rise = F.col("line").isNotNull()

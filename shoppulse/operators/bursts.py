@@ -60,7 +60,7 @@ def with_burst_start(instants: DataFrame, keys: Sequence[str], length: timedelta
 
 
 def _carried_starts(summaries: DataFrame, limit: int) -> DataFrame:
-    """The start of the last burst before each piece that follows its predecessor without a pause."""
+    """The start of the last burst before each piece that follows another without a pause."""
     in_order = Window.partitionBy("key").orderBy("piece")
     after_pause = F.col("passages")[0]["entry"] > F.lag("last").over(in_order) + limit
 

@@ -96,8 +96,8 @@ def reconcile_job(
     """Sort payment and receipt lines into matches and those without a partner within ``tolerance``.
 
     The three tables ``matched``, ``unmatched_pay`` and ``unmatched_receipt`` are returned as one.
-    A line is reported as unmatched once the *other* feed has gone past its tolerance, so a feed that
-    lags raises no false alerts. It is withdrawn from that table if its partner turns up after all.
+    A line is reported as unmatched once the *other* feed has gone past its tolerance, so a feed
+    that lags raises no false alerts. It is withdrawn if its partner turns up after all.
     """
 
     def apply(batch: MicroBatch) -> None:

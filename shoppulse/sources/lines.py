@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators.ordered import fold_earlier, greatest
-from shoppulse.plans.lineage import materialized
+from shoppulse.plans.lineage import materialized, scratch_scope
 from shoppulse.sources.tables import file_reader, stream_parquet
 
 
@@ -84,24 +84,24 @@ def number_lines(rows: DataFrame, start: int = 0) -> DataFrame:
     back, and lines with the same origin keep the order in which they are read. The lines are sorted
     in parallel, and only the size of each sorted partition is collected.
     """
-    arrived = F.col("origin.arrived")
+    with scratch_scope(rows.sparkSession) as scratch:
+        places = {"seq": F.monotonically_increasing_id(), "_part": F.spark_partition_id()}
+        ordered = scratch.keep(_in_arrival_order(rows).withColumns(places))
+    parts = sorted(ordered.groupBy("_part").agg(F.min("seq"), F.count("*")).collect())
+    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
+    for part, first, size in parts:
+        shifts[part], start = start - first, start + size
+    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_part")]
+    return ordered.withColumn("seq", F.col("seq") + shift).drop("_part")
+
+
+def _in_arrival_order(rows: DataFrame) -> DataFrame:
+    arrived, in_log = F.col("origin.arrived"), [F.col("origin.offset"), F.col("_read")]
     rows = materialized(
         rows.withColumns({"log": F.col("origin.log"), "_read": F.monotonically_increasing_id()})
     )
-    in_log = [F.col("origin.offset"), F.col("_read")]
     extents = rows.groupBy("log").agg((F.min(arrived) < F.max(arrived)).alias("times_differ"))
     if not extents.where("times_differ").isEmpty():
         rows = fold_earlier(rows, ["log"], in_log, _latest=greatest(arrived))
         arrived = F.greatest(arrived, "_latest")
-
-    ordered = materialized(
-        rows.orderBy(arrived, "log", *in_log)
-        .drop("origin", "_read", "_latest")
-        .withColumns({"seq": F.monotonically_increasing_id(), "_part": F.spark_partition_id()})
-    )
-    parts = sorted(ordered.groupBy("_part").agg(F.min("seq"), F.count("*")).collect())
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    for part, first, size in parts:
-        shifts[part], start = start - first, start + size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_part")]
-    return ordered.withColumn("seq", F.col("seq") + shift).drop("_part")
+    return rows.orderBy(arrived, "log", *in_log).drop("origin", "_read", "_latest")

@@ -74,7 +74,7 @@ class MicroBatch:
         return self._move_warily("clock", self.periods)
 
     def feed_clock(self, feed: str, wary: bool = True) -> Clock:
-        """Like :attr:`clock`, or else :attr:`newest`, for one feed's lines. Call it once a batch."""
+        """Like :attr:`clock`, or else :attr:`newest`, for one feed. Call it once per batch."""
         periods = Periods.covering(self.rows.where(F.col("feed") == feed))
         return (self._move_warily if wary else self._move)(f"{feed} clock", periods)
 

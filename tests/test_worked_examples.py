@@ -142,7 +142,8 @@ def test_the_cap_decides_the_leading_ad_of_a_place(run):
 def test_a_purchase_goes_to_the_last_counted_click_within_a_day(run):
     clicks = [click(1, 1, 0)] * 100 + [click(1, 2, 0), click(1, 1, 50)]
     buys = [(1, None, None, "buy", ts) for ts in (-1, 0, 60, DAY, DAY + 1)]
-    assert run("ad_click_to_buy", ad_clicks=clicks, behaviors=buys) == [(1, 100, 0, 0), (2, 1, 3, 1)]
+    credit = run("ad_click_to_buy", ad_clicks=clicks, behaviors=buys)
+    assert credit == [(1, 100, 0, 0), (2, 1, 3, 1)]
 
 
 def test_the_hundredth_click_is_still_clean(run):
