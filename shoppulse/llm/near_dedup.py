@@ -187,14 +187,26 @@ def _by_rare_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
     still reach the threshold with some other. The one with the fewest rarer shingles is the most
     like the rest.
     """
-    size = F.size("shingles").cast("bigint").alias("n_shingles")
-    shingles = crowd.select("id", size, F.explode("shingles").alias("bucket"))
-    rarest_first = Window.partitionBy("id").orderBy("count", "bucket")
+
+    def shingles_of(sets: DataFrame) -> DataFrame:
+        return sets.select("id", "n_shingles", F.explode("shingles").alias("bucket"))
+
+    def can_spare(count: Column) -> Column:
+        return 100 * count <= (100 - min_percent) * F.col("n_shingles")
+
+    crowd = crowd.withColumn("n_shingles", F.size("shingles").cast("bigint"))
+    holders = F.count("*").alias("holders"), F.min("id").alias("first")
+    counts = materialized(shingles_of(crowd).groupBy("bucket").agg(*holders))
+    # Most documents around a shared passage have too many shingles of their own to go any further.
+    own = counts.where(F.col("holders") == 1).groupBy(F.col("first").alias("id")).count()
+    viable = crowd.join(own, "id", "left").where(can_spare(F.coalesce("count", F.lit(0))))
+
+    rarest_first = Window.partitionBy("id").orderBy("holders", "bucket")
     prefixes = materialized(
-        shingles.join(materialized(shingles.groupBy("bucket").count()), "bucket")
+        shingles_of(viable)
+        .join(counts.drop("first"), "bucket")
         .withColumn("rarer", F.row_number().over(rarest_first).cast("bigint") - 1)
-        .where(100 * F.col("rarer") <= (100 - min_percent) * F.col("n_shingles"))
-        .where(F.col("count") > 1)
+        .where(can_spare(F.col("rarer")) & (F.col("holders") > 1))
         .withColumn("reach", _reach(min_percent))
     )
     extremes = F.min("n_shingles").alias("least_size"), F.max("reach").alias("most_reach")
