@@ -29,10 +29,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def corpus_sized(rows: DataFrame) -> DataFrame:
-    """Mark a table that grows with the corpus for a join with the documents.
+    """Mark a table that grows with the corpus for a join with a much larger one.
 
     It is never broadcast, so the plan is the same at every size, and it is the side that is hashed,
-    so the texts stream through the join without being sorted.
+    so the larger side streams through the join without being sorted.
     """
     return rows.hint("shuffle_hash")
 

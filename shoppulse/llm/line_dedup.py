@@ -27,6 +27,9 @@ _LANES = sum(2**low for low in range(0, _BITS, _LANE_BITS))
 _VOTERS = 2 ** (_LANE_BITS - 2)
 _UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
+# The quick alignment of two lines looks this many words ahead for the next one in common.
+_LOOKAHEAD = 4
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -105,20 +108,19 @@ def drop_repeated_lines(
 
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line with words: its ``place``, and ``simhash``, ``digest`` and ``length`` of those.
+    """Each line with words: its ``place``, their ``simhash``, and a ``digest`` of its text.
 
     Every distinct word votes once on each bit. Frequent words would otherwise pull all long lines
     of a language towards one fingerprint. A line with more distinct words than a lane can count
     votes in parts, whose fingerprints are combined by exclusive or.
     """
-    line = ["doc_id", "number", "digest", "length"]
+    line = ["doc_id", "number", "digest", "is_long"]
     with default_settings(texts.sparkSession, _UNCHECKED_SUMS):
         votes = (
             texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .withColumn("words", F.split(F.lower("line"), _NOT_A_WORD))
-            .withColumn("joined", F.trim(F.concat_ws(" ", "words")))
-            .withColumns({"digest": F.xxhash64("joined"), "length": F.length("joined")})
-            .select(*line, F.posexplode(F.array_distinct("words")).alias("turn", "word"))
+            .withColumn("digest", F.xxhash64("line"))
+            .withColumn("is_long", F.octet_length("line") > _VOTERS)
+            .select(*line, F.posexplode(F.array_distinct(_split("line"))).alias("turn", "word"))
             .where(F.col("word") != "")
             .withColumn("hash", F.xxhash64("word"))
         )
@@ -128,10 +130,10 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
             .agg(_majorities(ones, F.count("*")).alias("simhash"))
             .select(*line, "simhash")
         )
-    is_long = F.col("length") > _VOTERS
+    is_long = F.col("is_long")
     combined = parts.where(is_long).groupBy(line).agg(F.bit_xor("simhash").alias("simhash"))
     lines = parts.where(~is_long).unionByName(combined)
-    return lines.select(F.struct("doc_id", "number").alias("place"), "simhash", "digest", "length")
+    return lines.select(F.struct("doc_id", "number").alias("place"), "simhash", "digest")
 
 
 def _majorities(ones: list[Column], voters: Column) -> Column:
@@ -154,26 +156,25 @@ def _with_repeats(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFram
 
 def _repeated_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``numbers`` of the lines to remove from each document that has any."""
-    lines, same_words = line_fingerprints(texts), ["simhash", "digest", "length"]
+    lines, same_text = line_fingerprints(texts), ["simhash", "digest"]
     distinct = materialized(
-        lines.groupBy(same_words).agg(F.min("place").alias("id"), F.count("*").alias("copies"))
+        lines.groupBy(same_text).agg(F.min("place").alias("id"), F.count("*").alias("copies"))
     )
 
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks]
-    entries = distinct.select(
-        "id", F.col("length").alias("sketch"), F.explode(F.array(*keys)).alias("bucket")
-    )
-    members = shared_buckets(entries)
+    members = shared_buckets(distinct.select("id", F.explode(F.array(*keys)).alias("bucket")))
     words = materialized(_words_at(members.select("id.*"), texts))
+    members = materialized(members.join(words.select("id", F.col("length").alias("sketch")), "id"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        sides = F.col("of_a"), F.col("of_b")
-        allowed = similarity.allowed_edits(*(F.length(F.concat_ws(" ", side)) for side in sides))
-        return with_both(pairs, words).where(within_edits(*sides, allowed)).select("a", "b")
+        allowed = similarity.allowed_edits(F.col("of_a.length"), F.col("of_b.length"))
+        is_similar = within_edits(F.col("of_a.words"), F.col("of_b.words"), allowed)
+        both = with_both(pairs, words.select("id", F.struct("words", "length")))
+        return both.where(is_similar).select("a", "b")
 
     near_copies = linked_groups(members, similarity.lengths_fit, confirmed).select("id.*")
     exact_copies = (
-        lines.join(distinct.where(F.col("copies") > 1), same_words)
+        lines.join(distinct.where(F.col("copies") > 1), same_text)
         .where(F.col("place") != F.col("id"))
         .select("place.*")
     )
@@ -182,29 +183,35 @@ def _repeated_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normalised ``words`` of the lines at some places, each of those once as an ``id``."""
+    """Each of some places once, as an ``id``, with its line's ``words`` and their ``length``."""
     wanted = places.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
-    words = F.array_remove(F.split(F.lower("line"), _NOT_A_WORD), "")
+    words = F.array_remove(_split("line"), "")
     return (
         texts.join(corpus_sized(wanted), "doc_id")
         .select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
         .select(F.struct("doc_id", "number").alias("id"), words.alias("words"))
+        .withColumn("length", _joined_length(F.col("words")))
     )
 
 
 def within_edits(words: Column, others: Column, allowed: Column) -> Column:
     """Whether two lists of words, each joined by spaces, are at most ``allowed`` edits apart.
 
-    Levenshtein takes quadratic time, so it comes last. Replacing the words that differ place by
-    place settles most near copies, and equal words at both ends never change the distance.
+    Levenshtein takes quadratic time, so it comes last. Deleting and inserting all words but those
+    that one greedy pass finds in common settles most near copies, and equal words at both ends
+    never change the distance.
     """
 
-    def replacing(word: Column, other: Column) -> Column:
-        return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)
+    def align(state: Column, word: Column) -> Column:
+        # The high half of the state counts the other words passed, the low half shared characters.
+        passed = F.shiftright(state, 32).cast("int")
+        ahead = F.array_position(F.slice(others, passed + 1, _LOOKAHEAD), word)
+        step = F.when(F.get(others, passed) == word, 1).when(ahead > 0, ahead)
+        return F.coalesce(state + F.shiftleft(step, 32) + F.length(word) + 1, state)
 
     def equal_start(first: Column, second: Column) -> Column:
         equal = F.zip_with(first, second, lambda word, other: word.eqNullSafe(other))
@@ -219,8 +226,18 @@ def within_edits(words: Column, others: Column, allowed: Column) -> Column:
         F.concat_ws(" ", F.slice(side, head + 1, F.size(side) - head - tail), F.lit(""))
         for side in (words, others)
     )
-    by_place = F.aggregate(F.zip_with(words, others, replacing), F.lit(0), lambda s, n: s + n)
-    return (by_place <= allowed) | (F.call_function("levenshtein", *middles, allowed) >= 0)
+    shared = F.aggregate(words, F.lit(0).cast("bigint"), align).bitwiseAND(2**32 - 1) - 1
+    rest = (_joined_length(words) - shared) + (_joined_length(others) - shared)
+    return (rest <= allowed) | (F.call_function("levenshtein", *middles, allowed) >= 0)
+
+
+def _split(line: str) -> Column:
+    """A line's lower-cased words, with an empty one where it begins or ends with anything else."""
+    return F.split(F.lower(line), _NOT_A_WORD)
+
+
+def _joined_length(words: Column) -> Column:
+    return F.length(F.concat_ws(" ", words))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

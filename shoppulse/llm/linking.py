@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.llm.documents import corpus_sized
 from shoppulse.plans.lineage import materialized
 from shoppulse.plans.skew import grid_join
 
@@ -18,7 +19,7 @@ from shoppulse.plans.skew import grid_join
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The ``entries`` that are not alone in their ``bucket``, with its ``size``."""
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialized(entries.join(materialized(sizes), "bucket"))
+    return materialized(entries.join(corpus_sized(materialized(sizes)), "bucket"))
 
 
 def linked_groups(
