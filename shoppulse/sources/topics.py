@@ -78,9 +78,10 @@ class FolderTopic:
         return f"{self.folder}/{self.name}"
 
     def publish(self, lines: DataFrame) -> None:
-        """Append the column ``line``, at offsets above those of all earlier records."""
-        offset = F.monotonically_increasing_id() + self._next_offset(lines.sparkSession)
-        records = as_records(lines, self.name).withColumn("offset", offset)
+        """Append the column ``line`` in the order of ``seq``, after all earlier records."""
+        first = lines.select(F.min("seq")).scalar()
+        offset = F.col("seq") - first + self._next_offset(lines.sparkSession)
+        records = as_records(lines, self.name, "seq").withColumn("offset", offset).drop("seq")
         records.write.mode("append").parquet(self.path)
 
     def records(self, spark: SparkSession) -> DataFrame:

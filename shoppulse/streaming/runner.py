@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.files import list_names
 from shoppulse.functions.time import interval_text
 from shoppulse.plans.lineage import cached, materialized, scratch_scope
 from shoppulse.session import job_defaults
@@ -90,11 +91,13 @@ class Flow:
 
     def start(self, run: Run) -> StreamingQuery:
         """Start the streaming query and return at once."""
-        # Without a limit on its size, one micro-batch takes all the input that is left.
-        is_last = run.final and run.batch_limit is None
+        checkpoint = f"{self.store.path}/_checkpoint"
+        # Without a limit on its size, one micro-batch takes all the input that is left, unless
+        # Spark first has to repeat one that was cut short.
+        is_last = run.final and not run.batch_limit and not _was_cut_short(self.store, checkpoint)
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.path}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda rows, number: self._take(rows, str(number), run, is_last))
         )
         if run.every is None:
@@ -235,6 +238,16 @@ def print_reports(reports: DataFrame, *order: str) -> None:
         print(report)
 
 
+def _was_cut_short(store: Store, checkpoint: str) -> bool:
+    """Whether Spark has planned a micro-batch that it has not seen to its end."""
+
+    def newest(log: str) -> int:
+        names = list_names(store.spark, f"{checkpoint}/{log}")
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    return newest("offsets") > newest("commits")
+
+
 def _parts(
     rows: DataFrame, ranges: list[int] | None
 ) -> Iterator[tuple[DataFrame, str, list[int] | None]]:

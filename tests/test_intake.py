@@ -151,6 +151,13 @@ def test_exported_history_feeds_a_streaming_job(spark, tmp_path, output):
     assert reasons == {(2, "separator_in_text"), (3, "null_field")}
 
 
+def test_a_folder_topic_keeps_the_arrival_order_of_what_is_published(spark, tmp_path):
+    topic = FolderTopic("lines", str(tmp_path))
+    for rows in ([(9, "b"), (-4, "a")], [(2, "d"), (1, "c")]):
+        topic.publish(frame(spark, "behavior_lines", rows))
+    assert [text for _, text in tuples(topic.read(spark))] == ["a", "b", "c", "d"]
+
+
 def test_kafka_partitions_interleave_by_time_and_keep_their_own_order(spark):
     rows = [(1, 0, 2, "b"), (0, 7, 0, None), (0, 6, 3, "c"), (0, 5, 1, "ä"), (1, 1, 4, "e")]
     records = frame(spark, RECORDS, [("t", *row) for row in rows])
