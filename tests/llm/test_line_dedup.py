@@ -99,3 +99,10 @@ def test_emptied_documents_are_dropped_and_lengths_follow(spark):
         (4, None, None),
         (5, "", 7),
     ]
+
+
+def test_a_line_that_votes_in_parts_still_meets_its_near_copy(spark):
+    words = prose(random.Random(3), 40_000)
+    docs = {1: " ".join(words), 2: ", ".join([*words[:-1], "changed"]), 3: " ".join(words[:9000])}
+    result = remove_repeated_lines(table(spark, docs))
+    assert tuples(result, "doc_id", "n_removed_lines") == [(1, 0), (2, 1), (3, 0)]
