@@ -149,13 +149,15 @@ def _grouped(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _linked(signed: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     members = shared_buckets(resemblance.index.entries(signed))
-    largest = materialized(members.groupBy("id").agg(F.max("size").alias("size")))
+    fullest = F.max(F.struct("size", "bucket")).alias("fullest")
+    largest = materialized(members.groupBy("id").agg(fullest).select("id", "fullest.*"))
     candidates = texts.join(corpus_sized(largest), F.col("doc_id") == F.col("id"), "left_semi")
     sets = materialized(_shingle_table(candidates, resemblance.shingle_words))
 
     # Documents from crowded buckets meet each other in new ones, and the rest in the old.
     is_crowded, percent = F.col("size") > resemblance.crowd_size, resemblance.min_percent
-    crowd = sets.join(largest.where(is_crowded), "id", "left_semi")
+    models = members.where(is_crowded).groupBy("bucket").agg(F.min("id").alias("model"))
+    crowd = sets.join(materialized(largest.join(models, "bucket").select("id", "model")), "id")
     still_needed = members.join(largest.where(is_crowded), "id", "left_anti").select("bucket")
     buckets = (
         members.where(~is_crowded)
@@ -186,6 +188,9 @@ def _by_rare_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
     many ``rarer`` ones (Xiao et al., 2008). So a shingle's bucket needs only the sets that could
     still reach the threshold with some other. The one with the fewest rarer shingles is the most
     like the rest.
+
+    Copies would rank the same shingles over and over. So each document has a ``model`` in the
+    crowd that is ranked first, and of the shingles that the two share only the rarest are ranked.
     """
 
     def shingles_of(sets: DataFrame) -> DataFrame:
@@ -199,11 +204,19 @@ def _by_rare_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
     counts = materialized(shingles_of(crowd).groupBy("bucket").agg(*holders))
     # Most documents around a shared passage have too many shingles of their own to go any further.
     own = counts.where(F.col("holders") == 1).groupBy(F.col("first").alias("id")).count()
-    viable = crowd.join(own, "id", "left").where(can_spare(F.coalesce("count", F.lit(0))))
+    is_viable = can_spare(F.coalesce("count", F.lit(0)))
+    viable = materialized(crowd.join(own, "id", "left").where(is_viable))
+
+    models = crowd.join(viable.select(F.col("model").alias("id")).distinct(), "id", "left_semi")
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "bucket")))["bucket"]
+    rankings = shingles_of(models).join(counts, "bucket").groupBy("id").agg(by_rarity)
+    trimmed = viable.join(materialized(rankings.toDF("model", "ranking")), "model").withColumn(
+        "shingles", prefix_candidates(F.col("shingles"), F.col("ranking"), min_percent)
+    )
 
     rarest_first = Window.partitionBy("id").orderBy("holders", "bucket")
     prefixes = materialized(
-        shingles_of(viable)
+        shingles_of(trimmed)
         .join(counts.drop("first"), "bucket")
         .withColumn("rarer", F.row_number().over(rarest_first).cast("bigint") - 1)
         .where(can_spare(F.col("rarer")) & (F.col("holders") > 1))
@@ -219,6 +232,16 @@ def _by_rare_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def prefix_candidates(shingles: Column, ranking: Column, min_percent: int) -> Column:
+    """A part of ``shingles`` with their rarest: as many as a similar set can lack, and one more.
+
+    ``ranking`` is any other set, rarest first. The more the two share, the smaller the part.
+    """
+    length = F.floor(F.size(shingles).cast("bigint") * (100 - min_percent) / 100).cast("int") + 1
+    shared = F.array_intersect(ranking, shingles)
+    return F.concat(F.array_except(shingles, ranking), F.slice(shared, 1, length))
+
+
 def _reach(min_percent: int) -> Column:
     """The largest set that one of ``n_shingles`` can be similar to without its ``rarer`` ones."""
     shared = F.col("n_shingles") - F.col("rarer")

@@ -13,6 +13,7 @@ from shoppulse.llm.near_dedup import (
     MultiIndex,
     Resemblance,
     near_duplicate_groups,
+    prefix_candidates,
 )
 from tests.llm import brute_force
 from tests.llm.corpora import prose, table, tangled
@@ -76,3 +77,17 @@ def test_a_bucket_of_near_copies_is_linked_without_listing_its_pairs(spark):
     groups = linked_groups(members, lambda a, b: a == b, confirm)
     assert tuples(groups) == [(member, 0) for member in range(1, 3000) if member != 77]
     assert sum(tried) < 2 * 3000
+
+
+def test_any_ranking_leaves_the_rarest_shingles_and_a_close_one_little_else(spark):
+    rng = random.Random(6)
+    # A smaller number stands for a rarer shingle.
+    sets = [rng.sample(range(120), rng.randrange(1, 120)) for _ in range(200)]
+    rows = [(own, sorted(other)) for own in sets for other in (own, rng.choice(sets), [])]
+    pairs = spark.createDataFrame(rows, "shingles array<bigint>, ranking array<bigint>")
+
+    part = prefix_candidates(F.col("shingles"), F.col("ranking"), 80)
+    for shingles, ranking, kept in pairs.withColumn("kept", part).collect():
+        length = len(shingles) // 5 + 1
+        assert sorted(kept)[:length] == sorted(shingles)[:length]
+        assert len(kept) <= length + len(set(shingles) - set(ranking))
