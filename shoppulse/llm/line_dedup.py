@@ -1,20 +1,23 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or with small changes.
 
-Lines get a 64-bit SimHash (Charikar, 2002) and meet on blocks of it (Manku et al., 2007). Only
-fingerprints are shuffled to find candidates; text is fetched for the candidates alone. Everything
-is built from DataFrame functions, so no Python runs on the executors.
+Lines get a 64-bit SimHash (Charikar, 2002) and meet on blocks of it (Manku et al., 2007). That
+finds only lines with nearly the same words, so they also meet on the character n-grams of
+:mod:`~shoppulse.llm.line_keys`. Edit distance decides on all that meet. Everything is built from
+DataFrame functions, so no Python runs on the executors.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.documents import NOT_SPACE, corpus_sized, identified, let, texts_of
-from shoppulse.llm.linking import linked_groups, shared_buckets, with_both
+from shoppulse.llm.line_keys import edit_buckets
+from shoppulse.llm.linking import linked_groups, with_both
 from shoppulse.plans.lineage import materialized, scratch_scope
+from shoppulse.plans.skew import shuffle_partitions
 from shoppulse.session import default_settings
 
 _BITS = 64
@@ -29,15 +32,23 @@ _UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
 # The quick alignment of two lines looks this many words ahead for the next one in common.
 _LOOKAHEAD = 4
+# Up to this length, measuring a pair outright is faster than aligning its words first.
+_SHORT_LINE = 2000
+_PIECE = 4
+
+# The JVM only interprets longer methods, so Spark must split the code that it generates for keys.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two normalised lines are linked.
 
-    Their fingerprints are cut into ``blocks`` and must agree on all but ``max_distance`` of them.
-    By pigeonhole that holds whenever at most ``max_distance`` bits differ, and often beyond. Their
-    edit distance must then leave ``min_percent`` of the longer line unchanged.
+    Their edit distance must leave ``min_percent`` of the longer line unchanged. It is measured if
+    they share one of the :func:`~shoppulse.llm.line_keys.edit_buckets`, which are laid out for 80
+    percent or more, or if their fingerprints, cut into ``blocks``, agree on all but
+    ``max_distance``. By pigeonhole that holds whenever at most ``max_distance`` bits differ. A pair
+    near the threshold whose edits are single characters all over the line may still not meet.
 
     Unrelated lines meet by chance once there are about ``2 ** bits`` of them, for the bits in the
     agreeing blocks. That costs time, not precision. The default has 32 bits, and 6 blocks give 42.
@@ -160,17 +171,23 @@ def _repeated_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     distinct = materialized(
         lines.groupBy(same_text).agg(F.min("place").alias("id"), F.count("*").alias("copies"))
     )
-
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks]
-    members = shared_buckets(distinct.select("id", F.explode(F.array(*keys)).alias("bucket")))
-    words = materialized(_words_at(members.select("id.*"), texts))
-    members = materialized(members.join(words.select("id", F.col("length").alias("sketch")), "id"))
+    normalised = materialized(_normalised_at(distinct.select("id.*"), texts))
+    members = _candidates(distinct, normalised, similarity)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        allowed = similarity.allowed_edits(F.col("of_a.length"), F.col("of_b.length"))
-        is_similar = within_edits(F.col("of_a.words"), F.col("of_b.words"), allowed)
-        both = with_both(pairs, words.select("id", F.struct("words", "length")))
-        return both.where(is_similar).select("a", "b")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        needed = normalised.join(corpus_sized(ends), "id", "semi").select("id", "line")
+        allowed = similarity.allowed_edits(F.length("of_a"), F.length("of_b"))
+        may_fit = lost_pieces(F.col("of_a"), F.col("of_b"), allowed) <= allowed
+        measured = F.call_function("levenshtein", F.col("of_a"), F.col("of_b"), allowed) >= 0
+        aligned = let(
+            F.struct(F.split("of_a", " ").alias("a"), F.split("of_b", " ").alias("b")),
+            lambda words: within_edits(words["a"], words["b"], allowed),
+        )
+        is_similar = F.when(F.length("of_a") <= _SHORT_LINE, may_fit & measured).otherwise(aligned)
+        # Pairs are small to store and slow to measure, so their size would give too few tasks.
+        dealt = pairs.repartition(shuffle_partitions(pairs), "a", "b")
+        return with_both(dealt, needed).where(is_similar).select("a", "b")
 
     near_copies = linked_groups(members, similarity.lengths_fit, confirmed).select("id.*")
     exact_copies = (
@@ -182,22 +199,60 @@ def _repeated_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return repeats.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
 
 
-def _words_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each of some places once, as an ``id``, with its line's ``words`` and their ``length``."""
+def _candidates(prints: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``bucket`` and ``id`` of the lines that meet another, with the length as ``sketch``."""
+    spark = lines.sparkSession
+    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in similarity.masks]
+    blocks = prints.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    allowed = similarity.allowed_edits(F.col("length"), F.col("length"))
+    with default_settings(spark, _SHORT_METHODS), scratch_scope(spark) as scratch:
+        meetings = map(_meetings, [blocks, *edit_buckets(lines, allowed)])
+        members = reduce(lambda some, more: some.unionByName(more), meetings).distinct()
+        lengths = lines.select("id", F.col("length").alias("sketch"))
+        return scratch.keep(members.join(corpus_sized(lengths), "id"))
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """The shared buckets, named by their members, so that those with the same members are one."""
+    bucket = Window.partitionBy("bucket")
+    name, size = F.bit_xor(F.xxhash64("id")).over(bucket), F.count("*").over(bucket)
+    named = entries.select(name.alias("name"), "id", size.alias("size"))
+    return materialized(named.where(F.col("size") > 1).select(F.col("name").alias("bucket"), "id"))
+
+
+def _normalised_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each of some places once, as an ``id``, with its words as a ``line`` of some ``length``."""
     wanted = places.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
 
-    words = F.array_remove(_split("line"), "")
+    words = F.concat_ws(" ", F.array_remove(_split("line"), ""))
     return (
         texts.join(corpus_sized(wanted), "doc_id")
         .select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
-        .select(F.struct("doc_id", "number").alias("id"), words.alias("words"))
-        .withColumn("length", _joined_length(F.col("words")))
+        .select(F.struct("doc_id", "number").alias("id"), words.alias("line"))
+        .withColumn("length", F.length("line"))
     )
 
 
+def lost_pieces(line: Column, other: Column, allowed: Column) -> Column:
+    """How many pieces of ``line`` are nowhere in ``other`` that ``allowed`` edits could move them.
+
+    An edit spoils at most one piece, so a count over ``allowed`` rules a pair out.
+    """
+    least_shift = F.floor((F.length(other) - F.length(line) - allowed) / 2).cast("int")
+
+    def lost(reach: Column) -> Column:
+        def is_lost(piece: Column, number: Column) -> Column:
+            start = F.greatest(number * _PIECE + reach[0], F.lit(0)) + 1
+            return ~F.substring(other, start, reach[1]).contains(piece)
+
+        return F.size(F.filter(F.regexp_extract_all(line, F.lit("." * _PIECE), 0), is_lost))
+
+    return let(F.array(least_shift, allowed + _PIECE + 1), lost)
+
+
 def within_edits(words: Column, others: Column, allowed: Column) -> Column:
     """Whether two lists of words, each joined by spaces, are at most ``allowed`` edits apart.
 

@@ -6,11 +6,11 @@ from itertools import combinations
 import pytest
 import regex
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from shoppulse.llm.line_dedup import (
     LineSimilarity,
     drop_repeated_lines,
+    lost_pieces,
     remove_repeated_lines,
     within_edits,
 )
@@ -18,27 +18,17 @@ from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 from tests.support import frame, tuples
 
-# The seed of Spark's xxhash64.
-SEED = 42
 
-
-def simhash(words: list[str]) -> int:
-    hashes = [xxh64_intdigest(word.encode(), SEED) for word in set(words)]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
-def kept_texts(docs: brute_force.Docs, similarity: LineSimilarity) -> list[tuple]:
+def kept_texts(docs: brute_force.Docs) -> list[tuple]:
     lines = {(d, n): line for d, text in docs.items() for n, line in enumerate(text.split("\n"))}
     words = {at: regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()) for at, line in lines.items()}
-    prints = {at: simhash(own) for at, own in words.items() if own}
+    with_words = [at for at, own in words.items() if own]
 
     def is_link(a, b) -> bool:
-        if all((prints[a] ^ prints[b]) & mask for mask in similarity.masks):
-            return False
         first, second = " ".join(words[a]), " ".join(words[b])
         return 5 * brute_force.edit_distance(first, second) <= max(len(first), len(second))
 
-    links = [pair for pair in combinations(prints, 2) if is_link(*pair)]
+    links = [pair for pair in combinations(with_words, 2) if is_link(*pair)]
     first = brute_force.smallest_connected(lines, links)
     return [
         (d, "\n".join(line for at, line in lines.items() if at[0] == d and first[at] == at))
@@ -58,7 +48,30 @@ def test_equals_comparing_all_pairs(spark, similarity):
 
     docs = {doc_id: "\n".join(line() for _ in range(5)) for doc_id in range(12, -12, -1)}
     result = remove_repeated_lines(table(spark, docs), similarity)
-    assert tuples(result, "doc_id", "text") == kept_texts(docs, similarity)
+    assert tuples(result, "doc_id", "text") == kept_texts(docs)
+
+
+def test_near_copies_are_found_whatever_their_length_and_edits(spark):
+    rng = random.Random(4)
+
+    def mistyped(line: str, typos: int) -> str:
+        # The typing errors are made up for the test.
+        for at in sorted(rng.sample(range(len(line)), typos), reverse=True):
+            line = line[:at] + rng.choice(["", "x", "x" + line[at]]) + line[at + 1 :]
+        return " ".join(line.split())
+
+    edits = [
+        lambda words: mistyped(" ".join(words), 1),
+        lambda words: mistyped(" ".join(words), len(words) // 3 if len(words) > 2 else 2),
+        lambda words: " ".join(edited(rng, words, 1)),
+        lambda words: " ".join(edited(rng, words, len(words) // 6)),
+        lambda words: " ".join(prose(rng, len(words) // 5) + words),
+    ]
+    originals = [(prose(rng, count), edit) for count in (2, 5, 10, 20, 50) * 6 for edit in edits]
+    docs = {n: f"{' '.join(words)}\n{edit(words)}" for n, (words, edit) in enumerate(originals)}
+    expected = [row for doc_id, text in docs.items() for row in kept_texts({doc_id: text})]
+    assert 100 < sum("\n" not in text for _, text in expected) < len(docs)
+    assert tuples(remove_repeated_lines(table(spark, docs)), "doc_id", "text") == expected
 
 
 @pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(6, 3)])
@@ -84,6 +97,16 @@ def test_the_shortcuts_agree_with_levenshtein(spark):
     ]
 
 
+def test_counting_pieces_never_rules_out_a_similar_pair(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, rng.randint(4, 12)) for _ in range(300)]
+    lines = [(" ".join(words), " ".join(edited(rng, words, 1))) for words in originals]
+    rows = [(a, b, brute_force.edit_distance(a, b)) for a, b in lines] + [("a" * 20, "b" * 20, 4)]
+    pairs = spark.createDataFrame(rows, "a string, b string, allowed int")
+    lost = lost_pieces(F.col("a"), F.col("b"), F.col("allowed"))
+    assert tuples(pairs.where(lost > F.col("allowed"))) == rows[-1:]
+
+
 def test_emptied_documents_are_dropped_and_lengths_follow(spark):
     rows = [
         (1, "Accept cookies\n\nFirst story\nfirst  STORY.", 41),
