@@ -123,7 +123,7 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
 
     Every distinct word votes once on each bit. Frequent words would otherwise pull all long lines
     of a language towards one fingerprint. A line with more distinct words than a lane can count
-    votes in parts, whose fingerprints are combined by exclusive or.
+    votes in parts, whose counts are added before the majority is taken.
     """
     line = ["doc_id", "number", "digest", "is_long"]
     with default_settings(texts.sparkSession, _UNCHECKED_SUMS):
@@ -136,14 +136,16 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
             .withColumn("hash", F.xxhash64("word"))
         )
         ones = [F.sum(F.shiftright("hash", bit).bitwiseAND(_LANES)) for bit in range(_LANE_BITS)]
+        counts = F.struct(F.array(*ones).alias("ones"), F.count("*").alias("voters"))
         parts = materialized(
             votes.groupBy(*line, F.col("turn").bitwiseAND(-_VOTERS))
-            .agg(_majorities(ones, F.count("*")).alias("simhash"))
-            .select(*line, "simhash")
+            .agg(_majorities(ones, F.count("*")).alias("simhash"), counts.alias("counts"))
+            .select(*line, "simhash", F.when(F.col("is_long"), F.col("counts")).alias("counts"))
         )
     is_long = F.col("is_long")
-    combined = parts.where(is_long).groupBy(line).agg(F.bit_xor("simhash").alias("simhash"))
-    lines = parts.where(~is_long).unionByName(combined)
+    simhash = _joint_majorities(F.collect_list("counts"))
+    combined = parts.where(is_long).groupBy(line).agg(simhash.alias("simhash"))
+    lines = parts.where(~is_long).drop("counts").unionByName(combined)
     return lines.select(F.struct("doc_id", "number").alias("place"), "simhash", "digest")
 
 
@@ -156,6 +158,22 @@ def _majorities(ones: list[Column], voters: Column) -> Column:
     return reduce(lambda low, high: low.bitwiseOR(high), bits)
 
 
+def _joint_majorities(parts: Column) -> Column:
+    """Like :func:`_majorities` for the votes of several parts, too many to add within a lane."""
+
+    def with_bit(simhash: Column, bit: Column) -> Column:
+        def add_lead(lead: Column, part: Column) -> Column:
+            place = bit % _LANE_BITS
+            lane = F.call_function("shiftright", part["ones"][place], bit - place)
+            return lead + 2 * lane.bitwiseAND(2**_LANE_BITS - 1) - part["voters"]
+
+        won = (F.aggregate(parts, zero, add_lead) > 0).cast("bigint")
+        return simhash.bitwiseOR(F.call_function("shiftleft", won, bit))
+
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_BITS - 1)), zero, with_bit)
+
+
 def _with_repeats(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, Column]:
     """The documents with one more column, and that column: the numbers of the lines to remove."""
     docs = identified(docs)

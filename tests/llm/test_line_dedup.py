@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shoppulse.llm.line_dedup import (
     LineSimilarity,
     drop_repeated_lines,
+    line_fingerprints,
     lost_pieces,
     remove_repeated_lines,
     within_edits,
@@ -18,6 +20,14 @@ from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 from tests.support import frame, tuples
 
+# The seed of Spark's xxhash64.
+SEED = 42
+
+
+def simhash(words: list[str]) -> int:
+    hashes = [xxh64_intdigest(word.encode(), SEED) for word in set(words)]
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
 
 def kept_texts(docs: brute_force.Docs) -> list[tuple]:
     lines = {(d, n): line for d, text in docs.items() for n, line in enumerate(text.split("\n"))}
@@ -129,3 +139,11 @@ def test_a_line_that_votes_in_parts_still_meets_its_near_copy(spark):
     docs = {1: " ".join(words), 2: ", ".join([*words[:-1], "changed"]), 3: " ".join(words[:9000])}
     result = remove_repeated_lines(table(spark, docs))
     assert tuples(result, "doc_id", "n_removed_lines") == [(1, 0), (2, 1), (3, 0)]
+
+
+def test_the_fingerprint_is_one_simhash_at_every_length(spark):
+    lines = {count: [f"w{n}" for n in range(count)] for count in (3, 16_384, 16_385, 40_000)}
+    prints = line_fingerprints(table(spark, {n: " ".join(words) for n, words in lines.items()}))
+    assert {row.place.doc_id: row.simhash % 2**64 for row in prints.collect()} == {
+        count: simhash(words) for count, words in lines.items()
+    }
