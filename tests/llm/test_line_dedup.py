@@ -18,6 +18,7 @@ from shoppulse.llm.line_dedup import (
 )
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
+from tests.recording import recording
 from tests.support import frame, tuples
 
 # The seed of Spark's xxhash64.
@@ -147,3 +148,15 @@ def test_the_fingerprint_is_one_simhash_at_every_length(spark):
     assert {row.place.doc_id: row.simhash % 2**64 for row in prints.collect()} == {
         count: simhash(words) for count, words in lines.items()
     }
+
+
+def test_short_lines_that_meet_but_differ_are_not_stored_as_pairs(spark, tmp_path):
+    rng = random.Random(6)
+    words = prose(rng, 16)
+    # The same words in any order have the same fingerprint, so all these lines meet.
+    docs = {doc_id: " ".join(rng.sample(words, len(words))) for doc_id in range(900)}
+    docs |= {1000 + doc_id: f"{docs[doc_id]} {words[0]}" for doc_id in range(0, 900, 100)}
+    with recording(spark, tmp_path / "events") as work:
+        kept = tuples(drop_repeated_lines(table(spark, docs)), "doc_id")
+    assert kept == [(doc_id,) for doc_id in range(900)]
+    assert work.written < 900 * 899 // 2
