@@ -16,6 +16,7 @@ from shoppulse.llm.line_dedup import (
     remove_repeated_lines,
     within_edits,
 )
+from shoppulse.llm.line_keys import edit_buckets
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 from tests.recording import recording
@@ -47,6 +48,18 @@ def kept_texts(docs: brute_force.Docs) -> list[tuple]:
     ]
 
 
+def meeting_pairs(spark, lines: list[str]) -> set[tuple[int, int]]:
+    rows = [(number, line, len(line)) for number, line in enumerate(lines)]
+    normalised = frame(spark, "id bigint, line string, length int", rows)
+    allowed = LineSimilarity().allowed_edits(F.col("length"), F.col("length"))
+    return {
+        pair
+        for entries in edit_buckets(normalised, allowed)
+        for _, members in entries.groupBy("bucket").agg(F.collect_set("id")).collect()
+        for pair in combinations(sorted(members), 2)
+    }
+
+
 @pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(blocks=9, max_distance=8)])
 def test_equals_comparing_all_pairs(spark, similarity):
     rng = random.Random(1)
@@ -160,3 +173,19 @@ def test_short_lines_that_meet_but_differ_are_not_stored_as_pairs(spark, tmp_pat
         kept = tuples(drop_repeated_lines(table(spark, docs)), "doc_id")
     assert kept == [(doc_id,) for doc_id in range(900)]
     assert work.written < 900 * 899 // 2
+
+
+def test_a_frequent_word_does_not_bring_unrelated_lines_together(spark):
+    rng = random.Random(7)
+    lines = [" with ".join(prose(rng, 15)) for _ in range(300)]
+    assert len(meeting_pairs(spark, lines)) < len(lines)
+
+
+def test_the_same_lines_meet_wherever_the_median_length_lies(spark):
+    rng = random.Random(8)
+    longer = [" ".join(prose(rng, 150))[:length] for length in range(300, 500, 2)]
+    lines = longer + [line[len(line) // 10 : -(len(line) // 10)] for line in longer]
+    much_shorter = [" ".join(prose(rng, 15)) for _ in range(400)]
+    pairs = meeting_pairs(spark, lines)
+    assert len(pairs) > 95
+    assert pairs == meeting_pairs(spark, lines + much_shorter)
