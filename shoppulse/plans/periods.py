@@ -42,9 +42,9 @@ class Periods:
         at, timed = F.unix_micros(time), rows.dropna(subset=[time])
 
         def extents(cell: timedelta) -> DataFrame:
-            return timed.groupBy(slot(time, cell)).agg(F.min(at), F.max(at))
+            return timed.groupBy(slot(time, cell)).agg(F.min(at).alias("start"), F.max(at))
 
-        cells = extents(_CELL).coalesce(1).take(_MAX_CELLS + 1)
+        cells = extents(_CELL).orderBy("start").take(_MAX_CELLS + 1)
         if len(cells) > _MAX_CELLS:
             cells = extents(DAY).collect()
         return cls.of((start, end) for _, start, end in cells).bridged(_CELL)

@@ -16,6 +16,8 @@ class Work:
     plans: list[dict] = field(default_factory=list)
     shuffled: int = 0
     written: int = 0
+    most_rows_in_a_task: int = 0
+    most_memory_in_a_task: int = 0
 
     @property
     def nodes(self) -> list[dict]:
@@ -58,3 +60,7 @@ def recording(spark: SparkSession, folder: Path) -> Iterator[Work]:
             elif metrics := event.get("Task Metrics"):
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.written += metrics["Output Metrics"]["Records Written"]
+                fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_in_a_task = max(work.most_rows_in_a_task, fetched)
+                memory = metrics["Peak Execution Memory"]
+                work.most_memory_in_a_task = max(work.most_memory_in_a_task, memory)

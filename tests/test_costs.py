@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse import registry
+from shoppulse.plans.periods import Periods
 from shoppulse.sources.lines import LineTable
 from tests.recording import Work, recording
 from tests.support import EPOCH, arriving, deliver
@@ -84,3 +86,18 @@ def test_how_often_a_table_is_scanned(spark, awkward_data, tmp_path, query, tabl
     with recording(spark, tmp_path / "events") as work:
         registry.queries()[query](session, awkward_data).collect()
     assert 1 <= work.scans(table) <= most
+
+
+def test_locating_a_batch_in_time_takes_no_more_memory_with_more_partitions(spark, tmp_path):
+    session = spark.newSession()
+    # Spark does not merge small partitions in a stream that keeps state.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def memory(partitions: int) -> int:
+        session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        rows = session.range(1000).select(F.timestamp_seconds(F.col("id") * 600).alias("ts"))
+        with recording(spark, tmp_path / str(partitions)) as work:
+            assert Periods.covering(rows).ranges == ((0, 999 * 600 * 10**6),)
+        return work.most_memory_in_a_task
+
+    assert 0 < memory(40) <= memory(2)
