@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from shoppulse.operators.ordered import numbered
 from shoppulse.operators.ranking import top_n
 from shoppulse.plans.lineage import materialized
-from shoppulse.plans.skew import salted_join, shuffle_partitions
+from shoppulse.plans.skew import Salting, salted_join, shuffle_partitions
 
 # The number of the overall list. Category ids are 32-bit, so none has it.
 _OVERALL = 2**32
 # A crawler has seen most of every list; its places are listed in stretches of this length.
 _PLACES_PER_ROW = 1000
+# Candidates compress so well that tasks sized by their shuffled bytes would hold millions.
+_ROWS_PER_TASK = 400_000
 
 
 def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> DataFrame:
@@ -30,6 +32,7 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> Data
     many of a user's own items weigh as much as the general taste.
     """
     seen = materialized(events.select("user_id", "item_id").distinct())
+    seen_count = seen.count()
     lists = materialized(_ranked_lists(events))
     tastes = materialized(
         salted_join(seen, lists.select("item_id", "list"), ["item_id"])
@@ -40,25 +43,43 @@ def recommend(events: DataFrame, top: int = 10, smoothing: float = 10.0) -> Data
     list_sizes = lists.groupBy("list").agg(F.sum("fans").alias("list_fans"))
     own_pull = F.when(F.col("list") != _OVERALL, F.col("touched") / F.col("list_fans")).otherwise(0)
     pulls = salted_join(tastes, list_sizes, ["list"]).withColumn(
-        "pull", own_pull + smoothing / max(seen.count(), 1)
+        "pull", own_pull + smoothing / max(seen_count, 1)
     )
-    # An item near the top of the overall list is also near the top of its category's list. If the
-    # user knows that category it turns up twice, and the category's pull is the true one.
-    candidates = (
-        salted_join(_places(pulls, top), lists, ["list", "place"])
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("pull") * F.col("fans")).alias("weight"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
+    depth = F.col("touched") + top
+    reach = tastes.groupBy("list").agg(F.max(depth).alias("reach"))
+    heads = materialized(lists.join(materialized(reach), "list").where("place <= reach"))
+    candidates = salted_join(_places(pulls, top), heads, ["list", "place"]).select(
+        "user_id", "item_id", (F.col("pull") * F.col("fans")).alias("weight")
     )
+    rows = seen_count + (tastes.agg(F.sum(depth)).first()[0] or 0)
+    tasks = max(rows // _ROWS_PER_TASK + 1, events.sparkSession.sparkContext.defaultParallelism)
     activity = tastes.where(F.col("list") == _OVERALL).select("user_id", "touched")
     score = F.col("weight") / (F.col("touched") + smoothing)
     return (
-        top_n(candidates, ["user_id"], [F.desc("weight"), "item_id"], top)
+        _best_unseen(candidates, seen, top, tasks)
         .join(activity, "user_id")
         .select("user_id", "rank", "item_id", score.alias("score"))
     )
 
 
+def _best_unseen(candidates: DataFrame, seen: DataFrame, top: int, tasks: int) -> DataFrame:
+    """Each user's ``top`` candidates by ``weight`` that are not ``seen``, with their ``rank``."""
+    salting, order = Salting.of(seen, ["user_id"]), [F.desc("weight"), "item_id"]
+    rows = candidates.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+    # An item near the top of the overall list is also near the top of its category's list. If the
+    # user knows that category it turns up twice, and the category's pull is the true one.
+    unseen = (
+        salting.spread(rows, by=["item_id"])
+        .repartition(tasks, *salting.on)
+        .groupBy(*salting.on, "item_id")
+        .agg(F.max("weight").alias("weight"), F.count("seen").alias("seen"))
+        .where(F.col("seen") == 0)
+    )
+    if salting.salts is not None:
+        unseen = top_n(unseen, salting.on, order, top).repartition(tasks, "user_id")
+    return top_n(unseen, ["user_id"], order, top)
+
+
 def _ranked_lists(events: DataFrame) -> DataFrame:
     """Each item's ``place`` by distinct users, overall and in the category that it was last in."""
     when_known = F.when(F.col("category_id").isNotNull(), F.col("seq"))

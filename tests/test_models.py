@@ -11,6 +11,7 @@ from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from shoppulse.ads.fraud import fraud_scores
+from shoppulse.items import recommend
 from shoppulse.items.jobs import recommendations_job
 from shoppulse.items.queries import item_recommendations
 from shoppulse.logins.anomalies import anomaly_scores
@@ -20,6 +21,7 @@ from shoppulse.shoppers.segments import segment_shoppers
 from shoppulse.sources.catalog import load, table_path
 from shoppulse.traffic.forecast import forecast_views
 from shoppulse.traffic.queries import page_view_forecast
+from tests.recording import recording
 from tests.support import arriving, deliver, frame, sql, tuples
 
 DAY = 86_400
@@ -72,6 +74,28 @@ def test_recommendations_equal_scoring_every_item(spark, tmp_path, output):
     ]
 
 
+@pytest.mark.parametrize("crawled", [0, 4000])
+def test_candidates_are_ranked_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, crawled):
+    monkeypatch.setattr(recommend, "_ROWS_PER_TASK", 2000, raising=False)
+    rng = random.Random(5)
+    seen = {user: {10 * rng.randrange(40) + kind for kind in range(10)} for user in range(400)}
+    seen[999] = set(range(30, 31 + crawled))
+    rows = arriving([(user, item, item % 10) for user in seen for item in seen[user]])
+    events = frame(spark, "seq bigint, user_id bigint, item_id bigint, category_id int", rows)
+    fans = Counter(item for items in seen.values() for item in items)
+    category_fans = Counter(item % 10 for item in fans.elements())
+
+    def best(items):
+        taste = Counter(item % 10 for item in items)
+        pull = {c: taste[c] / size + 10 / len(rows) for c, size in category_fans.items()}
+        return sorted(fans.keys() - items, key=lambda i: (-pull[i % 10] * fans[i], i))[:10]
+
+    with recording(spark, tmp_path / "events") as work:
+        picks = tuples(recommend.recommend(events), "user_id", "rank", "item_id")
+    assert picks == [(user, *pick) for user in seen for pick in enumerate(best(seen[user]), 1)]
+    assert work.most_rows_in_a_task < 15_000
+
+
 def test_propensity_ranks_buyers_higher_and_is_reused(spark, medium_data, output, monkeypatch):
     behaviors = table_path(medium_data, "behaviors")
     scores = purchase_propensity_job(spark, behaviors, output).toPandas()
