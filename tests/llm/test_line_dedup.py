@@ -8,8 +8,10 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shoppulse.llm import line_dedup
 from shoppulse.llm.line_dedup import (
     LineSimilarity,
+    anchored_edits,
     drop_repeated_lines,
     line_fingerprints,
     lost_pieces,
@@ -17,6 +19,7 @@ from shoppulse.llm.line_dedup import (
     within_edits,
 )
 from shoppulse.llm.line_keys import edit_buckets
+from shoppulse.llm.linking import with_both
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 from tests.recording import recording
@@ -131,6 +134,27 @@ def test_counting_pieces_never_rules_out_a_similar_pair(spark):
     assert tuples(pairs.where(lost > F.col("allowed"))) == rows[-1:]
 
 
+def test_anchors_never_count_fewer_edits_than_there_are(spark):
+    rng = random.Random(9)
+
+    def line() -> str:
+        return " ".join(rng.choices(["abab" * 4, "é", "日本語" * 5, "b"], k=rng.randint(0, 9)))
+
+    rows = [(line(), line(), rng.randrange(40)) for _ in range(500)]
+    pairs = spark.createDataFrame(rows, "a string, b string, reach int")
+    counted = tuples(pairs.select("a", "b", anchored_edits(F.col("a"), F.col("b"), F.col("reach"))))
+    assert [(a, b) for a, b, edits in counted if edits < brute_force.edit_distance(a, b)] == []
+
+
+def test_anchors_follow_a_copy_past_added_and_changed_words(spark):
+    rng = random.Random(10)
+    originals = [[f"{word}é" for word in prose(rng, 100)] for _ in range(50)]
+    rows = [(" ".join(own), " ".join(prose(rng, 8) + edited(rng, own, 6))) for own in originals]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    allowed = LineSimilarity().allowed_edits(F.length("a"), F.length("b"))
+    assert pairs.where(anchored_edits(F.col("a"), F.col("b"), allowed) <= allowed).count() == 50
+
+
 def test_emptied_documents_are_dropped_and_lengths_follow(spark):
     rows = [
         (1, "Accept cookies\n\nFirst story\nfirst  STORY.", 41),
@@ -175,6 +199,21 @@ def test_short_lines_that_meet_but_differ_are_not_stored_as_pairs(spark, tmp_pat
     assert work.written < 900 * 899 // 2
 
 
+def test_lines_that_meet_by_chance_are_not_fetched_as_pairs(spark, monkeypatch):
+    rng, fetched = random.Random(11), []
+    # With so few letters, most lines share a bucket or two with unrelated ones.
+    lines = ["".join(rng.choices("abcd", k=30)) for _ in range(120)]
+    docs = dict(enumerate(lines + [f"{line}x" for line in lines[:10]]))
+
+    def counting(pairs, values):
+        fetched.append(pairs.count())
+        return with_both(pairs, values)
+
+    monkeypatch.setattr(line_dedup, "with_both", counting)
+    assert tuples(remove_repeated_lines(table(spark, docs)), "doc_id", "text") == kept_texts(docs)
+    assert sum(fetched) < len(meeting_pairs(spark, lines)) // 3
+
+
 def test_a_frequent_word_does_not_bring_unrelated_lines_together(spark):
     rng = random.Random(7)
     lines = [" with ".join(prose(rng, 15)) for _ in range(300)]
