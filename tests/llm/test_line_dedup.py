@@ -1,6 +1,7 @@
 """Fuzzy line dedup. The lines are made up for the tests."""
 
 import random
+import time
 from itertools import combinations
 
 import pytest
@@ -228,3 +229,17 @@ def test_the_same_lines_meet_wherever_the_median_length_lies(spark):
     pairs = meeting_pairs(spark, lines)
     assert len(pairs) > 95
     assert pairs == meeting_pairs(spark, lines + much_shorter)
+
+
+def test_one_long_line_gets_its_buckets_about_as_fast_as_its_parts(spark):
+    def seconds(count: int, length: int) -> float:
+        line = F.repeat(F.md5(F.col("id").cast("string")), length // 32)
+        lines = spark.range(count, numPartitions=1).withColumn("line", line)
+        lines = lines.withColumn("length", F.length("line")).repartition(1)
+        entries = next(edit_buckets(lines, F.lit(length // 5)))
+        began = time.perf_counter()
+        assert len({row.id for row in entries.collect()}) == count
+        return time.perf_counter() - began
+
+    in_parts = min(seconds(500, 3200) for _ in range(2))
+    assert seconds(1, 500 * 3200) < 4 * in_parts
