@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shoppulse.llm import line_dedup
+from shoppulse.llm.edit_bounds import last_bytes, letter_counts, unmatched_letters
 from shoppulse.llm.line_dedup import (
     LineSimilarity,
     anchored_edits,
@@ -20,7 +21,7 @@ from shoppulse.llm.line_dedup import (
     within_edits,
 )
 from shoppulse.llm.line_keys import edit_buckets
-from shoppulse.llm.linking import with_both
+from shoppulse.llm.linking import linked_groups, with_both
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 from tests.recording import recording
@@ -135,6 +136,25 @@ def test_counting_pieces_never_rules_out_a_similar_pair(spark):
     assert tuples(pairs.where(lost > F.col("allowed"))) == rows[-1:]
 
 
+def test_the_bounds_never_exceed_the_distance(spark):
+    rng = random.Random(12)
+    parts = [*"abz 07éũ語😀", "a" * 17, "é" * 31]
+
+    def pair() -> tuple[str, str]:
+        own = rng.choices(parts, k=rng.randint(0, 25))
+        changed = (rng.choice([part] * 9 + ["", rng.choice(parts), f"{part}b"]) for part in own)
+        return "".join(own), "".join(changed)
+
+    rows = [(a, b, brute_force.edit_distance(a, b)) for a, b in (pair() for _ in range(400))]
+    too_few = ("aé" * 6, "b語" * 6, 3)
+    pairs = spark.createDataFrame([*rows, too_few], "a string, b string, edits int")
+    a, b, edits = F.col("a"), F.col("b"), F.col("edits")
+    letters = unmatched_letters(letter_counts(a), letter_counts(b))
+    pieces = lost_pieces(last_bytes(a), last_bytes(b), edits)
+    assert tuples(pairs.where(letters + F.abs(F.length(a) - F.length(b)) > 2 * edits)) == [too_few]
+    assert tuples(pairs.where(pieces > edits)) == [too_few]
+
+
 def test_anchors_never_count_fewer_edits_than_there_are(spark):
     rng = random.Random(9)
 
@@ -215,6 +235,22 @@ def test_lines_that_meet_by_chance_are_not_fetched_as_pairs(spark, monkeypatch):
     assert sum(fetched) < len(meeting_pairs(spark, lines)) // 3
 
 
+def test_lines_that_meet_by_chance_leave_their_buckets_before_linking(spark, monkeypatch):
+    rng, count, linked = random.Random(13), 400, []
+    # One long word in common is enough for short lines to meet.
+    lines = [" ".join(rng.sample([*prose(rng, 5), "international"], 6)) for _ in range(count)]
+    docs = dict(enumerate(lines + [f"{line}x" for line in lines[:10]]))
+
+    def counting(members, *arguments, **options):
+        linked.append(members.select("id").distinct().count())
+        return linked_groups(members, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "linked_groups", counting)
+    kept = tuples(drop_repeated_lines(table(spark, docs)), "doc_id")
+    assert kept == [(doc_id,) for doc_id in range(count)]
+    assert sum(linked) < 20 + count // 10
+
+
 def test_a_frequent_word_does_not_bring_unrelated_lines_together(spark):
     rng = random.Random(7)
     lines = [" with ".join(prose(rng, 15)) for _ in range(300)]
