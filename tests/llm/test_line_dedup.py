@@ -15,6 +15,7 @@ from shoppulse.llm.line_dedup import (
     LineSimilarity,
     anchored_edits,
     drop_repeated_lines,
+    joined_words,
     line_fingerprints,
     lost_pieces,
     remove_repeated_lines,
@@ -111,6 +112,16 @@ def test_any_close_fingerprints_share_a_key(similarity):
         assert not all(difference & mask for mask in masks)
 
 
+def test_every_kind_of_gap_between_words_becomes_one_space(spark):
+    rng = random.Random(14)
+    lines = ["".join(rng.choices("aZ7É語\u0301😀  ,-\t\r\xa0", k=n % 12)) for n in range(2000)]
+    joined = frame(spark, "n int, line string", list(enumerate(lines)))
+    assert tuples(joined.select("n", joined_words("line").alias("words"))) == [
+        (n, " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())))
+        for n, line in enumerate(lines)
+    ]
+
+
 def test_the_shortcuts_agree_with_levenshtein(spark):
     rng = random.Random(2)
 
